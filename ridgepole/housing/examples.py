@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -13,13 +14,15 @@ from ridgepole.functions.sql import project
 from ridgepole.functions.statistics import TARGET_SCALES, to_price, to_target
 from ridgepole.housing.columns import KEY, LABEL, Catalog
 from ridgepole.housing.rules import CLEANING_RULES, feature_rules
+from ridgepole.models.binning import BinnedRows, binned_rows
+from ridgepole.models.forest import VectorRows, vector_rows
 from ridgepole.models.layout import Layout
 from ridgepole.models.linear import FoldMoments
 from ridgepole.operators.cleaning import Imputer
 from ridgepole.operators.encoding import Encoder
 from ridgepole.operators.scoring import model_column, predict_each
 from ridgepole.operators.splitting import assign_splits
-from ridgepole.runtime import concurrently, materialize, spread
+from ridgepole.runtime import concurrently, spread
 
 
 def fit_encoder(sales: DataFrame, catalog: Catalog) -> Encoder:
@@ -59,10 +62,6 @@ class Examples:
         encoder = fit_encoder(sales, catalog)
         return cls.of(encoder.encode(spread(sales, KEY), KEY, LABEL, *kept), encoder)
 
-    def stored(self) -> Examples:
-        """The same examples, computed once for fits that read them several times."""
-        return replace(self, rows=materialize(self.rows))
-
     @property
     def layout(self) -> Layout:
         """How ``inputs`` maps to the features."""
@@ -82,6 +81,14 @@ class Examples:
         """What every linear fit needs to know of the training rows."""
         return FoldMoments.measure(self.training, self.layout, list(TARGET_SCALES))
 
+    def vectors(self) -> AbstractContextManager[VectorRows]:
+        """The training rows and their log prices, cached for forests."""
+        return vector_rows(self.training, self.layout, "log")
+
+    def binned(self) -> AbstractContextManager[BinnedRows]:
+        """The training rows and their log prices, cached for boosters."""
+        return binned_rows(self.training, self.layout, "log")
+
     def price_test_rows(
         self, model: Callable[[np.ndarray], np.ndarray], transforms: Mapping[str, str]
     ) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgepole.functions.sql import aggregate, project, quote
+from ridgepole.functions.sql import aggregate, array, project, quote
 from ridgepole.models.layout import Layout
 from ridgepole.models.trees import Trees
 from ridgepole.operators.splitting import SEED
@@ -34,59 +34,71 @@ _SAVED_NODES = (
 class ForestSettings:
     """``max_depth`` None grows as deep as MLlib allows; ``feature_share`` is "sqrt" or a share."""
 
-    tree_count: int = 30
-    max_depth: int | None = 10
+    tree_count: int = 20
+    max_depth: int | None = 8
     min_leaf_rows: int = 4
     feature_share: str = "0.3"
     seed: int = SEED
 
 
-def fit_forest(rows: DataFrame, layout: Layout, target: str, settings: ForestSettings) -> Trees:
-    """Fit a forest to rows that have ``key``, ``inputs``, ``fold`` and the target column."""
-    with _vectors(rows, layout, target, fits_at_once=1) as (vectors, _):
-        return _as_trees(_regressor(settings).fit(vectors), vectors)
-
-
-def cross_validate_forests(
-    rows: DataFrame, layout: Layout, target: str, candidates: Sequence[ForestSettings]
-) -> list[float]:
-    """For each candidate, the mean over the folds of the RMSE on the held fold."""
-    with _vectors(rows, layout, target, _CONCURRENT_FITS) as (vectors, folds):
-
-        def held_rmse(settings: ForestSettings, fold: int) -> float:
-            model = _regressor(settings).fit(vectors.where(f"fold != {fold}"))
-            held = model.transform(vectors.where(f"fold = {fold}"))
-            return aggregate(held, rmse="sqrt(avg(pow(prediction - label, 2)))").first().rmse
+@dataclass(frozen=True)
+class VectorRows:
+    """Cached rows with ``fold``, ``label`` and MLlib ``features``, and the size of each fold."""
 
-        fits = [partial(held_rmse, settings, fold) for settings in candidates for fold in folds]
-        errors = concurrently(rows.sparkSession, fits, _CONCURRENT_FITS)
-    return np.reshape(errors, (len(candidates), -1)).mean(axis=1).tolist()
+    vectors: DataFrame
+    layout: Layout
+    folds: dict[int, int]
 
 
 @contextmanager
-def _vectors(
-    rows: DataFrame, layout: Layout, target: str, fits_at_once: int
-) -> Iterator[tuple[DataFrame, list[int]]]:
-    """Cached MLlib rows, and the folds among them.
+def vector_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[VectorRows]:
+    """Cache rows that have ``key``, ``inputs``, ``fold`` and the target in MLlib's form.
 
     MLlib draws each tree's resample by position within a partition, so the rows are placed and
     ordered by key: the same rows then give the same forest, also after a task is retried.
     """
-    sizes = dict(aggregate(rows, "fold", rows="count(*)").collect())
-    if not sizes:
+    folds = dict(sorted(aggregate(rows, "fold", rows="count(*)").collect()))
+    if not folds:
         raise ValueError("There are no training rows")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(sum(sizes.values()) / _ROWS_PER_TASK), cores // fits_at_once)
+    tasks = max(_tasks_for(folds), rows.sparkSession.sparkContext.defaultParallelism)
     placed = project(rows, "key", "inputs", "fold", label=quote(target)).repartition(tasks, "key")
+    numbers = array(f"coalesce(inputs[{slot}], 0D)" for slot in range(len(layout.numbers)))
+    dense = f"concat({numbers}, {layout.indicators_sql('inputs', len(layout.numbers), 'double')})"
     vectors = placed.sortWithinPartitions("key").select(
-        "fold", "label", array_to_vector(F.expr(layout.dense_sql())).alias("features")
+        "fold", "label", array_to_vector(F.expr(dense)).alias("features")
     )
     try:
-        yield vectors.persist(), sorted(sizes)
+        vectors.persist().count()
+        yield VectorRows(vectors, layout, folds)
     finally:
         vectors.unpersist()
 
 
+def fit_forest(rows: VectorRows, settings: ForestSettings) -> Trees:
+    """Fit a forest to all folds."""
+    return _as_trees(_regressor(settings).fit(rows.vectors), rows)
+
+
+def cross_validate_forests(rows: VectorRows, candidates: Sequence[ForestSettings]) -> list[float]:
+    """For each candidate, the mean over the folds of the RMSE on the held fold."""
+    spark = rows.vectors.sparkSession
+    # Each task ships statistics for every open node, so fits that share the cluster use fewer.
+    tasks = max(_tasks_for(rows.folds), spark.sparkContext.defaultParallelism // _CONCURRENT_FITS)
+
+    def held_rmse(settings: ForestSettings, fold: int) -> float:
+        model = _regressor(settings).fit(rows.vectors.where(f"fold != {fold}").coalesce(tasks))
+        held = model.transform(rows.vectors.where(f"fold = {fold}").coalesce(tasks))
+        return aggregate(held, rmse="sqrt(avg(pow(prediction - label, 2)))").first().rmse
+
+    fits = [partial(held_rmse, settings, fold) for settings in candidates for fold in rows.folds]
+    errors = concurrently(spark, fits, _CONCURRENT_FITS)
+    return np.reshape(errors, (len(candidates), -1)).mean(axis=1).tolist()
+
+
+def _tasks_for(folds: dict[int, int]) -> int:
+    return math.ceil(sum(folds.values()) / _ROWS_PER_TASK)
+
+
 def _regressor(settings: ForestSettings) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=settings.tree_count,
@@ -97,9 +109,9 @@ def _regressor(settings: ForestSettings) -> RandomForestRegressor:
     )
 
 
-def _as_trees(model: RandomForestRegressionModel, vectors: DataFrame) -> Trees:
+def _as_trees(model: RandomForestRegressionModel, rows: VectorRows) -> Trees:
     """Read the nodes from MLlib's saved form, the only place where PySpark exposes them."""
-    spark = vectors.sparkSession
+    spark = rows.vectors.sparkSession
     path = scratch_path(spark, "forest")
     model.save(path)
     nodes = project(
@@ -114,6 +126,7 @@ def _as_trees(model: RandomForestRegressionModel, vectors: DataFrame) -> Trees:
         value=f"if(leftChild < 0, prediction / {model.getNumTrees}, 0D)",
     ).toArrow()
     columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
+    columns["feature"] = np.array([*rows.layout.slot_order, -1])[columns["feature"]]
     # MLlib sends a value equal to the threshold left, and was shown nulls as 0.
     columns["threshold"] = np.nextafter(columns["threshold"], np.inf)
     return Trees.from_nodes(**columns, nulls_left=columns["threshold"] > 0)

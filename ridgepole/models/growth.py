@@ -60,12 +60,12 @@ class Splits:
 
 @dataclass(frozen=True)
 class Block:
-    """At most ``BLOCK_ROWS`` rows: their bins (slots by rows) and each model's residuals."""
+    """At most ``BLOCK_ROWS`` rows: bins (slots by rows), key hashes, folds and centred target."""
 
     bins: np.ndarray
     lots: np.ndarray
     folds: np.ndarray
-    residuals: dict[int, np.ndarray]
+    target: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -82,13 +82,16 @@ class Tree:
 
     def leaves(self, splits: Splits, bins: np.ndarray) -> np.ndarray:
         """The position of each row on the lowest level."""
-        rows = np.arange(bins.shape[1])
-        nodes = np.zeros_like(rows)
+        nodes = np.zeros(bins.shape[1], np.min_scalar_type(len(self.values) - 1))
         for chosen in self.levels:
-            held = bins.take((splits.slot[chosen] * len(rows)).take(nodes) + rows)
-            first, last = splits.first[chosen].take(nodes), splits.last[chosen].take(nodes)
-            nodes += nodes + ((held >= first) & (held <= last))
-        return nodes
+            right = np.zeros(len(nodes), bool)
+            for node in np.flatnonzero(chosen).tolist():
+                entry = chosen[node]
+                # Bins are unsigned, so those below ``first`` wrap around and fail the test too.
+                above_first = bins[splits.slot[entry]] - splits.first[entry]
+                right |= (nodes == node) & (above_first <= splits.last[entry] - splits.first[entry])
+            nodes += nodes + right.view(np.uint8)
+        return nodes.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -114,40 +117,33 @@ class Booster:
     def residuals(self, splits: Splits, bins: np.ndarray, stored: np.ndarray) -> np.ndarray:
         """What is left of the target after all finished trees."""
         for tree in self.pending:
-            stored = stored - tree.values.take(tree.leaves(splits, bins))
+            stored = stored - tree.values[tree.leaves(splits, bins)]
         return stored
 
 
 def measure(
-    booster: Booster, model_no: int, splits: Splits, span: float, block: Block
+    booster: Booster, splits: Splits, span: float, block: Block, residuals: np.ndarray
 ) -> list[np.ndarray]:
     """One array of integer counts and sums per growing tree; ``span`` is the target's range."""
-    settings = booster.settings
-    bins, lots, residuals = block.bins, block.lots, block.residuals[model_no]
-    if booster.held_fold is not None:
-        rows = np.flatnonzero(block.folds != booster.held_fold)
-        bins, lots, residuals = bins.take(rows, axis=1), lots[rows], residuals[rows]
-    residuals = booster.residuals(splits, bins, residuals)
-
+    settings, bins = booster.settings, block.bins
+    shares = booster.residuals(splits, bins, residuals) / span
+    used = block.folds != (-1 if booster.held_fold is None else booster.held_fold)
     totals = [
-        _leaf_totals(booster, tree.leaves(splits, bins), len(tree.values), residuals / span)
+        _leaf_totals(booster, tree.leaves(splits, bins)[used], len(tree.values), shares[used])
         for tree in filter(booster.is_grown, booster.growing)
     ]
+
     splitting = booster.growing[len(totals) :]
     if splitting and settings.row_share < 1:
         draw = np.random.default_rng([settings.seed, splitting[-1].number]).integers(2**62)
-        rows = np.flatnonzero(lots * np.uint64(2 * draw + 1) < settings.row_share * 2.0**64)
-        bins, residuals = bins.take(rows, axis=1), residuals[rows]
-
-    gradients = residuals
-    if booster.quantile is not None:
-        gradients = span * (booster.quantile - (residuals < 0))
-    entries = bins + np.flatnonzero(splits.feature < 0)[:, None]
+        used &= block.lots * np.uint64(2 * draw + 1) < np.uint64(settings.row_share * 2.0**64)
+    if not used.all():
+        bins, shares = bins.take(np.flatnonzero(used), axis=1, mode="wrap"), shares[used]
+    gradients = shares if booster.quantile is None else booster.quantile - (shares < 0)
     for tree in splitting:
         nodes = tree.leaves(splits, bins)
-        weights = _ONE_ROW + _in_units(gradients / span)
-        totals.append(_histogram(entries, nodes, weights, len(tree.values), len(splits.slot)))
-        gradients = gradients - tree.values.take(nodes)
+        totals.append(_histogram(splits, bins, nodes, len(tree.values), gradients))
+        gradients = gradients - (tree.values / span)[nodes]
     return totals
 
 
@@ -169,15 +165,21 @@ def _in_units(shares: np.ndarray) -> np.ndarray:
 
 
 def _histogram(
-    entries: np.ndarray, nodes: np.ndarray, weights: np.ndarray, node_count: int, entry_count: int
+    splits: Splits, bins: np.ndarray, nodes: np.ndarray, node_count: int, gradients: np.ndarray
 ) -> np.ndarray:
     """Row counts and gradient sums, each by node and ``Splits`` entry."""
-    packed = np.zeros(node_count * entry_count)
-    starts = nodes * entry_count
-    for slot_entries in entries:
-        np.add.at(packed, starts + slot_entries, weights)
+    sizes = np.bincount(splits.slot).tolist()
+    cells = node_count * max(sizes)
+    starts = (nodes * max(sizes)).astype(np.min_scalar_type(cells))
+    weights = _ONE_ROW + _in_units(gradients)
+    packed = np.hstack(
+        [
+            np.bincount(starts + slot, weights, cells).reshape(node_count, -1)[:, :size]
+            for slot, size in zip(bins, sizes)
+        ]
+    )
     counts = np.rint(packed / _ONE_ROW)
-    return np.array([counts, packed - counts * _ONE_ROW], np.int64).reshape(2, node_count, -1)
+    return np.array([counts, packed - counts * _ONE_ROW], np.int64)
 
 
 def _leaf_totals(booster: Booster, leaves: np.ndarray, count: int, shares: np.ndarray) -> np.ndarray:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from ridgepole.functions.sql import array, struct
+from ridgepole.functions.sql import literal
 
 
 def as_matrix(column: pa.Array) -> np.ndarray:
@@ -41,34 +42,39 @@ class Layout:
     def expand(self, inputs: pa.Array) -> np.ndarray:
         """The rows-by-features matrix of a batch. Features without a slot are 0."""
         slots = as_matrix(inputs)
-        features = np.zeros((len(slots), self.width))
+        features = np.zeros((len(slots), self.width), order="F")
         features[:, list(self.numbers)] = slots[:, : len(self.numbers)]
         for levels, positions in zip(slots.T[len(self.numbers) :], self.indicators):
             rows = np.flatnonzero(levels)
             features[rows, np.take(positions, levels[rows].astype(np.intp) - 1)] = 1.0
         return features
 
-    def feature_sql(self, position: str, inputs: str = "inputs") -> str:
-        """The value of the feature at a position (from 0), in the JVM; null for no position."""
-        return self._value_sql(f"get({self._places_sql()}, {position})", inputs)
-
-    def dense_sql(self, inputs: str = "inputs") -> str:
-        """All features as one array, with nulls as 0."""
-        return f"transform({self._places_sql()}, p -> coalesce({self._value_sql('p', inputs)}, 0D))"
-
-    def _places_sql(self) -> str:
-        places = [(-1, 0)] * self.width
-        for slot, position in enumerate(self.numbers):
-            places[position] = (slot, 0)
-        for slot, positions in enumerate(self.indicators, len(self.numbers)):
-            for level, position in enumerate(positions, 1):
-                places[position] = (slot, level)
-        return array(struct(slot=str(slot), level=str(level)) for slot, level in places)
-
-    @staticmethod
-    def _value_sql(place: str, inputs: str) -> str:
-        held = f"get({inputs}, {place}.slot)"
+    @property
+    def slot_order(self) -> list[int]:
+        """The feature position of each numeric slot, then of each entry of ``indicators_sql``."""
+        return [*self.numbers, *chain.from_iterable(self.indicators)]
+
+    def feature_sql(self, position: str) -> str:
+        """The value of the feature at a position (from 0) given ``inputs``; null for no position."""
+        slots, levels = [-1] * self.width, [0] * self.width
+        for slot, place in enumerate(self.numbers):
+            slots[place] = slot
+        for slot, places in enumerate(self.indicators, len(self.numbers)):
+            for level, place in enumerate(places, 1):
+                slots[place], levels[place] = slot, level
+        slot, level = (f"get({literal(listed)}, {position})" for listed in (slots, levels))
         return (
-            f"CASE WHEN {place}.slot < 0 THEN 0D WHEN {place}.level = 0 THEN {held} "
-            f"ELSE double({held} = {place}.level) END"
+            f"CASE WHEN {slot} < 0 THEN 0D WHEN {level} = 0 THEN get(inputs, {slot}) "
+            f"ELSE double(get(inputs, {slot}) = {level}) END"
         )
+
+    def indicators_sql(self, levels: str, first: int, element_type: str) -> str:
+        """All indicators as one 0/1 array, given an array with the level numbers from ``first``.
+
+        A column's indicators are cut out of a constant array that has a single 1 in its middle.
+        """
+        parts = [f"cast(array() AS array<{element_type}>)"]
+        for slot, size in enumerate(map(len, self.indicators), first):
+            lone_one = f"cast({literal([0] * size + [1] + [0] * size)} AS array<{element_type}>)"
+            parts.append(f"slice({lone_one}, {size + 2} - int({levels}[{slot}]), {size})")
+        return f"concat({', '.join(parts)})"

@@ -59,6 +59,13 @@ class Regression:
     mean: np.ndarray
     covariance: np.ndarray
 
+    @classmethod
+    def of(cls, moments: Moments, variables: Sequence[int]) -> Regression:
+        """The problem on some of the variables of moments that were taken over complete rows."""
+        rows = int(moments.count[0, 0])
+        covariance = moments.cross[np.ix_(variables, variables)] / rows
+        return cls(rows, moments.mean.diagonal()[list(variables)], covariance)
+
     @property
     def deviations(self) -> np.ndarray:
         """Each feature's population standard deviation."""
@@ -158,10 +165,7 @@ class FoldMoments:
         chosen = self.folds if folds is None else folds
         pooled = reduce(Moments.merge, (self.folds[fold] for fold in chosen))
         width = len(pooled.mean) - len(self.targets)
-        variables = [*range(width), width + self.targets.index(target)]
-        rows = int(pooled.count[0, 0])
-        covariance = pooled.cross[np.ix_(variables, variables)] / rows
-        return Regression(rows, pooled.mean.diagonal()[variables], covariance)
+        return Regression.of(pooled, [*range(width), width + self.targets.index(target)])
 
     def rotations(self, target: str) -> dict[int, tuple[Regression, Regression]]:
         """For each fold, the problem on the other folds and the problem on that one."""

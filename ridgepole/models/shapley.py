@@ -2,111 +2,116 @@
 
 The game is the path-dependent one of Lundberg, Erion and Lee (2018): a feature outside the
 coalition sends a row down both branches in proportion to their cover. A leaf is then reached
-with a product of one factor per feature on its path: ``inside`` (1 if the row meets that
-feature's conditions, else 0) when the feature is known, and ``share`` when it is not. The
-Shapley value of such a product is the integral of a polynomial (Owen, 1972), which Gauss-Legendre
+with a product of one factor per feature on its path: ``inside`` (1 if the row takes that
+feature's turns, else 0) when the feature is known, and ``share`` when it is not. The Shapley
+value of such a product is the integral of a polynomial (Owen, 1972), which Gauss-Legendre
 quadrature gives exactly.
+
+What a subtree contributes depends only on how a row answers its splits. So it is worked out per
+pattern of answers, and each row just looks its pattern up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
-from typing import NamedTuple
+from functools import cache
+from itertools import islice
 
 import numpy as np
 
-from ridgepole.models.trees import Trees
-
-# Paths with at most this many features get a table of attributions for every inside pattern.
-_TABULATED_FEATURES = 6
-_CACHED_CONDITIONS = 4_096
-
-
-class _Condition(NamedTuple):
-    """What all splits on one feature along a path ask of a row."""
-
-    feature: int
-    low: float = -np.inf
-    high: float = np.inf
-    admits_null: bool = True
-
+from ridgepole.models.trees import Trees, split_tests
 
-class _Leaf(NamedTuple):
-    conditions: tuple[_Condition, ...]
-    shares: np.ndarray
-    value: float
-    table: np.ndarray | None = None
+# A subtree is handled as one part if its splits and those above it fit the bits of a byte.
+_PATTERN_BITS = 8
+# Parts that keep their table of all patterns, which takes at most 16 KB each.
+_TABULATED_PARTS = 4_096
 
-    def attributions(self, patterns: np.ndarray) -> np.ndarray:
-        """Features by patterns, where bit k of a pattern says that condition k is met."""
-        inside = (patterns >> np.arange(len(self.shares))[:, None]) & 1
-        points, weights = _quadrature(len(self.shares))
-        factors = self.shares[:, None, None] * (1 - points) + inside[:, :, None] * points
-        others = (factors.prod(axis=0) / factors * weights).sum(axis=2)
-        return self.value * (inside - self.shares[:, None]) * others
+# The way to a node: each split on it, and the child that was taken.
+_Path = tuple[tuple[int, int], ...]
 
 
 class TreeExplainer:
     """Splits an ensemble's output into ``base_value`` and one part per used feature."""
 
     def __init__(self, trees: Trees):
-        leaves = [leaf for root in trees.roots for leaf in _leaves_below(trees, root, {})]
-        self.base_value = float(sum(leaf.value * leaf.shares.prod() for leaf in leaves))
-        self.used_features = np.unique(trees.feature[trees.feature >= 0])
-        self._leaves = [leaf for leaf in leaves if leaf.conditions]
+        is_leaf = trees.feature < 0
+        root_cover = np.repeat(trees.cover[trees.roots], np.diff([*trees.roots, len(is_leaf)]))
+        self.base_value = float((trees.value * trees.cover / root_cover)[is_leaf].sum())
+        self.used_features = np.unique(trees.feature[~is_leaf])
+        self._trees = trees
+        self._tables = {
+            paths[0]: self._by_pattern(splits, paths, np.arange(2 ** len(splits)))
+            for splits, paths in islice(self._parts(), _TABULATED_PARTS)
+            if len(splits) <= _PATTERN_BITS
+        }
 
     def attribute(self, features: np.ndarray, positions: Sequence[int]) -> np.ndarray:
         """The Shapley values of each row, for the features at the given positions."""
-        columns = np.ascontiguousarray(features.T)
-        missing = np.isnan(columns)
-
-        @lru_cache(_CACHED_CONDITIONS)
-        def meets(condition: _Condition) -> np.ndarray:
-            values = columns[condition.feature]
-            inside = (values >= condition.low) & (values < condition.high)
-            return inside | missing[condition.feature] if condition.admits_null else inside
-
-        totals, wanted = np.zeros_like(columns), set(positions)
-        for leaf in self._leaves:
-            if wanted.isdisjoint(condition.feature for condition in leaf.conditions):
+        goes_left = split_tests(self._trees, features)
+        totals = np.zeros((len(positions), len(features)))
+        wanted = dict(zip(positions, totals))
+        for splits, paths in self._parts():
+            if wanted.keys().isdisjoint(self._trees.feature[splits].tolist()):
                 continue
-            table = leaf.table
-            pattern = np.zeros(len(features), np.int64 if table is None else np.uint8)
-            for condition in reversed(leaf.conditions):
-                pattern += pattern + meets(condition)
-            if table is None:
+            table = self._tables.get(paths[0])
+            pattern = np.zeros(len(features), np.uint8 if table else np.uint64)
+            for node in reversed(splits):
+                pattern += pattern + goes_left(node)
+            if not table:
                 seen, pattern = np.unique(pattern, return_inverse=True)
-                table = leaf.attributions(seen)
+                table = self._by_pattern(splits, paths, seen)
             pattern = pattern.astype(np.intp)
-            for condition, by_pattern in zip(leaf.conditions, table):
-                if condition.feature in wanted:
-                    totals[condition.feature] += by_pattern.take(pattern)
-        return totals[list(positions)].T
+            for feature in wanted.keys() & table:
+                wanted[feature] += table[feature][pattern]
+        return totals.T
+
+    def _parts(self) -> Iterator[tuple[list[int], list[_Path]]]:
+        """The splits and the leaf paths of subtrees that together hold every leaf once."""
+        trees = self._trees
+        open_nodes = [(root, ()) for root in trees.roots.tolist() if trees.feature[root] >= 0]
+        while open_nodes:
+            node, path = open_nodes.pop()
+            room = max(_PATTERN_BITS - len(path), 0)
+            paths = list(islice(self._leaf_paths(node, path), room + 2))
+            if len(paths) <= room + 1:
+                yield sorted({split for steps in paths for split, _ in steps}), paths
+            else:
+                open_nodes += [(child, (*path, (node, child))) for child in trees.children(node)]
+
+    def _leaf_paths(self, node: int, path: _Path) -> Iterator[_Path]:
+        if self._trees.feature[node] < 0:
+            yield path
+            return
+        for child in self._trees.children(node):
+            yield from self._leaf_paths(child, (*path, (node, child)))
+
+    def _by_pattern(
+        self, splits: list[int], paths: list[_Path], patterns: np.ndarray
+    ) -> dict[int, np.ndarray]:
+        """Each feature's attribution per pattern, in which bit k says that split k went left."""
+        trees, table = self._trees, {}
+        went_left = {node: (patterns >> bit) & 1 == 1 for bit, node in enumerate(splits)}
+        for path in paths:
+            players = {}
+            for node, child in path:
+                inside, share = players.get(feature := int(trees.feature[node]), (True, 1.0))
+                players[feature] = (
+                    inside & (went_left[node] == (child == trees.left[node])),
+                    share * trees.cover[child] / trees.cover[node],
+                )
+            inside, shares = (np.array(column, float) for column in zip(*players.values()))
+            others = 0.0
+            for point, weight in _quadrature(len(players)):
+                factors = shares[:, None] * (1 - point) + inside * point
+                others += weight * factors.prod(axis=0) / factors
+            gains = trees.value[path[-1][1]] * (inside - shares[:, None]) * others
+            for feature, gain in zip(players, gains):
+                table[feature] = table.get(feature, 0.0) + gain
+        return table
 
 
 @cache
-def _quadrature(features: int) -> tuple[np.ndarray, np.ndarray]:
+def _quadrature(features: int) -> list[tuple[float, float]]:
     """Points and weights that integrate polynomials of degree ``features - 1`` over [0, 1]."""
-    points, weights = np.polynomial.legendre.leggauss(max(1, (features + 1) // 2))
-    return (points + 1) / 2, weights / 2
-
-
-def _leaves_below(
-    trees: Trees, node: int, path: dict[int, tuple[_Condition, float]]
-) -> Iterator[_Leaf]:
-    feature = int(trees.feature[node])
-    if feature < 0:
-        conditions = tuple(condition for condition, _ in path.values())
-        leaf = _Leaf(conditions, np.array([share for _, share in path.values()]), trees.value[node])
-        if len(path) <= _TABULATED_FEATURES:
-            leaf = leaf._replace(table=leaf.attributions(np.arange(2 ** len(path))))
-        yield leaf
-        return
-    (_, low, high, admits_null), share = path.get(feature, (_Condition(feature), 1.0))
-    threshold, nulls_left = float(trees.threshold[node]), bool(trees.nulls_left[node])
-    below = _Condition(feature, low, min(high, threshold), admits_null and nulls_left)
-    above = _Condition(feature, max(low, threshold), high, admits_null and not nulls_left)
-    for child, condition in ((trees.left[node], below), (trees.right[node], above)):
-        reach = share * trees.cover[child] / trees.cover[node]
-        yield from _leaves_below(trees, child, path | {feature: (condition, reach)})
+    points, weights = np.polynomial.legendre.leggauss((features + 1) // 2)
+    return list(zip((points + 1) / 2, weights / 2))

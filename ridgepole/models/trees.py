@@ -6,13 +6,15 @@ compile, and as a join against a node table it would multiply the rows by the nu
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import lru_cache
 
 import numpy as np
 
-_CELLS_PER_BLOCK = 32_768
+_LEVELS_PER_BYTE = 8
+_POOLS_PER_SORT = 256
+_REMEMBERED_TESTS = 2_048
 
 
 @dataclass(frozen=True)
@@ -62,41 +64,58 @@ class Trees:
             **{name: np.asarray(column)[order] for name, column in columns.items()},
         )
 
-    @cached_property
-    def depth(self) -> int:
-        """The number of splits on the longest path."""
-        depth, nodes = 0, self.roots
-        while len(nodes := nodes[self.feature[nodes] >= 0]):
-            depth, nodes = depth + 1, np.concatenate([self.left[nodes], self.right[nodes]])
-        return depth
-
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches in each tree."""
-        # NaN is below no threshold and so goes right. Splits that send it left read a second
-        # copy of the row in which it is minus infinity.
-        width = features.shape[1]
-        column = np.maximum(self.feature, 0) + width * self.nulls_left
-        children = np.column_stack([self.right, self.left]).ravel()
-        reached = np.empty((len(features), len(self.roots)), np.intp)
-        block_rows = max(1, _CELLS_PER_BLOCK // max(len(self.roots), width))
-        for start in range(0, len(features), block_rows):
-            block = features[start : start + block_rows]
-            values = np.hstack([block, np.fmax(block, -np.inf)])
-            row_start = np.arange(len(block))[:, None] * 2 * width
-            nodes = np.tile(self.roots, (len(block), 1))
-            for _ in range(self.depth):
-                goes_left = values.take(row_start + column.take(nodes)) < self.threshold.take(nodes)
-                nodes = children.take(2 * nodes + goes_left)
-            reached[start : start + block_rows] = nodes
-        return reached
+    def children(self, node: int) -> tuple[int, int]:
+        """The left and the right child of a split."""
+        return int(self.left[node]), int(self.right[node])
+
+    def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf that each row reaches."""
+        goes_left = split_tests(self, features)
+
+        def choose(node: int, levels: int, ends: list[int]) -> np.ndarray:
+            if self.feature[node] < 0 or not levels:
+                ends.append(node)
+                return np.array([len(ends) - 1], np.uint8)
+            left, right = (choose(child, levels - 1, ends) for child in self.children(node))
+            return right + goes_left(node) * (left - right)
+
+        for root in self.roots:
+            # Near the root it is cheapest to answer every split for every row, a byte each.
+            # Further down there are too many splits for that, and each row follows only its own.
+            choice = choose(root, _LEVELS_PER_BYTE, ends := [])
+            nodes = np.array(ends)[np.broadcast_to(choice, len(features)).astype(np.intp)]
+            rows = np.arange(len(features) if (self.feature[ends] >= 0).any() else 0)
+            while len(rows := rows[self.feature[nodes[rows]] >= 0]):
+                at = nodes[rows]
+                values = features[rows, self.feature[at]]
+                left = np.where(np.isnan(values), self.nulls_left[at], values < self.threshold[at])
+                nodes[rows] = np.where(left, self.left[at], self.right[at])
+            yield nodes
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The sum of the values of the reached leaves."""
-        return self.value.take(self.leaves(features)).sum(axis=1)
+        return sum(self.value[nodes] for nodes in self.leaves(features))
 
     def quantiles(self, features: np.ndarray, levels: Sequence[float]) -> np.ndarray:
         """Per row and level, the smallest pooled sample with that share of the pool at or below."""
-        pool = np.sort(self.samples[self.leaves(features)].reshape(len(features), -1), axis=1)
-        sizes = np.count_nonzero(~np.isnan(pool), axis=1)
-        ranks = np.ceil(np.round(np.outer(sizes, levels), 9)).astype(np.intp)
-        return np.take_along_axis(pool, np.maximum(ranks, 1) - 1, axis=1)
+        reached = np.column_stack(list(self.leaves(features)))
+        sizes = np.count_nonzero(~np.isnan(self.samples), axis=1)[reached].sum(axis=1)
+        places = np.maximum(np.ceil(np.outer(sizes, levels).round(9)), 1).astype(np.intp) - 1
+        picked = np.empty(places.shape)
+        for start in range(0, len(features), _POOLS_PER_SORT):
+            rows = slice(start, start + _POOLS_PER_SORT)
+            pools = self.samples[reached[rows]].reshape(len(places[rows]), -1)
+            pools.sort(axis=1)
+            picked[rows] = np.take_along_axis(pools, places[rows], axis=1)
+        return picked
+
+
+def split_tests(trees: Trees, features: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function from a split node to a byte per row, 1 if the row goes left."""
+
+    @lru_cache(_REMEMBERED_TESTS)
+    def test(feature: int, threshold: float, nulls_left: bool) -> np.ndarray:
+        values = features[:, feature]
+        return (~(values >= threshold) if nulls_left else values < threshold).view(np.uint8)
+
+    return lambda node: test(trees.feature[node], trees.threshold[node], trees.nulls_left[node])

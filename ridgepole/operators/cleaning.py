@@ -67,12 +67,12 @@ class Imputer:
     @classmethod
     def fit(cls, rows: DataFrame, rules: CleaningRules) -> Imputer:
         """Learn exact group medians, modes and column medians."""
-        groups = [materialize(_group_medians(rows, *pair)) for pair in rules.groupings(rows).items()]
+        groupings = rules.groupings(rows)
         parts = [small_table(rows.sparkSession, [], FILL_SCHEMA)]
-        parts += [medians.drop("gaps") for medians in groups]
+        parts += [_grouped_medians(rows, column, group) for column, group in groupings.items()]
         parts += [_mode(rows, column) for column in rules.modes if column in rows.columns]
-        if columns := rules.median_columns(rows):
-            parts.append(_column_medians(rows, columns, groups))
+        if columns := [column for column in rules.median_columns(rows) if column not in groupings]:
+            parts.append(_column_medians(rows, columns))
         return cls(rules, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
     @cached_property
@@ -152,13 +152,22 @@ class Imputer:
         return rows
 
 
-def _group_medians(rows: DataFrame, column: str, group: str) -> DataFrame:
-    """Each group's median, with ``gaps``, the number of nulls that it will fill."""
-    values = project(rows, group_value=f"string({quote(group)})", value=quote(column))
-    values = values.where("group_value IS NOT NULL")
-    gaps = aggregate(values, "group_value", gaps="count_if(value IS NULL)")
-    medians = exact_quantiles(values, ["group_value"], "value", _MEDIAN).join(gaps, "group_value")
-    return project(medians, "*", fill_rule="'group_median'", house_column=literal(column))
+def _grouped_medians(rows: DataFrame, column: str, group: str) -> DataFrame:
+    """Each group's median, and the column's median once those have filled their groups' gaps."""
+    values = project(rows, group_value=f"string({quote(group)})", value=f"double({quote(column)})")
+    grouped = values.where("group_value IS NOT NULL")
+    medians = exact_quantiles(grouped, ["group_value"], "value", _MEDIAN)
+    gaps = aggregate(grouped.where("value IS NULL"), "group_value", weight="count(*)")
+    filled = project(values, "value", weight="1L").union(
+        medians.join(gaps, "group_value").select("fill_number", "weight")
+    )
+    overall = exact_quantiles(filled, [], "value", _MEDIAN, "weight")
+    return project(
+        medians.unionByName(overall, allowMissingColumns=True),
+        "*",
+        fill_rule="if(group_value IS NULL, 'median', 'group_median')",
+        house_column=literal(column),
+    )
 
 
 def _mode(rows: DataFrame, column: str) -> DataFrame:
@@ -172,14 +181,10 @@ def _mode(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _column_medians(rows: DataFrame, columns: list[str], groups: list[DataFrame]) -> DataFrame:
-    """All medians from one scan. A group median counts once for every gap that it fills."""
-    values = project(melt(rows, (f"double({quote(c)})" for c in columns)), "*", weight="1L")
-    for medians in groups:
-        position = f"int(array_position({literal(columns)}, house_column)) - 1"
-        values = values.union(medians.selectExpr(position, "fill_number", "gaps"))
+def _column_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
+    values = melt(rows, (f"double({quote(column)})" for column in columns))
     names = small_table(rows.sparkSession, enumerate(columns), "position int, house_column string")
-    medians = exact_quantiles(values, ["position"], "value", _MEDIAN, "weight")
+    medians = exact_quantiles(values, ["position"], "value", _MEDIAN)
     return project(
         names.join(medians, "position", "left"),
         "house_column",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 
@@ -145,8 +145,8 @@ class Encoder:
 
     def inputs_sql(self, columns: Collection[str]) -> str:
         """The ``inputs`` array of a raw row."""
-        levels = [self._level_sql(c, self._filled_sql(columns, c)) for c in self.levels]
-        return array(f"double({value})" for value in [*self.numbers_sql(columns).values(), *levels])
+        levels = self._levels_sql(partial(self._filled_sql, columns))
+        return _packed(self.numbers_sql(columns).values(), levels)
 
     def encode(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The ``kept`` columns of raw rows, and their ``inputs``."""
@@ -173,20 +173,13 @@ class Encoder:
             cleaned,
             *kept,
             **{name: self.rules.numbers[name].sql() for name in self.numbers},
-            levels=f"cast({array(self._level_sql(c, quote(c)) for c in self.levels)} AS array<int>)",
-        )
-        flags = [
-            f"transform(sequence(1, {len(values)}), level -> tinyint(level = levels[{slot}]))"
-            for slot, values in enumerate(self.levels.values())
-        ]
-        return project(
-            numbered, "*", indicators=f"flatten(cast({array(flags)} AS array<array<tinyint>>))"
+            levels=self._levels_sql(),
         )
+        return project(numbered, "*", indicators=self.layout.indicators_sql("levels", 0, "tinyint"))
 
     def stored_inputs_sql(self) -> str:
         """The ``inputs`` array of a row of ``feature_table``."""
-        numbers = array(f"double({quote(name)})" for name in self.numbers)
-        return f"concat({numbers}, cast(levels AS array<double>))"
+        return _packed(map(quote, self.numbers), "levels")
 
     def indicator_names_sql(self) -> str:
         """The names of the indicators that are 1 on a row of ``feature_table``, joined by '|'."""
@@ -204,5 +197,14 @@ class Encoder:
         fill = self.rules.absent.get(column, self.fills.get(column))
         return f"coalesce({quote(column) if column in columns else 'string(NULL)'}, {literal(fill)})"
 
-    def _level_sql(self, column: str, value: str) -> str:
-        return f"coalesce(array_position({literal(self.levels[column])}, {value}), 0)"
+    def _levels_sql(self, resolve: Callable[[str], str] = quote) -> str:
+        # As a lambda this also takes the projection out of whole-stage code generation, which
+        # would put all features into one method that is too long for the JVM to compile.
+        known = f"cast({literal(self.levels.values())} AS array<array<string>>)"
+        codes = f"cast({array(map(resolve, self.levels))} AS array<string>)"
+        return f"zip_with({known}, {codes}, (k, code) -> int(coalesce(array_position(k, code), 0)))"
+
+
+def _packed(numbers: Iterable[str], levels: str) -> str:
+    doubles = array(f"double({number})" for number in numbers)
+    return f"concat({doubles}, cast({levels} AS array<double>))"

@@ -11,9 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ridgepole.runtime import ship_package
-
-_MERGE_FAN_IN = 32
+from ridgepole.runtime import merge_in_tree, ship_package
 
 
 @dataclass(frozen=True)
@@ -72,7 +70,6 @@ def grouped_moments(
     """The moments of each of a few integer groups, or of all rows as group 0.
 
     As SQL this would be thousands of aggregates; here each Arrow batch is one matrix product.
-    Task results are merged in a tree, so no process ever holds more than a few dozen of them.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,10 +83,7 @@ def grouped_moments(
 
     ship_package(rows.sparkSession)
     parts = rows.mapInArrow(summarize, "moments binary").rdd.map(lambda row: pickle.loads(row[0]))
-    if not parts.getNumPartitions():
-        return {}
-    depth = math.ceil(math.log(parts.getNumPartitions() + 1, _MERGE_FAN_IN))
-    return dict(sorted(parts.treeReduce(_merge_groups, depth).items()))
+    return dict(sorted((merge_in_tree(parts, _merge_groups) or {}).items()))
 
 
 def _merge_groups(left: dict[int, Moments], right: dict[int, Moments]) -> dict[int, Moments]:

@@ -19,12 +19,6 @@ from ridgepole.operators.joins import join_null_safe
 _BANDS_PER_LOG_UNIT = 256
 
 
-def log_band(value: str, bands_per_log_unit: int = _BANDS_PER_LOG_UNIT) -> str:
-    """A band number that never falls as the value rises."""
-    number = f"double({value})"
-    return f"bigint(signum({number})) * floor(log1p(abs({number})) * {bands_per_log_unit})"
-
-
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,7 +33,9 @@ def running_totals(
     ``bands_wanted`` keeps only bands whose ``w_offset``, ``w_band`` and ``w_total`` satisfy it.
     """
     counted = aggregate(rows, *keys, *order, **{w: f"sum({text})" for w, text in weights.items()})
-    counted = project(counted, "*", _band=log_band(quote(order[0])))
+    value = f"double({quote(order[0])})"
+    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})"
+    counted = project(counted, "*", _band=band)
 
     across = over(keys, "_band", running=True)
     bands = project(

@@ -35,7 +35,7 @@ def model_column(
         for batch in batches:
             yield as_column(function(layout.expand(batch)))
 
-    return F.arrow_udf(apply, "array<double>", F.ArrowUDFType.SCALAR_ITER)(F.expr(inputs))
+    return F.arrow_udf(apply, "array<double>")(F.expr(inputs))
 
 
 def predict_each(models: Sequence, features: np.ndarray) -> np.ndarray:

@@ -116,7 +116,8 @@ def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_trained_booster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a booster, then split its log price of each test sale among the features."""
     examples = load_examples(spark, data_dir)
-    (trees,) = fit_boosters(examples.training, examples.layout, "log", BoosterSettings())
+    with examples.binned() as rows:
+        (trees,) = fit_boosters(rows, BoosterSettings())
     bundle = Bundle("booster", "log1p", "none", examples.encoder, {"point": trees})
     save_bundle(spark, bundle, scratch_path(spark, "bundle"))
     outputs = model_column(spark, examples.layout, partial(predict_each, [trees]))

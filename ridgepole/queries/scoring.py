@@ -11,7 +11,7 @@ from ridgepole.models.bundle import Bundle
 from ridgepole.operators.scoring import estimate_each, publish
 from ridgepole.operators.submissions import distinct_submissions
 from ridgepole.operators.validation import alignment_findings, batch_alignment
-from ridgepole.plans.scoring import run_file_scoring, run_scoring
+from ridgepole.plans.scoring import run_context_scoring, run_file_scoring, run_scoring
 from ridgepole.queries.common import load_listings
 from ridgepole.runtime import concurrently, scratch_path
 from ridgepole.sources.bundles import load_bundle, load_bundles, save_bundle
@@ -37,6 +37,13 @@ def score_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_file_scoring(spark, lines, data_dir, output, "compact", catalog)
 
 
+def score_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five price quantiles per listing from the frozen booster, with all the sales as context."""
+    listings, sales = (table_path(data_dir, name) for name in ("listings", "house_sales"))
+    output = scratch_path(spark, "scored-in-context")
+    return run_context_scoring(spark, listings, sales, data_dir, output, "booster")
+
+
 def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every submission as priced by each bundle after it was saved and loaded again."""
 

@@ -14,7 +14,7 @@ from ridgepole.housing.columns import KEY
 from ridgepole.housing.examples import Examples
 from ridgepole.models.boosting import fit_boosters
 from ridgepole.models.bundle import INTERVAL_LEVELS
-from ridgepole.models.distribution import fit_distribution
+from ridgepole.models.distribution import QUANTILES, fit_distribution
 from ridgepole.models.forest import ForestSettings, fit_forest
 from ridgepole.models.growth import BoosterSettings
 from ridgepole.models.search import (
@@ -31,8 +31,6 @@ from ridgepole.queries.common import load_examples, store_features
 from ridgepole.runtime import scratch_path, small_table
 from ridgepole.sources.tables import table_path
 
-_QUANTILES = {"q05": 0.05, "q25": 0.25, "q50": 0.5, "q75": 0.75, "q95": 0.95}
-
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job on the quick search budget and return its leaderboard."""
@@ -137,23 +135,24 @@ def lasso_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test sales as priced by a random forest on the log price."""
     examples = load_examples(spark, data_dir)
-    forest = fit_forest(examples.training, examples.layout, "log", ForestSettings())
-    return _test_prices(examples, forest)
+    with examples.vectors() as rows:
+        return _test_prices(examples, fit_forest(rows, ForestSettings()))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test sales as priced by gradient-boosted trees on the log price."""
     examples = load_examples(spark, data_dir)
-    (booster,) = fit_boosters(examples.training, examples.layout, "log", BoosterSettings())
-    return _test_prices(examples, booster)
+    with examples.binned() as rows:
+        return _test_prices(examples, *fit_boosters(rows, BoosterSettings()))
 
 
 def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated log error of randomly drawn forests, on the quick search budget."""
-    examples = load_examples(spark, data_dir)
+    with load_examples(spark, data_dir).vectors() as rows:
+        search = search_forests(rows, QUICK_BUDGET)
     return _search_table(
         spark,
-        search_forests(examples.training, examples.layout, "log", QUICK_BUDGET),
+        search,
         "tree_count int, max_depth int, min_leaf_rows int, feature_share string",
         {"trees_used": "tree_count", "depth_used": "max_depth"},
     )
@@ -161,10 +160,11 @@ def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def booster_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated log error of randomly drawn boosters, on the quick search budget."""
-    examples = load_examples(spark, data_dir)
+    with load_examples(spark, data_dir).binned() as rows:
+        search = search_boosters(rows, QUICK_BUDGET)
     return _search_table(
         spark,
-        search_boosters(examples.training, examples.layout, "log", QUICK_BUDGET),
+        search,
         "tree_count int, learning_rate double, max_depth int, row_share double, "
         "feature_share double, l1_penalty double, l2_penalty double",
         {"trees_used": "tree_count"},
@@ -174,8 +174,8 @@ def booster_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_quantile_boosters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test sales with a boosted price and a 90% interval from two quantile boosters."""
     examples = load_examples(spark, data_dir)
-    levels = (None, *INTERVAL_LEVELS)
-    boosters = fit_boosters(examples.training, examples.layout, "log", BoosterSettings(), levels)
+    with examples.binned() as rows:
+        boosters = fit_boosters(rows, BoosterSettings(), (None, *INTERVAL_LEVELS))
     return project(
         examples.price_with_log_models(boosters, ["predicted_price", "low", "high"]),
         KEY,
@@ -190,7 +190,7 @@ def fit_price_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and five quantiles of each test sale's price, all from one model."""
     examples = load_examples(spark, data_dir)
     trees = fit_distribution(examples.training, examples.layout, "log")
-    names, levels = ["mean_price", *_QUANTILES], list(_QUANTILES.values())
+    names, levels = ["mean_price", *QUANTILES], list(QUANTILES.values())
     priced = examples.price_test_rows(
         lambda x: np.column_stack([trees.predict(x), trees.quantiles(x, levels)]),
         dict.fromkeys(names, "log1p"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -14,13 +15,14 @@ from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import RDD, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ridgepole.sources import files
 
+MERGE_FAN_IN = 32
 _BYTES_PER_TASK = 64 * 2**20
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
@@ -108,6 +110,16 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], widt
         return [action.result() for action in running]
 
 
+def merge_in_tree(parts: RDD, merge: Callable[[Any, Any], Any]) -> Any | None:
+    """Merge per-task summaries so that no process ever holds more than a few dozen of them."""
+
+    def either(left: Any, right: Any) -> Any:
+        return left if right is None else right if left is None else merge(left, right)
+
+    depth = math.ceil(math.log(parts.getNumPartitions() + 2, MERGE_FAN_IN))
+    return parts.treeAggregate(None, either, either, depth)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, once per application."""
     context, package = spark.sparkContext, Path(__file__).parent
