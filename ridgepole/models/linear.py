@@ -103,9 +103,12 @@ class Regression:
         """Minimise half the mean squared error plus alpha times the absolute standardised weights.
 
         All alphas advance together by accelerated proximal gradient steps with adaptive restarts
-        (O'Donoghue and Candes, 2015), which leave unused weights at exactly 0.
+        (O'Donoghue and Candes, 2015), which leave unused weights at exactly 0. Of features that
+        are perfectly correlated, only the first is used.
         """
         varying, correlation, pull = self._standardized()
+        first = ~np.tril(np.abs(correlation) > 1 - _RANK_TOLERANCE, -1).any(axis=1)
+        varying, correlation, pull = varying[first], correlation[np.ix_(first, first)], pull[first]
         step = 1.0 / np.linalg.eigvalsh(correlation).max(initial=1.0)
         cut = step * np.asarray(alphas)[:, None]
         settled = step * _LASSO_TOLERANCE * np.sqrt(self.covariance[-1, -1])

@@ -36,12 +36,14 @@ class Moments:
         known = ~np.isnan(matrix)
         # Measuring from one of a column's own values keeps sums small and constants exactly 0.
         origin = np.nan_to_num(matrix[known.argmax(axis=0), np.arange(matrix.shape[1])])
-        values = np.where(known, matrix - origin, 0.0)
-        mask = np.ones((len(matrix), 1)) if known.all() else known.astype(float)
+        values = np.subtract(matrix, origin, out=np.zeros_like(matrix), where=known)
         products = values.T @ values
-        count, total, square = (
-            np.broadcast_to(part.T @ mask, products.shape) for part in (mask, values, values**2)
-        )
+        if known.all():
+            by_column = len(matrix), values.sum(axis=0)[:, None], products.diagonal()[:, None]
+            count, total, square = (np.full(products.shape, part, float) for part in by_column)
+        else:
+            mask = known.astype(float)
+            count, total, square = (part.T @ mask for part in (mask, values, values**2))
         mean = total / np.maximum(count, 1)
         return cls(count, mean + origin[:, None], square - total * mean, products - total * mean.T)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from ridgepole.functions.sql import project
 from ridgepole.housing.columns import HOUSE_COLUMNS, KEY, LABEL
 from ridgepole.operators.ranking import latest_per_key
-from ridgepole.runtime import materialize, spread
+from ridgepole.runtime import materialize, spread_if_small
 
 # A later submission of a house replaces an earlier one.
 SUBMISSION_ORDER = ("submitted_at", "submission_id")
@@ -20,7 +20,7 @@ def distinct_submissions(listings: DataFrame, columns: Iterable[str]) -> DataFra
 
     Rows of a submission are exact copies, so ``distinct`` does it, and drops most before the shuffle.
     """
-    return spread(project(listings, "submission_id", *columns).distinct(), "submission_id")
+    return spread_if_small(project(listings, "submission_id", *columns).distinct(), "submission_id")
 
 
 def as_merged(sales: DataFrame) -> DataFrame:

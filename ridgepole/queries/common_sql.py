@@ -64,9 +64,9 @@ def metrics(predicted: str, actual: str) -> str:
         100 * avg(abs({error}) / {actual}) AS mape"""
 
 
-ERRORS = f"""actual_price, predicted_price - actual_price AS price_error,
-    if(actual_price > 0, {half_even_ratio("10000 * abs(price_error)", "actual_price")} / 100, NULL)
-        AS error_pct"""
+ERRORS = f"""actual_price, try(predicted_price - actual_price) AS price_error,
+    {half_even_ratio("10000::HUGEINT * abs(price_error)", "if(actual_price > 0, actual_price, NULL)")}
+        / 100 AS error_pct"""
 
 ABSENT_FILLS = each("coalesce(#, 'None') AS #", NONE_FILLED) + each(
     ", coalesce(#, 0)::DOUBLE AS #", ZERO_FILLED, ""

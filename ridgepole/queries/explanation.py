@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.functions.sql import literal, over, project
+from ridgepole.functions.sql import literal
 from ridgepole.housing.columns import KEY, LABEL
 from ridgepole.models.boosting import fit_boosters
 from ridgepole.models.bundle import Bundle
@@ -23,15 +23,13 @@ from ridgepole.sources.tables import table_path
 # A sampled importance may be off by this share of its value, plus this much in log space.
 SAMPLING_ERROR = (0.05, 0.0005)
 
-_RANKING = ("feature", "importance_rank", "mean_abs_attribution")
 _PARTS = ("feature", "feature_value", "attribution", "base_value")
 
 
 def explain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the explanation job on all sales and return the features by importance."""
     sales, reports = table_path(data_dir, "house_sales"), scratch_path(spark, "explanation")
-    ranking = explanation.run_explanation(spark, sales, data_dir, reports, "booster")
-    return ranking.select(*_RANKING, "houses")
+    return explanation.run_explanation(spark, sales, data_dir, reports, "booster")
 
 
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,15 +41,14 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importance from a sample that is just large enough for ``SAMPLING_ERROR``."""
     bundle, sales = load_bundle(spark, data_dir, "booster"), load_sales(spark, data_dir)
-    ranking = attribution.sampled_importance(sales, bundle, KEY, *SAMPLING_ERROR)
-    return ranking.select(*_RANKING, "sample_rows", "houses")
+    return attribution.sampled_importance(sales, bundle, KEY, *SAMPLING_ERROR)
 
 
 def attribution_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of a summary plot: 500 sales, and the 15 features that matter most over all."""
     bundle, encoded = _encoded_sales(spark, data_dir)
-    ranking = materialize(attribution.importance(encoded, bundle))
-    return explanation.summary_sample(load_sales(spark, data_dir), bundle, ranking)
+    importance = attribution.Importance.measure(encoded, bundle)
+    return explanation.summary_sample(load_sales(spark, data_dir), bundle, importance)
 
 
 def exemplar_houses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +75,7 @@ def listing_waterfalls(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the contributions of the top feature, of quality and of age change over their range."""
     bundle, encoded = _encoded_sales(spark, data_dir)
-    (top,) = attribution.top_features(attribution.importance(encoded, bundle), 1)
+    top = attribution.Importance.measure(encoded, bundle).ranked[0]
     curves = attribution.dependence(encoded, bundle, [top, "overall_qual", "house_age"])
     feature, value, *figures = curves.columns
     return curves.selectExpr(feature, value, f"feature = {literal(top)} AS is_top", *figures)
@@ -87,16 +84,7 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def importance_vs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model relies on, beside what merely correlates with the price."""
     bundle, encoded = _encoded_sales(spark, data_dir)
-    correlations = attribution.feature_correlations(encoded, bundle, LABEL)
-    measured = small_table(spark, correlations.items(), "feature string, price_corr double")
-    # Rounding keeps noise in the last digits from ordering features that are equally correlated.
-    rank = f"row_number() {over([], 'round(abs(price_corr), 9) DESC NULLS LAST, feature_no')}"
-    return project(
-        attribution.importance(encoded, bundle).join(measured, "feature"),
-        *("feature", "mean_abs_attribution", "importance_rank", "price_corr"),
-        corr_rank=rank,
-        rank_shift=f"{rank} - importance_rank",
-    )
+    return attribution.importance_beside_correlation(encoded, bundle, LABEL)
 
 
 def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +92,8 @@ def linear_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = load_examples(spark, data_dir)
     encoder, model = examples.encoder, examples.moments().regression("log").least_squares()
     bundle = Bundle("linear", "log1p", "none", encoder, {"point": model})
-    ranking = attribution.importance(encoder.encode(spread(load_sales(spark, data_dir), KEY)), bundle)
+    encoded = encoder.encode(spread(load_sales(spark, data_dir), KEY))
+    ranking = attribution.Importance.measure(encoded, bundle).table(spark)
     terms = zip(encoder.features, model.weights, model.means)
     weights = small_table(spark, terms, "feature string, weight double, train_mean double")
     return weights.join(ranking, "feature").selectExpr(

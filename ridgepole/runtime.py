@@ -24,6 +24,7 @@ from ridgepole.sources import files
 
 MERGE_FAN_IN = 32
 _BYTES_PER_TASK = 64 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -77,15 +78,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly row-wise work.
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal a table out to all cores ahead of costly row-wise work, if reading it leaves most idle.
 
-    An input large enough to fill the cores by itself is returned as it is, without a shuffle.
+    That is the case for a small table, and for a file that cannot be split. Any other input is
+    returned as it is, without a shuffle.
     """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if _SMALLEST_SPLIT_BYTES * cores / 2 < estimated_bytes(scan) <= cores * _BYTES_PER_TASK:
+        if scan.selectExpr("spark_partition_id()").distinct().count() > cores / 2:
+            return scan
+    return spread_if_small(scan, *keys)
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores if there are so few that Spark would leave them to one task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * _BYTES_PER_TASK:
-        return rows
-    return rows.repartition(cores, *keys)
+    is_small = estimated_bytes(rows) <= cores * _BYTES_PER_TASK
+    return rows.repartition(cores, *keys) if is_small else rows
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -16,7 +16,7 @@ from ridgepole.runtime import small_table
 
 STRANGE_TEXTS = (
     "", " ", "NA", "None", "null", "TA ", "it's", 'say "hi"', "back\\slash\\", "a,b", "${env:HOME}",
-    "`tick`", "two\nlines", "cr\r\nlf\r", "\t", "#x", "É", "É", "～", "\U0001f3e0",
+    "`tick`", "two\nlines", "cr\r\nlf\r", "\t", "#x", "\u00c9", "E\u0301", "\uff5e", "\U0001f3e0",
 )
 
 PLAIN_HOUSE = dict.fromkeys(TEXT_COLUMNS) | dict.fromkeys(NUMERIC_COLUMNS, 0) | {
@@ -107,12 +107,12 @@ def _add_uploads(rows: list[dict], _: random.Random) -> list[dict]:
         ["Order"],
         ["Unknown", "1", "", '""'],
         [
-            '﻿"Lot Area",Misc Feature,"Odd, ""name""",SalePrice',
+            '\ufeff"Lot Area",Misc Feature,"Odd, ""name""",SalePrice',
             '007,"a ""b"", c\\",x,-0.0',
             '"12.0",",",,"NA"',
             "9223372036854775807, padded ,1.5,9223372036854775807",
             "-9223372036854775808,None,,-9223372036854775808",
-            *(f"{bad},x,x,1" for bad in ("9223372036854775808", "1.00", "+1", " 1", "1e3", "١")),
+            *(f"{bad},x,x,1" for bad in ("9223372036854775808", "1.00", "+1", " 1", "1e3", "\u0661")),
             ",,,",
             ",,",
             "1,2,3,4,5",

@@ -22,7 +22,9 @@ def data(awkward_dir):
         return run_sql(sql, awkward_dir).to_pandas().set_index("order_id").sort_index()
 
     rows = table(preparation_sql.BUILD_FEATURE_TABLE).join(table(preparation_sql.HOLDOUT_SPLIT))
-    x = rows[list(NUMBERS)].join(rows.indicators.str.get_dummies("|")).fillna(0).astype(float)
+    levels = run_sql(preparation_sql.ONE_HOT_VOCABULARY, awkward_dir).drop_null().sort_by("indicator_no")
+    indicators = rows.indicators.str.get_dummies("|")[levels["indicator_name"].to_pylist()]
+    x = rows[list(NUMBERS)].join(indicators).fillna(0).astype(float)
     return SimpleNamespace(
         x=x,
         y=np.log1p(rows.sale_price.where(rows.sale_price > 0)),

@@ -21,9 +21,10 @@ RULES = feature_rules(STANDARD_CATALOG.grades)
 
 
 def features_of(encoder: Encoder, rows) -> list[dict]:
-    values = encoder.feature_values(rows, "order_id").collect()
-    keys = sorted({row.order_id for row in values})
-    return [{r.feature: r.feature_value for r in values if r.order_id == key} for key in keys]
+    by_house = {}
+    for key, _, feature, value in encoder.feature_values(rows, "order_id").collect():
+        by_house.setdefault(key, {})[feature] = value
+    return [by_house[key] for key in sorted(by_house)]
 
 
 def test_gaps_are_filled_by_group_then_by_column(spark):

@@ -17,7 +17,7 @@ def stated_queries():
             statements = vars(importlib.import_module(module.name))
             functions = vars(importlib.import_module(module.name.removesuffix("_sql")))
             for name, function in functions.items():
-                if callable(function) and name.upper() in statements:
+                if callable(function) and not name.startswith("_") and name.upper() in statements:
                     yield pytest.param(function, statements[name.upper()], id=name)
 
 

@@ -24,7 +24,7 @@ from tests.samples import STRANGE_TEXTS, houses
 
 
 @settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.text(' ,"\\\r\n\t\0#aNé﻿ '), min_size=30, max_size=60))
+@given(st.lists(st.text(' ,"\\\r\n\t\0#aN\u00e9\ufeff\u2028'), min_size=30, max_size=60))
 def test_csv_hand_off_keeps_every_text(spark, tmp_path_factory, texts):
     texts = [None, *STRANGE_TEXTS, *texts]
     table = [(text, i, texts[-i]) for i, text in enumerate(texts)] + [(None, None, None)]
@@ -62,7 +62,7 @@ def test_lines_of_a_file_that_is_read_in_blocks_are_numbered_in_order(spark, tmp
 
 def test_a_folder_of_uploads_is_read_by_each_file_s_own_header(spark, tmp_path):
     (tmp_path / "in").mkdir()
-    (tmp_path / "in" / "a.csv").write_text("﻿Order,Lot Area\n1,500\n\n2,big\n3\n", "utf-8")
+    (tmp_path / "in" / "a.csv").write_text("\ufeffOrder,Lot Area\n1,500\n\n2,big\n3\n", "utf-8")
     (tmp_path / "in" / "b.csv").write_text("Lot Area,Note,Order\nN/A,x,4\n")
     accepted = run_ingest(spark, f"{tmp_path}/in", f"{tmp_path}/out")
     assert accepted.columns[2:] == list(STANDARD_CATALOG.headers)
