@@ -33,11 +33,13 @@ JOBS = {
     "clean": preparation.run_cleaning,
     "fill": preparation.run_filling,
     "features": preparation.run_features,
+    "scale": preparation.run_scaling,
     "train": training.run_training,
     "train-distribution": training.run_distribution_training,
     "score": scoring.run_scoring,
     "score-files": scoring.run_file_scoring,
     "score-in-context": scoring.run_context_scoring,
+    "publish": scoring.run_publishing,
     "probes": probing.run_probes,
     "compare-accuracy": comparison.run_accuracy_comparison,
     "compare-behaviour": comparison.run_behaviour_comparison,

@@ -29,7 +29,8 @@ def split_fields(line: str) -> str:
     """The unquoted fields of a line. Lines without quotes take a plain split."""
     unquoted = """if(startswith(f, '"'), replace(substr(f, 2, length(f) - 2), '""', '"'), f)"""
     fields = f"regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1)"
-    return f"""if(contains({line}, '"'), transform({fields}, f -> {unquoted}), split({line}, ','))"""
+    parsed = f"transform({fields}, f -> {unquoted})"
+    return f"""if(contains({line}, '"'), {parsed}, split({line}, ','))"""
 
 
 def split_header(line: str) -> str:

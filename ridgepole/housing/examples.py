@@ -45,7 +45,7 @@ def split_sales(sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with ``key``, ``inputs``, ``split_name``, ``fold`` and the targets ``raw`` and ``log``."""
+    """Rows with ``key``, ``inputs``, ``split_name``, ``fold``, and targets ``raw`` and ``log``."""
 
     rows: DataFrame
     encoder: Encoder

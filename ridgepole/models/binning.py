@@ -79,13 +79,16 @@ def binned_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[Binned
     unbinned = needed.mapInArrow(_pack, "rows binary").rdd.map(lambda row: pickle.loads(row[0]))
     cached = [unbinned.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        census = merge_in_tree(unbinned.map(partial(_Census.of, len(layout.numbers))), _Census.merge)
+        counted = unbinned.map(partial(_Census.of, len(layout.numbers)))
+        census = merge_in_tree(counted, _Census.merge)
         if census is None:
             raise ValueError("There are no training rows")
-        edges = [_edges(*counted) for counted in census.values]
+        edges = [_edges(values, counts) for values, counts in census.values]
         splits, middle = _candidate_splits(edges, layout), (census.low + census.high) / 2
         blocks = unbinned.map(partial(_bin, edges, splits.first.dtype, middle))
         cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        blocks.count()
+        cached.pop(0).unpersist()
         folds = dict(sorted(census.folds.items()))
         yield BinnedRows(blocks, splits, folds, middle, census.high - census.low or 1.0)
     finally:

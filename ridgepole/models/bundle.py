@@ -45,7 +45,8 @@ class Bundle:
     def __post_init__(self) -> None:
         if self.interval_kind not in SUBMODELS:
             raise ValueError(f"Bundle {self.name!r} has unknown intervals {self.interval_kind!r}")
-        if missing := [name for name in SUBMODELS[self.interval_kind] if name not in self.submodels]:
+        missing = [name for name in SUBMODELS[self.interval_kind] if name not in self.submodels]
+        if missing:
             raise ValueError(f"Bundle {self.name!r} is incomplete: it lacks {', '.join(missing)}")
 
     @property

@@ -61,7 +61,7 @@ class ConditionedModel:
 def condition(
     bundle: Bundle, correcting: DataFrame, calibrating: DataFrame, levels: Sequence[float]
 ) -> ConditionedModel:
-    """Show a bundle the two parts of a context, whose rows have its ``inputs`` and a ``log`` price."""
+    """Show a bundle both parts of a context, whose rows have its ``inputs`` and a ``log`` price."""
     if (bundle.target_transform, bundle.interval_kind) != ("log1p", "quantile_models"):
         raise ValueError("Only a log-price bundle with quantile models can be given a context")
     model, layout = ConditionedModel(**bundle.submodels), bundle.encoder.layout

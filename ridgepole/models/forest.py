@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -14,9 +14,9 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgepole.functions.sql import aggregate, array, project, quote
+from ridgepole.functions.sql import aggregate, project, quote
 from ridgepole.models.layout import Layout
-from ridgepole.models.trees import Trees
+from ridgepole.models.trees import MAX_NODES, Trees
 from ridgepole.operators.splitting import SEED
 from ridgepole.runtime import concurrently, scratch_path
 
@@ -40,6 +40,16 @@ class ForestSettings:
     feature_share: str = "0.3"
     seed: int = SEED
 
+    def bounded(self, rows: int) -> ForestSettings:
+        """These settings, with leaves large enough that the forest stays within ``MAX_NODES``.
+
+        A deep forest would otherwise grow with the number of rows.
+        """
+        most_leaves = max(1, MAX_NODES // (2 * self.tree_count))
+        if 2 ** (self.max_depth or DEEPEST_TREE) <= most_leaves:
+            return self
+        return replace(self, min_leaf_rows=max(self.min_leaf_rows, math.ceil(rows / most_leaves)))
+
 
 @dataclass(frozen=True)
 class VectorRows:
@@ -62,7 +72,7 @@ def vector_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[Vector
         raise ValueError("There are no training rows")
     tasks = max(_tasks_for(folds), rows.sparkSession.sparkContext.defaultParallelism)
     placed = project(rows, "key", "inputs", "fold", label=quote(target)).repartition(tasks, "key")
-    numbers = array(f"coalesce(inputs[{slot}], 0D)" for slot in range(len(layout.numbers)))
+    numbers = f"transform(slice(inputs, 1, {len(layout.numbers)}), x -> coalesce(x, 0D))"
     dense = f"concat({numbers}, {layout.indicators_sql('inputs', len(layout.numbers), 'double')})"
     vectors = placed.sortWithinPartitions("key").select(
         "fold", "label", array_to_vector(F.expr(dense)).alias("features")
@@ -76,7 +86,7 @@ def vector_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[Vector
 
 def fit_forest(rows: VectorRows, settings: ForestSettings) -> Trees:
     """Fit a forest to all folds."""
-    return _as_trees(_regressor(settings).fit(rows.vectors), rows)
+    return _as_trees(_regressor(settings, rows).fit(rows.vectors), rows)
 
 
 def cross_validate_forests(rows: VectorRows, candidates: Sequence[ForestSettings]) -> list[float]:
@@ -86,7 +96,8 @@ def cross_validate_forests(rows: VectorRows, candidates: Sequence[ForestSettings
     tasks = max(_tasks_for(rows.folds), spark.sparkContext.defaultParallelism // _CONCURRENT_FITS)
 
     def held_rmse(settings: ForestSettings, fold: int) -> float:
-        model = _regressor(settings).fit(rows.vectors.where(f"fold != {fold}").coalesce(tasks))
+        rest = rows.vectors.where(f"fold != {fold}").coalesce(tasks)
+        model = _regressor(settings, rows).fit(rest)
         held = model.transform(rows.vectors.where(f"fold = {fold}").coalesce(tasks))
         return aggregate(held, rmse="sqrt(avg(pow(prediction - label, 2)))").first().rmse
 
@@ -99,11 +110,11 @@ def _tasks_for(folds: dict[int, int]) -> int:
     return math.ceil(sum(folds.values()) / _ROWS_PER_TASK)
 
 
-def _regressor(settings: ForestSettings) -> RandomForestRegressor:
+def _regressor(settings: ForestSettings, rows: VectorRows) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=settings.tree_count,
         maxDepth=settings.max_depth or DEEPEST_TREE,
-        minInstancesPerNode=settings.min_leaf_rows,
+        minInstancesPerNode=settings.bounded(sum(rows.folds.values())).min_leaf_rows,
         featureSubsetStrategy=settings.feature_share,
         seed=settings.seed,
     )

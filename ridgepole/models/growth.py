@@ -182,7 +182,9 @@ def _histogram(
     return np.array([counts, packed - counts * _ONE_ROW], np.int64)
 
 
-def _leaf_totals(booster: Booster, leaves: np.ndarray, count: int, shares: np.ndarray) -> np.ndarray:
+def _leaf_totals(
+    booster: Booster, leaves: np.ndarray, count: int, shares: np.ndarray
+) -> np.ndarray:
     """Per leaf, its row count and residual sum; for a quantile, a histogram of its residuals."""
     if booster.quantile is None:
         sums = np.bincount(leaves, _in_units(shares), count)

@@ -55,7 +55,7 @@ class Layout:
         return [*self.numbers, *chain.from_iterable(self.indicators)]
 
     def feature_sql(self, position: str) -> str:
-        """The value of the feature at a position (from 0) given ``inputs``; null for no position."""
+        """The feature at a position (from 0), read from ``inputs``; null for no position."""
         slots, levels = [-1] * self.width, [0] * self.width
         for slot, place in enumerate(self.numbers):
             slots[place] = slot

@@ -182,7 +182,9 @@ class FoldMoments:
             for held in self.folds
         }
 
-    def cross_validate(self, target: str, fit: PenalizedFit, alphas: Sequence[float]) -> list[float]:
+    def cross_validate(
+        self, target: str, fit: PenalizedFit, alphas: Sequence[float]
+    ) -> list[float]:
         """For each alpha, the mean over the folds of the RMSE on the held fold."""
         errors = [
             [held.rmse(model) for model in fit(rest, alphas)]

@@ -12,6 +12,9 @@ from functools import lru_cache
 
 import numpy as np
 
+# A model is broadcast to every task; at about 50 bytes a node this bounds it to 250 MB.
+MAX_NODES = 5_000_000
+
 _LEVELS_PER_BYTE = 8
 _POOLS_PER_SORT = 256
 _REMEMBERED_TESTS = 2_048
@@ -42,9 +45,18 @@ class Trees:
     value: np.ndarray
     samples: np.ndarray | None = None
 
+    def __post_init__(self) -> None:
+        if len(self.feature) > MAX_NODES:
+            raise ValueError(f"A model may have at most {MAX_NODES:,} tree nodes")
+
     @classmethod
     def from_nodes(
-        cls, tree_no: np.ndarray, node_no: np.ndarray, left_no, right_no, **columns: np.ndarray
+        cls,
+        tree_no: np.ndarray,
+        node_no: np.ndarray,
+        left_no: np.ndarray,
+        right_no: np.ndarray,
+        **columns: np.ndarray,
     ) -> Trees:
         """Link nodes that are numbered within their tree: 0 is the root and -1 is no child."""
         order = np.lexsort((node_no, tree_no))

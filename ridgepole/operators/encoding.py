@@ -99,7 +99,12 @@ class Encoder:
     @classmethod
     def fit(cls, rows: DataFrame, rules: FeatureRules) -> Encoder:
         """An encoder for the numeric features and every level in ``rows``, as yet without fills."""
-        levels = collect_at_most(vocabulary(rows, rules), MAX_LEVELS, "levels in the code columns")
+        return cls.from_vocabulary(vocabulary(rows, rules), rules)
+
+    @classmethod
+    def from_vocabulary(cls, table: DataFrame, rules: FeatureRules) -> Encoder:
+        """The same for the levels in a ``vocabulary`` table."""
+        levels = collect_at_most(table, MAX_LEVELS, "levels in the code columns")
         levels.sort(key=lambda level: (rules.coded.index(level.house_column), level.level_no))
         return cls(
             rules,
@@ -195,7 +200,8 @@ class Encoder:
 
     def _filled_sql(self, columns: Collection[str], column: str) -> str:
         fill = self.rules.absent.get(column, self.fills.get(column))
-        return f"coalesce({quote(column) if column in columns else 'string(NULL)'}, {literal(fill)})"
+        value = quote(column) if column in columns else "string(NULL)"
+        return f"coalesce({value}, {literal(fill)})"
 
     def _levels_sql(self, resolve: Callable[[str], str] = quote) -> str:
         # As a lambda this also takes the projection out of whole-stage code generation, which

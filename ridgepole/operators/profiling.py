@@ -40,7 +40,9 @@ def worst_nulls(rows: DataFrame, count: int = 12) -> DataFrame:
         columns_with_nulls=f"int(count(*) {over([])})",
     )
     ranked = top_ranked(gappy, {"null_count": False, "column_no": True}, count, "null_rank")
-    return ranked.select("house_column", "null_rank", "null_count", "null_pct", "columns_with_nulls")
+    return ranked.select(
+        "house_column", "null_rank", "null_count", "null_pct", "columns_with_nulls"
+    )
 
 
 def profile_columns(rows: DataFrame, label: str) -> DataFrame:
@@ -70,7 +72,7 @@ def profile_columns(rows: DataFrame, label: str) -> DataFrame:
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], percent: int = 95) -> DataFrame:
-    """Each column's most frequent value, null included, and whether it fills ``percent`` of rows."""
+    """Each column's commonest value, null included, and whether it fills ``percent`` of rows."""
     values = melt(spread(rows), (f"string({quote(column)})" for column in columns))
     summary = aggregate(
         aggregate(values, "position", "value", n="count(*)"),

@@ -18,7 +18,7 @@ SUBMISSION_ORDER = ("submitted_at", "submission_id")
 def distinct_submissions(listings: DataFrame, columns: Iterable[str]) -> DataFrame:
     """One row per ``submission_id``, with only the columns needed.
 
-    Rows of a submission are exact copies, so ``distinct`` does it, and drops most before the shuffle.
+    A submission's rows are exact copies, so ``distinct`` suffices and drops most before shuffling.
     """
     return spread_if_small(project(listings, "submission_id", *columns).distinct(), "submission_id")
 

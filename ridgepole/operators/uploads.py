@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 
 from ridgepole.functions import csv_text
 from ridgepole.functions.sql import aggregate, literal, pin, project
-from ridgepole.housing.columns import HOUSE_COLUMNS, IDS, LABEL, NUMERIC_COLUMNS, TEXT_COLUMNS, Catalog
+from ridgepole.housing.columns import (
+    HOUSE_COLUMNS,
+    IDS,
+    LABEL,
+    NUMERIC_COLUMNS,
+    TEXT_COLUMNS,
+    Catalog,
+)
 from ridgepole.operators.joins import join_lookup
 from ridgepole.runtime import materialize, spread
 

@@ -89,4 +89,5 @@ def neighborhood_ranking(sales: DataFrame) -> DataFrame:
 
 def price_densities(sales: DataFrame) -> DataFrame:
     """Grids of living area, total area and age against the price."""
-    return distributions.density_grids(sales, {"gr_liv_area": "gr_liv_area"} | _DERIVED, LABEL, BINS)
+    features = {"gr_liv_area": "gr_liv_area"} | _DERIVED
+    return distributions.density_grids(sales, features, LABEL, BINS)

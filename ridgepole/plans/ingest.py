@@ -59,10 +59,11 @@ def run_merge(
         table = as_merged(spread(read_table(spark, sales_path, SCHEMAS["house_sales"]), KEY))
     listings = read_table(spark, listings_path, SCHEMAS["listings"])
     keyless = listings.where(f"{KEY} IS NULL AND {LABEL} > 0")
+    quarantine = f"{table_folder}/quarantine"
     concurrently(
         spark,
         [
-            lambda: upsert(keyless, f"{table_folder}/quarantine", ["submission_id"], ["received_at"]),
+            lambda: upsert(keyless, quarantine, ["submission_id"], ["received_at"]),
             lambda: commit_snapshot(merge_sales(table, listings), f"{table_folder}/sales"),
         ],
     )

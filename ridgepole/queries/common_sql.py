@@ -65,7 +65,7 @@ def metrics(predicted: str, actual: str) -> str:
 
 
 ERRORS = f"""actual_price, try(predicted_price - actual_price) AS price_error,
-    {half_even_ratio("10000::HUGEINT * abs(price_error)", "if(actual_price > 0, actual_price, NULL)")}
+    {half_even_ratio("10000::HUGEINT * abs(price_error)", "nullif(greatest(actual_price, 0), 0)")}
         / 100 AS error_pct"""
 
 ABSENT_FILLS = each("coalesce(#, 'None') AS #", NONE_FILLED) + each(
@@ -103,7 +103,8 @@ def aligned(houses: str, bundles: str) -> str:
     houses AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ({houses})),
     filled AS (
         SELECT * REPLACE ({ABSENT_FILLS}, {each(fill, MEDIAN_FILLED)})
-        FROM (SELECT *, unnest([{bundles}]) AS bundle FROM houses) JOIN model_bundles USING (bundle)),
+        FROM (SELECT *, unnest([{bundles}]) AS bundle FROM houses)
+            JOIN model_bundles USING (bundle)),
     aligned AS MATERIALIZED (
         SELECT row_no, bundle,
             [CASE f {cases} ELSE if(list_contains(names, f), 1, 0) END FOR f IN features] AS inputs
@@ -116,7 +117,8 @@ def aligned(houses: str, bundles: str) -> str:
 
 def scored(houses: str, bundles: str) -> str:
     """``aligned``, and a table ``scored`` of the houses with each bundle's prices."""
-    outputs = each("exp(sum(leaf_value) FILTER (submodel = '#')) - 1 AS #_price", ["lower", "upper"])
+    bound = "exp(sum(leaf_value) FILTER (submodel = '#')) - 1 AS #_price"
+    outputs = each(bound, ["lower", "upper"])
     return f"""{aligned(houses, bundles)},
     walk AS (
         SELECT row_no, bundle, submodel, tree_no, node_no

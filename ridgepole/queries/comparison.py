@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.functions.sql import project
-from ridgepole.housing.columns import IDS, KEY, LABEL
+from ridgepole.housing.columns import KEY, LABEL
 from ridgepole.operators import behaviour
 from ridgepole.operators.accuracy import accuracy, by_model, errors_by_decile
 from ridgepole.operators.agreement import Pairing, density_grids
@@ -17,9 +17,10 @@ from ridgepole.plans.comparison import (
     run_accuracy_comparison,
     run_behaviour_comparison,
 )
+from ridgepole.plans.scoring import run_publishing
 from ridgepole.queries.common import load_sales
 from ridgepole.runtime import materialize, scratch_path
-from ridgepole.sources.tables import load_table, table_path, write_table
+from ridgepole.sources.tables import load_table, table_path
 
 LARGEST_DISAGREEMENTS = 100
 
@@ -38,8 +39,7 @@ def compare_model_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model a's raw outputs as a stored prediction table in whole dollars."""
-    published = publish(load_table(spark, data_dir, "scores_a"), *IDS, actual="actual_price")
-    return write_table(published, scratch_path(spark, "predictions"))
+    return run_publishing(spark, table_path(data_dir, "scores_a"), scratch_path(spark, "published"))
 
 
 def prediction_self_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ _PROBES = """
 WITH matched AS (
     SELECT set_id, probe_no, row_number() OVER (probes ORDER BY probe_no)::INT AS position_no,
         count(*) OVER probes - position_no AS later,
-        CASE WHEN later < 12 THEN 'pair' WHEN later < 20 THEN 'outlier' ELSE 'spread' END AS segment,
+        if(later < 12, 'pair', if(later < 20, 'outlier', 'spread')) AS segment,
         a.estimate AS estimate_a, b.estimate AS estimate_b,
         a.bound_width AS width_a, b.bound_width AS width_b
     FROM probe_scores a JOIN probe_scores b USING (set_id, probe_no)

@@ -15,7 +15,8 @@ scales AS (
     SELECT unnest(['raw', 'log']) AS target_scale, unnest([sale_price, ln(1 + sale_price)]) AS v
     FROM house_sales WHERE sale_price > 0),
 derived AS (
-    SELECT sale_price AS y, unnest(['total_sf', 'house_age', 'gr_liv_area', 'year_built']) AS feature,
+    SELECT sale_price AS y,
+        unnest(['total_sf', 'house_age', 'gr_liv_area', 'year_built']) AS feature,
         unnest([coalesce(total_bsmt_sf, 0) + first_flr_sf + second_flr_sf, yr_sold - year_built,
                 gr_liv_area, year_built]) AS x
     FROM house_sales),

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.functions.sql import literal, project
 from ridgepole.housing.columns import HOUSE_COLUMNS, IDS, KEY, LABEL, STANDARD_CATALOG
-from ridgepole.housing.examples import fit_encoder, split_sales
+from ridgepole.housing.examples import split_sales
 from ridgepole.housing.rules import CLEANING_RULES, feature_rules
 from ridgepole.operators import validation
 from ridgepole.operators.cleaning import Imputer, impute_approximately
 from ridgepole.operators.encoding import Encoder, vocabulary
-from ridgepole.operators.scaling import fit_scales, standardize
-from ridgepole.operators.submissions import distinct_submissions
-from ridgepole.plans.preparation import read_encoder, read_imputer, run_cleaning, run_filling
+from ridgepole.plans.preparation import (
+    read_encoder,
+    read_imputer,
+    run_cleaning,
+    run_filling,
+    run_scaling,
+)
 from ridgepole.queries.common import load_listings, load_sales, narrowed, store_features
-from ridgepole.runtime import concurrently, materialize, scratch_path, spread
+from ridgepole.runtime import concurrently, materialize, scratch_path
 from ridgepole.sources.tables import load_catalog, load_table, read_table, table_path, write_table
 
 MEDIAN_RANK_ERROR = 0.005
@@ -25,7 +29,8 @@ MEDIAN_RANK_ERROR = 0.005
 
 def clean_house_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job; columns without a rule of their own are folded into one text."""
-    cleaned = run_cleaning(spark, table_path(data_dir, "house_sales"), scratch_path(spark, "cleaned"))
+    sales_path = table_path(data_dir, "house_sales")
+    cleaned = run_cleaning(spark, sales_path, scratch_path(spark, "cleaned"))
     rules = CLEANING_RULES
     ruled = {*rules.protected, *rules.absent, *rules.modes, *rules.codes}
     ruled |= {*rules.group_medians, *rules.group_medians.values()}
@@ -54,7 +59,8 @@ def impute_listings_from_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     values = f"{folder}/fill_values"
     write_table(Imputer.fit(load_sales(spark, data_dir), CLEANING_RULES).values, values)
     run_filling(spark, table_path(data_dir, "listings"), values, f"{folder}/listings")
-    cells = read_imputer(spark, values).filled_cells(load_listings(spark, data_dir), "submission_id")
+    imputer = read_imputer(spark, values)
+    cells = imputer.filled_cells(load_listings(spark, data_dir), "submission_id")
     return cells.distinct()
 
 
@@ -78,11 +84,8 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric predictors in standard deviations from their training mean."""
-    sales = load_sales(spark, data_dir)
-    encoder = fit_encoder(sales, load_catalog(spark, data_dir))
-    numbers = project(split_sales(sales), KEY, "split_name", **encoder.numbers_sql(sales.columns))
-    scales = fit_scales(numbers.where("split_name = 'train'"), encoder.numbers)
-    return standardize(numbers, write_table(scales, scratch_path(spark, "scales")))
+    sales, catalog = (table_path(data_dir, name) for name in ("house_sales", "column_catalog"))
+    return run_scaling(spark, sales, scratch_path(spark, "scales"), catalog)
 
 
 def validate_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def tier_sweep_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model's prices and intervals change along the sweep, and their gap to the rule."""
     bundles = list(load_bundles(spark, data_dir, _MODELS).values())
     houses = expand_variants(spread(load_table(spark, data_dir, "probe_bases")), sweep_variants())
-    estimates = estimate_each(project(houses, "*", rule=rule_price_sql()), bundles, "step_no", "rule")
+    ruled = project(houses, "*", rule=rule_price_sql())
+    estimates = estimate_each(ruled, bundles, "step_no", "rule")
     return aggregate(
         publish(estimates, "bundle", "step_no", "rule"),
         "bundle",

@@ -54,7 +54,8 @@ def model_bundle_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     originals = load_bundles(spark, data_dir).values()
     bundles = concurrently(spark, [partial(reloaded, bundle) for bundle in originals])
-    listings = distinct_submissions(load_listings(spark, data_dir), bundles[0].encoder.rules.sources)
+    sources = bundles[0].encoder.rules.sources
+    listings = distinct_submissions(load_listings(spark, data_dir), sources)
     kinds = literal({bundle.name: bundle.interval_kind for bundle in bundles})
     estimates = estimate_each(listings, bundles, "submission_id")
     described = project(estimates, "*", interval_kind=f"{kinds}[bundle]")
@@ -69,7 +70,7 @@ def align_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_alignment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch of listings, the booster's indicators that are absent and the values it never saw."""
+    """Per batch of listings, the booster's absent indicators and the values that it never saw."""
     encoder = load_bundle(spark, data_dir, "booster").encoder
     columns = ["batch_id", *encoder.rules.coded]
     listings = distinct_submissions(load_listings(spark, data_dir), columns)

@@ -1,6 +1,14 @@
 """The final results of ``streams``, stated in DuckDB SQL over the whole tables."""
 
-from ridgepole.queries.common_sql import ABSENT_FILLS, BOTH_SCORES, CODED, UPLOADS, each, metrics, scored
+from ridgepole.queries.common_sql import (
+    ABSENT_FILLS,
+    BOTH_SCORES,
+    CODED,
+    UPLOADS,
+    each,
+    metrics,
+    scored,
+)
 
 _SCORED = f"""WITH RECURSIVE {scored("SELECT DISTINCT * FROM listings", "'booster'")}"""
 

@@ -45,7 +45,7 @@ def train_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every default stage on the quick search budget; return the winner's price of each sale."""
+    """Run all default stages on the quick search budget; return the winner's price of each sale."""
     return run_all(
         spark,
         table_path(data_dir, "house_sales"),
@@ -208,9 +208,10 @@ def _search_table(
 ) -> DataFrame:
     """One row per candidate; ``used`` names the columns that show settings as they were applied."""
     used = used or {}
+    candidates = zip(search.drawn, search.applied, search.cv_rmse)
     rows = (
         (no, *drawn.values(), *(applied[name] for name in used.values()), error, no == search.best)
-        for no, (drawn, applied, error) in enumerate(zip(search.drawn, search.applied, search.cv_rmse))
+        for no, (drawn, applied, error) in enumerate(candidates)
     )
     columns = ["candidate int", drawn_schema, *(f"{name} int" for name in used)]
     return small_table(spark, rows, ", ".join([*columns, "cv_rmse double, is_best boolean"]))

@@ -36,6 +36,10 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Fused over a house's many columns, a stage becomes one method that keeps the JVM's
+        # compiler busy for many seconds. Such stages get code per operator instead.
+        "spark.sql.codegen.hugeMethodLimit": "2500",
+        "spark.sql.codegen.cache.maxEntries": "1000",
     }
     builder = SparkSession.builder.appName("ridgepole").config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()

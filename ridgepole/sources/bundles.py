@@ -22,14 +22,12 @@ from ridgepole.housing.columns import Catalog
 from ridgepole.housing.rules import feature_rules
 from ridgepole.models.bundle import Bundle
 from ridgepole.models.linear import LinearModel
-from ridgepole.models.trees import Trees
+from ridgepole.models.trees import MAX_NODES, Trees
 from ridgepole.operators.encoding import Encoder
 from ridgepole.runtime import collect_at_most, concurrently, small_table
 from ridgepole.sources import files
 from ridgepole.sources.tables import read_catalog, read_optional, table_path, write_table
 
-# A model is sent to every task; at about 60 bytes a node this bounds it to a few hundred MB.
-MAX_NODES = 5_000_000
 MAX_BUNDLES = 100
 
 _NODES = (
@@ -91,12 +89,13 @@ def load_bundles(
 
     wanted = is_in("bundle", names) if names else "true"
     catalog_path = table_path(folder, "column_catalog")
+    has_catalog = files.exists(spark, catalog_path)
     rows, node_rows, catalog = concurrently(
         spark,
         [
             lambda: collect_at_most(descriptions.where(wanted), MAX_BUNDLES, "bundles"),
             nodes.where(wanted).limit(MAX_NODES + 1).toArrow,
-            lambda: read_catalog(spark, catalog_path if files.exists(spark, catalog_path) else None),
+            lambda: read_catalog(spark, catalog_path if has_catalog else None),
         ],
     )
     if len(node_rows) > MAX_NODES:

@@ -14,6 +14,7 @@ from ridgepole.housing.columns import NUMERIC_COLUMNS, STANDARD_CATALOG, Catalog
 from ridgepole.operators.joins import join_lookup
 from ridgepole.operators.schema import melt
 from ridgepole.runtime import materialize
+from ridgepole.sources import files
 
 # RFC 4180 quoting, in which a backslash is ordinary, and no trimming in either direction.
 _DIALECT = {
@@ -31,6 +32,7 @@ _SPARK_TYPES = ("string", "bigint", "double", "string")
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Store rows as CSV files in place of earlier output. Null is an empty field, '' is ``""``."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.withColumnsRenamed(dict(headers or {})).write.options(
         **_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE
     ).mode("overwrite").csv(str(path))
@@ -67,7 +69,9 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
     return project(texts, **casts)
 
 
-def read_house_csv(spark: SparkSession, path: str, catalog: Catalog = STANDARD_CATALOG) -> DataFrame:
+def read_house_csv(
+    spark: SparkSession, path: str, catalog: Catalog = STANDARD_CATALOG
+) -> DataFrame:
     """Raw houses from CSV files that share one header. An unreadable number is an error."""
     texts = _read_texts(spark, path)
     columns = {}

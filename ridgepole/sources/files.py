@@ -31,6 +31,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless the path is free or holds only a Spark table, which may then be overwritten."""
+    # Every visible name that does not start with "part-", without listing the part files.
+    foreign = "{[^_.p],p[^a],pa[^r],par[^t],part[^-]}*"
+    if is_file(spark, path) or matching(spark, f"{path}/{foreign}"):
+        raise FileExistsError(f"Will not replace {path}: it is not just an earlier table")
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a file, with any missing parent folders."""
     system, location = _locate(spark, path)

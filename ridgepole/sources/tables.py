@@ -93,6 +93,7 @@ def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows in place of any earlier table, and return them as stored."""
+    files.require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 

@@ -112,7 +112,7 @@ def _add_uploads(rows: list[dict], _: random.Random) -> list[dict]:
             '"12.0",",",,"NA"',
             "9223372036854775807, padded ,1.5,9223372036854775807",
             "-9223372036854775808,None,,-9223372036854775808",
-            *(f"{bad},x,x,1" for bad in ("9223372036854775808", "1.00", "+1", " 1", "1e3", "\u0661")),
+            *(f"{bad},x,x,1" for bad in (2**63, "1.00", "+1", " 1", "1e3", "\u0661")),
             ",,,",
             ",,",
             "1,2,3,4,5",

@@ -72,14 +72,16 @@ def test_winners_on_ties_and_without_rows(spark):
 
 def test_published_intervals_are_repaired_and_include_their_ends(spark):
     table = [(2.5, 10.6, 9.4, 11), (1.5, None, 3.0, 0)]
-    rows = small_table(spark, table, "estimate double, bound_low double, bound_high double, paid long")
+    schema = "estimate double, bound_low double, bound_high double, paid bigint"
+    rows = small_table(spark, table, schema)
     published = publish(rows, actual="paid")
     assert published.collect() == [(2, 9, 11, 1, 11, -9, 81.82), (2, None, None, None, 0, 2, None)]
     assert check_predictions(published).first() == (2, 1, 9, 81.82, 1, 100)
 
 
 def test_comparisons_are_skipped_when_a_model_is_missing(spark, small_dir, tmp_path):
-    for job, table in ((run_accuracy_comparison, "scores_a"), (run_behaviour_comparison, "probe_scores")):
+    jobs = {"scores_a": run_accuracy_comparison, "probe_scores": run_behaviour_comparison}
+    for table, job in jobs.items():
         assert job(spark, f"{small_dir}/{table}.parquet", f"{tmp_path}/b", str(tmp_path)) is None
     assert not list(tmp_path.iterdir())
 

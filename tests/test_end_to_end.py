@@ -65,7 +65,8 @@ def test_a_stopped_run_resumes_and_ends_like_an_unbroken_one(
         "reports/explanation/waterfalls": 36,
         "reports/explanation/summary_sample": 7_500,
     }
-    assert {name: read_table(spark, f"{tmp_path}/resumed/{name}").count() for name in sizes} == sizes
+    for name, size in sizes.items():
+        assert read_table(spark, f"{tmp_path}/resumed/{name}").count() == size, name
 
 
 def test_a_stage_reruns_when_its_arguments_or_an_earlier_stage_change(spark, tmp_path):
@@ -82,7 +83,8 @@ def test_a_stage_reruns_when_its_arguments_or_an_earlier_stage_change(spark, tmp
 def test_the_command_line_scores_a_csv_export(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     run_csv_export(spark, f"{small_dir}/probe_bases.parquet", f"{tmp_path}/houses.csv")
-    cli.main(["score", f"{tmp_path}/houses.csv", small_dir, f"{tmp_path}/out", "--bundle-name=compact"])
+    paths = f"{tmp_path}/houses.csv", small_dir, f"{tmp_path}/out"
+    cli.main(["score", *paths, "--bundle-name=compact"])
     predictions = pd.read_parquet(tmp_path / "out" / "predictions")
     assert len(predictions) == 5 and "price_lower" not in predictions
 

@@ -22,7 +22,7 @@ def fit(rows, settings, quantiles=(None,)):
         return boosting.fit_boosters(binned, settings, quantiles)
 
 
-def greedy_tree(x: np.ndarray, residual: np.ndarray, depth: int, l1: float, l2: float) -> np.ndarray:
+def greedy_tree(x: np.ndarray, residual: np.ndarray, depth: int, l1: float, l2: float):
     """The output of the best tree found by trying every split on every node."""
 
     def shrunk(rows: np.ndarray) -> float:
@@ -103,14 +103,22 @@ def test_degenerate_training_rows(spark):
         fit(rows.where("key < 0"), BoosterSettings(2))
 
 
+def test_a_deep_forest_stays_within_the_node_limit(spark, monkeypatch):
+    monkeypatch.setattr(forest, "MAX_NODES", 200)
+    with forest.vector_rows(spark.createDataFrame(ROWS), TOY_LAYOUT, "target") as cached:
+        trees = forest.fit_forest(cached, forest.ForestSettings(2, None, 1, "0.8"))
+    assert 20 < len(trees.feature) <= 200
+
+
 def test_a_converted_forest_predicts_like_mllib_for_any_input_order(spark):
     settings = forest.ForestSettings(3, 11, 2, "0.8")
     rows = spark.createDataFrame(ROWS)
     with forest.vector_rows(rows, TOY_LAYOUT, "target") as cached:
-        original = forest._regressor(settings).fit(cached.vectors).transform(cached.vectors)
+        original = forest._regressor(settings, cached).fit(cached.vectors).transform(cached.vectors)
         expected = dict(original.select("label", "prediction").collect())
     with forest.vector_rows(rows.repartition(5), TOY_LAYOUT, "target") as cached:
         trees = forest.fit_forest(cached, settings)
     assert_allclose(trees.predict(FEATURES), [expected[label] for label in TARGET], atol=1e-12)
     splits = trees.feature >= 0
-    assert_array_equal(trees.cover[splits], (trees.cover[trees.left] + trees.cover[trees.right])[splits])
+    below = trees.cover[trees.left] + trees.cover[trees.right]
+    assert_array_equal(trees.cover[splits], below[splits])

@@ -40,13 +40,15 @@ def test_key_hash_is_the_start_of_the_md5_digest(spark):
 
 def test_halves_are_rounded_to_even(spark):
     values = literal([0.5, 1.5, 2.5, -0.5, 1e30])
-    assert evaluate(spark, f"transform({values}, x -> {statistics.whole('x')})") == [0, 2, 2, 0, None]
+    rounded = evaluate(spark, f"transform({values}, x -> {statistics.whole('x')})")
+    assert rounded == [0, 2, 2, 0, None]
 
 
 def test_percentages_are_rounded_from_their_exact_value(spark):
     cases = [(part, total) for part in range(0, 4000, 7) for total in (3, 20_000, 160_000)]
     rows = small_table(spark, cases, "part bigint, total bigint")
-    got = [row[0] for row in rows.selectExpr(statistics.rounded_percent("part", "total", 2)).collect()]
+    percent = statistics.rounded_percent("part", "total", 2)
+    got = [row[0] for row in rows.selectExpr(percent).collect()]
     assert got == [round(Fraction(10_000 * part, total)) / 100 for part, total in cases]
 
 
@@ -70,6 +72,7 @@ def test_skewness_is_bias_corrected(spark, values, expected):
 def test_bins_hold_their_lower_edge_and_the_last_its_upper_edge(spark):
     bins = Bins.spanning(-0.3, 0.9, 7)
     just_below = np.nextafter(bins.edges[1:], -1)
-    numbers = evaluate(spark, f"transform({literal([*bins.edges, *just_below])}, x -> {bins.number('x')})")
+    values = literal([*bins.edges, *just_below])
+    numbers = evaluate(spark, f"transform({values}, x -> {bins.number('x')})")
     assert numbers == [*range(7), 6, *range(7)]
     assert Bins.spanning(5.0, 5.0, 2).edges == [4.5, 5.0, 5.5]

@@ -97,7 +97,8 @@ def test_leaderboard(spark, medium_dir, prices):
 
 
 def test_distribution_variants(spark, medium_dir):
-    found = training.train_distribution_model(spark, medium_dir).toPandas().set_index("target_scale")
+    results = training.train_distribution_model(spark, medium_dir)
+    found = results.toPandas().set_index("target_scale")
     assert (found.r2 >= 0.8).all() and found.coverage_pct.between(85, 98).all()
     assert set(found.rmse_delta) == {found.rmse["raw"] - found.rmse["log"]}
     assert list(found.index[found.is_winner]) == [found.rmse.idxmin()]

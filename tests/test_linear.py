@@ -22,7 +22,8 @@ def data(awkward_dir):
         return run_sql(sql, awkward_dir).to_pandas().set_index("order_id").sort_index()
 
     rows = table(preparation_sql.BUILD_FEATURE_TABLE).join(table(preparation_sql.HOLDOUT_SPLIT))
-    levels = run_sql(preparation_sql.ONE_HOT_VOCABULARY, awkward_dir).drop_null().sort_by("indicator_no")
+    vocabulary = run_sql(preparation_sql.ONE_HOT_VOCABULARY, awkward_dir)
+    levels = vocabulary.drop_null().sort_by("indicator_no")
     indicators = rows.indicators.str.get_dummies("|")[levels["indicator_name"].to_pylist()]
     x = rows[list(NUMBERS)].join(indicators).fillna(0).astype(float)
     return SimpleNamespace(
@@ -49,12 +50,15 @@ def standardized(x: pd.DataFrame, rows: pd.Series) -> pd.DataFrame:
 def ridge(x: pd.DataFrame, y: pd.Series, rows: pd.Series, alpha: float) -> pd.Series:
     z = standardized(x, rows)
     fit = z[rows].to_numpy()
-    weights = np.linalg.solve(fit.T @ fit + alpha * np.eye(z.shape[1]), fit.T @ (y - y[rows].mean())[rows])
+    pull = fit.T @ (y - y[rows].mean())[rows]
+    weights = np.linalg.solve(fit.T @ fit + alpha * np.eye(z.shape[1]), pull)
     return z @ weights + y[rows].mean()
 
 
 def lasso(x: pd.DataFrame, y: pd.Series, rows: pd.Series, alpha: float) -> pd.Series:
-    z = standardized(x, rows)
+    """Coordinate descent on the first of each set of perfectly correlated features."""
+    repeats = np.tril(x[rows].corr().abs() > 1 - 1e-12, -1).any(axis=1)
+    z = standardized(x.loc[:, ~repeats], rows)
     columns, residual = z[rows].to_numpy().T, (y - y[rows].mean())[rows].to_numpy().copy()
     weights = np.zeros(len(columns))
     for _ in range(300):
@@ -74,7 +78,8 @@ def metrics(predicted: pd.Series, actual: pd.Series) -> list[float]:
     error = predicted - actual
     r2 = 1 - (error**2).mean() / actual.var(ddof=0) if actual.nunique() > 1 else np.nan
     absolute = error.abs()
-    return [len(error), np.sqrt((error**2).mean()), absolute.mean(), 100 * (absolute / actual).mean(), r2]
+    mape = 100 * (absolute / actual).mean()
+    return [len(error), np.sqrt((error**2).mean()), absolute.mean(), mape, r2]
 
 
 def test_merged_moments_equal_pairwise_correlations():
@@ -168,5 +173,6 @@ def test_linear_attributions(spark, awkward_dir, data):
     weights = least_squares(data.x, data.y, data.train)[1]
     assert_allclose(found.weight, weights, atol=1e-9)
     assert_allclose(found.train_mean, means, atol=1e-9)
-    assert_allclose(found.mean_abs_attribution, ((data.x - means) * weights).abs().mean(), atol=1e-9)
+    sizes = ((data.x - means) * weights).abs().mean()
+    assert_allclose(found.mean_abs_attribution, sizes, atol=1e-9)
     assert_allclose(found.base_value, data.y[data.train].mean())

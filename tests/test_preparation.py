@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pandas as pd
-import pytest
 
 from ridgepole.housing.columns import STANDARD_CATALOG
 from ridgepole.housing.rules import CLEANING_RULES, feature_rules
@@ -53,7 +52,7 @@ def test_cleaning_skips_rules_for_missing_columns_and_only_warns(spark, tmp_path
     rows.select("order_id", "lot_frontage", "fence", "sale_price").write.parquet(f"{tmp_path}/in")
     for _ in range(2):
         cleaned = run_cleaning(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert cleaned.orderBy("order_id").collect() == [(1, 70, "None", None), (2, 70, "None", 150_000)]
+    assert sorted(cleaned.collect()) == [(1, 70, "None", None), (2, 70, "None", 150_000)]
     assert "no_nulls: 1 faults (sale_price)" in caplog.text
 
 
@@ -96,13 +95,14 @@ def test_stored_features_equal_those_made_from_raw_rows(spark, awkward_dir, tmp_
     stored = run_features(spark, f"{tmp_path}/cleaned", f"{tmp_path}/features").orderBy("order_id")
     encoder = read_encoder(spark, f"{tmp_path}/features")
     assert features_of(encoder, spark.read.parquet(sales)) == [
-        {name: row[name] for name in encoder.numbers} | dict(zip(encoder.indicators, row.indicators))
+        dict(zip(encoder.features, [*(row[name] for name in encoder.numbers), *row.indicators]))
         for row in stored.collect()
     ]
 
 
 def test_scaling_copes_with_constant_and_empty_columns(spark):
-    rows = small_table(spark, [(1, 0.1, None), (3, 0.1, None), (7, 1.1, 5)], "a int, b double, c int")
+    table = [(1, 0.1, None), (3, 0.1, None), (7, 1.1, 5)]
+    rows = small_table(spark, table, "a int, b double, c int")
     scaled = standardize(rows, fit_scales(rows.where("a < 7"), rows.columns)).orderBy("a")
     assert scaled.collect() == [(-1, 0, None), (1, 0, None), (5, 1, None)]
 
@@ -127,7 +127,8 @@ def test_approximate_fills_are_near_the_medians(spark, awkward_dir):
     sales = pd.read_parquet(f"{awkward_dir}/house_sales.parquet").set_index("order_id")
     known = sales.dropna(subset="lot_frontage")
     assert len(filled) == len(sales) and filled.lot_frontage.notna().all()
-    assert filled.query("fill_rule == 'known'").lot_frontage.to_dict() == known.lot_frontage.to_dict()
+    kept = filled.query("fill_rule == 'known'")
+    assert kept.lot_frontage.to_dict() == known.lot_frontage.to_dict()
     for place, group in filled.query("fill_rule == 'group_median'").groupby("neighborhood"):
         (value,) = set(group.lot_frontage)
         assert_near_rank(known.lot_frontage[known.neighborhood == place], value, 0.5)

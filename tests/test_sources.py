@@ -18,7 +18,7 @@ from ridgepole.plans.ingest import run_ingest, run_merge
 from ridgepole.runtime import small_table
 from ridgepole.sources import csv_files, versions
 from ridgepole.sources.bundles import load_bundle, save_bundle
-from ridgepole.sources.tables import load_table, read_houses, read_optional, read_table
+from ridgepole.sources.tables import load_table, read_houses, read_optional, read_table, write_table
 from tests.comparing import assert_same_rows
 from tests.samples import STRANGE_TEXTS, houses
 
@@ -37,7 +37,8 @@ def test_csv_hand_off_keeps_every_text(spark, tmp_path_factory, texts):
 
 def test_raw_csv_turns_missing_spellings_into_null(spark, tmp_path):
     path = tmp_path / "houses.csv"
-    path.write_text("Fence,Order,Lot Area,Sale Type,Score,Blank\nNone,1,90.0,WD ,1.5,\nx,2,NA,,2,n/a\n")
+    header = "Fence,Order,Lot Area,Sale Type,Score,Blank"
+    path.write_text(f"{header}\nNone,1,90.0,WD ,1.5,\nx,2,NA,,2,n/a\n")
     inferred = csv_files.read_inferred_csv(spark, str(path))
     kinds = ["string", "bigint", "double", "string", "double", "string"]
     assert [kind for _, kind in inferred.dtypes] == kinds
@@ -84,6 +85,18 @@ def test_missing_tables_and_columns(spark, tmp_path):
         conform(rows.drop("fence"), rows.schema)
 
 
+def test_only_an_earlier_table_is_replaced(spark, tmp_path):
+    for size in (3, 2):
+        assert write_table(spark.range(size), f"{tmp_path}/table").count() == size
+    notes = tmp_path / "table" / "parties.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes.parent, notes):
+        for write in (write_table, csv_files.write_csv):
+            with pytest.raises(FileExistsError):
+                write(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_upserts_survive_compaction_and_failed_writes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versions, "CHANGES_PER_SNAPSHOT", 2)
     table = str(tmp_path)

@@ -82,7 +82,8 @@ def test_uploads_are_ingested_once(spark, awkward_dir, tmp_path):
     ledger = interrupted(spark, stream_uploads, awkward_dir, tmp_path, ["listing_files"])
     assert_matches(ledger, streams_sql.STREAM_INGEST_LISTING_FILES, awkward_dir)
     totals = ledger.selectExpr("sum(accepted_lines)", "sum(wrong_width_lines + bad_number_lines)")
-    stored = (read_table(spark, f"{tmp_path}/out/{name}").count() for name in ("houses", "quarantine"))
+    tables = (read_table(spark, f"{tmp_path}/out/{name}") for name in ("houses", "quarantine"))
+    stored = (table.count() for table in tables)
     assert tuple(stored) == totals.first()
 
 
