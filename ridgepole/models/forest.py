@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,7 +21,7 @@ from ridgepole.operators.splitting import SEED
 from ridgepole.runtime import concurrently, scratch_path
 
 DEEPEST_TREE = 30
-_ROWS_PER_TASK = 200_000
+_ROWS_PER_TASK = (5_000, 200_000)
 _CONCURRENT_FITS = 8
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, "
@@ -53,7 +53,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class VectorRows:
-    """Cached rows with ``fold``, ``label`` and MLlib ``features``, and the size of each fold."""
+    """Cached rows with ``key``, ``fold``, ``label`` and MLlib ``features``, and fold sizes."""
 
     vectors: DataFrame
     layout: Layout
@@ -62,26 +62,17 @@ class VectorRows:
 
 @contextmanager
 def vector_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[VectorRows]:
-    """Cache rows that have ``key``, ``inputs``, ``fold`` and the target in MLlib's form.
-
-    MLlib draws each tree's resample by position within a partition, so the rows are placed and
-    ordered by key: the same rows then give the same forest, also after a task is retried.
-    """
+    """Cache rows that have ``key``, ``inputs``, ``fold`` and the target in MLlib's form."""
     folds = dict(sorted(aggregate(rows, "fold", rows="count(*)").collect()))
     if not folds:
         raise ValueError("There are no training rows")
-    tasks = max(_tasks_for(folds), rows.sparkSession.sparkContext.defaultParallelism)
-    placed = project(rows, "key", "inputs", "fold", label=quote(target)).repartition(tasks, "key")
     numbers = f"transform(slice(inputs, 1, {len(layout.numbers)}), x -> coalesce(x, 0D))"
     dense = f"concat({numbers}, {layout.indicators_sql('inputs', len(layout.numbers), 'double')})"
-    vectors = placed.sortWithinPartitions("key").select(
-        "fold", "label", array_to_vector(F.expr(dense)).alias("features")
-    )
-    try:
-        vectors.persist().count()
+    labelled = project(rows, "key", "fold", "inputs", label=quote(target))
+    placed = _placed(labelled, _tasks_per_fit(rows, folds, 1))
+    vectors = placed.withColumn("features", array_to_vector(F.expr(dense))).drop("inputs")
+    with _cached(vectors):
         yield VectorRows(vectors, layout, folds)
-    finally:
-        vectors.unpersist()
 
 
 def fit_forest(rows: VectorRows, settings: ForestSettings) -> Trees:
@@ -91,23 +82,38 @@ def fit_forest(rows: VectorRows, settings: ForestSettings) -> Trees:
 
 def cross_validate_forests(rows: VectorRows, candidates: Sequence[ForestSettings]) -> list[float]:
     """For each candidate, the mean over the folds of the RMSE on the held fold."""
-    spark = rows.vectors.sparkSession
-    # Each task ships statistics for every open node, so fits that share the cluster use fewer.
-    tasks = max(_tasks_for(rows.folds), spark.sparkContext.defaultParallelism // _CONCURRENT_FITS)
+    alone, sharing = (_tasks_per_fit(rows.vectors, rows.folds, n) for n in (1, _CONCURRENT_FITS))
+    same = nullcontext(rows.vectors)
+    with same if sharing == alone else _cached(_placed(rows.vectors, sharing)) as vectors:
 
-    def held_rmse(settings: ForestSettings, fold: int) -> float:
-        rest = rows.vectors.where(f"fold != {fold}").coalesce(tasks)
-        model = _regressor(settings, rows).fit(rest)
-        held = model.transform(rows.vectors.where(f"fold = {fold}").coalesce(tasks))
-        return aggregate(held, rmse="sqrt(avg(pow(prediction - label, 2)))").first().rmse
+        def held_rmse(settings: ForestSettings, fold: int) -> float:
+            model = _regressor(settings, rows).fit(vectors.where(f"fold != {fold}"))
+            held = model.transform(vectors.where(f"fold = {fold}"))
+            return aggregate(held, rmse="sqrt(avg(pow(prediction - label, 2)))").first().rmse
 
-    fits = [partial(held_rmse, settings, fold) for settings in candidates for fold in rows.folds]
-    errors = concurrently(spark, fits, _CONCURRENT_FITS)
+        fits = [partial(held_rmse, settings, k) for settings in candidates for k in rows.folds]
+        errors = concurrently(vectors.sparkSession, fits, _CONCURRENT_FITS)
     return np.reshape(errors, (len(candidates), -1)).mean(axis=1).tolist()
 
 
-def _tasks_for(folds: dict[int, int]) -> int:
-    return math.ceil(sum(folds.values()) / _ROWS_PER_TASK)
+def _tasks_per_fit(rows: DataFrame, folds: dict[int, int], fits_at_once: int) -> int:
+    """Each task ships statistics for every open node, so use no more than the rows keep busy."""
+    fewest, most = (math.ceil(sum(folds.values()) / size) for size in reversed(_ROWS_PER_TASK))
+    return max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism // fits_at_once))
+
+
+def _placed(rows: DataFrame, tasks: int) -> DataFrame:
+    """MLlib resamples by position, so fixing each row's place makes a forest repeatable."""
+    return rows.repartition(tasks, "key").sortWithinPartitions("key")
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 def _regressor(settings: ForestSettings, rows: VectorRows) -> RandomForestRegressor:

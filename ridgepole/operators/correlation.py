@@ -1,18 +1,21 @@
-"""Correlations and redundancy between columns, always over the rows that have both values."""
+"""Correlations and redundancy between columns, always over the rows that have both values.
+
+As SQL aggregates these cost a pass through a hash table for every row and pair of columns. Here
+each task covers all pairs of an Arrow batch with a few matrix operations.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import combinations, combinations_with_replacement, product
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from ridgepole.functions.sql import aggregate, literal, project, quote, stack
-from ridgepole.functions.statistics import correlation, pair_count
-from ridgepole.operators.moments import grouped_moments
+from ridgepole.functions.sql import aggregate, literal, project, quote
+from ridgepole.operators.moments import column_moments
 from ridgepole.operators.ranking import top_ranked
 from ridgepole.operators.schema import column_kinds
 from ridgepole.runtime import ship_package, small_table
@@ -20,14 +23,11 @@ from ridgepole.runtime import ship_package, small_table
 
 def target_correlations(rows: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
     """The correlation of each named expression with the label."""
-    measured = _correlate(rows, [(value, quote(label)) for value in features.values()])
-    names = small_table(rows.sparkSession, enumerate(features), "position int, feature string")
-    return project(
-        names.join(measured, "position", "left"),
-        "position",
-        "feature",
-        pair_rows="coalesce(pair_rows, 0)",
-        price_corr="correlation",
+    moments = column_moments(rows, [*features.values(), quote(label)])
+    return small_table(
+        rows.sparkSession,
+        ((i, name, *moments.pair(i, -1)) for i, name in enumerate(features)),
+        "position int, feature string, pair_rows bigint, price_corr double",
     )
 
 
@@ -41,36 +41,25 @@ def strongest_correlations(rows: DataFrame, label: str, count: int = 12) -> Data
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of a few columns. Only the upper triangle is computed."""
-    triangle = list(combinations_with_replacement(columns, 2))
-    measured = _correlate(rows, [(quote(a), quote(b)) for a, b in triangle])
-    position = {frozenset(pair): i for i, pair in enumerate(triangle)}
-    cells = small_table(
+    """One row per ordered pair of the columns."""
+    moments = column_moments(rows, map(quote, columns))
+    pairs = product(enumerate(columns), repeat=2)
+    return small_table(
         rows.sparkSession,
-        ((*pair, position[frozenset(pair)]) for pair in product(columns, repeat=2)),
-        "column_a string, column_b string, position int",
-    )
-    return cells.join(measured, "position", "left").selectExpr(
-        "column_a", "column_b", "coalesce(pair_rows, 0) AS pair_rows", "correlation"
+        ((a, b, *moments.pair(i, j)) for (i, a), (j, b) in pairs),
+        "column_a string, column_b string, pair_rows bigint, correlation double",
     )
 
 
 def redundant_pairs(rows: DataFrame, ignore: Iterable[str] = (), limit: float = 0.8) -> DataFrame:
-    """Numeric columns that are strongly correlated, and text columns that are mostly equal.
-
-    There are over a thousand pairs of columns, so tasks count them per Arrow batch instead of
-    emitting a row per pair.
-    """
+    """Numeric columns that are strongly correlated, and text columns that are mostly equal."""
     spark = rows.sparkSession
     numeric, text = column_kinds(rows, ignore)
-    doubles = project(rows, **{column: f"double({quote(column)})" for column in numeric})
-    moments = grouped_moments(doubles, _number_matrix).get(0) if numeric else None
+    moments = column_moments(rows, map(quote, numeric))
+    pairs = combinations(enumerate(numeric), 2)
     correlated = small_table(
         spark,
-        (
-            (a, b, "correlation", int(moments.count[i, j]), moments.correlation(i, j))
-            for (i, a), (j, b) in combinations(enumerate(numeric if moments else []), 2)
-        ),
+        ((a, b, "correlation", *moments.pair(i, j)) for (i, a), (j, b) in pairs),
         "column_a string, column_b string, measure string, pair_rows bigint, strength double",
     )
     if len(text) > 1:
@@ -90,20 +79,6 @@ def redundant_pairs(rows: DataFrame, ignore: Iterable[str] = (), limit: float =
     return correlated.where(f"abs(strength) >= {literal(limit)}")
 
 
-def _correlate(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    points = ((str(i), f"double({x})", f"double({y})") for i, (x, y) in enumerate(pairs))
-    return aggregate(
-        rows.selectExpr(stack(("position", "x", "y"), points)),
-        "position",
-        pair_rows=pair_count("x", "y"),
-        correlation=correlation("x", "y"),
-    )
-
-
-def _number_matrix(batch: pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
-
-
 def _count_equal_texts(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, equal = np.zeros((2, width, width), np.int64)
     for batch in batches:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ridgepole.functions.sql import project
 from ridgepole.runtime import merge_in_tree, ship_package
 
 
@@ -65,6 +66,21 @@ class Moments:
             return None
         return float(self.cross[i, j] / math.sqrt(self.square[i, j] * self.square[j, i]))
 
+    def pair(self, i: int, j: int) -> tuple[int, float | None]:
+        """The number of rows that have both columns, and their correlation."""
+        return int(self.count[i, j]), self.correlation(i, j)
+
+
+def column_moments(rows: DataFrame, values: Iterable[str]) -> Moments:
+    """The moments of some numeric expressions over all rows."""
+
+    def to_matrix(batch: pa.RecordBatch) -> np.ndarray:
+        return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns]).T
+
+    doubles = {f"value_{i}": f"double({value})" for i, value in enumerate(values)}
+    measured = grouped_moments(project(rows, **doubles), to_matrix) if doubles else {}
+    return measured.get(0, Moments(*np.zeros((4, len(doubles), len(doubles)))))
+
 
 def grouped_moments(
     rows: DataFrame, to_matrix: Callable[[pa.RecordBatch], np.ndarray], group: str | None = None

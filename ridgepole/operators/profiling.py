@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ridgepole.functions.sql import aggregate, array, literal, over, project, quote, struct
-from ridgepole.functions.statistics import correlation, rounded_percent
+from ridgepole.functions.statistics import rounded_percent
+from ridgepole.operators.correlation import target_correlations
 from ridgepole.operators.ranking import exact_quantiles, top_ranked
 from ridgepole.operators.schema import column_kinds, melt
 from ridgepole.runtime import spread
@@ -48,16 +49,18 @@ def worst_nulls(rows: DataFrame, count: int = 12) -> DataFrame:
 def profile_columns(rows: DataFrame, label: str) -> DataFrame:
     """Each column's kind and nulls; for numbers also range, mean and correlation with the label."""
     numeric, _ = column_kinds(rows)
-    values = melt(rows, (f"double({quote(column)})" for column in numeric), label)
-    figures = aggregate(
-        values,
+    ranges = aggregate(
+        melt(rows, (f"double({quote(column)})" for column in numeric)),
         "position",
         house_column=f"{literal(numeric)}[position]",
         min_value="min(value)",
         max_value="max(value)",
         mean_value="avg(value)",
-        price_corr=correlation("value", quote(label)),
     )
+    others = {column: quote(column) for column in numeric if column != label}
+    measured = target_correlations(rows, others, label)
+    correlations = project(measured, "price_corr", house_column="feature")
+    figures = ranges.join(correlations, "house_column", "left")
     return null_counts(rows).join(figures, "house_column", "left").selectExpr(
         "house_column",
         "column_no",
@@ -67,7 +70,7 @@ def profile_columns(rows: DataFrame, label: str) -> DataFrame:
         "min_value",
         "max_value",
         "mean_value",
-        f"if(house_column = {literal(label)}, NULL, price_corr) AS price_corr",
+        "price_corr",
     )
 
 
@@ -98,7 +101,7 @@ def level_impacts(rows: DataFrame, columns: Sequence[str], label: str) -> DataFr
     overall = exact_quantiles(rows, [], label, median).first()
     levels = melt(spread(rows), map(quote, columns), label)
     return project(
-        exact_quantiles(levels, ["position", "value"], label, median),
+        exact_quantiles(levels, ["position", "value"], label, median, rescan=True),
         house_column=f"{literal(columns)}[position]",
         level_text="value",
         sale_count="value_count",

@@ -10,61 +10,46 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridgepole.functions.sql import aggregate, literal, over, project, quote
 from ridgepole.functions.statistics import to_target
-from ridgepole.operators.joins import join_null_safe
+from ridgepole.operators.joins import fits_broadcast, join_null_safe
+from ridgepole.runtime import materialize
 
 # Bands are 0.4% of their value wide, so 64-bit integers fall into fewer than 23,000 of them.
 _BANDS_PER_LOG_UNIT = 256
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    weights: Mapping[str, str],
-    bands_wanted: str = "true",
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Mapping[str, str]
 ) -> DataFrame:
     """Cumulative weights along ``order``, whose first column is a non-null number.
 
     Returns one row per distinct ``keys`` and ``order``. For each weight ``w`` it has ``w``, the
     sum on that row, ``w_before``, the sum over the group's earlier rows, and ``w_total``.
-    ``bands_wanted`` keeps only bands whose ``w_offset``, ``w_band`` and ``w_total`` satisfy it.
     """
-    counted = aggregate(rows, *keys, *order, **{w: f"sum({text})" for w, text in weights.items()})
-    value = f"double({quote(order[0])})"
-    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})"
-    counted = project(counted, "*", _band=band)
-
-    across = over(keys, "_band", running=True)
-    bands = project(
-        aggregate(counted, *keys, "_band", **{w: f"sum({w})" for w in weights}),
-        *keys,
-        "_band",
-        **{f"{w}_band": w for w in weights},
-        **{f"{w}_offset": f"sum({w}) {across} - {w}" for w in weights},
-        **{f"{w}_total": f"sum({w}) {over(keys)}" for w in weights},
-    ).where(bands_wanted)
-
-    within = over([*keys, "_band"], ", ".join(map(quote, order)), running=True)
-    return project(
-        join_null_safe(counted, bands, [*keys, "_band"]),
-        *keys,
-        *order,
-        *weights,
-        *(f"{w}_total" for w in weights),
-        **{f"{w}_before": f"{w}_offset + sum({w}) {within} - {w}" for w in weights},
-    )
+    sums = {name: f"sum({weight})" for name, weight in weights.items()}
+    counted = _with_band(aggregate(rows, *keys, *order, **sums), order[0])
+    bands = _band_totals(counted, keys, {name: name for name in weights})
+    return _accumulate(counted, bands, keys, order, list(weights))
 
 
 def order_statistics(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], weight: str = "1"
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    weight: str = "1",
+    rescan: bool = False,
 ) -> DataFrame:
     """Per group, ``value_count`` and the two values around position ``level * (count - 1)``.
 
     They are returned as ``<name>_below`` and ``<name>_above``. Null values are ignored, and a
     row stands for ``weight`` equal rows.
+
+    One scan shuffles every distinct value. Where those are nearly as many as the rows, ``rescan``
+    is cheaper: it finds the bands that matter first, and reads the rows again for only those.
     """
     positions = {
         f"{name}_{side}": f"{nearest}({literal(float(level))} * (n_total - 1))"
@@ -75,13 +60,18 @@ def order_statistics(
     def holds(position: str, first: str, size: str) -> str:
         return f"({position} - {first} BETWEEN 0 AND {size} - 1)"
 
-    ranked = running_totals(
-        rows.where(f"{quote(value)} IS NOT NULL"),
-        keys,
-        [value],
-        {"n": weight},
-        " OR ".join(holds(position, "n_offset", "n_band") for position in positions.values()),
-    )
+    wanted = " OR ".join(holds(position, "n_offset", "n_band") for position in positions.values())
+    rows = rows.where(f"{quote(value)} IS NOT NULL")
+    if rescan:
+        rows = _with_band(rows, value)
+        bands = materialize(_band_totals(rows, keys, {"n": weight}).where(wanted))
+        if fits_broadcast(bands):
+            rows = join_null_safe(rows, F.broadcast(bands), [*keys, "_band"], "left_semi")
+    counted = _with_band(aggregate(rows, *keys, value, n=f"sum({weight})"), value)
+    if not rescan:
+        bands = _band_totals(counted, keys, {"n": "n"}).where(wanted)
+
+    ranked = _accumulate(counted, bands, keys, [value], ["n"])
     picks = {
         name: f"max(if({holds(position, 'n_before', 'n')}, {quote(value)}, NULL))"
         for name, position in positions.items()
@@ -97,11 +87,16 @@ def interpolated(name: str, level: float, transform: str = "none") -> str:
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], weight: str = "1"
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    weight: str = "1",
+    rescan: bool = False,
 ) -> DataFrame:
     """Per group, ``value_count`` and one linearly interpolated quantile per named level."""
     return project(
-        order_statistics(rows, keys, value, levels, weight),
+        order_statistics(rows, keys, value, levels, weight, rescan),
         *keys,
         "value_count",
         **{name: interpolated(name, level) for name, level in levels.items()},
@@ -145,3 +140,40 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     newest_first = ", ".join(f"{quote(column)} DESC" for column in version)
     ranked = project(rows, "*", _age=f"row_number() {over(keys, newest_first)}")
     return ranked.where("_age = 1").drop("_age")
+
+
+def _with_band(rows: DataFrame, column: str) -> DataFrame:
+    value = f"double({quote(column)})"
+    band = f"bigint(signum({value})) * floor(log1p(abs({value})) * {_BANDS_PER_LOG_UNIT})"
+    return project(rows, "*", _band=band)
+
+
+def _band_totals(banded: DataFrame, keys: Sequence[str], weights: Mapping[str, str]) -> DataFrame:
+    """Per band and weight ``w``: ``w_band``, the ``w_offset`` of earlier bands, and ``w_total``."""
+    across = over(keys, "_band", running=True)
+    return project(
+        aggregate(banded, *keys, "_band", **{w: f"sum({text})" for w, text in weights.items()}),
+        *keys,
+        "_band",
+        **{f"{w}_band": w for w in weights},
+        **{f"{w}_offset": f"sum({w}) {across} - {w}" for w in weights},
+        **{f"{w}_total": f"sum({w}) {over(keys)}" for w in weights},
+    )
+
+
+def _accumulate(
+    counted: DataFrame,
+    bands: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    weights: Sequence[str],
+) -> DataFrame:
+    within = over([*keys, "_band"], ", ".join(map(quote, order)), running=True)
+    return project(
+        join_null_safe(counted, bands, [*keys, "_band"]),
+        *keys,
+        *order,
+        *weights,
+        *(f"{w}_total" for w in weights),
+        **{f"{w}_before": f"{w}_offset + sum({w}) {within} - {w}" for w in weights},
+    )

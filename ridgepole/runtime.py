@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 from ridgepole.sources import files
 
 MERGE_FAN_IN = 32
-_BYTES_PER_TASK = 64 * 2**20
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+_LARGE_BYTES_PER_CORE = 64 * 2**20
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -89,16 +89,20 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if _SMALLEST_SPLIT_BYTES * cores / 2 < estimated_bytes(scan) <= cores * _BYTES_PER_TASK:
-        if scan.selectExpr("spark_partition_id()").distinct().count() > cores / 2:
+    bytes_per_core = estimated_bytes(scan) / cores
+    if bytes_per_core > _LARGE_BYTES_PER_CORE:
+        return scan
+    if bytes_per_core > _SMALL_BYTES_PER_CORE:
+        busy = scan.selectExpr("spark_partition_id()").distinct().count()
+        if busy > cores / 2:
             return scan
-    return spread_if_small(scan, *keys)
+    return scan.repartition(cores, *keys)
 
 
 def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores if there are so few that Spark would leave them to one task."""
+    """Deal shuffled rows out to all cores if they are so few that Spark would coalesce them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) <= cores * _BYTES_PER_TASK
+    is_small = estimated_bytes(rows) / cores <= _SMALL_BYTES_PER_CORE
     return rows.repartition(cores, *keys) if is_small else rows
 
 

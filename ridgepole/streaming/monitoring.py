@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.functions.sql import aggregate, project
+from ridgepole.functions.sql import aggregate, array, project
 from ridgepole.functions.statistics import coverage_pct, error_metrics
 from ridgepole.operators.accuracy import by_model
 from ridgepole.operators.encoding import coded_values
@@ -51,21 +51,24 @@ def stream_gaps(
 ) -> DataFrame:
     """Append to ``gaps`` each match of two models' scores of a house that are within 24 hours.
 
-    The date is part of the join key, so a house that is scored very often is spread over many
-    tasks and only meets scores of neighbouring days. Each of b's scores is offered to three dates.
+    A two-day period is part of the join key, so a house that is scored very often is spread over
+    many tasks and only meets recent scores. Each of b's scores is offered to two periods.
     """
     streams = _score_streams(spark, path_a, path_b, pace)
-    a, b = (
-        first_arrivals(streams[model]).selectExpr(
+
+    def offers(model: str, *hours: int) -> DataFrame:
+        shifted = (f"scored_at + INTERVAL {shift} HOURS" for shift in hours)
+        periods = array(f"floor(unix_date(date({moment})) / 2)" for moment in shifted)
+        return first_arrivals(streams[model]).selectExpr(
             "order_id",
             f"scored_at AS at_{model}",
             f"estimate AS estimate_{model}",
-            f"explode(sequence(date(scored_at) - {reach}, date(scored_at) + {reach})) AS day",
+            f"explode({periods}) AS period",
         )
-        for model, reach in (("a", 0), ("b", 1))
-    )
+
+    matches = offers("a", 0).join(offers("b", -24, 24), ["order_id", "period"])
     gaps = project(
-        a.join(b, ["order_id", "day"]).where("abs(at_b - at_a) <= INTERVAL 24 HOURS"),
+        matches.where("abs(at_b - at_a) <= INTERVAL 24 HOURS"),
         "order_id",
         "estimate_a",
         "estimate_b",

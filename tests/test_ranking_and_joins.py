@@ -31,8 +31,9 @@ def rows(spark, groups):
     return small_table(spark, listed, "name string, value double").repartition(5)
 
 
-def test_exact_quantiles_equal_numpy(rows, groups):
-    found = ranking.exact_quantiles(rows, ["name"], "value", LEVELS).collect()
+@pytest.mark.parametrize("rescan", [False, True])
+def test_exact_quantiles_equal_numpy(rows, groups, rescan):
+    found = ranking.exact_quantiles(rows, ["name"], "value", LEVELS, rescan=rescan).collect()
     assert {row.name for row in found} == set(groups)
     for name, count, *quantiles in found:
         assert count == len(groups[name])
