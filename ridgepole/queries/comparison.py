@@ -100,6 +100,11 @@ def probe_pair_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return behaviour.pair_effects(_matched_probes(spark, data_dir))
 
 
+def probe_mean_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the six changes is worth to each model, on average over all probe sets."""
+    return behaviour.mean_pair_effects(probe_pair_effects(spark, data_dir))
+
+
 def probe_agreement_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grids of b against a for the probes' prices and interval widths, by segment."""
     labelled = behaviour.label_segments(_matched_probes(spark, data_dir))

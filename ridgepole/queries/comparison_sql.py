@@ -127,6 +127,11 @@ SELECT set_id, (place - 1) // 2 AS pair_no,
     sign(effect_a) = sign(effect_b) AS same_direction
 FROM placed WHERE segment = 'pair' GROUP BY 1, 2 HAVING count(*) = 2"""
 
+PROBE_MEAN_EFFECTS = f"""
+SELECT pair_no, pair_name, count(*) AS probe_sets, avg(effect_a) AS mean_effect_a,
+    avg(effect_b) AS mean_effect_b, 100 * avg(same_direction::INT) AS same_direction_pct
+FROM ({PROBE_PAIR_EFFECTS}) GROUP BY ALL"""
+
 PROBE_AGREEMENT_DENSITY = f"""{_PROBES}
 SELECT chart, segment, floor(x / 10000)::BIGINT AS x_bin, floor(y / 10000)::BIGINT AS y_bin,
     count(*) AS probes

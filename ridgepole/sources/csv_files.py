@@ -109,7 +109,12 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
-    texts = spark.read.options(**_DIALECT, multiLine=True).csv(str(path))
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"No table at {path}")
+    # Files can be split among tasks unless some line ends inside a quoted value.
+    quotes = """length(value) - length(replace(value, '"'))"""
+    spans_lines = not spark.read.text(str(path)).where(f"({quotes}) % 2 = 1").isEmpty()
+    texts = spark.read.options(**_DIALECT, multiLine=spans_lines).csv(str(path))
     return project(
         texts, **{c: f"if({is_missing(quote(c))}, NULL, {quote(c)})" for c in texts.columns}
     )

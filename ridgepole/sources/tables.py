@@ -7,7 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.functions.sql import quote
+from ridgepole.functions.sql import quote, rewrite
 from ridgepole.housing.columns import HOUSE_SCHEMA, HOUSE_TYPES, STANDARD_CATALOG, Catalog
 from ridgepole.runtime import collect_at_most, concurrently
 from ridgepole.sources import files
@@ -63,14 +63,18 @@ def read_optional(spark: SparkSession, path: str, schema: str | None = None) ->
 def read_houses(spark: SparkSession, path: str) -> DataFrame:
     """Raw houses from Parquet, or from CSV if the path ends in ".csv".
 
-    House columns get their declared types. Those that the input lacks stay out, so that rules
-    for them can be skipped, and any other column is passed on.
+    House columns get their declared types, with NaN as null. Those that the input lacks stay
+    out, so that rules for them can be skipped, and any other column is passed on.
     """
     if str(path).lower().endswith(".csv"):
         return read_house_csv(spark, path)
-    stored = read_table(spark, path).dtypes
-    declared = (f"{quote(name)} {HOUSE_TYPES.get(name, kind)}" for name, kind in stored)
-    return read_table(spark, path, ", ".join(declared))
+    rows = read_table(spark, path)
+    casts = {}
+    for name, stored in rows.dtypes:
+        if HOUSE_TYPES.get(name, stored) != stored:
+            value = f"nanvl({quote(name)}, NULL)" if stored in ("float", "double") else quote(name)
+            casts[name] = f"cast({value} AS {HOUSE_TYPES[name]})"
+    return rewrite(rows, **casts) if casts else rows
 
 
 def read_catalog(spark: SparkSession, path: str | None) -> Catalog:

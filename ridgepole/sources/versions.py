@@ -50,12 +50,10 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], version: Sequence[s
 
 def read_upserted(
     spark: SparkSession, table: str, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """The current row of each key."""
+) -> DataFrame | None:
+    """The current row of each key, or None if nothing has been committed."""
     rows = read_versions(spark, table)
-    if rows is None:
-        raise FileNotFoundError(f"No table at {table}")
-    return latest_per_key(rows, keys, version)
+    return None if rows is None else latest_per_key(rows, keys, version)
 
 
 def _commit(rows: DataFrame, table: str, kind: str) -> None:

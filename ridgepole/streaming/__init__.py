@@ -1 +1,4 @@
-"""Structured Streaming jobs that price, ingest and monitor rows as they arrive."""
+"""Structured Streaming jobs that price, ingest and monitor rows as they arrive.
+
+A job returns its stored table once it has caught up, or None if no input has come to create it.
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.operators import uploads
 from ridgepole.runtime import concurrently, materialize
-from ridgepole.sources.tables import SCHEMAS, read_catalog, read_table, write_table
+from ridgepole.sources.tables import SCHEMAS, read_catalog, read_optional, write_table
 from ridgepole.streaming.streams import CATCH_UP, Pace, read_stream, run_stream
 
 
@@ -18,7 +18,7 @@ def stream_uploads(
     output_folder: str,
     catalog_path: str | None = None,
     pace: Pace = CATCH_UP,
-) -> DataFrame:
+) -> DataFrame | None:
     """Append good lines to ``houses`` and bad ones to ``quarantine``; return the ``files`` ledger.
 
     All lines of an upload must arrive together. Each micro-batch owns one partition of each table,
@@ -38,4 +38,5 @@ def stream_uploads(
 
     stream = read_stream(spark, lines_path, SCHEMAS["listing_files"], pace)
     run_stream(spark, stream.writeStream.foreachBatch(ingest_batch), output_folder, pace)
-    return read_table(spark, f"{output_folder}/files").drop("batch_no")
+    ledger = read_optional(spark, f"{output_folder}/files")
+    return None if ledger is None else ledger.drop("batch_no")

@@ -25,7 +25,7 @@ from ridgepole.streaming.streams import (
 
 def stream_accuracy(
     spark: SparkSession, path_a: str, path_b: str, output_folder: str, pace: Pace = CATCH_UP
-) -> DataFrame:
+) -> DataFrame | None:
     """Keep two models' errors and coverage per day in ``daily``; late rows revise their own day."""
     scores = project(
         first_arrivals(by_model(_score_streams(spark, path_a, path_b, pace))),
@@ -85,7 +85,7 @@ def stream_unseen(
     output_folder: str,
     bundle_name: str | None = None,
     pace: Pace = CATCH_UP,
-) -> DataFrame:
+) -> DataFrame | None:
     """Count in ``daily`` the code values in new listings that a model would silently ignore."""
     encoder = load_bundle(spark, bundle_folder, bundle_name).encoder
     listings = read_stream(spark, listings_path, SCHEMAS["listings"], pace)
@@ -107,7 +107,9 @@ def _score_streams(spark: SparkSession, path_a: str, path_b: str, pace: Pace) ->
     return {m: read_stream(spark, path, SCHEMAS[f"scores_{m}"], pace) for m, path in paths.items()}
 
 
-def _keep_current(figures: DataFrame, keys: Sequence[str], folder: str, pace: Pace) -> DataFrame:
+def _keep_current(
+    figures: DataFrame, keys: Sequence[str], folder: str, pace: Pace
+) -> DataFrame | None:
     """Upsert the groups that each micro-batch changed into ``daily``, and return that table."""
     spark, table = figures.sparkSession, f"{folder}/daily"
 
@@ -116,4 +118,5 @@ def _keep_current(figures: DataFrame, keys: Sequence[str], folder: str, pace: Pa
 
     writer = figures.writeStream.outputMode("update").foreachBatch(upsert_batch)
     run_stream(spark, writer, folder, pace)
-    return read_upserted(spark, table, keys, ["batch_no"]).drop("batch_no")
+    current = read_upserted(spark, table, keys, ["batch_no"])
+    return None if current is None else current.drop("batch_no")

@@ -48,6 +48,19 @@ def test_raw_csv_turns_missing_spellings_into_null(spark, tmp_path):
     assert typed.collect() == [(1, 90, None, "WD "), (2, None, "x", None)]
 
 
+def test_raw_csv_values_may_span_lines(spark, tmp_path):
+    (tmp_path / "houses.csv").write_text('Order,Misc Feature\n1,"a ""b""\nc"\n2,d\n')
+    assert read_houses(spark, f"{tmp_path}/houses.csv").collect() == [(1, 'a "b"\nc'), (2, "d")]
+
+
+def test_parquet_houses_get_their_declared_types(spark, tmp_path):
+    table = [(1, 70.0, 0.5), (2, float("nan"), 0.5)]
+    write_table(small_table(spark, table, "order_id int, lot_area double, x double"), str(tmp_path))
+    rows = read_houses(spark, str(tmp_path))
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "bigint", "double"]
+    assert sorted(rows.collect()) == [(1, 70, 0.5), (2, None, 0.5)]
+
+
 def test_lines_of_a_file_that_is_read_in_blocks_are_numbered_in_order(spark, tmp_path):
     texts = ["" if i % 50 == 7 else f"line {i}" for i in range(1, 2_001)]
     (tmp_path / "long.csv").write_text("\r\n".join(texts))

@@ -87,6 +87,11 @@ def test_uploads_are_ingested_once(spark, awkward_dir, tmp_path):
     assert tuple(stored) == totals.first()
 
 
+def test_an_empty_inbox_is_no_error(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    assert stream_uploads(spark, f"{tmp_path}/inbox", f"{tmp_path}/out") is None
+
+
 def test_a_stream_does_not_start_without_its_bundle(spark, small_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="No model bundle"):
         stream_scores(spark, f"{small_dir}/listings.parquet", f"{tmp_path}/none", f"{tmp_path}/out")
