@@ -106,7 +106,7 @@ def aligned(houses: str, bundles: str) -> str:
         FROM (SELECT *, unnest([{bundles}]) AS bundle FROM houses)
             JOIN model_bundles USING (bundle)),
     aligned AS MATERIALIZED (
-        SELECT row_no, bundle,
+        SELECT row_number() OVER () AS case_no, row_no, bundle,
             [CASE f {cases} ELSE if(list_contains(names, f), 1, 0) END FOR f IN features] AS inputs
         FROM (SELECT row_no, bundle, features, {made}, {INDICATOR_NAMES} AS names FROM filled)),
     cells AS MATERIALIZED (
@@ -117,22 +117,25 @@ def aligned(houses: str, bundles: str) -> str:
 
 def scored(houses: str, bundles: str) -> str:
     """``aligned``, and a table ``scored`` of the houses with each bundle's prices."""
-    bound = "exp(sum(leaf_value) FILTER (submodel = '#')) - 1 AS #_price"
-    outputs = each(bound, ["lower", "upper"])
+    price = "exp(sum(exact_value) FILTER (submodel = '#')::DOUBLE) - 1 AS #_price"
+    child = """(SELECT node_id FROM model_trees c WHERE c.bundle = n.bundle
+        AND c.submodel = n.submodel AND c.tree_no = n.tree_no AND c.node_no = n.#_no) AS #_id"""
     return f"""{aligned(houses, bundles)},
+    linked AS MATERIALIZED (
+        SELECT n.*, list_position(features, feature) AS feature_no,
+            {each(child, ["left", "right"])}, leaf_value::DECIMAL(38, 20) AS exact_value
+        FROM model_trees n JOIN model_bundles USING (bundle)),
     walk AS (
-        SELECT row_no, bundle, submodel, tree_no, node_no
-        FROM aligned JOIN model_trees USING (bundle) WHERE node_no = 0
+        SELECT case_no, node_id FROM aligned JOIN linked USING (bundle) WHERE node_no = 0
         UNION ALL
-        SELECT row_no, bundle, submodel, tree_no,
-            if(coalesce(feature_value < threshold, nulls_left), left_no, right_no)
-        FROM walk JOIN model_trees USING (bundle, submodel, tree_no, node_no)
-            JOIN cells USING (row_no, bundle, feature)),
+        SELECT case_no, if(coalesce(inputs[feature_no] < threshold, nulls_left), left_id, right_id)
+        FROM walk JOIN linked USING (node_id) JOIN aligned USING (case_no) WHERE left_no != -1),
     outputs AS (
-        SELECT row_no, bundle, {outputs}, list_sort(flatten(list(leaf_prices))) AS pool,
-            exp(sum(leaf_value ORDER BY tree_no) FILTER (submodel = 'point')) - 1 AS point_price
-        FROM walk JOIN model_trees USING (bundle, submodel, tree_no, node_no)
-        WHERE left_no = -1 GROUP BY ALL),
+        SELECT * FROM aligned JOIN (
+            SELECT case_no, {each(price, ["point", "lower", "upper"])},
+                list_sort(flatten(list(leaf_prices) FILTER (submodel = 'distribution'))) AS pool
+            FROM walk JOIN linked USING (node_id) WHERE left_no = -1 GROUP BY case_no
+        ) USING (case_no)),
     unrounded AS (
         SELECT row_no, bundle, coalesce(point_price, pool[(len(pool) + 1) // 2]) AS price,
             coalesce(least(lower_price, upper_price), pool[(len(pool) + 19) // 20]) AS low,

@@ -9,8 +9,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -22,11 +24,17 @@ from pyspark.sql.types import StructType
 
 from ridgepole.sources import files
 
+# Fused over a house's many columns, a stage becomes one method that keeps the JVM's compiler busy
+# for many seconds, or that it never compiles at all. Such stages get code per operator instead.
+WIDE_ROW_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "2500"}
+
 MERGE_FAN_IN = 32
 _SMALL_BYTES_PER_CORE = 2 * 2**20
 _LARGE_BYTES_PER_CORE = 64 * 2**20
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
+_default_users = Counter()
+_configuring = threading.Lock()
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -36,15 +44,32 @@ def build_session(master: str | None = None, **settings: str) -> SparkSession:
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Fused over a house's many columns, a stage becomes one method that keeps the JVM's
-        # compiler busy for many seconds. Such stages get code per operator instead.
-        "spark.sql.codegen.hugeMethodLimit": "2500",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        **WIDE_ROW_SETTINGS,
     }
     builder = SparkSession.builder.appName("ridgepole").config(map=defaults | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Supply settings that the session leaves open, until the last thread is done with them."""
+    with _configuring:
+        ours = [n for n in settings if (spark, n) in _default_users or not spark.conf.get(n, None)]
+        for name in ours:
+            _default_users[spark, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _configuring:
+            for name in ours:
+                _default_users[spark, name] -= 1
+                if not _default_users[spark, name]:
+                    del _default_users[spark, name]
+                    spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -73,7 +98,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    with session_defaults(spark, WIDE_ROW_SETTINGS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

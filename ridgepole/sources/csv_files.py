@@ -13,7 +13,7 @@ from ridgepole.functions.sql import aggregate, over, project, quote
 from ridgepole.housing.columns import NUMERIC_COLUMNS, STANDARD_CATALOG, Catalog
 from ridgepole.operators.joins import join_lookup
 from ridgepole.operators.schema import melt
-from ridgepole.runtime import materialize
+from ridgepole.runtime import WIDE_ROW_SETTINGS, materialize, session_defaults
 from ridgepole.sources import files
 
 # RFC 4180 quoting, in which a backslash is ordinary, and no trimming in either direction.
@@ -33,9 +33,9 @@ _SPARK_TYPES = ("string", "bigint", "double", "string")
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Store rows as CSV files in place of earlier output. Null is an empty field, '' is ``""``."""
     files.require_replaceable(rows.sparkSession, path)
-    rows.withColumnsRenamed(dict(headers or {})).write.options(
-        **_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE
-    ).mode("overwrite").csv(str(path))
+    writer = rows.withColumnsRenamed(dict(headers or {})).write.mode("overwrite")
+    with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+        writer.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=_ROWS_PER_FILE).csv(str(path))
 
 
 def read_literal_csv(

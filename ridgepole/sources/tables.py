@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.functions.sql import quote, rewrite
 from ridgepole.housing.columns import HOUSE_SCHEMA, HOUSE_TYPES, STANDARD_CATALOG, Catalog
-from ridgepole.runtime import collect_at_most, concurrently
+from ridgepole.runtime import WIDE_ROW_SETTINGS, collect_at_most, concurrently, session_defaults
 from ridgepole.sources import files
 from ridgepole.sources.csv_files import read_house_csv
 
@@ -98,7 +98,8 @@ def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store rows in place of any earlier table, and return them as stored."""
     files.require_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(str(path))
+    with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+        rows.write.mode("overwrite").parquet(str(path))
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 

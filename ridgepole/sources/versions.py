@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.operators.ranking import latest_per_key
+from ridgepole.runtime import WIDE_ROW_SETTINGS, session_defaults
 from ridgepole.sources import files
 
 _MARKER = "_COMMITTED"
@@ -61,5 +62,6 @@ def _commit(rows: DataFrame, table: str, kind: str) -> None:
     begun = (path.rpartition("/")[2] for path in files.matching(spark, f"{table}/[0-9]*-*"))
     number = 1 + max((int(name.partition("-")[0]) for name in begun), default=0)
     folder = f"{table}/{number:010d}-{kind}"
-    rows.write.parquet(folder)
+    with session_defaults(spark, WIDE_ROW_SETTINGS):
+        rows.write.parquet(folder)
     files.write_bytes(spark, f"{folder}/{_MARKER}", b"")

@@ -6,9 +6,7 @@ is therefore kept for good, in RocksDB rather than on the heap, and holds keys r
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ridgepole.runtime import ship_package
+from ridgepole.runtime import session_defaults, ship_package
 from ridgepole.sources import files
 from ridgepole.sources.tables import read_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -74,7 +71,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> Data
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a query from the progress saved in the folder, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _state_settings(spark):
+    with session_defaults(spark, _state_settings(spark)):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -89,21 +86,11 @@ def append_stream(rows: DataFrame, folder: str, table: str, pace: Pace) -> DataF
     return read_table(spark, path, rows.schema.toDDL())
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Supply state settings that the session leaves open, while a starting query copies them."""
-    defaults = {
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a query's state, which it copies from the session as it starts."""
+    return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

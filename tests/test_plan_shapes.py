@@ -9,7 +9,7 @@ import pytest
 from ridgepole.operators.attribution import attributions
 from ridgepole.plans.scoring import price_houses
 from ridgepole.queries import comparison, exploration, preparation, scenarios
-from ridgepole.runtime import scratch_path, spread
+from ridgepole.runtime import scratch_path, session_defaults, spread
 from ridgepole.sources.bundles import load_bundle
 from ridgepole.sources.tables import load_table
 
@@ -58,6 +58,17 @@ def test_a_large_table_is_not_shuffled_for_parallelism(spark):
     assert spread(large) is large
 
 
+def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    session = spark.newSession()
+    session.conf.set("test.chosen", "theirs")
+    with session_defaults(session, {"test.chosen": "ours", "test.open": "ours"}):
+        with session_defaults(session, {"test.open": "ours"}):
+            assert session.conf.get("test.chosen") == "theirs"
+        assert session.conf.get("test.open") == "ours"
+    assert session.conf.get("test.open", None) is None
+    assert session.conf.get("test.chosen") == "theirs"
+
+
 def test_scratch_space_follows_the_checkpoint_setting(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
