@@ -8,8 +8,11 @@ import pkgutil
 import pytest
 
 from ridgepole import queries
+from ridgepole.operators import joins
 from tests.comparing import assert_same_rows, run_sql
 
+WITH_LOOKUPS = {"clean_house_sales", "read_listing_files", "model_agreement", "level_price_impact"}
+
 
 def stated_queries():
     for module in pkgutil.iter_modules(queries.__path__, "ridgepole.queries."):
@@ -24,3 +27,14 @@ def stated_queries():
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
 def test_query_matches_its_statement(spark, awkward_dir, query, statement):
     assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(statement, awkward_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"), [case for case in stated_queries() if case.id in WITH_LOOKUPS]
+)
+def test_it_still_does_when_nothing_fits_a_broadcast(
+    spark, awkward_dir, monkeypatch, query, statement
+):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
+    assert_same_rows(query(spark, awkward_dir).toArrow(), run_sql(statement, awkward_dir))
