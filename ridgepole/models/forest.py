@@ -18,7 +18,7 @@ from ridgepole.functions.sql import aggregate, project, quote
 from ridgepole.models.layout import Layout
 from ridgepole.models.trees import MAX_NODES, Trees
 from ridgepole.operators.splitting import SEED
-from ridgepole.runtime import concurrently, scratch_path
+from ridgepole.runtime import concurrently, temporary_path
 
 DEEPEST_TREE = 30
 _ROWS_PER_TASK = (5_000, 200_000)
@@ -129,7 +129,7 @@ def _regressor(settings: ForestSettings, rows: VectorRows) -> RandomForestRegres
 def _as_trees(model: RandomForestRegressionModel, rows: VectorRows) -> Trees:
     """Read the nodes from MLlib's saved form, the only place where PySpark exposes them."""
     spark = rows.vectors.sparkSession
-    path = scratch_path(spark, "forest")
+    path = temporary_path(spark, "forest")
     model.save(path)
     nodes = project(
         spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*"),

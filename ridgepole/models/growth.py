@@ -22,6 +22,7 @@ _ONE_ROW = 4.0 * BLOCK_ROWS * _GRADIENT_UNITS
 _RESIDUAL_EDGES = np.sinh(np.linspace(-8, 8, 257)) / np.sinh(8)
 # A quantile leaf should expect this many rows beyond its quantile.
 _TAIL_ROWS = 5
+_NO_SPLIT = 0
 
 
 @dataclass(frozen=True)
@@ -135,14 +136,16 @@ def measure(
 
     splitting = booster.growing[len(totals) :]
     if splitting and settings.row_share < 1:
+        # An odd multiplier reshuffles the key hashes, which gives each pass a fresh row sample.
         draw = np.random.default_rng([settings.seed, splitting[-1].number]).integers(2**62)
         used &= block.lots * np.uint64(2 * draw + 1) < np.uint64(settings.row_share * 2.0**64)
     if not used.all():
-        bins, shares = bins.take(np.flatnonzero(used), axis=1, mode="wrap"), shares[used]
+        bins, shares = bins.take(np.flatnonzero(used), axis=1), shares[used]
     gradients = shares if booster.quantile is None else booster.quantile - (shares < 0)
     for tree in splitting:
         nodes = tree.leaves(splits, bins)
         totals.append(_histogram(splits, bins, nodes, len(tree.values), gradients))
+        # The next tree should not go after what this one is already set to correct.
         gradients = gradients - (tree.values / span)[nodes]
     return totals
 
@@ -213,10 +216,12 @@ def _finish(booster: Booster, tree: Tree, span: float, totals: np.ndarray) -> Tr
 def _deepen(booster: Booster, tree: Tree, splits: Splits, span: float, totals: np.ndarray) -> Tree:
     """Give every node on the lowest level the split that lowers the penalised loss most."""
     settings = booster.settings
+    # A split's right side is a range of entries, and its left side the rest of the node.
     running = totals.cumsum(axis=2)
     range_end = np.arange(len(splits.slot)) + splits.last - splits.first.astype(int)
     right = (running[:, :, range_end] - running + totals) * (splits.feature >= 0)
     left = totals[:, :, splits.slot == 0].sum(axis=2, keepdims=True) - right
+    # From here on, arrays are indexed by side, node and entry.
     rows = np.array([left[0], right[0]])
     values = settings.leaf_value(np.array([left[1], right[1]]) * (span / _GRADIENT_UNITS), rows)
     gains = (values**2 * (rows + settings.l2_penalty)).sum(axis=0)
@@ -227,7 +232,7 @@ def _deepen(booster: Booster, tree: Tree, splits: Splits, span: float, totals: n
     quantile = booster.quantile
     fewest = 1 if quantile is None else _TAIL_ROWS / min(quantile, 1 - quantile)
     allowed = np.isin(splits.feature, drawn) & (rows.min(axis=0) >= fewest)
-    allowed[:, 0] = True
+    allowed[:, _NO_SPLIT] = True
     chosen = np.where(allowed, gains, -np.inf).argmax(axis=1)
     children = values[:, np.arange(len(chosen)), chosen].T.ravel()
     return replace(tree, levels=(*tree.levels, chosen), values=settings.learning_rate * children)

@@ -34,6 +34,7 @@ _LARGE_BYTES_PER_CORE = 64 * 2**20
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 _default_users = Counter()
+_temporary_folders: dict[str, str] = {}
 _configuring = threading.Lock()
 
 
@@ -87,17 +88,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
+    """A new path in the shared folder, for output that stays."""
     return f"{shared_folder(spark)}/ridgepole/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder, for files that are removed when the application ends."""
+    parent = f"{shared_folder(spark)}/ridgepole"
+    with _configuring:
+        if parent not in _temporary_folders:
+            _temporary_folders[parent] = files.new_temporary_folder(spark, parent)
+    return f"{_temporary_folders[parent]}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor.
 
     The copy has no lineage, supports column pruning and tells the optimizer its true size.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
+    path = temporary_path(spark, "rows")
     with session_defaults(spark, WIDE_ROW_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -174,7 +184,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
             for module in package.rglob("*.py"):
                 bundle.write(module, module.relative_to(package.parent))
-        path = scratch_path(spark, "package") + ".zip"
+        path = temporary_path(spark, "package") + ".zip"
         files.write_bytes(spark, path, archive.getvalue())
         context.addPyFile(files.matching(spark, path)[0])
         _shipped_to.add(context)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +33,22 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def last_names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern from last to first, fetched only as far as needed."""
+    system, location = _locate(spark, pattern)
+    found = system.globStatus(location) or []
+    return (found[i].getPath().getName() for i in reversed(range(len(found))))
+
+
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh name, which is removed again when the application ends."""
+    folder = f"{parent}/temporary-{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless the path is free or holds only a Spark table, which may then be overwritten."""
     # Every visible name that does not start with "part-", without listing the part files.

@@ -15,15 +15,20 @@ from ridgepole.operators.ranking import latest_per_key
 from ridgepole.runtime import WIDE_ROW_SETTINGS, session_defaults
 from ridgepole.sources import files
 
+_VERSIONS = "[0-9]*-*"
 _MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 32
 
 
 def live_versions(spark: SparkSession, table: str) -> list[str]:
     """The latest complete snapshot and the changes committed after it."""
-    versions = [path.rpartition("/")[0] for path in files.matching(spark, f"{table}/*/{_MARKER}")]
-    snapshots = [i for i, path in enumerate(versions) if path.endswith("-snapshot")]
-    return versions[max(snapshots, default=0) :]
+    live = []
+    for name in files.last_names(spark, f"{table}/{_VERSIONS}"):
+        if files.exists(spark, f"{table}/{name}/{_MARKER}"):
+            live.append(f"{table}/{name}")
+            if name.endswith("-snapshot"):
+                break
+    return live[::-1]
 
 
 def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
@@ -59,8 +64,8 @@ def read_upserted(
 
 def _commit(rows: DataFrame, table: str, kind: str) -> None:
     spark = rows.sparkSession
-    begun = (path.rpartition("/")[2] for path in files.matching(spark, f"{table}/[0-9]*-*"))
-    number = 1 + max((int(name.partition("-")[0]) for name in begun), default=0)
+    last_begun = next(files.last_names(spark, f"{table}/{_VERSIONS}"), "0")
+    number = int(last_begun.partition("-")[0]) + 1
     folder = f"{table}/{number:010d}-{kind}"
     with session_defaults(spark, WIDE_ROW_SETTINGS):
         rows.write.parquet(folder)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
@@ -46,6 +48,16 @@ def test_boosted_trees(spark, medium_dir, prices):
     assert log_r2(found.predicted_price, prices) >= 0.87
 
 
+@pytest.mark.parametrize("query", [training.fit_boosted_trees, training.fit_random_forest])
+def test_held_out_prices_never_reach_a_model(spark, awkward_dir, tmp_path, query):
+    shutil.copy(f"{awkward_dir}/column_catalog.parquet", tmp_path)
+    repriced = f"""SELECT s.* REPLACE (if(split_name = 'test', 1, sale_price) AS sale_price)
+        FROM house_sales s LEFT JOIN ({HOLDOUT_SPLIT}) USING (order_id) ORDER BY -order_id"""
+    pq.write_table(run_sql(repriced, awkward_dir), tmp_path / "house_sales.parquet")
+    before, after = (query(spark, data).drop("actual_price") for data in (awkward_dir, tmp_path))
+    assert sorted(before.collect()) == sorted(after.collect())
+
+
 def test_quantile_boosters(spark, medium_dir, prices):
     found = priced(training.fit_quantile_boosters(spark, medium_dir), prices)
     assert 0.84 <= prices.between(found.price_lower, found.price_upper).mean() <= 0.95
