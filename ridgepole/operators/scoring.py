@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,8 @@ def model_column(
     ship_package(spark)
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
 
-    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = cloudpickle.loads(shared.value)
-        for batch in batches:
-            yield as_column(function(layout.expand(batch)))
+    def apply(batch: pa.Array) -> pa.Array:
+        return as_column(_unpickled(shared.value)(layout.expand(batch)))
 
     return F.arrow_udf(apply, "array<double>")(F.expr(inputs))
 
@@ -101,6 +99,12 @@ def check_predictions(published: DataFrame, *keys: str, **figures: str) -> DataF
     return aggregate(published, *keys, **checks, **figures)
 
 
+@lru_cache(maxsize=4)
+def _unpickled(model: bytes) -> Callable[[np.ndarray], np.ndarray]:
+    """Lets a Python worker load a broadcast model once for all of its batches and tasks."""
+    return cloudpickle.loads(model)
+
+
 def _outputs(rows: DataFrame, bundle: Bundle) -> Column:
     models = [bundle.submodels[name] for name in SUBMODELS[bundle.interval_kind]]
     if bundle.interval_kind == "distribution":
