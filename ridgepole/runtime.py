@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from pathlib import Path
 from typing import Any
 
@@ -36,6 +37,7 @@ _shipping = threading.Lock()
 _default_users = Counter()
 _temporary_folders: dict[str, str] = {}
 _configuring = threading.Lock()
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
@@ -93,7 +95,30 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def temporary_path(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder, for files that are removed when the application ends."""
+    """A new path in the shared folder, removed with its ``scratch_scope`` or the application."""
+    path = _application_path(spark, label)
+    if (scope := _scoped_paths.get()) is not None:
+        scope.append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable]:
+    """Remove the temporary files made inside the block as soon as it ends.
+
+    Yields ``outside(function, *arguments)``, which makes files that outlive the block.
+    """
+    outside, made = copy_context(), []
+    entered = _scoped_paths.set(made)
+    try:
+        yield outside.run
+    finally:
+        _scoped_paths.reset(entered)
+        for path in made:
+            files.remove(spark, path)
+
+
+def _application_path(spark: SparkSession, label: str) -> str:
     parent = f"{shared_folder(spark)}/ridgepole"
     with _configuring:
         if parent not in _temporary_folders:
@@ -160,7 +185,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]], width: int = 8) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(width) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 
@@ -184,7 +212,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
             for module in package.rglob("*.py"):
                 bundle.write(module, module.relative_to(package.parent))
-        path = temporary_path(spark, "package") + ".zip"
+        path = _application_path(spark, "package") + ".zip"
         files.write_bytes(spark, path, archive.getvalue())
         context.addPyFile(files.matching(spark, path)[0])
         _shipped_to.add(context)

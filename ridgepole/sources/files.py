@@ -49,6 +49,12 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that this application made under a fresh name of its own."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Fail unless the path is free or holds only a Spark table, which may then be overwritten."""
     # Every visible name that does not start with "part-", without listing the part files.
