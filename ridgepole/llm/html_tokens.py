@@ -43,6 +43,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _LONG_NUMBER = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -90,7 +91,8 @@ def _tokens(html: str) -> Iterator[tuple[str, str, str, str]]:
 @lru_cache(maxsize=4096)
 def _names(attributes: str) -> tuple[str, ...]:
     """Classes, id and role without their digits, which vary from page to page of a template."""
-    found = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
+    attributes = _CAMEL_HUMP.sub("-", attributes).lower()
+    found = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(found.get(kind, "") for kind in ("class", "id", "role", "itemprop"))
     is_hidden = "hidden" in found or _INVISIBLE.search(found.get("style", ""))
     return tuple(sorted({*re.findall(r"[a-z][a-z_-]*", names), *["hidden"] * bool(is_hidden)}))

@@ -12,7 +12,7 @@ from ridgepole.llm.html_tokens import HEADINGS, Block
 from ridgepole.llm.wrappers import PROSE_TAGS, TEXT, Slot, Term
 
 # Tags, and words in classes, ids and roles, by which sites mark their content and what surrounds it.
-CONTENT_WORDS = frozenset("article articlebody main content post entry story".split())
+CONTENT_WORDS = frozenset("article main content post entry story".split())
 HEADER_WORDS = frozenset("header masthead banner topbar".split())
 FURNITURE_TAGS = frozenset("nav menu aside footer dialog".split())
 FURNITURE_WORDS = frozenset(
@@ -35,9 +35,12 @@ _MIN_PAGES_AMONG_PROSE = 5
 class _Text(NamedTuple):
     block: Block
     tag: str
-    is_template: bool
+    is_constant: bool
     is_menu: bool
 
+    def is_noise(self, pages_are_copies: bool) -> bool:
+        return self.is_menu or self.is_constant and not pages_are_copies
+
 
 def main_text(page: Term) -> str:
     """The article's blocks in page order, joined by blank lines.
@@ -53,10 +56,15 @@ def main_text(page: Term) -> str:
         path = path[:-1]
     body = next((term for term in reversed(path) if _tag(term) == "article"), path[-1])
 
-    inside = sorted(_texts(body), key=lambda text: text.block.number)
-    if not any(text.tag == "h1" for text in inside):
-        inside = _lead_in(page, inside[0].block.number) + inside
-    return "\n\n".join(text.block.text for text in _without_template(inside))
+    texts = _texts(body)
+    # Where most is constant, the pages are copies of one article and tell nothing of a template.
+    constant = sum(len(text.block.text) for text in texts if text.is_constant)
+    are_copies = 2 * constant > sum(len(text.block.text) for text in texts)
+    if not any(text.tag == "h1" for text in texts):
+        before = [text for text in _texts(page) if text.block.number < texts[0].block.number]
+        headlines = [i for i, t in enumerate(before) if t.tag == "h1" and not t.is_noise(are_copies)]
+        texts = before[max(headlines, default=len(before)) :] + texts
+    return "\n\n".join(text.block.text for text in _without_noise(texts, are_copies))
 
 
 def _tag(term: Term) -> str:
@@ -128,42 +136,28 @@ def _prose(term: Term) -> float:
     return sum(_prose(child) for child in term.children if _is_prose(child))
 
 
-def _texts(term: Term) -> Iterator[_Text]:
+def _texts(term: Term) -> list[_Text]:
+    """The blocks below a term in page order, with what their slots say about them."""
+    texts = []
     for parent in term.walk():
         for child in parent.children:
             if slot := child.slot:
-                is_menu = slot.link_chars > _MAX_LINK_SHARE * slot.chars
-                for block in child.sources:
-                    yield _Text(block, _tag(parent), _is_template(block, slot), is_menu)
+                tag, is_menu = _tag(parent), slot.link_chars > _MAX_LINK_SHARE * slot.chars
+                texts += (_Text(b, tag, _is_constant(b, slot), is_menu) for b in child.sources)
+    return sorted(texts, key=lambda text: text.block.number)
 
 
-def _is_template(block: Block, slot: Slot) -> bool:
+def _is_constant(block: Block, slot: Slot) -> bool:
     is_proven = slot.pages >= (_MIN_PAGES_AMONG_PROSE if slot.varies else 2)
     return is_proven and bool(slot.constants) and zlib.crc32(block.text.encode()) in slot.constants
 
 
-def _lead_in(page: Term, body_start: int) -> list[_Text]:
-    """The texts from the page's own headline up to the body, if it has one there."""
-    before = [text for text in _texts(page) if text.block.number < body_start]
-    before.sort(key=lambda text: text.block.number)
-    headlines = [
-        place
-        for place, text in enumerate(before)
-        if text.tag == "h1" and not text.is_template and not text.is_menu
-    ]
-    return before[headlines[-1] :] if headlines else []
-
-
-def _without_template(texts: list[_Text]) -> list[_Text]:
-    """Drop link lists and constant texts, but keep a constant heading over text that stays."""
-    constant = sum(len(text.block.text) for text in texts if text.is_template)
-    # Where nearly all is constant, the pages are copies of one article rather than a template.
-    are_copies = 2 * constant > sum(len(text.block.text) for text in texts)
-    kept, next_stays = [], False
+def _without_noise(texts: list[_Text], are_copies: bool) -> list[_Text]:
+    """Drop link lists and template texts, but keep any heading over text that stays."""
+    kept, stays = [], False
     for text in reversed(texts):
-        is_noise = text.is_menu or text.is_template and not are_copies
         is_heading = text.tag in HEADINGS or text.tag in ("th", "dt")
-        next_stays = not is_noise or text.tag == "h1" or is_heading and next_stays
-        if next_stays:
+        stays = not text.is_noise(are_copies) or text.tag == "h1" or is_heading and stays
+        if stays:
             kept.append(text)
     return kept[::-1]

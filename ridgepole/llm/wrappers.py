@@ -166,12 +166,19 @@ def _aligned(left: list[Term], right: list[Term]) -> Iterator[tuple[Term | None,
     if labels[0] == labels[1]:
         yield from zip(left, right)
         return
-    for kind, start, end, other_start, other_end in SequenceMatcher(None, *labels).get_opcodes():
-        if kind == "equal":
-            yield from zip(left[start:end], right[other_start:other_end])
-        else:
-            yield from ((term, None) for term in left[start:end])
-            yield from ((None, term) for term in right[other_start:other_end])
+    i = j = 0
+    for start, _, size in SequenceMatcher(None, *labels).get_matching_blocks():
+        # Pairing each shared label as early as possible leaves its repeats behind it.
+        for label in labels[0][start : start + size]:
+            at, other_at = labels[0].index(label, i), labels[1].index(label, j)
+            yield from _unpaired(left[i:at], right[j:other_at])
+            yield left[at], right[other_at]
+            i, j = at + 1, other_at + 1
+    yield from _unpaired(left[i:], right[j:])
+
+
+def _unpaired(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Term | None]]:
+    return [(term, None) for term in left] + [(None, term) for term in right]
 
 
 def _absorb(terms: list[Term], term: Term) -> bool:
