@@ -43,7 +43,7 @@ class LanguageModels:
         bits, lengths = cross_entropies(self.models, texts, self.order)
         is_blank = lengths == 0
         if not self.models:
-            return [[UNDETERMINED] * len(texts), np.zeros(len(texts)), [None] * len(texts), is_blank]
+            return [*([value] * len(texts) for value in (UNDETERMINED, 0.0, None)), is_blank]
         best, lowest = bits.argmin(axis=1), bits.min(axis=1)
         return [
             np.where(is_blank, UNDETERMINED, np.array(self.languages, object)[best]),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from ridgepole.llm.html_tokens import HEADINGS, Block
 from ridgepole.llm.wrappers import PROSE_TAGS, TEXT, Slot, Term
 
-# Tags, and words in classes, ids and roles, by which sites mark their content and what surrounds it.
+# Tags, and words in classes, ids and roles, by which sites mark content and what surrounds it.
 CONTENT_WORDS = frozenset("article main content post entry story".split())
 HEADER_WORDS = frozenset("header masthead banner topbar".split())
 FURNITURE_TAGS = frozenset("nav menu aside footer dialog".split())
@@ -62,8 +62,8 @@ def main_text(page: Term) -> str:
     are_copies = 2 * constant > sum(len(text.block.text) for text in texts)
     if not any(text.tag == "h1" for text in texts):
         before = [text for text in _texts(page) if text.block.number < texts[0].block.number]
-        headlines = [i for i, t in enumerate(before) if t.tag == "h1" and not t.is_noise(are_copies)]
-        texts = before[max(headlines, default=len(before)) :] + texts
+        heads = [i for i, t in enumerate(before) if t.tag == "h1" and not t.is_noise(are_copies)]
+        texts = before[max(heads, default=len(before)) :] + texts
     return "\n\n".join(text.block.text for text in _without_noise(texts, are_copies))
 
 

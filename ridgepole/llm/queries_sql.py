@@ -27,7 +27,8 @@ windows AS (
 
 EXACT_COPY_GROUPS = f"""
 WITH {_TEXTS}
-SELECT doc_id, first(doc_id) OVER best AS keep_id, count(*) OVER (PARTITION BY content) AS group_size,
+SELECT doc_id, first(doc_id) OVER best AS keep_id,
+    count(*) OVER (PARTITION BY content) AS group_size,
     row_number() OVER best = 1 AS kept, sha256(content) AS text_sha256
 FROM (SELECT *, regexp_replace(text, '{_BLANK}', '', 'g') AS content FROM texts)
 WINDOW best AS (PARTITION BY content ORDER BY length(text) DESC, doc_id)
@@ -36,7 +37,9 @@ WINDOW best AS (PARTITION BY content ORDER BY length(text) DESC, doc_id)
 NEAR_COPY_GROUPS = f"""
 WITH RECURSIVE {_TEXTS}, {_windows(3, _LOWER)},
 shingles AS (SELECT DISTINCT doc_id, content FROM windows WHERE width = 3 OR place = 1),
-sizes AS (SELECT doc_id, count(content) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(content) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1
+),
 shared AS (
     SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n
     FROM shingles x JOIN shingles y USING (content) GROUP BY ALL
@@ -56,7 +59,9 @@ FROM sizes JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY 1
 REPEATED_PASSAGES = f"""
 WITH {_TEXTS}, {_windows(50)},
 repeats AS (FROM windows WHERE width = 50 QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content)),
-removed AS (SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, 1 AS gone FROM repeats)
+removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 50)) AS place, 1 AS gone FROM repeats
+)
 SELECT doc_id, count(word) AS n_words, count(gone) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (gone IS NULL), '')) AS kept_sha256
 FROM texts LEFT JOIN words USING (doc_id) LEFT JOIN removed USING (doc_id, place)

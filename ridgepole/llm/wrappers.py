@@ -26,7 +26,7 @@ _MIN_RECORDS = 3
 
 @dataclass(slots=True)
 class Slot:
-    """What a text position held. ``constants`` are the hashes of texts that every page had there."""
+    """What a text position held. ``constants`` hash the texts that every page had there."""
 
     pages: int
     blocks: int

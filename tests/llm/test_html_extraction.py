@@ -25,13 +25,15 @@ LAYOUTS = {
     "classes": """<form id="page"><div class="wrap has-sidebar"><div id="top-menu">{menu}</div>
         <div class="cookieBanner">{noise}</div><h1 class="title">{title}</h1>
         <div class="entry-content">{first}<p hidden>{noise}</p>{rest}<ul>{menu}</ul></div>
-        <div class="comment-list">{comments}</div><div class="sidebar">{long_noise}</div></div></form>""",
+        <div class="comment-list">{comments}</div>
+        <div class="sidebar">{long_noise}</div></div></form>""",
     "nameless": """<div><ul>{menu}</ul></div><div>{noise}</div>
         <div><div><h1>{title}</h1>{first}{rest}<p>Follow this site for more of the same.</p></div>
         <div><h3>Readers say</h3>{comments}</div></div><div><p>{legal}</p></div>""",
     "obfuscated": """<div class="k1">{menu}</div><div class="qz"><h1>{title}</h1>
         <div class="xv">{first}</div><div class="pw">Get our letter every week.</div>
-        <div class="xv">{rest}</div></div><div class="mm">{comments}</div><div class="zz">{legal}</div>""",
+        <div class="xv">{rest}</div></div><div class="mm">{comments}</div>
+        <div class="zz">{legal}</div>""",
     "table": """<table><tr><td colspan=2>Welcome to the site<tr><td>{menu}<td><h2>{title}</h2>
         {first}{rest}<tr><td colspan=2>{legal}</table>""",
 }
@@ -39,14 +41,14 @@ LAYOUTS = {
 
 def page_of(layout: str, number: int) -> tuple[str, str]:
     """The HTML of one page of a site, and its article."""
-    blocks = [prose((layout, number, i), 6 if i == 0 else 30 + 7 * i) for i in range(3 + number % 4)]
+    blocks = [prose((layout, number, i), 30 + 7 * i if i else 6) for i in range(3 + number % 4)]
     remarks = (prose((number, i), 25) for i in range(number % 5))
     html = LAYOUTS[layout].format(
         title=blocks[0],
         first=f"<p>{blocks[1]}</p>",
         rest="".join(f"<p>{block}</p>" for block in blocks[2:]),
         menu="".join(f'<li><a href="/{i}">{prose(i, 2)}</a>' for i in range(4 + number % 2)),
-        comments="".join(f"<div class=c><h4>reader{number}</h4><p>{text}</div>" for text in remarks),
+        comments="".join(f"<div class=c><h4>reader{number}</h4><p>{r}</div>" for r in remarks),
         noise=prose(("noise", number), 12),
         long_noise=prose(("long", number), 400),
         legal=prose("legal", 300),
@@ -78,9 +80,10 @@ def test_mismatches_become_optionals_repeats_and_slots():
     )
 
 
+TAGS = st.sampled_from(["nav", "main", "ul"])
 TREES = st.recursive(
     st.just("x"),
-    lambda inner: st.lists(st.tuples(st.sampled_from(["nav", "main", "ul"]), inner), max_size=5).map(
+    lambda inner: st.lists(st.tuples(TAGS, inner), max_size=5).map(
         lambda parts: "".join(f"<{tag}>{content}</{tag}>" for tag, content in parts)
     ),
     max_leaves=10,
@@ -91,7 +94,9 @@ TREES = st.recursive(
 @given(st.lists(TREES, min_size=1, max_size=5))
 def test_a_wrapper_matches_every_page_that_it_was_inferred_from(pages):
     def stream(node) -> str:
-        return "#" if isinstance(node, Block) else f"<{node.tag}>{''.join(map(stream, node.children))}</>"
+        if isinstance(node, Block):
+            return "#"
+        return f"<{node.tag}>{''.join(map(stream, node.children))}</>"
 
     pattern = re.sub("#text|#slot", "#", wrapper_of(*pages).pattern())
     assert all(re.fullmatch(pattern, stream(parse_html(html))) for html in pages)
@@ -113,7 +118,7 @@ def test_a_marked_up_page_needs_no_others_and_copies_do_no_harm(layout):
     ("html", "text"),
     [
         ("<P>a &amp;lt; b&#233;&nbsp;\n <b>c</b>d<br>e<p>f", "a &lt; bé cd e\n\nf"),
-        ("<p title='a > b'>1 < 2 <span style='display:none'>no<span>!</span></span>yes", "1 < 2 yes"),
+        ("<p title='a > b'>1 < 2 <i style='display:none'>no<i>!</i></i>yes", "1 < 2 yes"),
         ("one<br> <br>two<hr>three</p></div>", "one\n\ntwo\n\nthree"),
         ("<article><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a\n\nb\n\nc\n\nd\n\ne"),
         ("<p>see <a href=x>this</a> for more<style>p{}", "see this for more"),
@@ -132,7 +137,8 @@ def test_pages_of_many_hosts_and_odd_rows(spark):
     made += [(None, *page_of("semantic", 1)), ("http://table.test/x", None, ""), ("x", "", "")]
     made += [("http://long.test/", "<p>word " * 20_000, "\n\n".join(["word"] * 20_000))]
     rows = [*enumerate(made), (0, made[0]), (None, made[1])]
-    pages = small_table(spark, ((i, *r[:2]) for i, r in rows), "page_id long, url string, html string")
+    schema = "page_id long, url string, html string"
+    pages = small_table(spark, ((i, url, html) for i, (url, html, _) in rows), schema)
     found = extract_main_text(with_clashes(pages))
     assert bag(found, "page_id", "url", "text") == Counter((i, r[0], r[2]) for i, r in rows)
 

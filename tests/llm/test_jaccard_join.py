@@ -44,14 +44,14 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
     ]
     results = Counter()
     for members in groups_of(range(len(rows)), links):
-        ordered = sorted(members, key=lambda i: (rows[i][0] is None, rows[i][0]))
-        for i in ordered:
-            results[rows[i][0], len(sets[i]), rows[ordered[0]][0], len(members), i == ordered[0]] += 1
+        first = min(members, key=lambda i: (rows[i][0] is None, rows[i][0]))
+        for i in members:
+            results[rows[i][0], len(sets[i]), rows[first][0], len(members), i == first] += 1
     return results
 
 
 @settings(max_examples=400, deadline=None, database=None)
-@given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40), st.integers(3, 10), st.integers(0))
+@given(st.integers(1, 300), *[st.integers(0, 40)] * 2, st.integers(3, 10), st.integers(0))
 def test_sketches_bound_the_difference_and_linked_sets_share_a_key(both, left, right, tenths, seed):
     hashes = np.random.default_rng(seed).integers(2**64, size=both + left + right, dtype=np.uint64)
     a, b = np.sort(hashes[: both + left]), np.sort(hashes[left:])

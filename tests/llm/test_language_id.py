@@ -85,7 +85,8 @@ def test_odd_rows(spark, models):
 def test_without_labels_only_texts_without_letters_are_rejected(spark):
     models = fit_languages(documents(spark, []))
     found = identify_languages(documents(spark, [(1, "word"), (2, "?")]), models)
-    assert set(bag(found, "doc_id", "lang_pred", "rejected")) == {(1, "und", False), (2, "und", True)}
+    verdicts = bag(found, "doc_id", "lang_pred", "rejected")
+    assert set(verdicts) == {(1, "und", False), (2, "und", True)}
     assert identify_languages(documents(spark, []), models).count() == 0
 
 
@@ -93,6 +94,7 @@ def test_held_out_documents_are_identified_without_being_learned_from(spark, med
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     hidden = docs.selectExpr("doc_id", "text", "if(crc32(string(doc_id)) % 4 = 2, 'xx', lang) lang")
     hidden.write.parquet(f"{tmp_path}/documents.parquet")
-    found = document_languages(spark, str(tmp_path)).join(docs, "doc_id").toPandas().query("held_out")
+    found = document_languages(spark, str(tmp_path)).join(docs, "doc_id")
+    found = found.where("held_out").toPandas()
     assert 200 < len(found) < 300 and "xx" not in set(found.lang_pred)
     assert (found.lang_pred == found.lang).mean() > 0.97 and found.rejected.mean() < 0.03

@@ -32,7 +32,7 @@ def classifier(docs):
     return fit_domains(docs, labelled, max_labelled_rows=400)
 
 
-def test_posteriors_are_right_on_unseen_texts_and_soft_on_mixed_ones(classifier):
+def test_posteriors_are_right_on_unseen_texts_and_the_priors_without_evidence(classifier):
     assert classifier.domains == ("de", "en", "fr")
     texts = [prose("unseen", 20, lang) for lang in classifier.domains] + ["", "qqq"]
     found = classifier.posteriors(Words(pa.array(texts)))
@@ -42,7 +42,8 @@ def test_posteriors_are_right_on_unseen_texts_and_soft_on_mixed_ones(classifier)
 
 
 def test_expected_tokens_meet_domain_and_source_targets_at_once(docs, classifier):
-    targets = MixTargets({"en": 2, "de": 2, "fr": 1, "absent": 9}, {"hot": 2, "small": 1, "": 1}, 0.9)
+    domains = {"en": 2, "de": 2, "fr": 1, "absent": 9}
+    targets = MixTargets(domains, {"hot": 2, "small": 1, "": 1}, 0.9)
     mix = fit_mix(docs, classifier, targets)
     rates = mix.rates.toPandas()
     budget, expected = 0.9 * rates.n_tokens.sum(), rates.rate * rates.n_tokens
@@ -75,10 +76,11 @@ def test_odd_rows_and_no_rows(spark, classifier):
     assert bag(mix.rates, "doc_id", "copies") == expected
     assert mix.apply(docs).dtypes == docs.dtypes
     assert mix.apply(docs).count() == sum(copies for _, copies in expected.elements())
-    assert fit_mix(documents(spark, []), classifier, MixTargets({"en": 1}, {"a": 1})).rates.isEmpty()
+    nothing = fit_mix(documents(spark, []), classifier, MixTargets({"en": 1}, {"a": 1}))
+    assert nothing.rates.isEmpty()
 
 
 def test_tempering_and_impossible_targets(docs):
-    assert tempered_weights(docs) == pytest.approx({"hot": 1800**0.5, "small": 600**0.5, "": 600**0.5})
+    assert tempered_weights(docs) == {"hot": 1800**0.5, "small": 600**0.5, "": 600**0.5}
     with pytest.raises(ValueError, match="size"):
         MixTargets({}, {}, size=2, max_rate=1)

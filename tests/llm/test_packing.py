@@ -69,9 +69,8 @@ def test_sequences_hold_every_document_exactly(spark, ids_of):
     rows = odd_rows() + [(i, prose(i, 1 + i % 41)) for i in range(300)] + [(7, " a" * 63)]
     pieces = cut_pieces(documents(spark, rows), capacity=64).selectExpr("*", "1 rank", "2 `offset`")
     packed = pack_pieces(pieces, 64)
-    sequences = {
-        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(packed).collect()
-    }
+    assembled = assemble_sequences(packed).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assembled}
     assert sorted(sequences) == list(range(len(sequences)))
     assert max(map(len, sequences.values())) == 64
     assert len(sequences) <= 1.002 * sum(map(len, sequences.values())) / 64 + 1
@@ -89,7 +88,8 @@ def test_sequences_hold_every_document_exactly(spark, ids_of):
 
 
 def test_packing_does_not_depend_on_the_partitioning(spark):
-    pieces = spark.range(900).selectExpr("id doc_id", "0 piece", "if(id % 3 = 0, 7, id % 50 + 1) length")
+    length = "if(id % 3 = 0, 7, id % 50 + 1) AS length"
+    pieces = spark.range(900).selectExpr("id AS doc_id", "0 AS piece", length)
     places = [pack_pieces(pieces.repartition(count), 50) for count in (1, 5)]
     assert bag(places[0], "doc_id", "sequence_id") == bag(places[1], "doc_id", "sequence_id")
 

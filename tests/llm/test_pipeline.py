@@ -23,7 +23,8 @@ def test_each_stage_drops_what_it_should_and_keeps_clean_documents(spark, tmp_pa
         "jaccard_join": [(505, edited(CLEAN[9][1], 2, 0)), (506, CLEAN[10][1].upper())],
     }
     docs = documents(spark, CLEAN + odd_rows() + [row for rows in planted.values() for row in rows])
-    write_labels(spark, tmp_path, [(i, 1) for i in range(0, 400, 2)] + [(None, 0), (1, None), (2, 1)])
+    odd_labels = [(None, 0), (1, None), (2, 1)]
+    write_labels(spark, tmp_path, [(i, 1) for i in range(0, 400, 2)] + odd_labels)
 
     columns, ids = docs.dtypes, {}
     before = set(bag(docs, "doc_id"))

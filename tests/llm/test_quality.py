@@ -15,7 +15,7 @@ def base_figures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
     counts = Counter(windows)
-    repeated = len({i + j for i, window in enumerate(windows) if counts[window] > 1 for j in range(3)})
+    repeated = len({i + j for i, w in enumerate(windows) if counts[w] > 1 for j in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 100 * repeated > 50 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -53,7 +53,7 @@ def test_a_document_goes_once_it_loses_more_than_its_share(spark):
     size = len(BODY.replace(" ", ""))
     docs = documents(spark, [(extra, f"{BODY}\n{'x' * (size + extra)}") for extra in (0, 1)])
     result = clean_lines(docs, QualityRules(max_lost_percent=50))
-    assert set(bag(result, "doc_id", "base_failed", "kept")) == {(0, False, True), (1, False, False)}
+    assert set(bag(result.where("NOT base_failed"), "doc_id", "kept")) == {(0, True), (1, False)}
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, medium_dir):

@@ -21,7 +21,7 @@ def test_query_matches_its_statement(spark, medium_dir, name):
 
 def test_packing_comes_within_a_sequence_of_the_lower_bound(spark, medium_dir):
     pieces = queries.packed_pieces(spark, medium_dir).toPandas()
-    assert list(pieces) == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert list(pieces) == "doc_id piece start length ids_crc32 sequence_id offset".split()
     assert pieces.sequence_id.nunique() <= pieces.length.sum() // 2_048 + 2
 
 

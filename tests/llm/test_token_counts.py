@@ -40,7 +40,7 @@ def test_documents_count_as_when_they_are_tokenized_whole(spark):
     model = SentencePieceProcessor(model_proto=model_bytes())
     pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
     tokenizer = Unigram(pieces, 0, byte_fallback=True)
-    rows = odd_rows() + [(i, prose(i, 200, lang) + "  two\n ▁ x") for i, lang in enumerate(SYLLABLES)]
+    rows = odd_rows() + [(1, prose(1, 200, lang) + "  two\n ▁ x") for lang in SYLLABLES]
     expected = Counter(
         (doc_id, len(tokenizer.tokenize(model.normalize(text or ""))), len((text or "").encode()))
         for doc_id, text in rows

@@ -34,7 +34,7 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, width
 
 
 def test_every_byte_of_a_long_word_counts():
-    texts = ["x" * place + "y" + "x" * (size - place) for size in range(50) for place in range(size)]
+    texts = ["x" * at + "y" + "x" * (size - at) for size in range(50) for at in range(size)]
     assert len(np.unique(Words(pa.array(texts * 2)).hashes)) == len(texts)
 
 
