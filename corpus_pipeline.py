@@ -44,9 +44,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize the documents and place their pieces, ids included, in sequences of 2,048."""
-    packed = pack_pieces(cut_pieces(docs))
-    digest = F.crc32("ids").alias("ids_crc32")
-    return packed.select("doc_id", "piece", "start", "length", digest, "sequence_id", "offset", "ids")
+    return pack_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
