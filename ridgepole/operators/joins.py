@@ -12,7 +12,8 @@ from ridgepole.runtime import estimated_bytes, materialize
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEY_ROWS = 500_000
-MAX_HOT_KEYS = 1_000
+# The hot keys are broadcast. Any beyond this many would hold under a millionth of the rows each.
+MAX_HOT_KEYS = 1_000_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -37,9 +38,10 @@ def join_lookup(
         return rows.join(F.broadcast(table), keys, how)
 
     frequent = aggregate(rows, *keys, _rows="count(*)").where(f"_rows > {HOT_KEY_ROWS}")
-    hot = materialize(frequent.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS))
+    hot = materialize(frequent)
     if hot.isEmpty():
         return rows.join(table, keys, how)
+    hot = hot.orderBy(F.desc("_rows"), *map(quote, keys)).limit(MAX_HOT_KEYS)
 
     salts = rows.sparkSession.sparkContext.defaultParallelism
     salted = join_null_safe(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import lru_cache, partial
 
 import numpy as np
@@ -11,13 +11,24 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgepole.functions.sql import aggregate, literal, project, stack
+from ridgepole.functions.sql import aggregate, literal, project, quote, stack
 from ridgepole.functions.statistics import coverage_pct, rounded_percent, to_price, whole
 from ridgepole.models.bundle import INTERVAL_LEVELS, SUBMODELS, Bundle
 from ridgepole.models.layout import Layout, as_column
 from ridgepole.runtime import ship_package
 
 ESTIMATE_COLUMNS = ("estimate", "bound_low", "bound_high")
+MAX_MODEL_BYTES = 512 * 2**20
+
+
+def broadcast_model(spark: SparkSession, model: Callable) -> Callable:
+    """A stand-in that tasks can call like the model. A model over the size limit is an error."""
+    pickled = cloudpickle.dumps(model)
+    if len(pickled) > MAX_MODEL_BYTES:
+        raise ValueError(f"The model has {len(pickled):,} bytes; {MAX_MODEL_BYTES:,} can be served")
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(pickled)
+    return lambda features: _unpickled(shared.value)(features)
 
 
 def model_column(
@@ -27,11 +38,10 @@ def model_column(
     inputs: str = "inputs",
 ) -> Column:
     """An array column from a function that maps a feature matrix to one row of numbers per row."""
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(model))
+    shared = broadcast_model(spark, model)
 
     def apply(batch: pa.Array) -> pa.Array:
-        return as_column(_unpickled(shared.value)(layout.expand(batch)))
+        return as_column(shared(layout.expand(batch)))
 
     return F.arrow_udf(apply, "array<double>")(F.expr(inputs))
 
@@ -43,19 +53,35 @@ def predict_each(models: Sequence, features: np.ndarray) -> np.ndarray:
 
 def estimate(rows: DataFrame, bundle: Bundle) -> DataFrame:
     """Add the unrounded price ``estimate`` of raw rows, and its bounds if the bundle has any."""
-    scored = rows.withColumn("_outputs", _outputs(rows, bundle))
-    return project(scored, *rows.columns, **_prices(bundle, "_outputs"))
+    return estimator(rows.sparkSession, rows.columns, {"": bundle})(rows)
+
+
+def estimator(
+    spark: SparkSession, columns: Collection[str], bundles: Mapping[str, Bundle]
+) -> Callable[[DataFrame], DataFrame]:
+    """``estimate`` for any number of tables with these columns, and for bundles by name prefix.
+
+    The models are broadcast once, and all of them share one exchange with the Python workers.
+    """
+    outputs = {f"_outputs_{name}": _outputs(spark, columns, b) for name, b in bundles.items()}
+    prices = {
+        prefix + name: to_price(f"{quote(output)}[{i}]", bundle.target_transform)
+        for output, (prefix, bundle) in zip(outputs, bundles.items())
+        for i, name in enumerate(ESTIMATE_COLUMNS if bundle.has_intervals else ESTIMATE_COLUMNS[:1])
+    }
+    return lambda rows: project(rows.withColumns(outputs), *rows.columns, **prices)
 
 
 def estimate_each(rows: DataFrame, bundles: Sequence[Bundle], *kept: str) -> DataFrame:
-    """One row per raw row and ``bundle``, from a single exchange with the Python workers."""
-    outputs = {f"_outputs_{i}": bundle for i, bundle in enumerate(bundles)}
-    scored = rows.withColumns({name: _outputs(rows, bundle) for name, bundle in outputs.items()})
-    unbounded = dict.fromkeys(ESTIMATE_COLUMNS, "double(NULL)")
-    estimates = (
-        (literal(bundle.name), *(unbounded | _prices(bundle, name)).values())
-        for name, bundle in outputs.items()
-    )
+    """One row per raw row and ``bundle``, with null bounds where a bundle has none."""
+    named = {f"_{i}_": bundle for i, bundle in enumerate(bundles)}
+    scored = estimator(rows.sparkSession, rows.columns, named)(rows)
+
+    def prices(prefix: str) -> list[str]:
+        present = scored.columns
+        return [prefix + c if prefix + c in present else "double(NULL)" for c in ESTIMATE_COLUMNS]
+
+    estimates = ((literal(bundle.name), *prices(prefix)) for prefix, bundle in named.items())
     return scored.selectExpr(*kept, stack(("bundle", *ESTIMATE_COLUMNS), estimates))
 
 
@@ -105,16 +131,10 @@ def _unpickled(model: bytes) -> Callable[[np.ndarray], np.ndarray]:
     return cloudpickle.loads(model)
 
 
-def _outputs(rows: DataFrame, bundle: Bundle) -> Column:
+def _outputs(spark: SparkSession, columns: Collection[str], bundle: Bundle) -> Column:
     models = [bundle.submodels[name] for name in SUBMODELS[bundle.interval_kind]]
     if bundle.interval_kind == "distribution":
         model = partial(models[0].quantiles, levels=(0.5, *INTERVAL_LEVELS))
     else:
         model = partial(predict_each, models)
-    encoder = bundle.encoder
-    return model_column(rows.sparkSession, encoder.layout, model, encoder.inputs_sql(rows.columns))
-
-
-def _prices(bundle: Bundle, outputs: str) -> dict[str, str]:
-    names = ESTIMATE_COLUMNS if bundle.has_intervals else ESTIMATE_COLUMNS[:1]
-    return {n: to_price(f"{outputs}[{i}]", bundle.target_transform) for i, n in enumerate(names)}
+    return model_column(spark, bundle.encoder.layout, model, bundle.encoder.inputs_sql(columns))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from ridgepole.functions.sql import project
 from ridgepole.housing.columns import HOUSE_COLUMNS, KEY, LABEL
+from ridgepole.operators.joins import join_lookup
 from ridgepole.operators.ranking import latest_per_key
 from ridgepole.runtime import materialize, spread_if_small
 
@@ -24,7 +25,7 @@ def distinct_submissions(listings: DataFrame, columns: Iterable[str]) -> DataFra
 
 
 def as_merged(sales: DataFrame) -> DataFrame:
-    """Sales in the form that ``merge_sales`` keeps, before any listing has touched them."""
+    """Sales in the form of a merged table, before any listing has touched them."""
     return project(
         sales,
         *HOUSE_COLUMNS,
@@ -34,23 +35,18 @@ def as_merged(sales: DataFrame) -> DataFrame:
     )
 
 
-def merge_sales(table: DataFrame, listings: DataFrame) -> DataFrame:
-    """Upsert each house's latest sold listing.
+def sale_changes(table: DataFrame, listings: DataFrame) -> DataFrame:
+    """The rows that each house's latest sold listing adds to, or replaces in, a merged table.
 
     The table remembers which submission each row came from and only yields to a later one, so
     listings can be merged again, or in any order of batches, with the same outcome.
     """
     sold = listings.where(f"{KEY} IS NOT NULL AND {LABEL} > 0")
+    sold = materialize(latest_per_key(sold, [KEY], SUBMISSION_ORDER))
     order = f"struct({', '.join(SUBMISSION_ORDER)})"
     stored = project(table, KEY, stored_order=order, stored_action="merge_action")
-    changes = materialize(
-        project(
-            latest_per_key(sold, [KEY], SUBMISSION_ORDER)
-            .join(stored, KEY, "left")
-            .where(f"stored_order.submission_id IS NULL OR {order} > stored_order"),
-            *HOUSE_COLUMNS,
-            *SUBMISSION_ORDER,
-            merge_action="if(stored_action IN ('kept', 'updated'), 'updated', 'inserted')",
-        )
-    )
-    return table.join(changes.select(KEY), KEY, "left_anti").unionByName(changes)
+    stored = join_lookup(stored, sold.select(KEY), [KEY], "left_semi")
+    is_newer = f"stored_order.submission_id IS NULL OR {order} > stored_order"
+    action = "if(stored_action IN ('kept', 'updated'), 'updated', 'inserted')"
+    changes = project(sold.join(stored, KEY, "left").where(is_newer), "*", merge_action=action)
+    return project(changes, *table.columns)

@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.housing.columns import KEY, LABEL
-from ridgepole.operators.submissions import as_merged, merge_sales
+from ridgepole.operators.submissions import SUBMISSION_ORDER, as_merged, sale_changes
 from ridgepole.operators.uploads import accepted_rows, parse_lines, rejected_lines
-from ridgepole.runtime import concurrently, materialize, spread
+from ridgepole.runtime import concurrently, scratch_scope, spread
 from ridgepole.sources import files
 from ridgepole.sources.csv_files import read_csv_lines, read_literal_csv, write_csv
-from ridgepole.sources.tables import (
-    SCHEMAS,
-    read_catalog,
-    read_houses,
-    read_table,
-    write_tables,
-)
-from ridgepole.sources.versions import commit_snapshot, read_versions, upsert
+from ridgepole.sources.tables import SCHEMAS, read_catalog, read_houses, read_table, write_table
+from ridgepole.sources.versions import commit_snapshot, live_versions, read_upserted, upsert
 
 
 def run_ingest(
@@ -25,16 +19,15 @@ def run_ingest(
 ) -> DataFrame:
     """Parse uploads, given as a folder of CSV files or as a Parquet table of their lines.
 
-    Writes the typed table ``houses``, which is returned, and the ``quarantine`` of bad lines.
+    Writes every line once, typed, to ``lines``, which is partitioned by ``status``. The accepted
+    houses are returned, and the ``quarantine`` lists the bad lines.
     """
     catalog = read_catalog(spark, catalog_path)
-    parsed = materialize(parse_lines(_read_lines(spark, input_path), catalog))
-    return write_tables(
-        spark,
-        output_folder,
-        houses=lambda: accepted_rows(parsed),
-        quarantine=lambda: rejected_lines(parsed),
-    )["houses"]
+    with scratch_scope(spark):
+        parsed = parse_lines(_read_lines(spark, input_path), catalog)
+        stored = write_table(parsed, f"{output_folder}/lines", partition="status")
+    write_table(rejected_lines(stored), f"{output_folder}/quarantine")
+    return accepted_rows(stored)
 
 
 def run_csv_export(
@@ -51,23 +44,31 @@ def run_merge(
 ) -> DataFrame:
     """Upsert sold listings into the versioned table ``sales``, which starts as ``sales_path``.
 
-    Sold listings without an order_id are added to ``quarantine``. The earlier version stays
-    current until the new one is complete, and a merge can be repeated safely.
+    Only the changed rows are written, and sold listings without an order_id are added to
+    ``quarantine``. A stopped merge leaves the table as it was, and a merge can be repeated safely.
     """
-    table = read_versions(spark, f"{table_folder}/sales")
-    if table is None:
-        table = as_merged(spread(read_table(spark, sales_path, SCHEMAS["house_sales"]), KEY))
+    table, quarantine = f"{table_folder}/sales", f"{table_folder}/quarantine"
     listings = read_table(spark, listings_path, SCHEMAS["listings"])
     keyless = listings.where(f"{KEY} IS NULL AND {LABEL} > 0")
-    quarantine = f"{table_folder}/quarantine"
-    concurrently(
-        spark,
-        [
-            lambda: upsert(keyless, quarantine, ["submission_id"], ["received_at"]),
-            lambda: commit_snapshot(merge_sales(table, listings), f"{table_folder}/sales"),
-        ],
-    )
-    return read_versions(spark, f"{table_folder}/sales")
+
+    def merge() -> None:
+        if not live_versions(spark, table):
+            sales = read_table(spark, sales_path, SCHEMAS["house_sales"])
+            commit_snapshot(as_merged(spread(sales, KEY)), table)
+        changes = sale_changes(read_merged(spark, table_folder), listings)
+        upsert(changes, table, [KEY], SUBMISSION_ORDER)
+
+    def set_aside() -> None:
+        upsert(keyless, quarantine, ["submission_id"], ["received_at"])
+
+    with scratch_scope(spark):
+        concurrently(spark, [merge, set_aside])
+    return read_merged(spark, table_folder)
+
+
+def read_merged(spark: SparkSession, table_folder: str) -> DataFrame | None:
+    """The current sales in the folder of ``run_merge``, or None before its first run."""
+    return read_upserted(spark, f"{table_folder}/sales", [KEY], SUBMISSION_ORDER)
 
 
 def _read_lines(spark: SparkSession, path: str) -> DataFrame:

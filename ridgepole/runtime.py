@@ -210,7 +210,7 @@ def ship_package(spark: SparkSession) -> None:
             return
         archive = io.BytesIO()
         with zipfile.ZipFile(archive, "w", strict_timestamps=False) as bundle:
-            for module in package.rglob("*.py"):
+            for module in set(package.rglob("*.py")) - set(package.rglob("*_sql.py")):
                 bundle.write(module, module.relative_to(package.parent))
         path = _application_path(spark, "package") + ".zip"
         files.write_bytes(spark, path, archive.getvalue())

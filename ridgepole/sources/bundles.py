@@ -1,13 +1,13 @@
 """Model bundles as two Parquet tables in a folder: ``model_bundles`` and ``model_trees``.
 
 One row describes a bundle and one row each tree node, so a saved model can be inspected with SQL
-and loading it runs no stored code. A folder may hold several bundles.
+and loading it runs no stored code. A folder may hold several bundles. Saving puts the two tables
+in a new version of the folder, so the earlier bundle is served until the new one is complete.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ridgepole.functions.sql import is_in, literal, project
+from ridgepole.functions.sql import is_in
 from ridgepole.housing.columns import Catalog
 from ridgepole.housing.rules import feature_rules
 from ridgepole.models.bundle import Bundle
@@ -27,6 +27,7 @@ from ridgepole.operators.encoding import Encoder
 from ridgepole.runtime import collect_at_most, concurrently, small_table
 from ridgepole.sources import files
 from ridgepole.sources.tables import read_catalog, read_optional, table_path, write_table
+from ridgepole.sources.versions import live_versions, new_version
 
 MAX_BUNDLES = 100
 
@@ -35,18 +36,18 @@ _NODES = (
     "right_no int, feature string, threshold double, nulls_left boolean, cover bigint, "
     "leaf_value double, leaf_prices array<double>"
 )
-# ``details`` is JSON with grade scales, training metadata and linear weights. ``save_id`` ties the
-# row to its nodes. Tables from other writers may lack both.
+# ``details`` is JSON with grade scales, training metadata and linear weights.
+# Tables from other writers may lack it.
 _BUNDLES = (
     "bundle string, target_transform string, interval_kind string, features array<string>, "
     "baselines array<string>, fills array<struct<house_column: string, fill_value: double>>, "
-    "details string, save_id string"
+    "details string"
 )
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
     """Store a bundle in place of whatever bundles the folder held."""
-    encoder, save_id = bundle.encoder, uuid.uuid4().hex
+    encoder = bundle.encoder
     linear = {
         name: {field: np.asarray(value).tolist() for field, value in vars(model).items()}
         for name, model in bundle.submodels.items()
@@ -61,11 +62,11 @@ def save_bundle(spark: SparkSession, bundle: Bundle, folder: str) -> None:
         list(encoder.baselines),
         list(encoder.fills.items()),
         json.dumps(details),
-        save_id,
     )
-    nodes = project(node_table(spark, bundle), "*", save_id=literal(save_id))
-    write_table(nodes.coalesce(1), table_path(folder, "model_trees"))
-    write_table(small_table(spark, [description], _BUNDLES), table_path(folder, "model_bundles"))
+    described = small_table(spark, [description], _BUNDLES)
+    with new_version(spark, folder) as version:
+        write_table(node_table(spark, bundle).coalesce(1), table_path(version, "model_trees"))
+        write_table(described, table_path(version, "model_bundles"))
 
 
 def load_bundle(spark: SparkSession, folder: str, name: str | None = None) -> Bundle:
@@ -80,8 +81,9 @@ def load_bundles(
     spark: SparkSession, folder: str, names: Sequence[str] | None = None
 ) -> dict[str, Bundle]:
     """The named bundles of a folder, or all of them. A missing or incomplete one is an error."""
-    descriptions = read_optional(spark, table_path(folder, "model_bundles"), _BUNDLES)
-    nodes = read_optional(spark, table_path(folder, "model_trees"), f"{_NODES}, save_id string")
+    current = max(live_versions(spark, folder), default=folder)
+    descriptions = read_optional(spark, table_path(current, "model_bundles"), _BUNDLES)
+    nodes = read_optional(spark, table_path(current, "model_trees"), _NODES)
     if descriptions is None:
         raise FileNotFoundError(f"No model bundle in {folder}; train a model first")
     if nodes is None:
@@ -141,8 +143,6 @@ def node_table(spark: SparkSession, bundle: Bundle) -> DataFrame:
 
 def _assemble(description: Row, nodes: pa.Table, catalog: Catalog) -> Bundle:
     nodes = nodes.filter(pc.field("bundle") == description.bundle)
-    if set(nodes["save_id"].unique().to_pylist()) - {description.save_id}:
-        raise ValueError(f"Bundle {description.bundle!r} is incomplete: saving it was interrupted")
     details = json.loads(description.details or "{}")
     encoder = Encoder(
         feature_rules(details.get("grades", catalog.grades)),

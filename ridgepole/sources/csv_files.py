@@ -72,7 +72,7 @@ def read_inferred_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_house_csv(
     spark: SparkSession, path: str, catalog: Catalog = STANDARD_CATALOG
 ) -> DataFrame:
-    """Raw houses from CSV files that share one header. An unreadable number is an error."""
+    """Raw houses from CSV files that share one header. Other headers and bad numbers fail."""
     texts = _read_texts(spark, path)
     columns = {}
     for name, header in catalog.headers.items():
@@ -114,7 +114,8 @@ def _read_texts(spark: SparkSession, path: str) -> DataFrame:
     # Files can be split among tasks unless some line ends inside a quoted value.
     quotes = """length(value) - length(replace(value, '"'))"""
     spans_lines = not spark.read.text(str(path)).where(f"({quotes}) % 2 = 1").isEmpty()
-    texts = spark.read.options(**_DIALECT, multiLine=spans_lines).csv(str(path))
+    reader = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False)
+    texts = reader.csv(str(path))
     return project(
         texts, **{c: f"if({is_missing(quote(c))}, NULL, {quote(c)})" for c in texts.columns}
     )

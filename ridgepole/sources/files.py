@@ -40,6 +40,15 @@ def last_names(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (found[i].getPath().getName() for i in reversed(range(len(found))))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes with the name, size or time of any file under a path. None is read."""
+    if not exists(spark, path):
+        return ""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    hashed = "bit_xor(xxhash64(path, length, modificationTime))"
+    return "{} files, {}".format(*listed.selectExpr("count(*)", hashed).first())
+
+
 def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a folder with a fresh name, which is removed again when the application ends."""
     folder = f"{parent}/temporary-{uuid.uuid4().hex}"
@@ -55,12 +64,15 @@ def remove(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, partition: str | None = None) -> None:
     """Fail unless the path is free or holds only a Spark table, which may then be overwritten."""
     # Every visible name that does not start with "part-", without listing the part files.
-    foreign = "{[^_.p],p[^a],pa[^r],par[^t],part[^-]}*"
-    if is_file(spark, path) or matching(spark, f"{path}/{foreign}"):
+    others = matching(spark, f"{path}/{{[^_.p],p[^a],pa[^r],par[^t],part[^-]}}*")
+    own = partition and matching(spark, f"{path}/{partition}=*") or []
+    if is_file(spark, path) or set(others) - set(own):
         raise FileExistsError(f"Will not replace {path}: it is not just an earlier table")
+    for folder in own:
+        require_replaceable(spark, folder)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

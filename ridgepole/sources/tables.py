@@ -60,14 +60,21 @@ def read_optional(spark: SparkSession, path: str, schema: str | None = None) ->
     return (spark.read.schema(schema) if schema else spark.read).parquet(str(path))
 
 
-def read_houses(spark: SparkSession, path: str) -> DataFrame:
-    """Raw houses from Parquet, or from CSV if the path ends in ".csv".
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a CSV file or a folder of them, compressed or not."""
+    name = str(path).rstrip("/").rpartition("/")[2]
+    inside = files.last_names(spark, f"{path}/*.[cC][sS][vV]{{,.*}}")
+    return "csv" in name.lower().split(".")[1:] or next(inside, None) is not None
+
+
+def read_houses(spark: SparkSession, path: str, catalog_path: str | None = None) -> DataFrame:
+    """Raw houses from Parquet, or from CSV files with the headers of a catalog.
 
     House columns get their declared types, with NaN as null. Those that the input lacks stay
-    out, so that rules for them can be skipped, and any other column is passed on.
+    out, so that rules for them can be skipped, and any other Parquet column is passed on.
     """
-    if str(path).lower().endswith(".csv"):
-        return read_house_csv(spark, path)
+    if is_csv(spark, path):
+        return read_house_csv(spark, path, read_catalog(spark, catalog_path))
     rows = read_table(spark, path)
     casts = {}
     for name, stored in rows.dtypes:
@@ -95,11 +102,11 @@ def load_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     return read_catalog(spark, table_path(data_dir, "column_catalog"))
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Store rows in place of any earlier table, and return them as stored."""
-    files.require_replaceable(rows.sparkSession, path)
+    files.require_replaceable(rows.sparkSession, path, partition)
     with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-        rows.write.mode("overwrite").parquet(str(path))
+        rows.write.parquet(str(path), "overwrite", partition)
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))
 
 

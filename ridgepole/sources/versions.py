@@ -1,24 +1,32 @@
 """Tables that are updated by adding a numbered Parquet folder, never by changing one.
 
 A version counts once its marker file exists. A write that stops halfway therefore leaves the
-table as it was, and readers are never disturbed. Superseded versions are left for the storage's
-own retention rules. A table takes one writer at a time.
+table as it was. Readers keep the version they started on while it is replaced once; at the next
+replacement, the application removes it if it wrote it itself. What earlier applications left is
+never removed here, but ``expired_versions`` lists it. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ridgepole.functions.sql import project
+from ridgepole.operators.joins import fits_broadcast, join_null_safe
 from ridgepole.operators.ranking import latest_per_key
 from ridgepole.runtime import WIDE_ROW_SETTINGS, session_defaults
 from ridgepole.sources import files
 
-_VERSIONS = "[0-9]*-*"
-_MARKER = "_COMMITTED"
 CHANGES_PER_SNAPSHOT = 32
 
+_VERSIONS = "[0-9]*-{snapshot,changes}"
+_MARKER = "_COMMITTED"
+_own_versions: WeakKeyDictionary = WeakKeyDictionary()
+
 
 def live_versions(spark: SparkSession, table: str) -> list[str]:
     """The latest complete snapshot and the changes committed after it."""
@@ -31,14 +39,31 @@ def live_versions(spark: SparkSession, table: str) -> list[str]:
     return live[::-1]
 
 
-def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """All rows of the live versions, or None if nothing has been committed."""
-    versions = live_versions(spark, table)
-    return spark.read.parquet(*versions) if versions else None
+def expired_versions(spark: SparkSession, table: str) -> list[str]:
+    """The versions from before the last snapshot but one, which no reader needs any more."""
+    snapshots = files.matching(spark, f"{table}/[0-9]*-snapshot/{_MARKER}")
+    oldest_needed = snapshots[-2].split("/")[-2] if len(snapshots) > 1 else ""
+    names = files.last_names(spark, f"{table}/{_VERSIONS}")
+    return sorted(f"{table}/{name}" for name in names if name < oldest_needed)
+
+
+@contextmanager
+def new_version(spark: SparkSession, table: str, kind: str = "snapshot") -> Iterator[str]:
+    """A new folder for a "snapshot" or for "changes". It is committed if the block ends well."""
+    last_begun = next(files.last_names(spark, f"{table}/{_VERSIONS}"), "0")
+    folder = f"{table}/{int(last_begun.partition('-')[0]) + 1:010d}-{kind}"
+    own = _own_versions.setdefault(spark.sparkContext, set())
+    own.add(folder)
+    yield folder
+    files.write_bytes(spark, f"{folder}/{_MARKER}", b"")
+    if kind == "snapshot":
+        for expired in own.intersection(expired_versions(spark, table)):
+            files.remove(spark, expired)
+            own.discard(expired)
 
 
 def commit_snapshot(rows: DataFrame, table: str) -> None:
-    """Make the rows the table's whole content."""
+    """Make the rows, at most one per key, the table's whole content."""
     _commit(rows, table, "snapshot")
 
 
@@ -57,16 +82,27 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], version: Sequence[s
 def read_upserted(
     spark: SparkSession, table: str, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame | None:
-    """The current row of each key, or None if nothing has been committed."""
-    rows = read_versions(spark, table)
-    return None if rows is None else latest_per_key(rows, keys, version)
+    """The current row of each key, or None if nothing has been committed.
+
+    While the changed keys fit a broadcast, the snapshot's other rows are not shuffled.
+    """
+    live = live_versions(spark, table)
+    if not live:
+        return None
+    first = spark.read.parquet(live[0])
+    reader = spark.read.schema(first.schema)
+    if live[0].endswith("-snapshot"):
+        if len(live) == 1:
+            return first
+        changes = reader.parquet(*live[1:])
+        if fits_broadcast(changed := project(changes, *keys)):
+            untouched = join_null_safe(first, F.broadcast(changed), keys, "left_anti")
+            touched = join_null_safe(first, F.broadcast(changed), keys, "left_semi")
+            return untouched.union(latest_per_key(touched.union(changes), keys, version))
+    return latest_per_key(reader.parquet(*live), keys, version)
 
 
 def _commit(rows: DataFrame, table: str, kind: str) -> None:
     spark = rows.sparkSession
-    last_begun = next(files.last_names(spark, f"{table}/{_VERSIONS}"), "0")
-    number = int(last_begun.partition("-")[0]) + 1
-    folder = f"{table}/{number:010d}-{kind}"
-    with session_defaults(spark, WIDE_ROW_SETTINGS):
+    with new_version(spark, table, kind) as folder, session_defaults(spark, WIDE_ROW_SETTINGS):
         rows.write.parquet(folder)
-    files.write_bytes(spark, f"{folder}/{_MARKER}", b"")

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.operators import uploads
-from ridgepole.runtime import concurrently, materialize
+from ridgepole.runtime import concurrently, materialize, scratch_scope
 from ridgepole.sources.tables import SCHEMAS, read_catalog, read_optional, write_table
 from ridgepole.streaming.streams import CATCH_UP, Pace, read_stream, run_stream
 
@@ -26,6 +26,7 @@ def stream_uploads(
     """
     catalog = read_catalog(spark, catalog_path)
 
+    @scratch_scope(spark)
     def ingest_batch(lines: DataFrame, batch_no: int) -> None:
         parsed = materialize(uploads.parse_lines(lines, catalog))
         tables = {

@@ -10,6 +10,7 @@ from ridgepole.functions.sql import aggregate, array, project
 from ridgepole.functions.statistics import coverage_pct, error_metrics
 from ridgepole.operators.accuracy import by_model
 from ridgepole.operators.encoding import coded_values
+from ridgepole.sources import files
 from ridgepole.sources.bundles import load_bundle
 from ridgepole.sources.tables import SCHEMAS
 from ridgepole.sources.versions import read_upserted, upsert
@@ -47,26 +48,39 @@ def stream_accuracy(
 
 
 def stream_gaps(
-    spark: SparkSession, path_a: str, path_b: str, output_folder: str, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    path_a: str,
+    path_b: str,
+    output_folder: str,
+    pace: Pace = CATCH_UP,
+    salts: int = 4,
 ) -> DataFrame:
     """Append to ``gaps`` each match of two models' scores of a house that are within 24 hours.
 
-    A two-day period is part of the join key, so a house that is scored very often is spread over
-    many tasks and only meets recent scores. Each of b's scores is offered to two periods.
+    A two-day period is part of the join key, so a house only meets its recent scores; each of b's
+    is offered to two periods. Within a period, b's scores are dealt out to ``salts`` tasks, each
+    with a copy of a's. A stream has to keep the number of salts that it started with.
     """
     streams = _score_streams(spark, path_a, path_b, pace)
+    if not files.exists(spark, record := f"{output_folder}/salts.json"):
+        files.write_json(spark, record, salts)
+    if (first := files.read_json(spark, record)) != salts:
+        raise ValueError(f"The stream in {output_folder} was started with {first} salts")
 
-    def offers(model: str, *hours: int) -> DataFrame:
+    def offers(model: str, salt: str, *hours: int) -> DataFrame:
         shifted = (f"scored_at + INTERVAL {shift} HOURS" for shift in hours)
         periods = array(f"floor(unix_date(date({moment})) / 2)" for moment in shifted)
-        return first_arrivals(streams[model]).selectExpr(
+        return project(first_arrivals(streams[model]), "*", salt=salt).selectExpr(
             "order_id",
+            "salt",
             f"scored_at AS at_{model}",
             f"estimate AS estimate_{model}",
             f"explode({periods}) AS period",
         )
 
-    matches = offers("a", 0).join(offers("b", -24, 24), ["order_id", "period"])
+    copied = offers("a", f"explode(sequence(0, {salts - 1}))", 0)
+    dealt = offers("b", f"pmod(hash(*), {salts})", -24, 24)
+    matches = copied.join(dealt, ["order_id", "period", "salt"])
     gaps = project(
         matches.where("abs(at_b - at_a) <= INTERVAL 24 HOURS"),
         "order_id",

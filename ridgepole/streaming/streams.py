@@ -7,6 +7,7 @@ is therefore kept for good, in RocksDB rather than on the heap, and holds keys r
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ from ridgepole.sources import files
 from ridgepole.sources.tables import read_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -29,10 +31,13 @@ class Pace:
         files_per_batch: the most source files in one micro-batch; by default all that are new.
         interval: how often to look for files, such as "1 minute". Without it the job processes
             what has arrived and stops, which suits a scheduler.
+        state_partitions: how many tasks share the state. The first start fixes this for good, so
+            plan for growth. By default it is the session's shuffle partitions, or else its cores.
     """
 
     files_per_batch: int | None = None
     interval: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -71,7 +76,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] | None = None) -> Data
 def run_stream(spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace) -> None:
     """Run a query from the progress saved in the folder, until it has caught up or is stopped."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with session_defaults(spark, _state_settings(spark)):
+    with session_defaults(spark, _state_settings(spark)), _partitions(spark, pace):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
     try:
         query.awaitTermination()
@@ -86,11 +91,21 @@ def append_stream(rows: DataFrame, folder: str, table: str, pace: Pace) -> DataF
     return read_table(spark, path, rows.schema.toDDL())
 
 
+@contextmanager
+def _partitions(spark: SparkSession, pace: Pace) -> Iterator[None]:
+    usual = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, pace.state_partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, usual)
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Defaults for a query's state, which it copies from the session as it starts."""
     return {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        _PARTITIONS: str(spark.sparkContext.defaultParallelism),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgepole.functions.sql import project
 from ridgepole.housing.columns import KEY
 from ridgepole.operators.ranking import latest_per_key
-from ridgepole.operators.scoring import estimate, publish
+from ridgepole.operators.scoring import estimate, estimator, publish
 from ridgepole.operators.submissions import SUBMISSION_ORDER
 from ridgepole.sources.bundles import load_bundle
 from ridgepole.sources.tables import SCHEMAS, write_table
@@ -58,15 +58,15 @@ def stream_valuations(
     carries its submission's order, so late and repeated rows lose to it when the table is read.
     """
     bundle = load_bundle(spark, bundle_folder, bundle_name)
-    table = f"{output_folder}/valuations"
+    stream = read_stream(spark, listings_path, SCHEMAS["listings"], pace)
+    table, price = f"{output_folder}/valuations", estimator(spark, stream.columns, {"": bundle})
 
     def upsert_batch(listings: DataFrame, batch_no: int) -> None:
         keyless = listings.where(f"{KEY} IS NULL")
         write_table(keyless, f"{output_folder}/quarantine/batch_no={batch_no}")
         latest = latest_per_key(listings.where(f"{KEY} IS NOT NULL"), [KEY], SUBMISSION_ORDER)
-        prices = publish(estimate(latest, bundle), KEY, *SUBMISSION_ORDER, "pid", "neighborhood")
+        prices = publish(price(latest), KEY, *SUBMISSION_ORDER, "pid", "neighborhood")
         upsert(prices, table, [KEY], SUBMISSION_ORDER)
 
-    stream = read_stream(spark, listings_path, SCHEMAS["listings"], pace)
     run_stream(spark, stream.writeStream.foreachBatch(upsert_batch), output_folder, pace)
     return read_upserted(spark, table, [KEY], SUBMISSION_ORDER)

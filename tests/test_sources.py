@@ -16,7 +16,7 @@ from ridgepole.operators.schema import conform
 from ridgepole.operators.scoring import estimate
 from ridgepole.plans.ingest import run_ingest, run_merge
 from ridgepole.runtime import small_table
-from ridgepole.sources import csv_files, versions
+from ridgepole.sources import bundles, csv_files, versions
 from ridgepole.sources.bundles import load_bundle, save_bundle
 from ridgepole.sources.tables import load_table, read_houses, read_optional, read_table, write_table
 from tests.comparing import assert_same_rows
@@ -133,8 +133,32 @@ def test_merging_in_any_order_or_twice_gives_the_same_table(spark, awkward_dir,
         stepwise = run_merge(spark, sales, f"{tmp_path}/part-{part}", f"{tmp_path}/stepwise")
     assert_same_rows(stepwise.toArrow(), at_once.toArrow())
     keyless = spark.read.parquet(listings).where("order_id IS NULL AND sale_price > 0")
-    quarantine = versions.read_versions(spark, f"{tmp_path}/stepwise/quarantine")
-    assert_same_rows(quarantine.distinct().toArrow(), keyless.distinct().toArrow())
+    order = ["submission_id"], ["received_at"]
+    quarantine = versions.read_upserted(spark, f"{tmp_path}/stepwise/quarantine", *order)
+    assert_same_rows(quarantine.toArrow(), keyless.distinct().toArrow())
+
+
+def test_a_merge_of_one_listing_writes_one_row(spark, small_dir, tmp_path):
+    sold = load_table(spark, small_dir, "listings").where("order_id > 0 AND sale_price > 0")
+    sizes = []
+    for count in (0, 1):
+        write_table(sold.limit(count), f"{tmp_path}/sold")
+        run_merge(spark, f"{small_dir}/house_sales.parquet", f"{tmp_path}/sold", str(tmp_path))
+        sizes.append(spark.read.parquet(f"{tmp_path}/sales/*").count())
+    assert sizes == [1_000, 1_001]
+
+
+def test_only_this_application_s_expired_versions_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "CHANGES_PER_SNAPSHOT", 1)
+    foreign = tmp_path / "0000000001-snapshot"
+    spark.sql("SELECT int(NULL) AS key, 0 AS age").write.parquet(str(foreign))
+    (foreign / "_COMMITTED").touch()
+    for age in range(1, 4):
+        change = spark.sql(f"SELECT int(NULL) AS key, {age} AS age")
+        versions.upsert(change, str(tmp_path), ["key"], ["age"])
+    assert sorted(int(path.name[:10]) for path in tmp_path.iterdir()) == [1, 5, 6, 7]
+    assert versions.expired_versions(spark, str(tmp_path)) == [str(foreign)]
+    assert versions.read_upserted(spark, str(tmp_path), ["key"], ["age"]).collect() == [(None, 3)]
 
 
 def test_a_saved_bundle_replaces_the_earlier_one_and_prices_the_same(spark, small_dir, tmp_path):
@@ -166,8 +190,19 @@ def test_missing_and_incomplete_bundles_fail_clearly(spark, small_dir, tmp_path)
     bundle = load_bundle(spark, small_dir, "compact")
     with pytest.raises(ValueError, match="lacks lower, upper"):
         replace(bundle, interval_kind="quantile_models")
-    for table, problem in (("model_bundles", "no tree table"), ("model_trees", "interrupted")):
-        save_bundle(spark, bundle, f"{tmp_path}/whole")
-        shutil.copytree(tmp_path / f"whole/{table}.parquet", tmp_path / f"torn/{table}.parquet")
-        with pytest.raises(ValueError, match=problem):
-            load_bundle(spark, f"{tmp_path}/torn")
+    shutil.copy(f"{small_dir}/model_bundles.parquet", tmp_path)
+    with pytest.raises(ValueError, match="no tree table"):
+        load_bundle(spark, str(tmp_path))
+
+
+def test_a_stopped_save_leaves_the_old_bundle_in_service(spark, small_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    earlier = load_bundle(spark, small_dir, "compact")
+    save_bundle(spark, earlier, str(tmp_path))
+    monkeypatch.setattr(bundles, "small_table", stop)
+    with pytest.raises(InterruptedError):
+        save_bundle(spark, load_bundle(spark, small_dir, "forest"), str(tmp_path))
+    served = load_bundle(spark, str(tmp_path)).submodels["point"]
+    assert (served.value == earlier.submodels["point"].value).all()

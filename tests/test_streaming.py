@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from ridgepole.queries import streams_sql
+from ridgepole.runtime import temporary_path
+from ridgepole.sources import files
 from ridgepole.sources.tables import read_table
 from ridgepole.streaming.ingest import stream_uploads
 from ridgepole.streaming.monitoring import stream_accuracy, stream_gaps, stream_unseen
@@ -87,6 +89,30 @@ def test_uploads_are_ingested_once(spark, awkward_dir, tmp_path):
     assert tuple(stored) == totals.first()
 
 
+def test_ten_batches_of_uploads_leave_no_scratch_tables(spark, small_dir, tmp_path):
+    lines = pq.read_table(f"{small_dir}/listing_files.parquet").slice(0, 3)
+    (tmp_path / "inbox").mkdir()
+    for number in range(10):
+        pq.write_table(lines, tmp_path / "inbox" / f"{number}.parquet")
+    scratch = temporary_path(spark, "rows").rpartition("-")[0] + "-*"
+    before = files.matching(spark, scratch)
+    stream_uploads(spark, f"{tmp_path}/inbox", f"{tmp_path}/out", pace=ONE_FILE)
+    assert len(list(tmp_path.glob("out/houses/batch_no=*"))) == 10
+    assert files.matching(spark, scratch) == before
+
+
+def test_the_pairs_of_one_house_and_hour_are_formed_by_several_tasks(spark, tmp_path):
+    scores, moment = f"{tmp_path}/scores", "timestamp_ntz'2011-01-01' AS scored_at"
+    rows = spark.range(40).selectExpr("1L AS order_id", moment, "double(id) AS estimate")
+    rows.write.parquet(scores)
+    gaps = stream_gaps(spark, scores, scores, f"{tmp_path}/out", Pace(state_partitions=5))
+    per_task = [row["count"] for row in gaps.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 1_600 and len(per_task) > 1
+    assert len(list(tmp_path.glob("out/progress/state/0/[0-9]*"))) == 5
+    with pytest.raises(ValueError, match="started with 4 salts"):
+        stream_gaps(spark, scores, scores, f"{tmp_path}/out", salts=2)
+
+
 def test_an_empty_inbox_is_no_error(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     assert stream_uploads(spark, f"{tmp_path}/inbox", f"{tmp_path}/out") is None
