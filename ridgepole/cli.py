@@ -30,6 +30,7 @@ JOBS = {
     "merge": ingest.run_merge,
     "export-csv": ingest.run_csv_export,
     "explore": exploration.run_exploration,
+    "profile": exploration.run_profile,
     "clean": preparation.run_cleaning,
     "fill": preparation.run_filling,
     "features": preparation.run_features,

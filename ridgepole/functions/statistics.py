@@ -23,12 +23,18 @@ def pair_count(x: str, y: str) -> str:
     return f"count_if({x} IS NOT NULL AND {y} IS NOT NULL)"
 
 
-def sample_skewness(x: str) -> str:
-    """Bias-corrected skewness: null below three values, 0 if they are all equal."""
-    n = f"double(count({x}))"
+def sample_deviation(x: str, mean: str, weight: str = "1") -> str:
+    """The standard deviation of non-null values with a known mean, each ``weight`` times."""
+    squares = f"if(min({x}) = max({x}), 0, sum({weight} * pow({x} - {mean}, 2)))"
+    return f"sqrt(try_divide({squares}, sum({weight}) - 1))"
+
+
+def sample_skewness(x: str, mean: str, weight: str = "1") -> str:
+    """Their bias-corrected skewness: null below three values, 0 if they are all equal."""
+    n, cubes = f"double(sum({weight}))", f"sum({weight} * pow({x} - {mean}, 3))"
     return (
-        f"CASE WHEN {n} < 3 THEN NULL WHEN min({x}) = max({x}) THEN 0D "
-        f"ELSE skewness({x}) * sqrt({n} * ({n} - 1)) / ({n} - 2) END"
+        f"CASE WHEN {n} < 3 THEN NULL WHEN min({x}) = max({x}) THEN 0D ELSE {cubes} * {n} "
+        f"/ (({n} - 1) * ({n} - 2) * pow({sample_deviation(x, mean, weight)}, 3)) END"
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from ridgepole.functions.sql import aggregate, literal, project, quote, rewrite, stack
 from ridgepole.operators.joins import join_lookup
 from ridgepole.operators.ranking import approximate_quantiles, exact_quantiles
-from ridgepole.operators.schema import column_kinds, melt
+from ridgepole.operators.schema import column_kinds
 from ridgepole.runtime import materialize, small_table
 
 FILL_SCHEMA = (
@@ -66,13 +66,17 @@ class Imputer:
 
     @classmethod
     def fit(cls, rows: DataFrame, rules: CleaningRules) -> Imputer:
-        """Learn exact group medians, modes and column medians."""
-        groupings = rules.groupings(rows)
+        """Learn exact group medians, modes and column medians from one pass over the rows."""
+        numbers, modes = rules.median_columns(rows), [c for c in rules.modes if c in rows.columns]
         parts = [small_table(rows.sparkSession, [], FILL_SCHEMA)]
-        parts += [_grouped_medians(rows, column, group) for column, group in groupings.items()]
-        parts += [_mode(rows, column) for column in rules.modes if column in rows.columns]
-        if columns := [column for column in rules.median_columns(rows) if column not in groupings]:
-            parts.append(_column_medians(rows, columns))
+        if numbers or modes:
+            counts = materialize(_value_counts(rows, numbers, modes, rules.groupings(rows)))
+            parts += [_mode(counts, column) for column in modes]
+            if rules.groupings(rows):
+                medians = materialize(_group_medians(counts))
+                parts.append(medians)
+                counts = _with_group_fills(counts, medians)
+            parts.append(_column_medians(counts, numbers))
         return cls(rules, reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts))
 
     @cached_property
@@ -152,41 +156,50 @@ class Imputer:
         return rows
 
 
-def _grouped_medians(rows: DataFrame, column: str, group: str) -> DataFrame:
-    """Each group's median, and the column's median once those have filled their groups' gaps."""
-    values = project(rows, group_value=f"string({quote(group)})", value=f"double({quote(column)})")
-    grouped = values.where("group_value IS NOT NULL")
-    medians = exact_quantiles(grouped, ["group_value"], "value", _MEDIAN)
-    gaps = aggregate(grouped.where("value IS NULL"), "group_value", weight="count(*)")
-    filled = project(values, "value", weight="1L").union(
-        medians.join(gaps, "group_value").select("fill_number", "weight")
-    )
-    overall = exact_quantiles(filled, [], "value", _MEDIAN, "weight")
-    return project(
-        medians.unionByName(overall, allowMissingColumns=True),
-        "*",
-        fill_rule="if(group_value IS NULL, 'median', 'group_median')",
-        house_column=literal(column),
+def _value_counts(
+    rows: DataFrame, numbers: Sequence[str], texts: Sequence[str], groupings: Mapping[str, str]
+) -> DataFrame:
+    """How often each column has each ``number`` or ``text``, per ``group_value`` if it has any."""
+    groups = {column: quote(group) for column, group in groupings.items()}
+    cells = [(groups.get(column, "NULL"), quote(column), "NULL") for column in numbers]
+    cells += [("NULL", "NULL", quote(column)) for column in texts]
+    typed = (
+        (str(position), f"string({group})", f"double({number})", f"string({text})")
+        for position, (group, number, text) in enumerate(cells)
     )
+    keys = ("position", "group_value", "number", "text")
+    counts = aggregate(rows.selectExpr(stack(keys, typed)), *keys, n="count(*)")
+    return project(counts, *keys[1:], "n", house_column=f"{literal([*numbers, *texts])}[position]")
+
+
+def _group_medians(counts: DataFrame) -> DataFrame:
+    grouped = counts.where("group_value IS NOT NULL")
+    medians = exact_quantiles(grouped, ["house_column", "group_value"], "number", _MEDIAN, "n")
+    return project(medians, "*", fill_rule="'group_median'")
+
+
+def _with_group_fills(counts: DataFrame, medians: DataFrame) -> DataFrame:
+    """The counts once each group's median has filled that group's gaps."""
+    gaps = counts.where("number IS NULL").join(medians, ["house_column", "group_value"])
+    filled = project(gaps, "house_column", "n", number="fill_number")
+    return counts.unionByName(filled, allowMissingColumns=True)
 
 
-def _mode(rows: DataFrame, column: str) -> DataFrame:
-    counts = aggregate(rows.where(f"{quote(column)} IS NOT NULL"), column, _rows="count(*)")
+def _mode(counts: DataFrame, column: str) -> DataFrame:
     return aggregate(
-        counts,
+        counts.where(f"house_column = {literal(column)} AND text IS NOT NULL"),
         fill_rule="'mode'",
         house_column=literal(column),
-        fill_text=f"min_by({quote(column)}, struct(-_rows, {quote(column)}))",
-        value_count="coalesce(sum(_rows), 0)",
+        fill_text="min_by(text, struct(-n, text))",
+        value_count="coalesce(sum(n), 0)",
     )
 
 
-def _column_medians(rows: DataFrame, columns: list[str]) -> DataFrame:
-    values = melt(rows, (f"double({quote(column)})" for column in columns))
-    names = small_table(rows.sparkSession, enumerate(columns), "position int, house_column string")
-    medians = exact_quantiles(values, ["position"], "value", _MEDIAN)
+def _column_medians(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    names = small_table(counts.sparkSession, zip(columns), "house_column string")
+    medians = exact_quantiles(counts, ["house_column"], "number", _MEDIAN, "n")
     return project(
-        names.join(medians, "position", "left"),
+        names.join(medians, "house_column", "left"),
         "house_column",
         "fill_number",
         fill_rule="'median'",

@@ -6,49 +6,62 @@ each task covers all pairs of an Arrow batch with a few matrix operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.functions.sql import aggregate, literal, project, quote
-from ridgepole.operators.moments import column_moments
+from ridgepole.operators.moments import Moments, column_moments
 from ridgepole.operators.ranking import top_ranked
 from ridgepole.operators.schema import column_kinds
 from ridgepole.runtime import ship_package, small_table
 
 
-def target_correlations(rows: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
-    """The correlation of each named expression with the label."""
-    moments = column_moments(rows, [*features.values(), quote(label)])
-    return small_table(
-        rows.sparkSession,
-        ((i, name, *moments.pair(i, -1)) for i, name in enumerate(features)),
-        "position int, feature string, pair_rows bigint, price_corr double",
-    )
+@dataclass(frozen=True)
+class Correlations:
+    """The correlations among some named numbers, from which any number of reports can be cut."""
 
+    spark: SparkSession
+    names: Sequence[str]
+    moments: Moments
 
-def strongest_correlations(rows: DataFrame, label: str, count: int = 12) -> DataFrame:
-    """The numeric columns with the highest signed correlation with the label."""
-    numeric, _ = column_kinds(rows, ignore=[label])
-    measured = target_correlations(rows, {column: quote(column) for column in numeric}, label)
-    order = {"price_corr": False, "position": True}
-    ranked = top_ranked(measured.where("price_corr IS NOT NULL"), order, count, "corr_rank")
-    return ranked.selectExpr("feature AS house_column", "corr_rank", "price_corr", "pair_rows")
+    @classmethod
+    def measure(cls, rows: DataFrame, *columns: str, **derived: str) -> Correlations:
+        """One pass over the rows for some columns and ``derived`` expressions."""
+        values = {column: quote(column) for column in columns} | derived
+        return cls(rows.sparkSession, list(values), column_moments(rows, values.values()))
 
+    def pair(self, a: str, b: str) -> tuple[int, float | None]:
+        """The number of rows that have both, and their correlation."""
+        return self.moments.pair(self.names.index(a), self.names.index(b))
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair of the columns."""
-    moments = column_moments(rows, map(quote, columns))
-    pairs = product(enumerate(columns), repeat=2)
-    return small_table(
-        rows.sparkSession,
-        ((a, b, *moments.pair(i, j)) for (i, a), (j, b) in pairs),
-        "column_a string, column_b string, pair_rows bigint, correlation double",
-    )
+    def with_label(self, features: Iterable[str], label: str) -> DataFrame:
+        """The correlation of each feature with the label."""
+        return small_table(
+            self.spark,
+            ((i, name, *self.pair(name, label)) for i, name in enumerate(features)),
+            "position int, feature string, pair_rows bigint, price_corr double",
+        )
+
+    def strongest(self, features: Iterable[str], label: str, count: int = 12) -> DataFrame:
+        """The features with the highest signed correlation with the label."""
+        measured = self.with_label((name for name in features if name != label), label)
+        order = {"price_corr": False, "position": True}
+        ranked = top_ranked(measured.where("price_corr IS NOT NULL"), order, count, "corr_rank")
+        return ranked.selectExpr("feature AS house_column", "corr_rank", "price_corr", "pair_rows")
+
+    def matrix(self, columns: Sequence[str]) -> DataFrame:
+        """One row per ordered pair of the columns."""
+        return small_table(
+            self.spark,
+            ((a, b, *self.pair(a, b)) for a, b in product(columns, repeat=2)),
+            "column_a string, column_b string, pair_rows bigint, correlation double",
+        )
 
 
 def redundant_pairs(rows: DataFrame, ignore: Iterable[str] = (), limit: float = 0.8) -> DataFrame:

@@ -5,18 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, partial
+from itertools import count, groupby
 
 from pyspark.sql import DataFrame
 
 from ridgepole.functions.formulas import Formula
-from ridgepole.functions.sql import aggregate, array, is_in, literal, over, project, quote
+from ridgepole.functions.sql import aggregate, array, is_in, literal, project, quote
 from ridgepole.models.layout import Layout
 from ridgepole.operators.schema import melt
-from ridgepole.runtime import collect_at_most
+from ridgepole.runtime import collect_at_most, small_table
 
 # Every level becomes a model feature, and linear fits hold a features-by-features matrix.
 MAX_LEVELS = 2_000
 
+_VOCABULARY = (
+    "house_column string, level_text string, level_no int, "
+    "indicator_name string, indicator_no int, row_count bigint"
+)
+
 
 @dataclass(frozen=True)
 class FeatureRules:
@@ -58,24 +64,17 @@ def vocabulary(rows: DataFrame, rules: FeatureRules) -> DataFrame:
     """The levels of each code column in code point order, with their row counts.
 
     Level 0 is the baseline and gets no indicator, which keeps the rest linearly independent.
+    More than ``MAX_LEVELS`` levels are an error, raised before any of them is sorted.
     """
     values = melt(rows, map(rules.text_sql, rules.coded)).where("value IS NOT NULL")
-    levels = project(
-        aggregate(values, "position", "value", row_count="count(*)"),
-        "*",
-        house_column=f"{literal(rules.coded)}[position]",
-        level_no=f"row_number() {over(['position'], 'value')} - 1",
-    )
-    indicators_so_far = f"count_if(level_no > 0) {over([], 'position, level_no', running=True)}"
-    return project(
-        levels,
-        "house_column",
-        level_text="value",
-        level_no="level_no",
-        indicator_name="if(level_no > 0, concat(house_column, '_', value), NULL)",
-        indicator_no=f"if(level_no > 0, int({indicators_so_far}), NULL)",
-        row_count="row_count",
-    )
+    counts = aggregate(values, "position", "value", row_count="count(*)")
+    counts = sorted(collect_at_most(counts, MAX_LEVELS, "levels in the code columns"))
+    levels, indicator_numbers = [], count(1)
+    for column, listed in groupby(counts, lambda level: rules.coded[level.position]):
+        for level_no, (_, text, row_count) in enumerate(listed):
+            indicator = (f"{column}_{text}", next(indicator_numbers)) if level_no else (None, None)
+            levels.append((column, text, level_no, *indicator, row_count))
+    return small_table(rows.sparkSession, levels, _VOCABULARY).coalesce(1)
 
 
 @dataclass(frozen=True)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from ridgepole.functions.sql import aggregate, array, literal, over, project, quote, struct
 from ridgepole.functions.statistics import rounded_percent
-from ridgepole.operators.correlation import target_correlations
+from ridgepole.operators.correlation import Correlations
 from ridgepole.operators.ranking import exact_quantiles, top_ranked
 from ridgepole.operators.schema import column_kinds, melt
-from ridgepole.runtime import spread
+from ridgepole.runtime import small_table, spread
 
 
 def preview(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
@@ -32,10 +32,10 @@ def null_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def worst_nulls(rows: DataFrame, count: int = 12) -> DataFrame:
-    """The columns with the most nulls, and how many columns have any."""
+def worst_nulls(counts: DataFrame, count: int = 12) -> DataFrame:
+    """Of ``null_counts`` or a profile, the columns with the most nulls, and how many have any."""
     gappy = project(
-        null_counts(rows).where("null_count > 0"),
+        counts.where("null_count > 0"),
         "*",
         null_pct=rounded_percent("null_count", "row_count", 1),
         columns_with_nulls=f"int(count(*) {over([])})",
@@ -46,31 +46,32 @@ def worst_nulls(rows: DataFrame, count: int = 12) -> DataFrame:
     )
 
 
-def profile_columns(rows: DataFrame, label: str) -> DataFrame:
-    """Each column's kind and nulls; for numbers also range, mean and correlation with the label."""
-    numeric, _ = column_kinds(rows)
-    ranges = aggregate(
-        melt(rows, (f"double({quote(column)})" for column in numeric)),
-        "position",
-        house_column=f"{literal(numeric)}[position]",
-        min_value="min(value)",
-        max_value="max(value)",
-        mean_value="avg(value)",
-    )
-    others = {column: quote(column) for column in numeric if column != label}
-    measured = target_correlations(rows, others, label)
-    correlations = project(measured, "price_corr", house_column="feature")
-    figures = ranges.join(correlations, "house_column", "left")
-    return null_counts(rows).join(figures, "house_column", "left").selectExpr(
-        "house_column",
-        "column_no",
-        f"if(array_contains({literal(numeric)}, house_column), 'numeric', 'text') AS column_kind",
-        "row_count",
-        "null_count",
-        "min_value",
-        "max_value",
-        "mean_value",
-        "price_corr",
+def profile_columns(rows: DataFrame, correlations: Correlations, label: str | None) -> DataFrame:
+    """Each column's kind and nulls; for numbers also range, mean and correlation with the label.
+
+    The correlations must cover the numeric columns, whose counts and means they hold already.
+    """
+    numeric, text = column_kinds(rows)
+    ends = (array(f"double({end}({quote(c)}))" for c in numeric) for end in ("min", "max"))
+    known = array(f"count({quote(column)})" for column in text)
+    row_count, known, lows, highs = rows.selectExpr("count(*)", known, *ends).first()
+
+    figures = {c: ("text", count, None, None, None, None) for c, count in zip(text, known)}
+    for column, low, high in zip(numeric, lows, highs):
+        at = (correlations.names.index(column),) * 2
+        count = int(correlations.moments.count[at])
+        mean = correlations.moments.mean[at] if count else None
+        correlation = None if label in (None, column) else correlations.pair(column, label)[1]
+        figures[column] = "numeric", count, low, high, mean, correlation
+    return small_table(
+        rows.sparkSession,
+        (
+            (column, rows.columns.index(column) + 1, kind, row_count, row_count - count, *others)
+            for column, (kind, count, *others) in figures.items()
+        ),
+        "house_column string, column_no int, column_kind string, row_count bigint, "
+        "null_count bigint, min_value double, max_value double, mean_value double, "
+        "price_corr double",
     )
 
 

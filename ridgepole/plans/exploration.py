@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.functions.sql import is_in
+from ridgepole.functions.sql import aggregate, is_in
 from ridgepole.functions.statistics import TARGET_SCALES, to_target
 from ridgepole.housing.columns import KEY, LABEL
-from ridgepole.operators import correlation, distributions, profiling
-from ridgepole.sources.tables import read_houses, write_table, write_tables
+from ridgepole.operators import distributions, profiling
+from ridgepole.operators.correlation import Correlations
+from ridgepole.operators.schema import column_kinds
+from ridgepole.runtime import concurrently, materialize
+from ridgepole.sources.csv_files import read_inferred_csv
+from ridgepole.sources.tables import is_csv, read_houses, read_table, write_table, write_tables
 
 BINS = 40
 
@@ -21,59 +23,86 @@ MAIN_COLUMNS = (
 )
 
 # The two main derived features, as far as they can be made before cleaning.
-_DERIVED = {
+DERIVED = {
     "total_sf": "coalesce(total_bsmt_sf, 0) + first_flr_sf + second_flr_sf",
     "house_age": "yr_sold - year_built",
 }
-
-
-def run_exploration(spark: SparkSession, input_path: str, report_folder: str) -> DataFrame:
-    """Write the tables behind an exploratory report of raw sales, and return ``columns``."""
-    sales = read_houses(spark, input_path)
-    reports = {
-        "columns": partial(profiling.profile_columns, label=LABEL),
-        "preview": partial(profiling.preview, key=KEY),
-        "describe_price": price_description,
-        "price_histograms": price_histograms,
-        "null_profile": profiling.worst_nulls,
-        "price_correlations": partial(correlation.strongest_correlations, label=LABEL),
-        "correlation_matrix": partial(correlation.correlation_matrix, columns=MAIN_COLUMNS),
-        "engineered_correlations": engineered_correlations,
-        "price_box_by_quality": quality_boxes,
-        "neighborhood_price_ranking": neighborhood_ranking,
-        "feature_price_density": price_densities,
-    }
-    builders = {name: partial(report, sales) for name, report in reports.items()}
-    written = write_tables(spark, report_folder, **builders)
-    outliers = quality_outliers(sales, written["price_box_by_quality"])
-    write_table(outliers, f"{report_folder}/price_outliers")
-    return written["columns"]
-
-
-def price_description(sales: DataFrame) -> DataFrame:
+DERIVED_FROM = ("gr_liv_area", "year_built")
+
+
+def run_exploration(
+    spark: SparkSession, input_path: str, report_folder: str, catalog_path: str | None = None
+) -> DataFrame:
+    """Write the tables behind an exploratory report of raw sales, and return ``columns``.
+
+    All correlations come from one pass, and all figures of the price from one table of counts.
+    """
+    sales = read_houses(spark, input_path, catalog_path)
+
+    def column_reports() -> DataFrame:
+        numeric, _ = column_kinds(sales)
+        measured = Correlations.measure(sales, *numeric, **DERIVED)
+        profile = profiling.profile_columns(sales, measured, LABEL).coalesce(1)
+        return write_tables(
+            spark,
+            report_folder,
+            columns=lambda: profile,
+            null_profile=lambda: profiling.worst_nulls(profile),
+            price_correlations=lambda: measured.strongest(numeric, LABEL),
+            correlation_matrix=lambda: measured.matrix(MAIN_COLUMNS).coalesce(1),
+            engineered_correlations=lambda: engineered_correlations(measured).coalesce(1),
+        )["columns"]
+
+    def price_reports() -> None:
+        counts = materialize(aggregate(sales, "overall_qual", "neighborhood", LABEL, n="count(*)"))
+        boxes = write_tables(
+            spark,
+            report_folder,
+            describe_price=lambda: price_description(counts, "n"),
+            price_histograms=lambda: price_histograms(counts, "n"),
+            price_box_by_quality=lambda: quality_boxes(counts, "n"),
+            neighborhood_price_ranking=lambda: neighborhood_ranking(counts, "n"),
+        )["price_box_by_quality"]
+        write_table(quality_outliers(sales, boxes), f"{report_folder}/price_outliers")
+
+    def row_reports() -> None:
+        write_table(profiling.preview(sales, KEY), f"{report_folder}/preview")
+        write_table(price_densities(sales), f"{report_folder}/feature_price_density")
+
+    return concurrently(spark, [column_reports, price_reports, row_reports])[0]
+
+
+def run_profile(
+    spark: SparkSession, input_path: str, output_path: str, label: str | None = None
+) -> DataFrame:
+    """Profile the columns of any Parquet or CSV table; the types of CSV columns are inferred."""
+    rows = (read_inferred_csv if is_csv(spark, input_path) else read_table)(spark, input_path)
+    measured = Correlations.measure(rows, *column_kinds(rows)[0])
+    return write_table(profiling.profile_columns(rows, measured, label).coalesce(1), output_path)
+
+
+def price_description(sales: DataFrame, weight: str = "1") -> DataFrame:
     """Summary figures of the price and its logarithm; their skewness argues for a log target."""
-    return distributions.describe(sales.where(f"{LABEL} > 0"), LABEL)
+    return distributions.describe(sales.where(f"{LABEL} > 0"), LABEL, weight)
 
 
-def price_histograms(sales: DataFrame) -> DataFrame:
+def price_histograms(sales: DataFrame, weight: str = "1") -> DataFrame:
     """Histograms of the price and of its logarithm."""
     scales = {scale: to_target(LABEL, transform) for scale, transform in TARGET_SCALES.items()}
-    return distributions.histograms(sales.where(f"{LABEL} > 0"), scales, BINS).withColumnsRenamed(
-        {"series": "target_scale", "n": "sale_count"}
-    )
+    counted = distributions.histograms(sales.where(f"{LABEL} > 0"), scales, BINS, weight)
+    return counted.withColumnsRenamed({"series": "target_scale", "n": "sale_count"})
 
 
-def engineered_correlations(sales: DataFrame) -> DataFrame:
+def engineered_correlations(measured: Correlations) -> DataFrame:
     """How well the derived size and age track the price, beside their raw counterparts."""
-    features = _DERIVED | {column: column for column in ("gr_liv_area", "year_built")}
-    return correlation.target_correlations(sales, features, LABEL).selectExpr(
-        "feature", f"{is_in('feature', _DERIVED)} AS engineered", "pair_rows", "price_corr"
+    return measured.with_label([*DERIVED, *DERIVED_FROM], LABEL).selectExpr(
+        "feature", f"{is_in('feature', DERIVED)} AS engineered", "pair_rows", "price_corr"
     )
 
 
-def quality_boxes(sales: DataFrame) -> DataFrame:
+def quality_boxes(sales: DataFrame, weight: str = "1") -> DataFrame:
     """Box-plot figures of the price at each overall quality."""
-    return distributions.box_figures(sales, "overall_qual", LABEL)
+    return distributions.box_figures(sales, "overall_qual", LABEL, weight)
 
 
 def quality_outliers(sales: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -82,12 +111,12 @@ def quality_outliers(sales: DataFrame, boxes: DataFrame) -> DataFrame:
     return distributions.box_outliers(points, boxes, "overall_qual", LABEL)
 
 
-def neighborhood_ranking(sales: DataFrame) -> DataFrame:
+def neighborhood_ranking(sales: DataFrame, weight: str = "1") -> DataFrame:
     """Neighborhoods from cheapest to dearest by median price."""
-    return distributions.rank_group_medians(sales, "neighborhood", LABEL)
+    return distributions.rank_group_medians(sales, "neighborhood", LABEL, weight)
 
 
 def price_densities(sales: DataFrame) -> DataFrame:
     """Grids of living area, total area and age against the price."""
-    features = {"gr_liv_area": "gr_liv_area"} | _DERIVED
+    features = {"gr_liv_area": "gr_liv_area"} | DERIVED
     return distributions.density_grids(sales, features, LABEL, BINS)

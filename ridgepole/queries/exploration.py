@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.housing.columns import HOUSE_COLUMNS, IDS, KEY, LABEL, TEXT_COLUMNS
+from ridgepole.housing.columns import HOUSE_COLUMNS, IDS, KEY, LABEL, NUMERIC_COLUMNS, TEXT_COLUMNS
 from ridgepole.operators import correlation, profiling
+from ridgepole.operators.correlation import Correlations
 from ridgepole.operators.distributions import QUARTILES
 from ridgepole.operators.ranking import approximate_quantiles
 from ridgepole.plans import exploration
@@ -39,22 +40,26 @@ def price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve columns with the most nulls."""
-    return profiling.worst_nulls(load_sales(spark, data_dir))
+    return profiling.worst_nulls(profiling.null_counts(load_sales(spark, data_dir)))
 
 
 def price_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve numeric columns that rise most closely with the price."""
-    return correlation.strongest_correlations(load_sales(spark, data_dir), LABEL)
+    measured = Correlations.measure(load_sales(spark, data_dir), *NUMERIC_COLUMNS)
+    return measured.strongest(NUMERIC_COLUMNS, LABEL)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the price and the main size, quality and age columns."""
-    return correlation.correlation_matrix(load_sales(spark, data_dir), exploration.MAIN_COLUMNS)
+    columns = exploration.MAIN_COLUMNS
+    return Correlations.measure(load_sales(spark, data_dir), *columns).matrix(columns)
 
 
 def engineered_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether total area and age track the price as well as the raw columns do."""
-    return exploration.engineered_correlations(load_sales(spark, data_dir))
+    sales, raw = load_sales(spark, data_dir), exploration.DERIVED_FROM
+    measured = Correlations.measure(sales, LABEL, *raw, **exploration.DERIVED)
+    return exploration.engineered_correlations(measured)
 
 
 def price_box_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:

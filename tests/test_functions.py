@@ -66,7 +66,8 @@ def test_correlation_skips_incomplete_pairs_and_survives_constants(spark):
 )
 def test_skewness_is_bias_corrected(spark, values, expected):
     rows = small_table(spark, zip(values), "x int")
-    assert aggregate(rows, s=statistics.sample_skewness("x")).first().s == pytest.approx(expected)
+    skewness = statistics.sample_skewness("x", str(sum(values) / len(values)))
+    assert aggregate(rows, s=skewness).first().s == pytest.approx(expected)
 
 
 def test_bins_hold_their_lower_edge_and_the_last_its_upper_edge(spark):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
+import pytest
 
 from ridgepole.housing.columns import STANDARD_CATALOG
 from ridgepole.housing.rules import CLEANING_RULES, feature_rules
+from ridgepole.operators import encoding
 from ridgepole.operators.cleaning import CleaningRules, Imputer
 from ridgepole.operators.encoding import Encoder
 from ridgepole.operators.scaling import fit_scales, standardize
@@ -107,6 +109,18 @@ def test_scaling_copes_with_constant_and_empty_columns(spark):
     assert scaled.collect() == [(-1, 0, None), (1, 0, None), (5, 1, None)]
 
 
+def test_nulls_inside_indicator_arrays_are_found(spark):
+    rows = small_table(spark, [([1, None, None],), ([0, 1, 0],), (None,)], "indicators array<int>")
+    assert check_table(rows, ["no_nulls"]).first() == ("no_nulls", False, 3, "indicators", 3)
+
+
+def test_too_many_levels_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(encoding, "MAX_LEVELS", 3)
+    rows = houses(spark, *({"neighborhood": name} for name in "abc"))
+    with pytest.raises(ValueError, match="at most 3 levels"):
+        encoding.vocabulary(rows, feature_rules(STANDARD_CATALOG.grades))
+
+
 def test_failed_checks_are_findings(spark):
     rows = small_table(spark, [(None, "x"), (1, None)], "b int, a string")
     assert check_table(rows, label="price", expected_rows=5).collect() == [
