@@ -34,7 +34,8 @@ def compare_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the comparison job on probe sets and return the models' agreement on each set."""
     path = table_path(data_dir, "probe_scores")
-    return run_behaviour_comparison(spark, path, path, scratch_path(spark, "behaviour"))
+    report = run_behaviour_comparison(spark, path, path, scratch_path(spark, "behaviour"))
+    return behaviour.set_agreement(_matched_probes(spark, data_dir)) if report is None else report
 
 
 def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +88,8 @@ def predicted_vs_actual_density(spark: SparkSession, data_dir: str) -> DataFrame
 
 def label_probe_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' price of each probe, and whether it is of the sweep, an outlier or in a pair."""
-    return behaviour.label_segments(_matched_probes(spark, data_dir).drop("width_a", "width_b"))
+    matched = _matched_probes(spark, data_dir).drop("width_a", "width_b")
+    return behaviour.label_segments(materialize(matched))
 
 
 def probe_outlier_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +109,7 @@ def probe_mean_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def probe_agreement_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grids of b against a for the probes' prices and interval widths, by segment."""
-    labelled = behaviour.label_segments(_matched_probes(spark, data_dir))
+    labelled = behaviour.label_segments(materialize(_matched_probes(spark, data_dir)))
     return behaviour.segment_density(labelled, CELL_DOLLARS)
 
 

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgepole.functions.sql import aggregate, project
+from ridgepole.functions.sql import aggregate, literal, project, stack
+from ridgepole.functions.statistics import whole
 from ridgepole.housing.columns import HOUSE_COLUMNS, IDS, KEY, LABEL
 from ridgepole.housing.probes import rule_price_sql, scenario_variants, sweep_variants
-from ridgepole.operators.scenarios import expand_variants, summarize_effects
-from ridgepole.operators.scoring import estimate_each, publish
+from ridgepole.operators.scenarios import (
+    Variant,
+    apply_variants,
+    expand_variants,
+    summarize_effects,
+)
+from ridgepole.operators.scoring import estimate_each, estimator, publish
 from ridgepole.operators.submissions import distinct_submissions
 from ridgepole.plans.probing import run_probes
 from ridgepole.queries.common import load_listings, load_sales, narrowed
@@ -65,32 +73,37 @@ def tier_sweep_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_test_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' price and interval width for every submission under each extreme scenario."""
-
-    def of(model: str, column: str) -> str:
-        return f"max(if(bundle = '{model}', {column}, NULL))"
-
-    return aggregate(
-        _priced_scenarios(spark, data_dir, "outlier"),
+    listings, outliers, estimate = _scenario_inputs(spark, data_dir, "outlier")
+    prices = {f"{model}_price": whole(f"{model}_estimate") for model in _MODELS}
+    return project(
+        estimate(expand_variants(listings, outliers)),
         "submission_id",
         "scenario",
-        **{f"{model}_price": of(model, "predicted_price") for model in _MODELS},
-        gap=" - ".join(of(model, "predicted_price") for model in _MODELS),
-        **{f"{model}_width": of(model, "interval_width") for model in _MODELS},
+        **prices,
+        gap=" - ".join(prices.values()),
+        **{f"{m}_width": whole(f"abs({m}_bound_high - {m}_bound_low)") for m in _MODELS},
     )
 
 
 def feature_worth(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each model pays for each of six changes, over a baseline and a twin of every listing."""
-    priced = _priced_scenarios(spark, data_dir, "pair")
-    return summarize_effects(priced, "submission_id", ["bundle", "scenario"], "predicted_price")
-
-
-def _priced_scenarios(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """One published price per submission, variant of that kind, and model."""
-    bundles = list(load_bundles(spark, data_dir, _MODELS).values())
+    listings, arms, estimate = _scenario_inputs(spark, data_dir, "pair")
+    baselines = expand_variants(listings, arms[::2])
+    before = {f"{model}_before": whole(f"{model}_estimate") for model in _MODELS}
+    # Each baseline turns into its twin where it is, so the two never have to be brought together.
+    twins = apply_variants(project(estimate(baselines), *baselines.columns, **before), arms[1::2])
+    effects = ((literal(m), f"{whole(f'{m}_estimate')} - {m}_before") for m in _MODELS)
+    listed = estimate(twins).selectExpr("scenario", stack(("bundle", "effect"), effects))
+    return summarize_effects(listed, ["bundle", "scenario"])
+
+
+def _scenario_inputs(
+    spark: SparkSession, data_dir: str, kind: str
+) -> tuple[DataFrame, list[Variant], Callable[[DataFrame], DataFrame]]:
+    """The submissions, the variants of a kind, and what adds both models' estimates to a house."""
+    bundles = load_bundles(spark, data_dir, _MODELS)
     variants = scenario_variants(load_table(spark, data_dir, "scenario_overrides"))[kind]
     changed = (column for variant in variants for column in variant.changes)
-    needed = dict.fromkeys([*bundles[0].encoder.rules.sources, *changed])
-    houses = expand_variants(distinct_submissions(load_listings(spark, data_dir), needed), variants)
-    kept = ("submission_id", "scenario", "arm")
-    return publish(estimate_each(houses, bundles, *kept), "bundle", *kept)
+    needed = dict.fromkeys([*bundles[_MODELS[0]].encoder.rules.sources, *changed])
+    estimate = estimator(spark, needed, {f"{name}_": bundle for name, bundle in bundles.items()})
+    return distinct_submissions(load_listings(spark, data_dir), needed), variants, estimate

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from ridgepole.operators import behaviour
 from ridgepole.operators.accuracy import head_to_head
 from ridgepole.operators.agreement import Pairing
 from ridgepole.operators.scoring import check_predictions, publish
@@ -86,6 +87,28 @@ def test_comparisons_are_skipped_when_a_model_is_missing(spark, small_dir, tmp_p
     assert not list(tmp_path.iterdir())
 
 
+def test_a_table_without_model_b_leaves_earlier_reports_alone(spark, small_dir, tmp_path):
+    only_a = f"{tmp_path}/probe_scores.parquet"
+    both = spark.read.parquet(f"{small_dir}/probe_scores.parquet")
+    both.where("model_name = 'a'").write.parquet(only_a)
+    spark.range(3).write.parquet(f"{tmp_path}/report/agreement")
+    assert run_behaviour_comparison(spark, only_a, only_a, f"{tmp_path}/report") is None
+    assert spark.read.parquet(f"{tmp_path}/report/*").count() == 3
+    assert comparison.compare_model_behaviour(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_prediction_table_must_have_its_columns(spark, small_dir, tmp_path):
+    paths = f"{small_dir}/scores_a.parquet", f"{small_dir}/house_sales.parquet"
+    with pytest.raises(ValueError, match="missing: estimate, actual_price"):
+        run_accuracy_comparison(spark, *paths, str(tmp_path))
+
+
+def test_long_probe_sets_are_labelled_like_short_ones(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(behaviour, "LONG_SET_PROBES", 20)
+    found = comparison.label_probe_segments(spark, awkward_dir).toArrow()
+    assert_same_rows(found, run_sql(comparison_sql.LABEL_PROBE_SEGMENTS, awkward_dir))
+
+
 def test_width_agreement_is_left_out_without_intervals(spark, small_dir, tmp_path):
     both = f"{small_dir}/probe_scores.parquet"
     spark.read.parquet(both).drop("bound_width").write.parquet(f"{tmp_path}/b")

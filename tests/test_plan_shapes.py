@@ -6,12 +6,22 @@ import re
 
 import pytest
 
+from ridgepole import runtime
 from ridgepole.operators.attribution import attributions
 from ridgepole.plans.scoring import price_houses
 from ridgepole.queries import comparison, exploration, preparation, scenarios
-from ridgepole.runtime import scratch_path, session_defaults, spread
+from ridgepole.runtime import (
+    concurrently,
+    materialize,
+    scratch_path,
+    scratch_scope,
+    session_defaults,
+    spread,
+)
+from ridgepole.sources import files
 from ridgepole.sources.bundles import load_bundle
 from ridgepole.sources.tables import load_table
+from tests.event_log import logged_events
 
 
 @pytest.fixture
@@ -31,7 +41,8 @@ def test_filters_and_column_lists_reach_the_scan(spark, small_dir, plan_of):
     plan = plan_of(preparation.holdout_split(spark, small_dir))
     assert "GreaterThan(sale_price,0)" in plan
     assert "ReadSchema: struct<order_id:bigint,sale_price:bigint>" in plan
-    assert "misc_feature" not in plan_of(exploration.price_correlations(spark, small_dir))
+    plan = plan_of(exploration.approx_neighborhood_quartiles(spark, small_dir))
+    assert "ReadSchema: struct<neighborhood:string,sale_price:bigint>" in plan
 
 
 def test_scoring_and_attribution_run_the_model_once_without_a_shuffle(spark, small_dir, plan_of):
@@ -43,10 +54,44 @@ def test_scoring_and_attribution_run_the_model_once_without_a_shuffle(spark, sma
         assert "misc_feature" not in plan
 
 
-def test_scenarios_multiply_rows_without_a_join(spark, small_dir, plan_of):
-    plan = plan_of(scenarios.stress_test_models(spark, small_dir))
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """A session that plans as for large tables: none is dealt out to all cores or broadcast."""
+    monkeypatch.setattr(runtime, "_SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(runtime, "_LARGE_BYTES_PER_CORE", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
+def stored_plan(session, folder, query, data_dir: str, mark: str) -> str:
+    """The plan of the first step of a query that mentions the mark."""
+    with logged_events(session, folder / "log") as events:
+        query(session, data_dir)
+    plans = (event.get("physicalPlanDescription", "") for event in events)
+    return next(plan for plan in plans if mark in plan)
+
+
+def test_scenarios_shuffle_only_the_submissions(as_if_large, small_dir, plan_of):
+    plan = plan_of(scenarios.stress_test_models(as_if_large, small_dir))
     assert steps(plan, r"(\w+Join|CartesianProduct)") == 0
-    assert steps(plan, "ArrowEvalPython") == 1
+    assert (steps(plan, "ArrowEvalPython"), steps(plan, "Exchange")) == (1, 1)
+
+
+def test_twins_are_counted_without_being_shuffled(as_if_large, small_dir, tmp_path):
+    plan = stored_plan(as_if_large, tmp_path, scenarios.feature_worth, small_dir, "effect#")
+    assert steps(plan, "Exchange") == 2 and "hashpartitioning(bundle#" in plan
+
+
+def test_density_grids_take_one_join(as_if_large, small_dir, tmp_path):
+    query = comparison.predicted_vs_actual_density
+    plan = stored_plan(as_if_large, tmp_path, query, small_dir, "scores_a")
+    assert (steps(plan, r"\w+Join"), steps(plan, "Scan")) == (1, 2)
+
+
+def test_ordinary_probe_sets_are_numbered_by_one_window(as_if_large, small_dir, plan_of):
+    plan = plan_of(comparison.label_probe_segments(as_if_large, small_dir))
+    assert (steps(plan, "Scan"), steps(plan, "Exchange")) == (1, 1)
 
 
 def test_the_end_of_a_probe_set_is_cut_off_before_the_shuffle(spark, small_dir, plan_of):
@@ -74,3 +119,12 @@ def test_scratch_space_follows_the_checkpoint_setting(spark, tmp_path):
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert scratch_path(session, "rows").startswith(f"{tmp_path}/")
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(1))
+    with scratch_scope(spark) as outside:
+        (inner,) = concurrently(spark, [lambda: materialize(spark.range(2))])
+        kept = outside(materialize, inner.union(earlier))
+    found = [files.exists(spark, rows.inputFiles()[0]) for rows in (earlier, inner, kept)]
+    assert found == [True, False, True] and kept.count() == 3
