@@ -14,14 +14,14 @@ from ridgepole.functions.sql import project
 from ridgepole.functions.statistics import TARGET_SCALES, to_price, to_target
 from ridgepole.housing.columns import KEY, LABEL, Catalog
 from ridgepole.housing.rules import CLEANING_RULES, feature_rules
-from ridgepole.models.binning import BinnedRows, binned_rows
+from ridgepole.models.binning import BinnedRows, Binning, binned_rows
 from ridgepole.models.forest import VectorRows, vector_rows
 from ridgepole.models.layout import Layout
 from ridgepole.models.linear import FoldMoments
 from ridgepole.operators.cleaning import Imputer
 from ridgepole.operators.encoding import Encoder
 from ridgepole.operators.scoring import model_column, predict_each
-from ridgepole.operators.splitting import assign_splits
+from ridgepole.operators.splitting import STANDARD_PROTOCOL, Protocol, assign_splits
 from ridgepole.runtime import concurrently, spread
 
 
@@ -38,9 +38,9 @@ def fit_encoder(sales: DataFrame, catalog: Catalog) -> Encoder:
     return replace(encoder, fills=medians)
 
 
-def split_sales(sales: DataFrame) -> DataFrame:
+def split_sales(sales: DataFrame, protocol: Protocol = STANDARD_PROTOCOL) -> DataFrame:
     """The sales with a positive price, each with its ``split_name`` and ``fold``."""
-    return assign_splits(sales.where(f"{LABEL} > 0"), KEY)
+    return assign_splits(sales.where(f"{LABEL} > 0"), KEY, protocol)
 
 
 @dataclass(frozen=True)
@@ -51,10 +51,12 @@ class Examples:
     encoder: Encoder
 
     @classmethod
-    def of(cls, encoded: DataFrame, encoder: Encoder) -> Examples:
+    def of(
+        cls, encoded: DataFrame, encoder: Encoder, protocol: Protocol = STANDARD_PROTOCOL
+    ) -> Examples:
         """Examples from sales that already have their ``inputs``."""
         targets = {scale: to_target(LABEL, transform) for scale, transform in TARGET_SCALES.items()}
-        return cls(project(split_sales(encoded), "*", key=KEY, **targets), encoder)
+        return cls(project(split_sales(encoded, protocol), "*", key=KEY, **targets), encoder)
 
     @classmethod
     def from_sales(cls, sales: DataFrame, catalog: Catalog, *kept: str) -> Examples:
@@ -85,9 +87,9 @@ class Examples:
         """The training rows and their log prices, cached for forests."""
         return vector_rows(self.training, self.layout, "log")
 
-    def binned(self) -> AbstractContextManager[BinnedRows]:
+    def binned(self, binning: Binning = Binning()) -> AbstractContextManager[BinnedRows]:
         """The training rows and their log prices, cached for boosters."""
-        return binned_rows(self.training, self.layout, "log")
+        return binned_rows(self.training, self.layout, "log", binning)
 
     def price_test_rows(
         self, model: Callable[[np.ndarray], np.ndarray], transforms: Mapping[str, str]

@@ -23,10 +23,30 @@ from ridgepole.models.growth import BLOCK_ROWS, Block, Splits
 from ridgepole.models.layout import Layout, as_matrix
 from ridgepole.runtime import merge_in_tree, shared_folder, ship_package
 
-MAX_BINS = 64
-# Values are counted to 12 significant bits. That tells calendar years apart, bounds the number of
-# counts, and unlike a sketch gives the same bin edges for every partitioning.
-_SIGNIFICANT_BITS = 12
+
+@dataclass(frozen=True)
+class Binning:
+    """Each number gets at most ``max_bins`` bins, with edges of ``significant_bits``.
+
+    Twelve bits tell calendar years apart and bound the number of values to count. Unlike a
+    sketch, such counts give the same edges for every partitioning.
+    """
+
+    max_bins: int = 64
+    significant_bits: int = 12
+
+    def coarse(self, values: np.ndarray) -> np.ndarray:
+        """The values rounded down to their significant bits."""
+        fractions, exponents = np.frexp(values)
+        bits = self.significant_bits
+        return np.ldexp(np.floor(fractions * 2**bits), exponents - bits)
+
+    def edges(self, values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The lowest value of each bin but the first, for bins of about equally many rows."""
+        if len(values) <= self.max_bins:
+            return values[1:]
+        bin_numbers = np.ceil((self.max_bins - 1) * (counts.cumsum() - counts) / counts.sum())
+        return values[1:][np.diff(bin_numbers) > 0]
 
 
 @dataclass(frozen=True)
@@ -56,8 +76,9 @@ class _Census(NamedTuple):
     values: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, numbers: int, rows: _Rows) -> _Census:
-        values = [np.unique(_coarse(slot), return_counts=True) for slot in rows.slots[:numbers]]
+    def of(cls, numbers: int, binning: Binning, rows: _Rows) -> _Census:
+        coarse = binning.coarse(rows.slots[:numbers])
+        values = [np.unique(slot, return_counts=True) for slot in coarse]
         return cls(Counter(rows.folds.tolist()), rows.target.min(), rows.target.max(), values)
 
     def merge(self, other: _Census) -> _Census:
@@ -71,7 +92,9 @@ class _Census(NamedTuple):
 
 
 @contextmanager
-def binned_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[BinnedRows]:
+def binned_rows(
+    rows: DataFrame, layout: Layout, target: str, binning: Binning = Binning()
+) -> Iterator[BinnedRows]:
     """Bin rows that have ``key``, ``inputs``, ``fold`` and the target, where they are."""
     ship_package(rows.sparkSession)
     shared_folder(rows.sparkSession)
@@ -79,11 +102,11 @@ def binned_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[Binned
     unbinned = needed.mapInArrow(_pack, "rows binary").rdd.map(lambda row: pickle.loads(row[0]))
     cached = [unbinned.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        counted = unbinned.map(partial(_Census.of, len(layout.numbers)))
+        counted = unbinned.map(partial(_Census.of, len(layout.numbers), binning))
         census = merge_in_tree(counted, _Census.merge)
         if census is None:
             raise ValueError("There are no training rows")
-        edges = [_edges(values, counts) for values, counts in census.values]
+        edges = [binning.edges(values, counts) for values, counts in census.values]
         splits, middle = _candidate_splits(edges, layout), (census.low + census.high) / 2
         blocks = unbinned.map(partial(_bin, edges, splits.first.dtype, middle))
         cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
@@ -109,19 +132,6 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"rows": [pickle.dumps(rows)]})
 
 
-def _coarse(values: np.ndarray) -> np.ndarray:
-    fractions, exponents = np.frexp(values)
-    return np.ldexp(np.floor(fractions * 2**_SIGNIFICANT_BITS), exponents - _SIGNIFICANT_BITS)
-
-
-def _edges(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The lowest value of each bin but the first, for bins of about equally many rows."""
-    if len(values) <= MAX_BINS:
-        return values[1:]
-    bin_numbers = np.ceil((MAX_BINS - 1) * (counts.cumsum() - counts) / counts.sum())
-    return values[1:][np.diff(bin_numbers) > 0]
-
-
 def _bin(edges: list[np.ndarray], bin_type: np.dtype, middle: float, rows: _Rows) -> Block:
     numbers = [cuts.searchsorted(slot, "right") for cuts, slot in zip(edges, rows.slots)]
     bins = np.array([slot.astype(bin_type) for slot in [*numbers, *rows.slots[len(edges) :]]])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 from ridgepole.functions.sql import aggregate, project, quote
 from ridgepole.models.layout import Layout
 from ridgepole.models.trees import MAX_NODES, Trees
+from ridgepole.operators.scoring import model_column, predict_each
 from ridgepole.operators.splitting import SEED
-from ridgepole.runtime import concurrently, temporary_path
+from ridgepole.runtime import concurrently, scratch_scope, shared_folder, temporary_path
 
 DEEPEST_TREE = 30
-_ROWS_PER_TASK = (5_000, 200_000)
+# Each task ships statistics for every open node, so a few tasks fill up before more are added.
+_FEW_TASKS = 8
+_ROWS_PER_TASK = (10_000, 200_000)
+# Past this depth, remembering each row's node beats walking down to it on every level.
+_SHALLOW_DEPTH = 10
 _CONCURRENT_FITS = 8
 _SAVED_NODES = (
     "treeID int, nodeData struct<id: int, prediction: double, impurityStats: array<double>, "
@@ -32,28 +38,27 @@ _SAVED_NODES = (
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``max_depth`` None grows as deep as MLlib allows; ``feature_share`` is "sqrt" or a share."""
+    """``max_depth`` None grows as deep as MLlib allows; ``feature_share`` is "sqrt" or a share.
+
+    A split is chosen among at most ``max_bins`` thresholds per feature.
+    """
 
     tree_count: int = 20
     max_depth: int | None = 8
     min_leaf_rows: int = 4
     feature_share: str = "0.3"
+    max_bins: int = 32
     seed: int = SEED
 
-    def bounded(self, rows: int) -> ForestSettings:
-        """These settings, with leaves large enough that the forest stays within ``MAX_NODES``.
-
-        A deep forest would otherwise grow with the number of rows.
-        """
-        most_leaves = max(1, MAX_NODES // (2 * self.tree_count))
-        if 2 ** (self.max_depth or DEEPEST_TREE) <= most_leaves:
-            return self
-        return replace(self, min_leaf_rows=max(self.min_leaf_rows, math.ceil(rows / most_leaves)))
+    @property
+    def depth(self) -> int:
+        """The deepest level that a tree can reach."""
+        return DEEPEST_TREE if self.max_depth is None else self.max_depth
 
 
 @dataclass(frozen=True)
 class VectorRows:
-    """Cached rows with ``key``, ``fold``, ``label`` and MLlib ``features``, and fold sizes."""
+    """Cached rows with ``fold``, ``label``, ``inputs`` and MLlib ``features``, and fold sizes."""
 
     vectors: DataFrame
     layout: Layout
@@ -62,88 +67,110 @@ class VectorRows:
 
 @contextmanager
 def vector_rows(rows: DataFrame, layout: Layout, target: str) -> Iterator[VectorRows]:
-    """Cache rows that have ``key``, ``inputs``, ``fold`` and the target in MLlib's form."""
+    """Cache rows that have ``key``, ``inputs``, ``fold`` and the target in MLlib's form.
+
+    MLlib resamples by position. Each row's place follows from the keys and their number alone,
+    so a forest is the same for every input order and every cluster.
+    """
+    shared_folder(rows.sparkSession)
     folds = dict(sorted(aggregate(rows, "fold", rows="count(*)").collect()))
     if not folds:
         raise ValueError("There are no training rows")
+    most, fewest = (math.ceil(sum(folds.values()) / size) for size in _ROWS_PER_TASK)
+    labelled = project(rows, "key", "fold", "inputs", label=quote(target))
+    placed = labelled.repartition(max(fewest, min(most, _FEW_TASKS)), "key")
     numbers = f"transform(slice(inputs, 1, {len(layout.numbers)}), x -> coalesce(x, 0D))"
     dense = f"concat({numbers}, {layout.indicators_sql('inputs', len(layout.numbers), 'double')})"
-    labelled = project(rows, "key", "fold", "inputs", label=quote(target))
-    placed = _placed(labelled, _tasks_per_fit(rows, folds, 1))
-    vectors = placed.withColumn("features", array_to_vector(F.expr(dense))).drop("inputs")
-    with _cached(vectors):
+    features = array_to_vector(F.expr(dense))
+    vectors = placed.sortWithinPartitions("key").withColumn("features", features)
+    try:
+        vectors.persist().count()
         yield VectorRows(vectors, layout, folds)
+    finally:
+        vectors.unpersist()
 
 
 def fit_forest(rows: VectorRows, settings: ForestSettings) -> Trees:
-    """Fit a forest to all folds."""
-    return _as_trees(_regressor(settings, rows).fit(rows.vectors), rows)
+    """Fit exactly this forest to all folds. It is an error if it passes ``MAX_NODES``."""
+    return _cut(_nodes(_regressor(settings).fit(rows.vectors), rows), settings)
 
 
 def cross_validate_forests(rows: VectorRows, candidates: Sequence[ForestSettings]) -> list[float]:
-    """For each candidate, the mean over the folds of the RMSE on the held fold."""
-    alone, sharing = (_tasks_per_fit(rows.vectors, rows.folds, n) for n in (1, _CONCURRENT_FITS))
-    same = nullcontext(rows.vectors)
-    with same if sharing == alone else _cached(_placed(rows.vectors, sharing)) as vectors:
-
-        def held_rmse(settings: ForestSettings, fold: int) -> float:
-            model = _regressor(settings, rows).fit(vectors.where(f"fold != {fold}"))
-            held = model.transform(vectors.where(f"fold = {fold}"))
-            return aggregate(held, rmse="sqrt(avg(pow(prediction - label, 2)))").first().rmse
-
-        fits = [partial(held_rmse, settings, k) for settings in candidates for k in rows.folds]
-        errors = concurrently(vectors.sparkSession, fits, _CONCURRENT_FITS)
-    return np.reshape(errors, (len(candidates), -1)).mean(axis=1).tolist()
-
-
-def _tasks_per_fit(rows: DataFrame, folds: dict[int, int], fits_at_once: int) -> int:
-    """Each task ships statistics for every open node, so use no more than the rows keep busy."""
-    fewest, most = (math.ceil(sum(folds.values()) / size) for size in reversed(_ROWS_PER_TASK))
-    return max(fewest, min(most, rows.sparkSession.sparkContext.defaultParallelism // fits_at_once))
-
-
-def _placed(rows: DataFrame, tasks: int) -> DataFrame:
-    """MLlib resamples by position, so fixing each row's place makes a forest repeatable."""
-    return rows.repartition(tasks, "key").sortWithinPartitions("key")
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _regressor(settings: ForestSettings, rows: VectorRows) -> RandomForestRegressor:
+    """For each candidate, the mean over the folds of the RMSE on the held fold.
+
+    A forest contains those with fewer or shallower trees. Candidates that differ only in that
+    share one fit per fold, and each is scored on its own part of it.
+    """
+    spark, families = rows.vectors.sparkSession, defaultdict(list)
+    for settings in dict.fromkeys(candidates):
+        families[replace(settings, tree_count=0, max_depth=0)].append(settings)
+
+    def held_errors(family: list[ForestSettings], fold: int) -> dict[ForestSettings, float]:
+        tree_count, depth = map(max, zip(*((s.tree_count, s.depth) for s in family)))
+        largest = _regressor(replace(family[0], tree_count=tree_count, max_depth=depth))
+        nodes = _nodes(largest.fit(rows.vectors.where(f"fold != {fold}")), rows)
+        predict = partial(predict_each, [_cut(nodes, settings) for settings in family])
+        held = rows.vectors.where(f"fold = {fold}")
+        held = held.withColumn("outputs", model_column(spark, rows.layout, predict))
+        errors = {f"e{i}": f"sqrt(avg(pow(outputs[{i}] - label, 2)))" for i in range(len(family))}
+        return dict(zip(family, aggregate(held, **errors).first()))
+
+    fits = [partial(held_errors, family, k) for family in families.values() for k in rows.folds]
+    found = concurrently(spark, fits, _CONCURRENT_FITS)
+    return [float(np.mean([errors[s] for errors in found if s in errors])) for s in candidates]
+
+
+def _regressor(settings: ForestSettings) -> RandomForestRegressor:
     return RandomForestRegressor(
         numTrees=settings.tree_count,
-        maxDepth=settings.max_depth or DEEPEST_TREE,
-        minInstancesPerNode=settings.bounded(sum(rows.folds.values())).min_leaf_rows,
+        maxDepth=settings.depth,
+        minInstancesPerNode=settings.min_leaf_rows,
         featureSubsetStrategy=settings.feature_share,
+        maxBins=settings.max_bins,
+        cacheNodeIds=settings.depth > _SHALLOW_DEPTH,
         seed=settings.seed,
     )
 
 
-def _as_trees(model: RandomForestRegressionModel, rows: VectorRows) -> Trees:
+def _nodes(model: RandomForestRegressionModel, rows: VectorRows) -> dict[str, np.ndarray]:
     """Read the nodes from MLlib's saved form, the only place where PySpark exposes them."""
+    if (count := model.totalNumNodes) > MAX_NODES:
+        raise ValueError(
+            f"The forest has {count:,} nodes and a model may have {MAX_NODES:,}; "
+            "ask for fewer or shallower trees, or for larger leaves"
+        )
     spark = rows.vectors.sparkSession
-    path = temporary_path(spark, "forest")
-    model.save(path)
-    nodes = project(
-        spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*"),
-        tree_no="treeID",
-        node_no="id",
-        left_no="leftChild",
-        right_no="rightChild",
-        feature="split.featureIndex",
-        threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
-        cover="bigint(impurityStats[0])",
-        value=f"if(leftChild < 0, prediction / {model.getNumTrees}, 0D)",
-    ).toArrow()
+    with scratch_scope(spark):
+        model.save(path := temporary_path(spark, "forest"))
+        nodes = project(
+            spark.read.schema(_SAVED_NODES).parquet(f"{path}/data").select("treeID", "nodeData.*"),
+            tree_no="treeID",
+            node_no="id",
+            left_no="leftChild",
+            right_no="rightChild",
+            feature="split.featureIndex",
+            threshold="coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
+            cover="bigint(impurityStats[0])",
+            value="prediction",
+        ).toArrow()
+    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
     columns = {name: nodes[name].to_numpy() for name in nodes.column_names}
     columns["feature"] = np.array([*rows.layout.slot_order, -1])[columns["feature"]]
     # MLlib sends a value equal to the threshold left, and was shown nulls as 0.
     columns["threshold"] = np.nextafter(columns["threshold"], np.inf)
-    return Trees.from_nodes(**columns, nulls_left=columns["threshold"] > 0)
+    return columns | {"nulls_left": columns["threshold"] > 0}
+
+
+def _cut(nodes: dict[str, np.ndarray], settings: ForestSettings) -> Trees:
+    """The first trees of a fitted forest, down to the depth that the settings ask for."""
+    level = np.flatnonzero(nodes["node_no"] == 0)[: settings.tree_count]
+    kept, is_split = [level], np.zeros(len(nodes["node_no"]), bool)
+    for _ in range(settings.depth):
+        level = level[nodes["left_no"][level] >= 0]
+        is_split[level], roots = True, level - nodes["node_no"][level]
+        level = np.concatenate([roots + nodes[side][level] for side in ("left_no", "right_no")])
+        kept.append(level)
+    cut = {name: np.where(is_split, nodes[name], -1) for name in ("left_no", "right_no", "feature")}
+    cut["value"] = np.where(is_split, 0.0, nodes["value"] / settings.tree_count)
+    kept = np.concatenate(kept)
+    return Trees.from_nodes(**{name: column[kept] for name, column in (nodes | cut).items()})

@@ -7,6 +7,7 @@ the totals into splits and leaf values. ``boosting`` runs these steps as Spark j
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -20,14 +21,17 @@ _GRADIENT_UNITS = 2**20
 _ONE_ROW = 4.0 * BLOCK_ROWS * _GRADIENT_UNITS
 # Edges for residuals as shares of the target's range, finest near 0 where leaf quantiles end up.
 _RESIDUAL_EDGES = np.sinh(np.linspace(-8, 8, 257)) / np.sinh(8)
-# A quantile leaf should expect this many rows beyond its quantile.
-_TAIL_ROWS = 5
 _NO_SPLIT = 0
+# On a wider level, rows look up their own split instead of being tested against each.
+_NARROW_LEVEL = 8
 
 
 @dataclass(frozen=True)
 class BoosterSettings:
-    """``row_share`` of the rows choose each split, from ``feature_share`` of the features."""
+    """Each tree learns from its own ``row_share`` of the rows and ``feature_share`` of features.
+
+    A quantile model's leaves are large enough to expect ``tail_rows`` rows beyond the quantile.
+    """
 
     tree_count: int = 40
     learning_rate: float = 0.25
@@ -36,6 +40,7 @@ class BoosterSettings:
     feature_share: float = 1.0
     l1_penalty: float = 0.0
     l2_penalty: float = 1.0
+    tail_rows: int = 5
     seed: int = SEED
 
     def leaf_value(self, total: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -58,6 +63,25 @@ class Splits:
     feature: np.ndarray
     threshold: np.ndarray
 
+    @cached_property
+    def sizes(self) -> list[int]:
+        """The number of entries of each slot."""
+        return np.bincount(self.slot).tolist()
+
+    @cached_property
+    def range_ends(self) -> np.ndarray:
+        """For each entry, the entry of the last bin that it sends right."""
+        return np.arange(len(self.slot)) + self.last - self.first.astype(int)
+
+    @cached_property
+    def features(self) -> np.ndarray:
+        """The features that can be split on."""
+        return np.unique(self.feature[self.feature >= 0])
+
+    def go_right(self, entries: int | np.ndarray, bins: np.ndarray) -> np.ndarray:
+        """Which bins go right. They are unsigned, so those below ``first`` wrap around and fail."""
+        return bins - self.first[entries] <= self.last[entries] - self.first[entries]
+
 
 @dataclass(frozen=True)
 class Block:
@@ -85,12 +109,15 @@ class Tree:
         """The position of each row on the lowest level."""
         nodes = np.zeros(bins.shape[1], np.min_scalar_type(len(self.values) - 1))
         for chosen in self.levels:
-            right = np.zeros(len(nodes), bool)
-            for node in np.flatnonzero(chosen).tolist():
-                entry = chosen[node]
-                # Bins are unsigned, so those below ``first`` wrap around and fail the test too.
-                above_first = bins[splits.slot[entry]] - splits.first[entry]
-                right |= (nodes == node) & (above_first <= splits.last[entry] - splits.first[entry])
+            if len(chosen) > _NARROW_LEVEL:
+                entries = chosen.take(nodes)
+                own = bins.take(splits.slot[entries] * len(nodes) + np.arange(len(nodes)))
+                right = splits.go_right(entries, own) & (entries != _NO_SPLIT)
+            else:
+                right = np.zeros(len(nodes), bool)
+                for node, entry in enumerate(chosen.tolist()):
+                    if entry != _NO_SPLIT:
+                        right |= (nodes == node) & splits.go_right(entry, bins[splits.slot[entry]])
             nodes += nodes + right.view(np.uint8)
         return nodes.astype(np.intp)
 
@@ -121,32 +148,36 @@ class Booster:
             stored = stored - tree.values[tree.leaves(splits, bins)]
         return stored
 
+    def sample(self, tree: Tree, block: Block) -> np.ndarray | slice:
+        """The rows of a block that a tree learns from, on all its levels and in its leaves."""
+        share = self.settings.row_share if tree.number else 1
+        if self.held_fold is None and share == 1:
+            return slice(None)
+        used = block.folds != (-1 if self.held_fold is None else self.held_fold)
+        if share < 1:
+            # An odd multiplier reshuffles the key hashes, which gives each tree a fresh sample.
+            multiplier = _lots(self.settings.seed, tree.number, 1) | 1
+            used &= block.lots * multiplier < np.uint64(share * 2.0**64)
+        return np.flatnonzero(used)
+
 
 def measure(
     booster: Booster, splits: Splits, span: float, block: Block, residuals: np.ndarray
 ) -> list[np.ndarray]:
     """One array of integer counts and sums per growing tree; ``span`` is the target's range."""
-    settings, bins = booster.settings, block.bins
-    shares = booster.residuals(splits, bins, residuals) / span
-    used = block.folds != (-1 if booster.held_fold is None else booster.held_fold)
-    totals = [
-        _leaf_totals(booster, tree.leaves(splits, bins)[used], len(tree.values), shares[used])
-        for tree in filter(booster.is_grown, booster.growing)
-    ]
-
-    splitting = booster.growing[len(totals) :]
-    if splitting and settings.row_share < 1:
-        # An odd multiplier reshuffles the key hashes, which gives each pass a fresh row sample.
-        draw = np.random.default_rng([settings.seed, splitting[-1].number]).integers(2**62)
-        used &= block.lots * np.uint64(2 * draw + 1) < np.uint64(settings.row_share * 2.0**64)
-    if not used.all():
-        bins, shares = bins.take(np.flatnonzero(used), axis=1), shares[used]
+    shares = booster.residuals(splits, block.bins, residuals) / span
     gradients = shares if booster.quantile is None else booster.quantile - (shares < 0)
-    for tree in splitting:
-        nodes = tree.leaves(splits, bins)
-        totals.append(_histogram(splits, bins, nodes, len(tree.values), gradients))
-        # The next tree should not go after what this one is already set to correct.
-        gradients = gradients - (tree.values / span)[nodes]
+    totals = []
+    for tree in booster.growing:
+        nodes, count = tree.leaves(splits, block.bins), len(tree.values)
+        rows = booster.sample(tree, block)
+        if booster.is_grown(tree):
+            totals.append(_leaf_totals(booster, nodes[rows], count, shares[rows]))
+        else:
+            bins = block.bins if isinstance(rows, slice) else block.bins.take(rows, axis=1)
+            totals.append(_histogram(splits, bins, nodes[rows], count, gradients[rows]))
+            # The next tree should not go after what this one is already set to correct.
+            gradients = gradients - (tree.values / span)[nodes]
     return totals
 
 
@@ -163,6 +194,13 @@ def advance(booster: Booster, splits: Splits, span: float, totals: list[np.ndarr
     return replace(booster, growing=tuple(growing), pending=tuple(pending))
 
 
+@lru_cache(maxsize=64)
+def _lots(seed: int, tree_no: int, count: int) -> np.ndarray:
+    """Random numbers that every task draws alike for a tree."""
+    draw = np.random.default_rng([seed, tree_no, count])
+    return draw.integers(2**64, size=count, dtype=np.uint64)
+
+
 def _in_units(shares: np.ndarray) -> np.ndarray:
     return np.rint(np.clip(shares, -1, 1) * _GRADIENT_UNITS)
 
@@ -171,16 +209,14 @@ def _histogram(
     splits: Splits, bins: np.ndarray, nodes: np.ndarray, node_count: int, gradients: np.ndarray
 ) -> np.ndarray:
     """Row counts and gradient sums, each by node and ``Splits`` entry."""
-    sizes = np.bincount(splits.slot).tolist()
-    cells = node_count * max(sizes)
-    starts = (nodes * max(sizes)).astype(np.min_scalar_type(cells))
+    width = max(splits.sizes)
+    cells = bins + (nodes * width).astype(np.min_scalar_type(node_count * width))
     weights = _ONE_ROW + _in_units(gradients)
-    packed = np.hstack(
-        [
-            np.bincount(starts + slot, weights, cells).reshape(node_count, -1)[:, :size]
-            for slot, size in zip(bins, sizes)
-        ]
-    )
+    by_slot = [
+        np.bincount(slot, weights, node_count * width).reshape(node_count, width)[:, :size]
+        for slot, size in zip(cells, splits.sizes)
+    ]
+    packed = np.concatenate(by_slot, axis=1)
     counts = np.rint(packed / _ONE_ROW)
     return np.array([counts, packed - counts * _ONE_ROW], np.int64)
 
@@ -218,20 +254,20 @@ def _deepen(booster: Booster, tree: Tree, splits: Splits, span: float, totals: n
     settings = booster.settings
     # A split's right side is a range of entries, and its left side the rest of the node.
     running = totals.cumsum(axis=2)
-    range_end = np.arange(len(splits.slot)) + splits.last - splits.first.astype(int)
-    right = (running[:, :, range_end] - running + totals) * (splits.feature >= 0)
-    left = totals[:, :, splits.slot == 0].sum(axis=2, keepdims=True) - right
+    right = (running.take(splits.range_ends, axis=2) - running + totals) * (splits.feature >= 0)
+    left = running[:, :, splits.sizes[0] - 1, None] - right
     # From here on, arrays are indexed by side, node and entry.
     rows = np.array([left[0], right[0]])
     values = settings.leaf_value(np.array([left[1], right[1]]) * (span / _GRADIENT_UNITS), rows)
     gains = (values**2 * (rows + settings.l2_penalty)).sum(axis=0)
 
-    features = np.unique(splits.feature[splits.feature >= 0])
-    drawn = np.random.default_rng([settings.seed, tree.number]).permutation(features)
-    drawn = drawn[: max(1, round(settings.feature_share * len(features)))]
+    features = splits.features
+    shuffled = features[_lots(settings.seed, tree.number, len(features)).argsort()]
+    is_drawn = np.zeros(features.max(initial=0) + 2, bool)
+    is_drawn[shuffled[: max(1, round(settings.feature_share * len(features)))]] = True
     quantile = booster.quantile
-    fewest = 1 if quantile is None else _TAIL_ROWS / min(quantile, 1 - quantile)
-    allowed = np.isin(splits.feature, drawn) & (rows.min(axis=0) >= fewest)
+    fewest = 1 if quantile is None else max(settings.tail_rows / min(quantile, 1 - quantile), 1)
+    allowed = is_drawn[splits.feature] & (rows.min(axis=0) >= fewest)
     allowed[:, _NO_SPLIT] = True
     chosen = np.where(allowed, gains, -np.inf).argmax(axis=1)
     children = values[:, np.arange(len(chosen)), chosen].T.ravel()

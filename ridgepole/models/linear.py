@@ -7,7 +7,6 @@ a search over MLlib's ``LinearRegression`` would scan the data 300 times per fam
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -19,11 +18,8 @@ from pyspark.sql import DataFrame
 from ridgepole.models.layout import Layout
 from ridgepole.operators.moments import Moments, grouped_moments
 
-log = logging.getLogger(__name__)
-
 _RANK_TOLERANCE = 1e-12
 _LASSO_TOLERANCE = 1e-10
-_LASSO_MAX_STEPS = 50_000
 
 
 @dataclass(frozen=True)
@@ -99,12 +95,12 @@ class Regression:
             for alpha in alphas
         ]
 
-    def lasso(self, alphas: Sequence[float]) -> list[LinearModel]:
+    def lasso(self, alphas: Sequence[float], max_steps: int = 50_000) -> list[LinearModel]:
         """Minimise half the mean squared error plus alpha times the absolute standardised weights.
 
         All alphas advance together by accelerated proximal gradient steps with adaptive restarts
         (O'Donoghue and Candes, 2015), which leave unused weights at exactly 0. Of features that
-        are perfectly correlated, only the first is used.
+        are perfectly correlated, only the first is used. Not converging is an error.
         """
         varying, correlation, pull = self._standardized()
         first = ~np.tril(np.abs(correlation) > 1 - _RANK_TOLERANCE, -1).any(axis=1)
@@ -114,7 +110,7 @@ class Regression:
         settled = step * _LASSO_TOLERANCE * np.sqrt(self.covariance[-1, -1])
         weights = ahead = np.zeros((len(cut), len(pull)))
         streak = np.zeros_like(cut)
-        for _ in range(_LASSO_MAX_STEPS):
+        for _ in range(max_steps):
             moved = ahead + step * (pull - ahead @ correlation)
             previous, weights = weights, moved - np.clip(moved, -cut, cut)
             if np.abs(weights - ahead).max(initial=0.0) <= settled:
@@ -123,7 +119,7 @@ class Regression:
             streak = (streak + 1) * downhill
             ahead = weights + streak / (streak + 3) * (weights - previous)
         else:
-            log.warning("The lasso did not converge in %d steps", _LASSO_MAX_STEPS)
+            raise ArithmeticError(f"The lasso did not converge in {max_steps:,} steps")
         return [self._model(varying, standardized) for standardized in weights]
 
     def _standardized(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

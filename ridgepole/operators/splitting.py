@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,31 @@ from ridgepole.functions.hashing import is_drawn, key_digest, key_hash
 from ridgepole.functions.sql import project, quote
 
 SEED = 42
-TEST_SHARE = 0.2
-FOLDS = 5
 
 
-def assign_splits(
-    rows: DataFrame, key: str, test_share: float = TEST_SHARE, folds: int = FOLDS, seed: int = SEED
-) -> DataFrame:
+@dataclass(frozen=True)
+class Protocol:
+    """How models are judged: the held-out share, the folds, and the seed of every random draw."""
+
+    seed: int = SEED
+    test_share: float = 0.2
+    folds: int = 5
+
+    def __post_init__(self) -> None:
+        if not 0 < self.test_share < 1 or self.folds < 2:
+            raise ValueError("The test share must lie between 0 and 1, with at least two folds")
+
+
+STANDARD_PROTOCOL = Protocol()
+
+
+def assign_splits(rows: DataFrame, key: str, protocol: Protocol = STANDARD_PROTOCOL) -> DataFrame:
     """Add ``split_name`` ("train" or "test") and, on training rows, a ``fold`` from 0.
 
     A row's lot depends on its key alone, so it never changes when other rows come or go.
     """
-    held_out = is_drawn(str(seed), quote(key), test_share)
-    fold = f"int({key_hash(f'fold:{seed}', quote(key))} % {folds})"
+    held_out = is_drawn(str(protocol.seed), quote(key), protocol.test_share)
+    fold = f"int({key_hash(f'fold:{protocol.seed}', quote(key))} % {protocol.folds})"
     named = project(rows, "*", split_name=f"if({held_out}, 'test', 'train')")
     return project(named, "*", fold=f"if(split_name = 'train', {fold}, NULL)")
 

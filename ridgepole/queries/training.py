@@ -18,8 +18,8 @@ from ridgepole.models.distribution import QUANTILES, fit_distribution
 from ridgepole.models.forest import ForestSettings, fit_forest
 from ridgepole.models.growth import BoosterSettings
 from ridgepole.models.search import (
-    QUICK_BUDGET,
     Search,
+    SearchBudget,
     search_boosters,
     search_forests,
     tune_penalty,
@@ -31,11 +31,17 @@ from ridgepole.queries.common import load_examples, store_features
 from ridgepole.runtime import scratch_path, small_table
 from ridgepole.sources.tables import table_path
 
+# What the queries search unless they are given a budget: boosters at their full drawn size, and
+# forests under ceilings, without which a forest grows with the table until it cannot be served.
+QUERY_BUDGET = SearchBudget(candidates=4, forest_trees=10, forest_depth=10)
 
-def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job on the quick search budget and return its leaderboard."""
+
+def train_and_select_model(
+    spark: SparkSession, data_dir: str, budget: SearchBudget = QUERY_BUDGET
+) -> DataFrame:
+    """Run the training job and return its leaderboard."""
     features = store_features(spark, data_dir)
-    return training.run_training(spark, features, scratch_path(spark, "model"), QUICK_BUDGET)
+    return training.run_training(spark, features, scratch_path(spark, "model"), budget)
 
 
 def train_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +50,10 @@ def train_distribution_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.run_distribution_training(spark, features, scratch_path(spark, "distribution"))
 
 
-def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run all default stages on the quick search budget; return the winner's price of each sale."""
+def run_end_to_end(
+    spark: SparkSession, data_dir: str, budget: SearchBudget = QUERY_BUDGET
+) -> DataFrame:
+    """Run every stage, with both models and their comparison; return the winner's prices."""
     return run_all(
         spark,
         table_path(data_dir, "house_sales"),
@@ -53,7 +61,8 @@ def run_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog_path=table_path(data_dir, "column_catalog"),
         bases_path=table_path(data_dir, "probe_bases"),
         overrides_path=table_path(data_dir, "scenario_overrides"),
-        budget=QUICK_BUDGET,
+        budget=budget,
+        second_model=True,
     )
 
 
@@ -146,10 +155,12 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
         return _test_prices(examples, *fit_boosters(rows, BoosterSettings()))
 
 
-def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated log error of randomly drawn forests, on the quick search budget."""
+def forest_random_search(
+    spark: SparkSession, data_dir: str, budget: SearchBudget = QUERY_BUDGET
+) -> DataFrame:
+    """The cross-validated log error of randomly drawn forests."""
     with load_examples(spark, data_dir).vectors() as rows:
-        search = search_forests(rows, QUICK_BUDGET)
+        search = search_forests(rows, budget)
     return _search_table(
         spark,
         search,
@@ -158,10 +169,12 @@ def forest_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def booster_random_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated log error of randomly drawn boosters, on the quick search budget."""
+def booster_random_search(
+    spark: SparkSession, data_dir: str, budget: SearchBudget = QUERY_BUDGET
+) -> DataFrame:
+    """The cross-validated log error of randomly drawn boosters."""
     with load_examples(spark, data_dir).binned() as rows:
-        search = search_boosters(rows, QUICK_BUDGET)
+        search = search_boosters(rows, budget)
     return _search_table(
         spark,
         search,

@@ -9,8 +9,11 @@ import pytest
 
 from ridgepole import cli
 from ridgepole.models.search import SearchBudget
+from ridgepole.operators.splitting import Protocol
 from ridgepole.plans import end_to_end
 from ridgepole.plans.ingest import run_csv_export
+from ridgepole.plans.training import run_training
+from ridgepole.queries.common import store_features
 from ridgepole.queries.preparation_sql import HOLDOUT_SPLIT
 from ridgepole.sources.bundles import load_bundle
 from ridgepole.sources.tables import read_table
@@ -80,6 +83,28 @@ def test_a_stage_reruns_when_its_arguments_or_an_earlier_stage_change(spark, tmp
     assert [stages_run(*arguments) for arguments in runs] == [[1, 2], [], [3], [4, 3]]
 
 
+def test_new_rows_at_the_same_path_rerun_the_stages_that_read_them(spark, tmp_path):
+    def stages_run() -> list:
+        ran, progress = [], end_to_end.Progress(spark, str(tmp_path))
+        progress.run("first", lambda _: ran.append(1), reads=[f"{tmp_path}/sales", None])
+        progress.run("second", lambda _: ran.append(2), after=["first"])
+        return ran
+
+    for _ in range(2):
+        spark.range(3).write.mode("append").parquet(f"{tmp_path}/sales")
+        assert [stages_run(), stages_run()] == [[1, 2], []]
+
+
+def test_training_takes_its_protocol_and_ranking(spark, small_dir, tmp_path):
+    features, protocol = store_features(spark, small_dir), Protocol(seed=7, test_share=0.5, folds=2)
+    results = run_training(spark, features, str(tmp_path), BUDGET, protocol, "cv_rmse").toPandas()
+    assert 450 < results.test_rows[0] < 550
+    bundle = load_bundle(spark, f"{tmp_path}/bundle")
+    searches = pd.read_parquet(tmp_path / "searches")
+    assert bundle.name == searches.model_name[searches.cv_rmse.idxmin()]
+    assert (bundle.metadata["seed"], bundle.metadata["folds"]) == (7, 2)
+
+
 def test_the_command_line_scores_a_csv_export(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     run_csv_export(spark, f"{small_dir}/probe_bases.parquet", f"{tmp_path}/houses.csv")

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 
 from ridgepole.models import boosting, forest
-from ridgepole.models.binning import binned_rows
-from ridgepole.models.growth import BoosterSettings
+from ridgepole.models.binning import Binning, binned_rows
+from ridgepole.models.distribution import fit_distribution
+from ridgepole.models.growth import Booster, BoosterSettings, Tree
+from ridgepole.models.search import SearchBudget, search_forests
+from ridgepole.operators import scoring
 from tests.samples import TOY_LAYOUT, toy_examples
 
 ROWS = toy_examples(6_000)
@@ -47,19 +52,40 @@ def test_the_first_tree_is_the_exact_greedy_tree(spark):
     assert_allclose(model.predict(FEATURES), TARGET.mean() + 0.5 * tree, atol=1e-5)
 
 
-def test_each_leaf_corrects_all_earlier_trees_and_covers_its_rows(spark):
-    (model,) = fit(spark.createDataFrame(ROWS), BoosterSettings(12, 0.4, 3, 0.8, l2_penalty=0.0))
-    assert len(model.roots) == 13
+def test_each_leaf_corrects_all_earlier_trees_on_its_own_tree_s_sample(spark):
+    settings = BoosterSettings(12, 0.4, 6, row_share=0.6, l2_penalty=0.0)
+    with binned_rows(spark.createDataFrame(ROWS).coalesce(1), TOY_LAYOUT, "target") as binned:
+        (model,), (block,) = boosting.fit_boosters(binned, settings), binned.blocks.collect()
+    samples = [np.arange(len(ROWS))[Booster(settings).sample(Tree(n), block)] for n in range(13)]
+    assert len(model.roots) == 13 and len(samples[1]) == pytest.approx(0.6 * len(ROWS), 0.05)
+    assert len(np.intersect1d(samples[1], samples[2])) == pytest.approx(0.36 * len(ROWS), 0.1)
+
     residual = TARGET.copy()
-    for number, leaves in enumerate(model.leaves(FEATURES)):
+    for number, (leaves, sample) in enumerate(zip(model.leaves(FEATURES), samples)):
         for leaf in np.unique(leaves):
-            step = residual[leaves == leaf].mean() * (0.4 if number else 1)
+            rows = sample[leaves[sample] == leaf]
+            step = residual[rows].mean() * (0.4 if number else 1)
             assert model.value[leaf] == pytest.approx(step, abs=1e-5)
-            assert model.cover[leaf] == (leaves == leaf).sum()
+            assert model.cover[leaf] == len(rows)
         residual -= model.value[leaves]
     assert residual.var() < 0.15 * TARGET.var()
 
 
+def test_bins_tail_rows_and_leaf_samples_are_settings(spark):
+    rows = spark.createDataFrame(ROWS)
+    with binned_rows(rows, TOY_LAYOUT, "target", Binning(max_bins=4)) as binned:
+        (model,) = boosting.fit_boosters(binned, BoosterSettings(5, tail_rows=40), [0.9])
+    assert len(set(model.threshold[model.feature == 0])) <= 3 and model.cover.min() >= 400
+    trees = fit_distribution(rows, TOY_LAYOUT, "target", forest.ForestSettings(1, 1, max_bins=2), 7)
+    assert trees.samples.shape[1] == 7
+
+
+def test_a_model_too_large_to_serve_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "MAX_MODEL_BYTES", 10_000)
+    with pytest.raises(ValueError, match="can be served"):
+        scoring.model_column(spark, TOY_LAYOUT, np.ones(2_000).dot)
+
+
 def test_quantile_models_cover_and_widen_with_the_noise(spark):
     lower, upper = fit(spark.createDataFrame(ROWS), BoosterSettings(), (0.05, 0.95))
     fresh = toy_examples(4_000, seed=1)
@@ -103,19 +129,43 @@ def test_degenerate_training_rows(spark):
         fit(rows.where("key < 0"), BoosterSettings(2))
 
 
-def test_a_deep_forest_stays_within_the_node_limit(spark, monkeypatch):
+def test_a_forest_past_the_node_limit_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(forest, "MAX_NODES", 200)
     with forest.vector_rows(spark.createDataFrame(ROWS), TOY_LAYOUT, "target") as cached:
-        trees = forest.fit_forest(cached, forest.ForestSettings(2, None, 1, "0.8"))
-    assert 20 < len(trees.feature) <= 200
+        with pytest.raises(ValueError, match="fewer or shallower trees"):
+            forest.fit_forest(cached, forest.ForestSettings(2, None, 1, "0.8"))
+
+
+def test_a_search_applies_the_leaf_sizes_that_it_drew_on_any_table(spark, monkeypatch):
+    fitted, make = [], forest._regressor
+    monkeypatch.setattr(forest, "_regressor", lambda s: fitted.append(made := make(s)) or made)
+    with forest.vector_rows(spark.createDataFrame(ROWS), TOY_LAYOUT, "target") as cached:
+        huge = replace(cached, folds=dict.fromkeys(cached.folds, 10**9))
+        search = search_forests(huge, SearchBudget(3, forest_trees=1, forest_depth=2))
+    drawn = [candidate["min_leaf_rows"] for candidate in search.drawn]
+    assert [candidate["min_leaf_rows"] for candidate in search.applied] == drawn
+    assert sorted(made.getMinInstancesPerNode() for made in fitted) == sorted(drawn * 3)
+
+
+def test_smaller_forests_are_scored_as_parts_of_one_fit(spark, monkeypatch):
+    candidates = [forest.ForestSettings(*size, 5, "1.0") for size in ((3, 2), (3, 5), (1, 5))]
+    with forest.vector_rows(spark.createDataFrame(ROWS), TOY_LAYOUT, "target") as cached:
+        (alone,) = forest.cross_validate_forests(cached, candidates[:1])
+        fitted, make = [], forest._regressor
+        monkeypatch.setattr(forest, "_regressor", lambda s: fitted.append(s) or make(s))
+        shallow, whole, single = forest.cross_validate_forests(cached, candidates)
+    assert fitted == [candidates[1]] * 3
+    assert shallow == pytest.approx(alone) and whole < single < shallow
 
 
-def test_a_converted_forest_predicts_like_mllib_for_any_input_order(spark):
+def test_a_converted_forest_predicts_like_mllib_for_any_order_and_cluster(spark, monkeypatch):
+    monkeypatch.setattr(forest, "_ROWS_PER_TASK", (1_000, 200_000))
     settings = forest.ForestSettings(3, 11, 2, "0.8")
     rows = spark.createDataFrame(ROWS)
     with forest.vector_rows(rows, TOY_LAYOUT, "target") as cached:
-        original = forest._regressor(settings, cached).fit(cached.vectors).transform(cached.vectors)
+        original = forest._regressor(settings).fit(cached.vectors).transform(cached.vectors)
         expected = dict(original.select("label", "prediction").collect())
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 1)
     with forest.vector_rows(rows.repartition(5), TOY_LAYOUT, "target") as cached:
         trees = forest.fit_forest(cached, settings)
     assert_allclose(trees.predict(FEATURES), [expected[label] for label in TARGET], atol=1e-12)

@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 
-from ridgepole.models.search import BOOSTER_GRID, FOREST_GRID, draw_candidates
+from ridgepole.models.search import BOOSTER_GRID, FOREST_GRID, SearchBudget, draw_candidates
 from ridgepole.plans.scoring import run_context_scoring, run_scoring
 from ridgepole.queries import explanation, scoring, training
 from ridgepole.queries.preparation_sql import HOLDOUT_SPLIT
 from tests.comparing import run_sql
 
+SMALL_BUDGET = SearchBudget(candidates=4, forest_trees=5, forest_depth=7, booster_trees=40)
+
 
 @pytest.fixture(scope="module")
 def prices(medium_dir) -> pd.Series:
@@ -89,7 +91,7 @@ def test_attributions_of_a_trained_booster_add_up(spark, medium_dir, prices):
     [(training.forest_random_search, FOREST_GRID), (training.booster_random_search, BOOSTER_GRID)],
 )
 def test_random_searches(spark, medium_dir, prices, query, grid):
-    found = query(spark, medium_dir).orderBy("candidate").collect()
+    found = query(spark, medium_dir, SMALL_BUDGET).orderBy("candidate").collect()
     drawn = draw_candidates(grid, 30)
     assert len({tuple(candidate.values()) for candidate in drawn}) == 30
     assert [{name: row[name] for name in grid} for row in found] == drawn[:4]
@@ -98,7 +100,7 @@ def test_random_searches(spark, medium_dir, prices, query, grid):
 
 
 def test_leaderboard(spark, medium_dir, prices):
-    found = training.train_and_select_model(spark, medium_dir).toPandas()
+    found = training.train_and_select_model(spark, medium_dir, SMALL_BUDGET).toPandas()
     assert list(found.model_name) == ["linear", "linear", "ridge", "lasso", "forest", "booster"]
     assert set(found.test_rows) == {len(prices)}
     logged = found.query("target_scale == 'log'").set_index("model_name")
@@ -108,6 +110,14 @@ def test_leaderboard(spark, medium_dir, prices):
     assert "alpha" in json.loads(logged.params["ridge"])
 
 
+def test_the_whole_run_beats_the_untuned_booster_and_its_intervals_hold(spark, medium_dir, prices):
+    found = priced(training.run_end_to_end(spark, medium_dir).where("split_name = 'test'"), prices)
+    untuned = priced(training.fit_boosted_trees(spark, medium_dir), prices).predicted_price
+    assert set(found.model_name) == {"booster"}
+    assert log_r2(found.predicted_price, prices) >= max(0.84, log_r2(untuned, prices))
+    assert 0.82 <= prices.between(found.price_lower, found.price_upper).mean() <= 0.95
+
+
 def test_distribution_variants(spark, medium_dir):
     results = training.train_distribution_model(spark, medium_dir)
     found = results.toPandas().set_index("target_scale")

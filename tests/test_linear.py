@@ -176,3 +176,9 @@ def test_linear_attributions(spark, awkward_dir, data):
     sizes = ((data.x - means) * weights).abs().mean()
     assert_allclose(found.mean_abs_attribution, sizes, atol=1e-9)
     assert_allclose(found.base_value, data.y[data.train].mean())
+
+
+def test_a_lasso_that_does_not_converge_is_an_error():
+    problem = Regression.of(Moments.of(np.random.default_rng(0).normal(size=(9, 4))), range(4))
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        problem.lasso([0.001], max_steps=2)
