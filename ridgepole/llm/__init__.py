@@ -2,6 +2,6 @@
 
 Document operators read ``doc_id`` and ``text``, page operators ``page_id``, ``url`` and ``html``.
 Unless an operator says otherwise, it ignores every other column whatever its name, reads null
-text as empty, handles each text whole however long, returns one row per input row (repeated rows
-and null ids included), and returns no rows for an empty table.
+text as empty and invalid UTF-8 as U+FFFD, handles each text whole however long, returns one row per
+input row (repeated rows and null ids included), and returns no rows for an empty table.
 """

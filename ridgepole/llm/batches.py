@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ridgepole.llm.documents import readable
 from ridgepole.runtime import materialize, scratch_scope, session_defaults, ship_package
 
 SLICE_BYTES = 2**20
@@ -94,10 +95,10 @@ def filter_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) ->
     ship_package(docs.sparkSession)
 
     def test(texts: pa.Array) -> pa.Array:
-        parts = _slices([pa.record_batch({"text": texts.fill_null("")})], SLICE_BYTES)
+        parts = _slices([pa.record_batch({"text": texts})], SLICE_BYTES)
         return pa.array(np.concatenate([accepts(part["text"]) for part in parts]))
 
-    return docs.where(F.arrow_udf(test, "boolean")(F.col("text").cast("string")))
+    return docs.where(F.arrow_udf(test, "boolean")(readable("text")))
 
 
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

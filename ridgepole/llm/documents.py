@@ -14,10 +14,14 @@ def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return read_table(spark, table_path(data_dir, name))
 
 
+def readable(column: str) -> Column:
+    """A text column with null as empty, and with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit(""))).alias(column)
+
+
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, ``text`` with null as empty, and any further columns, over all cores."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    return spread(docs.select(F.col("doc_id").cast("long"), text.alias("text"), *more))
+    """``doc_id``, the readable ``text`` and any further columns, over all cores."""
+    return spread(docs.select(F.col("doc_id").cast("long"), readable("text"), *more))
 
 
 def row_key() -> Column:

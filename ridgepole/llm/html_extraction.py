@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.llm.batches import map_records, store
+from ridgepole.llm.documents import readable
 from ridgepole.llm.html_tokens import parse_html
 from ridgepole.llm.main_text import main_text
 from ridgepole.llm.url_filter import url_host
@@ -39,8 +40,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     without a host or without text teach nothing.
     """
     known = _with_hosts(pages).where("host != ''").select("host", "html")
-    parts = map_records(known, _sum_shapes, _PARTS)
-    parts = _aligned_groups(parts).selectExpr("host", "0L AS salt", "salt AS shape", "wrapper")
+    shapes = map_records(known, _sum_shapes, _PARTS)
+    parts = map_records(_grouped(shapes), _align, _PARTS)
+    parts = parts.selectExpr("host", "0L AS salt", "salt AS shape", "wrapper")
 
     def described(records: Iterator[tuple]) -> Iterator[tuple]:
         for host, _, _, wrapper in _align(records):
@@ -67,9 +69,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
-    rows = pages.selectExpr(
-        "bigint(page_id) AS page_id", "string(url) AS url", "coalesce(string(html), '') AS html"
-    )
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    rows = pages.select(F.col("page_id").cast("long"), url, readable("html"))
     return spread(rows).withColumn("host", url_host(F.col("url")))
 
 
@@ -105,10 +106,6 @@ def _grouped(parts: DataFrame) -> DataFrame:
     return parts.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
 
 
-def _aligned_groups(parts: DataFrame) -> DataFrame:
-    return map_records(_grouped(parts), _align, _PARTS)
-
-
 def _align(records: Iterator[tuple]) -> Iterator[tuple]:
     """One wrapper for each host and salt, from a sorted stream of expressions."""
     for (host, salt), group in groupby(records, lambda record: record[:2]):

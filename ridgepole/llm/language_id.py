@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgepole.llm.batches import filter_texts, map_slices, store, stored_steps
-from ridgepole.llm.documents import texts_of, uniform
+from ridgepole.llm.documents import readable, texts_of, uniform
 from ridgepole.llm.kneser_ney import CharacterGrams, CharacterModel, cross_entropies
 from ridgepole.runtime import collect_at_most, small_table, spread
 
@@ -65,7 +65,7 @@ def fit_languages(
     At most ``rows_per_language`` distinct texts are drawn for each language, by their hash, and
     the ``max_grams`` most frequent n-grams are kept, which bounds the models. Every fifth text
     drawn calibrates the scores instead, and sets the limit that rejects about
-    ``false_rejection_rate`` of such texts. With too few texts for that, there is no limit.
+    ``false_rejection_rate`` of such texts. If no language has five, there is no limit.
     """
     with stored_steps(labelled.sparkSession):
         sample = spread(store(_sample(labelled, rows_per_language)))
@@ -105,7 +105,7 @@ def drop_rejected_languages(docs: DataFrame, models: LanguageModels) -> DataFram
 
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """Up to so many distinct texts of each language, numbered by ``place``."""
-    rows = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna(subset="lang")
+    rows = labelled.where("lang IS NOT NULL").select(readable("lang"), readable("text"))
     sizes = collect_at_most(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages")
     sizes = small_table(labelled.sparkSession, sizes, "lang string, size long")
     # Thinning first leaves each language a bounded number of rows to rank.

@@ -57,5 +57,10 @@ def test_words_count_as_in_sentencepiece_when_it_reads_the_vocabulary_as_unigram
     assert [counter.count(f" {word}") for word in words] == list(map(len, model.encode(words)))
 
 
+def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark):
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert count_tokens(docs).first().n_bytes == len("a\ufffd".encode())
+
+
 def test_no_documents(spark):
     assert count_tokens(documents(spark, [])).count() == 0
