@@ -7,6 +7,7 @@ capacity. Each piece then finds its place from its rank among the pieces of its
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgepole.functions.sql import literal
 from ridgepole.llm.batches import bounds_of, map_tasks, store
 from ridgepole.llm.byte_bpe import ByteBpe
 from ridgepole.llm.chunks import CHUNK_SLICE_BYTES, broadcast_vocabulary
@@ -25,8 +27,7 @@ SEQUENCE_TOKENS = 2048
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PLACES = "place_length long, first_rank long, places long, first_bin long, per_bin long, at long"
-_MIN_SHARDS = 64
-_SHARD_ROWS = 1_000_000
+_MAX_SHARD_ROWS = 20_000
 
 
 def cut_pieces(
@@ -76,9 +77,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"Piece lengths must lie between 1 and {capacity}")
 
     places = small_table(pieces.sparkSession, _places(plan_bins(histogram, capacity)), _PLACES)
-    shards = max(_MIN_SHARDS, max(histogram.values(), default=0) // _SHARD_ROWS)
     fits = "length = place_length AND rank - first_rank BETWEEN 0 AND places - 1"
-    return _ranked(stored, shards).join(F.broadcast(places), F.expr(fits)).selectExpr(
+    return _ranked(stored, histogram).join(F.broadcast(places), F.expr(fits)).selectExpr(
         "whole.*",
         "first_bin + (rank - first_rank) DIV per_bin AS sequence_id",
         "at + (rank - first_rank) % per_bin * length AS `offset`",
@@ -147,9 +147,11 @@ def _places(plan: Iterator[tuple[Counter, int]]) -> Iterator[tuple]:
         first_bin += bins
 
 
-def _ranked(pieces: DataFrame, shards: int) -> DataFrame:
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Number the pieces of each length from 0, in shards so that no length sits in one task."""
-    pieces = pieces.withColumn("shard", F.pmod("lot", F.lit(shards)))
+    counts = (histogram.get(length, 1) for length in range(max(histogram, default=0) + 1))
+    shards = literal(max(math.isqrt(count), count // _MAX_SHARD_ROWS) for count in counts)
+    pieces = pieces.withColumn("shard", F.expr(f"pmod(lot, {shards}[length])"))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("shard")) - F.col("count")
     starts = pieces.groupBy("length", "shard").count().withColumn("before", before)
     within = F.row_number().over(Window.partitionBy("length", "shard").orderBy("lot")) - 1
