@@ -6,6 +6,8 @@ the last return documents with the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from ridgepole.llm.jaccard_join import drop_near_copies
 from ridgepole.llm.language_id import drop_rejected_languages, fit_languages
 from ridgepole.llm.packing import cut_pieces, pack_pieces
 from ridgepole.llm.recipe import standard_mix
-from ridgepole.runtime import materialize, scratch_scope
+from ridgepole.runtime import build_session, materialize, scratch_scope
+from ridgepole.sources.tables import write_table
 
 # The share of the deduplicated tokens that the mix keeps. It repeats no document.
 MIX_SIZE = 0.6
@@ -58,9 +61,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, handing each result on as Parquet."""
-    docs = load_corpus_table(spark, sf_dir, "documents")
+    return _after(STAGES, spark, sf_dir)
+
+
+def _after(stages: list, spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored result of some stages. Each one's input is removed once its output is written."""
+    if not stages:
+        return load_corpus_table(spark, sf_dir, "documents")
+    *earlier, (_, stage) = stages
     with scratch_scope(spark) as outside:
-        for _, stage in STAGES[:-1]:
-            docs = materialize(stage(spark, docs, sf_dir))
-        _, last_stage = STAGES[-1]
-        return outside(materialize, last_stage(spark, docs, sf_dir))
+        return outside(materialize, stage(spark, _after(earlier, spark, sf_dir), sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_path")
+    arguments = parser.parse_args()
+    write_table(run(build_session(), arguments.data_folder), arguments.output_path)
+
+
+if __name__ == "__main__":
+    main()
