@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -18,13 +19,15 @@ ID_TYPE = np.dtype("<u4")
 # Bytes that cannot begin white space: neither ASCII controls nor the lead bytes of wide spaces.
 _BEGINS_WORD = np.arange(256) > ord(" ")
 _BEGINS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
-_CHUNKS_PER_CALL = 256
+_CHUNKS_PER_CALL = 16
 
 
 class ByteBpe:
     """Gives the ids of a ``tokenizers`` file. Special tokens spelled out in a text are text."""
 
     def __init__(self, definition: bytes) -> None:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer = Tokenizer.from_buffer(definition)
         splitter = tokenizer.pre_tokenizer
         plain = isinstance(splitter, ByteLevel) and splitter.use_regex
@@ -39,18 +42,19 @@ class ByteBpe:
 
     def new_cache(self) -> ChunkCache:
         """An empty memory of words, to pass to every ``encode`` of a task."""
-        return ChunkCache(_before_words, self._encode_chunks)
+        return ChunkCache(_sure_splits, self._encode_chunks, pa.large_binary())
 
     @staticmethod
     def encode(texts: pa.Array, cache: ChunkCache) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the bounds of each text's ids."""
-        encoded, chunk_bounds = cache.lookup(texts, pa.large_binary())
+        encoded, chunk_bounds = cache.lookup(texts)
         data, byte_bounds = flat_bytes(encoded)
         return data.view(ID_TYPE), byte_bounds[chunk_bounds] // ID_TYPE.itemsize
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
+        encode = self._tokenizer.encode_batch_fast
         encodings = (
-            self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
+            encode([some], is_pretokenized=True, add_special_tokens=False)[0].ids
             for some in batched(chunks, _CHUNKS_PER_CALL)
         )
         ids = np.fromiter(chain.from_iterable(encodings), ID_TYPE)
@@ -61,7 +65,14 @@ class ByteBpe:
         return [content[start:end] for start, end in pairwise(edges.tolist())]
 
 
-def _before_words(data: np.ndarray) -> np.ndarray:
-    """The last space or line feed before each word, where the tokenizer always splits."""
+def _sure_splits(data: np.ndarray) -> np.ndarray:
+    """Where the tokenizer always splits.
+
+    That is before the space that leads a word, on both sides of a line feed that does, and
+    between an ASCII letter and one of the marks from "!" to "/".
+    """
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    return blanks[_BEGINS_WORD[data[blanks + 1]]]
+    blanks = blanks[_BEGINS_WORD[data[blanks + 1]]]
+    before_marks = np.flatnonzero(data[1:] - ord("!") <= ord("/") - ord("!"))
+    letters = before_marks[(data[before_marks] | 32) - ord("a") < 26]
+    return np.concatenate((blanks, blanks[data[blanks] == ord("\n")] + 1, letters + 1))

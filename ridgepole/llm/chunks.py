@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import numpy as np
@@ -17,8 +17,7 @@ from ridgepole.sources import files
 # Large slices repeat more of their words.
 CHUNK_SLICE_BYTES = 4 * 2**20
 
-_CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 160
+_CACHE_BYTES = 40 * 2**20
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
@@ -34,33 +33,32 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: st
 class ChunkCache:
     """Cuts texts where no token can span the cut, and remembers what each chunk gave.
 
-    ``cuts`` finds such byte positions, and ``compute`` handles a list of new chunks. The memory
-    is bounded: a full cache starts afresh.
+    ``cuts`` finds such byte positions, and ``compute`` gives a value of type ``kind`` for each new
+    chunk. A full cache forgets the later half of its chunks, which are mostly the rarer ones.
     """
 
     def __init__(
-        self, cuts: Callable[[np.ndarray], np.ndarray], compute: Callable[[list[str]], Sequence]
+        self,
+        cuts: Callable[[np.ndarray], np.ndarray],
+        compute: Callable[[list[str]], Iterable],
+        kind: pa.DataType,
     ) -> None:
         self._cuts, self._compute = cuts, compute
-        self._known, self._size = {}, 0
+        self._chunks, self._results = pa.array([], pa.large_string()), pa.array([], kind)
 
-    def lookup(self, texts: pa.Array, kind: pa.DataType) -> tuple[pa.Array, np.ndarray]:
+    def lookup(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The result for every chunk in order, and the bounds of each text's chunks."""
         data, bounds = flat_bytes(texts)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[bounds] = is_edge[self._cuts(data)] = True
         edges = np.flatnonzero(is_edge)
-        chunks = strings_of(data, edges).dictionary_encode()
-        results = pa.array(self._results(chunks.dictionary.to_numpy(False).tolist()), kind)
-        return results.take(chunks.indices), np.searchsorted(edges, bounds)
 
-    def _results(self, chunks: list[str]) -> list:
-        if self._size > _CACHE_BYTES:
-            self._known, self._size = {}, 0
-        results = list(map(self._known.get, chunks))
-        places = [place for place, result in enumerate(results) if result is None]
-        new = [chunks[place] for place in places]
-        for place, chunk, result in zip(places, new, self._compute(new), strict=True):
-            results[place] = self._known[chunk] = result
-        self._size += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
-        return results
+        known = len(self._chunks)
+        while self._chunks[:known].nbytes + self._results[:known].nbytes > _CACHE_BYTES:
+            known //= 2
+        # Values are numbered as they first appear, so the known chunks keep their numbers.
+        both = pa.concat_arrays([self._chunks[:known], strings_of(data, edges)]).dictionary_encode()
+        new = pa.array(self._compute(both.dictionary[known:].to_pylist()), self._results.type)
+        self._chunks = both.dictionary
+        self._results = pa.concat_arrays([self._results[:known], new])
+        return self._results.take(both.indices[known:]), np.searchsorted(edges, bounds)

@@ -33,11 +33,12 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        cache = ChunkCache(_before_spaces, partial(map, UnigramCounter.of(processor).count))
+        counter = UnigramCounter.of(processor)
+        cache = ChunkCache(_before_spaces, partial(map, counter.count), pa.int64())
         for part in slices:
             texts = part["text"].to_pylist()
             normal = [processor.normalize(text).replace(SPACE_MARK, " ") for text in texts]
-            counts, bounds = cache.lookup(pa.array(normal, pa.large_string()), pa.int64())
+            counts, bounds = cache.lookup(pa.array(normal, pa.large_string()))
             n_bytes = [len(text.encode()) for text in texts]
             yield [part["doc_id"], run_sums(counts.to_numpy(), bounds), n_bytes]
 
