@@ -39,15 +39,11 @@ class ByteBpe:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._cache = ChunkCache(_sure_splits, pa.large_binary())
 
-    def new_cache(self) -> ChunkCache:
-        """An empty memory of words, to pass to every ``encode`` of a task."""
-        return ChunkCache(_sure_splits, self._encode_chunks, pa.large_binary())
-
-    @staticmethod
-    def encode(texts: pa.Array, cache: ChunkCache) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and the bounds of each text's ids."""
-        encoded, chunk_bounds = cache.lookup(texts)
+        encoded, chunk_bounds = self._cache.lookup(texts, self._encode_chunks)
         data, byte_bounds = flat_bytes(encoded)
         return data.view(ID_TYPE), byte_bounds[chunk_bounds] // ID_TYPE.itemsize
 

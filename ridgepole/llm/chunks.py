@@ -20,12 +20,15 @@ CHUNK_SLICE_BYTES = 4 * 2**20
 _CACHE_BYTES = 40 * 2**20
 
 
-def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: str) -> Broadcast:
-    """Send the bytes of a vocabulary file to the executors, which need not see the file.
+def vocabulary_path(name: str) -> str:
+    """A file in the folder that the environment variable TOKENIZER_DIR names."""
+    if not os.environ.get("TOKENIZER_DIR"):
+        raise FileNotFoundError(f"Give the path of {name}, or name its folder in TOKENIZER_DIR")
+    return f"{os.environ['TOKENIZER_DIR']}/{name}"
 
-    Without a path, the file is ``default_name`` in the folder that TOKENIZER_DIR names.
-    """
-    path = str(path or Path(os.environ["TOKENIZER_DIR"], default_name))
+
+def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
+    """Send the bytes of a local file, or of one at a URI, to the executors."""
     content = files.read_bytes(spark, path) if "://" in path else Path(path).read_bytes()
     return spark.sparkContext.broadcast(content)
 
@@ -33,21 +36,18 @@ def broadcast_vocabulary(spark: SparkSession, path: str | None, default_name: st
 class ChunkCache:
     """Cuts texts where no token can span the cut, and remembers what each chunk gave.
 
-    ``cuts`` finds such byte positions, and ``compute`` gives a value of type ``kind`` for each new
-    chunk. A full cache forgets the later half of its chunks, which are mostly the rarer ones.
+    ``cuts`` finds such byte positions, and the results have the type ``kind``. A full cache
+    forgets the later half of its chunks, which are mostly the rarer ones.
     """
 
-    def __init__(
-        self,
-        cuts: Callable[[np.ndarray], np.ndarray],
-        compute: Callable[[list[str]], Iterable],
-        kind: pa.DataType,
-    ) -> None:
-        self._cuts, self._compute = cuts, compute
+    def __init__(self, cuts: Callable[[np.ndarray], np.ndarray], kind: pa.DataType) -> None:
+        self._cuts = cuts
         self._chunks, self._results = pa.array([], pa.large_string()), pa.array([], kind)
 
-    def lookup(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The result for every chunk in order, and the bounds of each text's chunks."""
+    def lookup(
+        self, texts: pa.Array, compute: Callable[[list[str]], Iterable]
+    ) -> tuple[pa.Array, np.ndarray]:
+        """Every chunk's result, from ``compute`` if it is new, and the bounds of each text's."""
         data, bounds = flat_bytes(texts)
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[bounds] = is_edge[self._cuts(data)] = True
@@ -58,7 +58,7 @@ class ChunkCache:
             known //= 2
         # Values are numbered as they first appear, so the known chunks keep their numbers.
         both = pa.concat_arrays([self._chunks[:known], strings_of(data, edges)]).dictionary_encode()
-        new = pa.array(self._compute(both.dictionary[known:].to_pylist()), self._results.type)
+        new = pa.array(compute(both.dictionary[known:].to_pylist()), self._results.type)
         self._chunks = both.dictionary
         self._results = pa.concat_arrays([self._results[:known], new])
         return self._results.take(both.indices[known:]), np.searchsorted(edges, bounds)

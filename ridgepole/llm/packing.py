@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ridgepole.functions.sql import literal
 from ridgepole.llm.batches import bounds_of, map_tasks, store
 from ridgepole.llm.byte_bpe import ByteBpe
-from ridgepole.llm.chunks import CHUNK_SLICE_BYTES, broadcast_vocabulary
+from ridgepole.llm.chunks import CHUNK_SLICE_BYTES, broadcast_vocabulary, vocabulary_path
 from ridgepole.llm.documents import texts_of
 from ridgepole.runtime import collect_at_most, small_table
 
@@ -42,13 +42,13 @@ def cut_pieces(
     and ``ids`` (little-endian 32-bit integers). All pieces but a document's first are full.
     A null or empty text gives one piece with just the end id; a repeated row is cut again.
     """
-    definition = broadcast_vocabulary(docs.sparkSession, tokenizer_path, "byte_bpe_50k.json")
+    path = tokenizer_path or vocabulary_path("byte_bpe_50k.json")
+    definition = broadcast_vocabulary(docs.sparkSession, path)
 
     def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         tokenizer = ByteBpe(definition.value)
-        cache = tokenizer.new_cache()
         for part in slices:
-            ids, bounds = tokenizer.encode(part["text"], cache)
+            ids, bounds = tokenizer.encode(part["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             row = np.repeat(np.arange(len(part)), counts)

@@ -13,7 +13,12 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from ridgepole.llm.batches import map_tasks, run_sums
-from ridgepole.llm.chunks import CHUNK_SLICE_BYTES, ChunkCache, broadcast_vocabulary
+from ridgepole.llm.chunks import (
+    CHUNK_SLICE_BYTES,
+    ChunkCache,
+    broadcast_vocabulary,
+    vocabulary_path,
+)
 from ridgepole.llm.documents import texts_of
 
 # How SentencePiece writes a space, and how far below its worst piece it scores unknown characters.
@@ -29,16 +34,17 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     or end tokens. A file trained for BPE is also read as a unigram vocabulary, so there the count
     can differ from what merging would give.
     """
-    model = broadcast_vocabulary(docs.sparkSession, model_path, "piece_bpe_32k.model")
+    path = model_path or vocabulary_path("piece_bpe_32k.model")
+    model = broadcast_vocabulary(docs.sparkSession, path)
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
         processor = SentencePieceProcessor(model_proto=model.value)
-        counter = UnigramCounter.of(processor)
-        cache = ChunkCache(_before_spaces, partial(map, counter.count), pa.int64())
+        count_each = partial(map, UnigramCounter.of(processor).count)
+        cache = ChunkCache(_before_spaces, pa.int64())
         for part in slices:
             texts = part["text"].to_pylist()
             normal = [processor.normalize(text).replace(SPACE_MARK, " ") for text in texts]
-            counts, bounds = cache.lookup(pa.array(normal, pa.large_string()))
+            counts, bounds = cache.lookup(pa.array(normal, pa.large_string()), count_each)
             n_bytes = [len(text.encode()) for text in texts]
             yield [part["doc_id"], run_sums(counts.to_numpy(), bounds), n_bytes]
 

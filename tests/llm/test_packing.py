@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from ridgepole.llm import chunks
 from ridgepole.llm.byte_bpe import ByteBpe
 from ridgepole.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_bins
 from tests.llm.samples import bag, documents, odd_rows, prose
@@ -33,17 +34,23 @@ def ids_of(definition):
 
 
 @pytest.fixture(scope="module")
-def cache(definition):
-    return ByteBpe(definition).new_cache()
+def by_words(definition):
+    return ByteBpe(definition)
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
-def test_tokenizing_by_words_gives_the_ids_of_the_whole_text(ids_of, cache, texts):
-    ids, bounds = ByteBpe.encode(pa.array(texts, pa.string()), cache)
+def test_tokenizing_by_words_gives_the_ids_of_the_whole_text(ids_of, by_words, texts):
+    ids, bounds = by_words.encode(pa.array(texts, pa.string()))
     assert [ids[s:e].tolist() for s, e in zip(bounds, bounds[1:])] == list(map(ids_of, texts))
 
 
+def test_a_full_cache_changes_no_id(ids_of, by_words, monkeypatch):
+    monkeypatch.setattr(chunks, "_CACHE_BYTES", 2_000)
+    for text in (prose(seed, 200) for seed in range(5)):
+        assert by_words.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_cannot_be_cut_at_words_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         ByteBpe(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_bytes())
