@@ -50,7 +50,9 @@ class ChunkCache:
         """Every chunk's result, from ``compute`` if it is new, and the bounds of each text's."""
         data, bounds = flat_bytes(texts)
         is_edge = np.zeros(len(data) + 1, bool)
-        is_edge[bounds] = is_edge[self._cuts(data)] = True
+        is_edge[bounds], cuts = True, self._cuts(data)
+        # A cut before a text's last byte may have been judged by the first byte of the next text.
+        is_edge[cuts[~is_edge[cuts + 1]]] = True
         edges = np.flatnonzero(is_edge)
 
         known = len(self._chunks)

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -38,6 +38,7 @@ def by_words(definition):
     return ByteBpe(definition)
 
 
+@example(["\n\n", "a"])
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), max_size=4))
 def test_tokenizing_by_words_gives_the_ids_of_the_whole_text(ids_of, by_words, texts):
