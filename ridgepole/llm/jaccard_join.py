@@ -12,8 +12,8 @@ on its texts. No link is missed, yet a large group of near copies never yields a
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from fractions import Fraction
 from functools import partial
 from itertools import groupby
 
@@ -29,6 +29,7 @@ from ridgepole.llm.documents import repeat_rows, row_key, texts_of
 from ridgepole.llm.parity_sketches import Similarity, bit_sketch, folded, hamming
 
 _SETS = "doc_id long, row_key binary, size long, digest binary, sketch binary, keys array<long>"
+_CLOSE_PAIRS = "a long, b long, has_more boolean"
 _PARTNER_GROWTH = 16
 _BLOCK_WORDS = 2**19
 
@@ -46,27 +47,22 @@ def find_near_copies(
     ``component_size``, ``kept`` (true for one row of each group, which has that id) and
     ``row_key``. Every row is a document, whether or not its id repeats; null ids count as largest.
     """
-    similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
-    texts = texts_of(docs, row_key())
+    similarity = Similarity.of(shingle_words, threshold)
     with stored_steps(docs.sparkSession) as keep:
-        sets = map_slices(texts, partial(_sketch, similarity), _SETS)
-        sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
-        buckets = store(_buckets(sets))
-        candidates = store(_candidates(sets, buckets, texts))
-
+        sets, buckets, candidates = _bucketed(docs, similarity)
         others = buckets.where("node != pivot")
         stars = _within_bound(others.select("pivot", "node"), candidates, similarity)
-        roots = connected_components(_verified(stars, candidates, similarity))
+        roots = connected_components(_verified(stars, candidates, similarity).select("a", "b"))
 
         members = store(_linkable(others.where("members > 2"), candidates, similarity, tile_rows))
         partners, unfinished = _PARTNER_GROWTH, True
         while unfinished:
             tiles = _tiles(members, roots, candidates, tile_rows)
             search = partial(_search_tiles, similarity, partners)
-            pairs = store(map_records(tiles, search, "a long, b long, has_more boolean"))
+            pairs = store(map_records(tiles, search, _CLOSE_PAIRS))
             links = store(_verified(pairs.select("a", "b").distinct(), candidates, similarity))
             if not links.isEmpty():
-                roots = connected_components(roots.union(links))
+                roots = connected_components(roots.union(links.select("a", "b")))
             unfinished = not pairs.where("has_more").isEmpty()
             partners *= _PARTNER_GROWTH
         return keep(_verdicts(sets, roots))
@@ -78,6 +74,48 @@ def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
     return repeat_rows(docs, kept, F.lit(1))
 
 
+def find_links(
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_rows: int = 256
+) -> tuple[DataFrame, DataFrame]:
+    """The join in full, where its groups are not enough: every link between different sets.
+
+    A set is named by the smallest id that has it. The first table has ``set_id``, ``other_id``
+    and their ``jaccard`` similarity. The second gives each row's ``doc_id``, ``set_id`` and
+    ``n_links``, the number of other rows that it links with. Sets, odd rows and settings are as in
+    ``find_near_copies``; unlike there, many near copies of one text cost all their pairs.
+    """
+    similarity = Similarity.of(shingle_words, threshold)
+    with stored_steps(docs.sparkSession) as keep:
+        sets, buckets, candidates = _bucketed(docs, similarity)
+        members = store(_linkable(buckets, candidates, similarity, tile_rows))
+        ungrouped = sets.selectExpr("node", "node AS root").limit(0)
+        tiles = _tiles(members, ungrouped, candidates, tile_rows)
+        pairs = map_records(tiles, partial(_search_tiles, similarity, math.inf), _CLOSE_PAIRS)
+        links = _verified(pairs.select("a", "b").distinct(), candidates, similarity)
+        classes = store(_classes(sets).withColumn("set_id", F.col("first.doc_id")))
+        links = store(_beside(links, classes, "set_id", "rows"))
+
+        ends = links.selectExpr("stack(2, a, b_rows, b, a_rows) AS (node, rows)")
+        near = ends.groupBy("node").agg(F.sum("rows").alias("near"))
+        counted = sets.join(store(classes.join(near, "node", "left")), "digest", "left").selectExpr(
+            "doc_id",
+            "coalesce(set_id, doc_id) AS set_id",
+            "coalesce(rows - 1, 0) + coalesce(near, 0) AS n_links",
+        )
+        ids = "array_sort(array(a_set_id, b_set_id))"
+        named = links.selectExpr(f"{ids}[0] AS set_id", f"{ids}[1] AS other_id", "jaccard")
+        return keep(named), keep(counted)
+
+
+def _bucketed(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's set as a numbered ``node``, their ``_buckets`` and the ``_candidates``."""
+    texts = texts_of(docs, row_key())
+    sets = map_slices(texts, partial(_sketch, similarity), _SETS)
+    sets = store(sets.withColumn("node", F.monotonically_increasing_id()))
+    buckets = store(_buckets(sets))
+    return sets, buckets, store(_candidates(sets, buckets, texts))
+
+
 def _sketch(similarity: Similarity, ids: pa.Array, texts: pa.Array, row_keys: pa.Array) -> list:
     figures = (
         (len(found), xxhash.xxh3_128_digest(found), bit_sketch(found), similarity.join_keys(found))
@@ -112,10 +150,11 @@ def _candidates(sets: DataFrame, buckets: DataFrame, texts: DataFrame) -> DataFr
 
 def _beside(pairs: DataFrame, candidates: DataFrame, *columns: str) -> DataFrame:
     """Pairs of nodes ``a`` and ``b``, then the named columns of ``a``, then those of ``b``."""
+    kept = pairs.columns
     for side in "ab":
         named = [F.col(column).alias(f"{side}_{column}") for column in columns]
         pairs = pairs.join(candidates.select(F.col("node").alias(side), *named), side)
-    return pairs.select("a", "b", *(f"{side}_{column}" for side in "ab" for column in columns))
+    return pairs.select(*kept, *(f"{side}_{column}" for side in "ab" for column in columns))
 
 
 def _within_bound(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -131,13 +170,13 @@ def _within_bound(pairs: DataFrame, candidates: DataFrame, similarity: Similarit
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose sets really link."""
+    """The pairs whose sets really link, with their ``jaccard`` similarity."""
 
     def verify(a: pa.Array, b: pa.Array, *texts: pa.Array) -> list:
-        linked = list(map(similarity.links, *map(similarity.shingle_sets, texts)))
-        return [a.filter(linked), b.filter(linked)]
+        found = pa.array(map(similarity.link, *map(similarity.shingle_sets, texts)), pa.float64())
+        return [column.filter(found.is_valid()) for column in (a, b, found)]
 
-    return map_slices(_beside(pairs, candidates, "text"), verify, "a long, b long")
+    return map_slices(_beside(pairs, candidates, "text"), verify, "a long, b long, jaccard double")
 
 
 def _linkable(
@@ -218,13 +257,17 @@ def _search_tiles(similarity: Similarity, partners: int, records: Iterator[tuple
                 yield a, b, bool(found[i, -1] > partners)
 
 
-def _verdicts(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _classes(sets: DataFrame) -> DataFrame:
+    """Each distinct non-empty set: the ``node`` that stands for it, its ``rows`` and the first."""
     first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), "doc_id", "row_key", "node"))
-    classes = sets.where("size > 0").groupBy("digest").agg(
+    return sets.where("size > 0").groupBy("digest").agg(
         F.min("node").alias("node"), first.alias("first"), F.count("*").alias("rows")
     )
-    classes = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    classes = store(classes)
+
+
+def _verdicts(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    classes = _classes(sets).join(roots, "node", "left")
+    classes = store(classes.withColumn("root", F.coalesce("root", "node")))
     groups = classes.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
     labels = classes.select("digest", "root").join(store(groups.where("rows > 1")), "root")
     return sets.join(labels, "digest", "left").selectExpr(

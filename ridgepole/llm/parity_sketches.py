@@ -29,9 +29,12 @@ class Similarity:
     shingle_words: int
     threshold: Fraction
 
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
+    @classmethod
+    def of(cls, shingle_words: int, threshold: float) -> Similarity:
+        """The measure with the threshold as an exact fraction, so that ties at it do link."""
+        if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need a word, and the threshold must be in (0, 1]")
+        return cls(shingle_words, Fraction(threshold).limit_denominator(10**6))
 
     def shingle_sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Each text's distinct shingles as sorted hashes. Too few words make a single shingle."""
@@ -49,10 +52,13 @@ class Similarity:
         share, whole = self.threshold.as_integer_ratio()
         return (size + other_size) * (whole - share) // (whole + share)
 
-    def links(self, shingles: np.ndarray, others: np.ndarray) -> bool:
-        """Whether two non-empty sets reach the threshold."""
+    def link(self, shingles: np.ndarray, others: np.ndarray) -> float | None:
+        """The Jaccard similarity of two non-empty sets, or None if it is below the threshold."""
         difference = len(np.setxor1d(shingles, others, assume_unique=True))
-        return difference <= self.max_difference(len(shingles), len(others))
+        if difference > self.max_difference(len(shingles), len(others)):
+            return None
+        total = len(shingles) + len(others)
+        return (total - difference) / (total + difference)
 
     def join_keys(self, shingles: np.ndarray) -> np.ndarray:
         """Names of sketch cells, of which any set that links with this one has at least one.

@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
-from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -15,7 +14,7 @@ from hypothesis import strategies as st
 
 from ridgepole.llm import jaccard_join
 from ridgepole.llm.components import connected_components
-from ridgepole.llm.jaccard_join import find_near_copies
+from ridgepole.llm.jaccard_join import find_links, find_near_copies
 from ridgepole.llm.parity_sketches import Similarity, bit_sketch, folded, hamming
 from ridgepole.runtime import small_table
 from tests.llm.samples import bag, documents, edited, odd_rows, prose, words_of
@@ -31,18 +30,21 @@ def groups_of(nodes, links) -> list[set]:
     return list({id(members): members for members in group.values()}.values())
 
 
-def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
+def sets_and_links(rows: list[tuple], width: int, percent: int) -> tuple[list, list]:
     sets = []
     for _, text in rows:
         words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         count = max(len(words) - width + 1, bool(words))
         sets.append({tuple(words[i : i + width]) for i in range(count)})
-    links = [
+    return sets, [
         (i, j)
         for (i, a), (j, b) in combinations(enumerate(sets), 2)
         if a & b and 100 * len(a & b) >= percent * len(a | b)
     ]
-    results = Counter()
+
+
+def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
+    (sets, links), results = sets_and_links(rows, width, percent), Counter()
     for members in groups_of(range(len(rows)), links):
         first = min(members, key=lambda i: (rows[i][0] is None, rows[i][0]))
         for i in members:
@@ -55,10 +57,10 @@ def brute_force(rows: list[tuple], width: int, percent: int) -> Counter:
 def test_sketches_bound_the_difference_and_linked_sets_share_a_key(both, left, right, tenths, seed):
     hashes = np.random.default_rng(seed).integers(2**64, size=both + left + right, dtype=np.uint64)
     a, b = np.sort(hashes[: both + left]), np.sort(hashes[left:])
-    similarity = Similarity(3, Fraction(tenths, 10))
+    similarity = Similarity.of(3, tenths / 10)
     assert hamming(*folded([bit_sketch(a), bit_sketch(b)])) <= left + right
-    assert similarity.links(a, b) == (10 * both >= tenths * len(hashes))
-    if similarity.links(a, b):
+    assert bool(similarity.link(a, b)) == (10 * both >= tenths * len(hashes))
+    if similarity.link(a, b):
         assert set(similarity.join_keys(a)) & set(similarity.join_keys(b))
 
 
@@ -74,19 +76,40 @@ def test_components_of_long_paths_and_hubs_over_many_tasks(spark):
     assert sorted(found.collect()) == sorted(expected)
 
 
-@pytest.mark.parametrize(("width", "percent", "tile_rows"), [(3, 90, 256), (5, 80, 6)])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, tile_rows):
-    monkeypatch.setattr(jaccard_join, "_PARTNER_GROWTH", 2 if tile_rows < 10 else 16)
+def related_texts() -> list[str]:
+    """Near and exact copies, a shared passage, a drifting chain, and sizes across the bands."""
     texts = [edited(prose("hot", 130), 1 + i % 4, i) for i in range(60)] + [prose("hot", 130)] * 9
     texts += [prose("hot", 130).upper(), "One  TWO", "é", "É"]
     texts += [f"{prose('passage', 60)} {prose(i, 3 + i)}" for i in range(50)]
     texts += [" ".join(prose("drift", 900).split()[3 * i :][:70]) for i in range(40)]
     texts += [" ".join(prose("sizes", 400).split()[:size]) for size in range(1, 300, 7)]
+    return texts
+
+
+@pytest.mark.parametrize(("width", "percent", "tile_rows"), [(3, 90, 256), (5, 80, 6)])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, tile_rows):
+    monkeypatch.setattr(jaccard_join, "_PARTNER_GROWTH", 2 if tile_rows < 10 else 16)
+    texts = related_texts()
     ids = random.Random(0).sample(range(len(texts)), len(texts))
     rows = odd_rows() + list(zip(ids, texts))
     result = find_near_copies(documents(spark, rows), width, percent / 100, tile_rows)
     assert bag(result, *COLUMNS) == brute_force(rows, width, percent)
 
 
+def test_the_full_join_has_every_link_between_different_sets(spark):
+    rows = list(enumerate([*related_texts(), None, ""]))
+    sets, pairs = sets_and_links(rows, 5, 80)
+    first = [sets.index(found) if found else i for i, found in enumerate(sets)]
+    expected = {
+        (*sorted((first[i], first[j])), len(sets[i] & sets[j]) / len(sets[i] | sets[j]))
+        for i, j in pairs
+        if sets[i] != sets[j]
+    }
+    links, members = find_links(documents(spark, rows), tile_rows=6)
+    assert bag(links, "set_id", "other_id", "jaccard") == Counter(expected)
+    ends = Counter(end for pair in pairs for end in pair)
+    assert sorted(members.collect()) == [(i, first[i], ends[i]) for i, _ in rows]
+
+
 def test_no_documents(spark):
     assert find_near_copies(documents(spark, [])).count() == 0
