@@ -21,15 +21,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgepole.llm.batches import lists_of, map_slices, map_tasks, store
+from ridgepole.llm.batches import lists_of, map_tasks, store
+from ridgepole.llm.byte_bpe import ByteBpe
+from ridgepole.llm.chunks import broadcast_vocabulary
 from ridgepole.llm.documents import repeat_rows, row_key, texts_of, uniform
 from ridgepole.llm.domains import DomainClassifier
 from ridgepole.llm.words import Words
-from ridgepole.runtime import collect_at_most, small_table
+from ridgepole.runtime import small_table
 
 log = logging.getLogger(__name__)
 
-MAX_SOURCES = 500
+# The key of the weight that all sources without one of their own have together.
+OTHER_SOURCES = None
 
 _SCORED = "doc_id long, source string, n_tokens long, posteriors array<double>, row_key binary"
 _REPORT = "kind string, name string, available double, target double, expected double"
@@ -47,7 +50,7 @@ class MixTargets:
     """
 
     domain_weights: Mapping[str, float]
-    source_weights: Mapping[str, float]
+    source_weights: Mapping[str | None, float]
     size: float = 1.0
     max_rate: float = 4.0
 
@@ -70,52 +73,56 @@ class Mix:
         return repeat_rows(docs, drawn, F.col("copies"))
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> dict[str, float]:
-    """Each source's number of documents to a power. Below 1, that favours the small sources."""
-    sizes = collect_at_most(docs.groupBy(_source()).count(), MAX_SOURCES, "sources")
-    return {source: size**exponent for source, size in sizes}
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, named: int = 200) -> dict:
+    """Each source's number of documents to a power. Below 1, that favours the small sources.
+
+    Sources beyond the ``named`` largest count as one, ``OTHER_SOURCES``.
+    """
+    sizes = docs.groupBy(_source()).count()
+    largest = dict(sizes.orderBy(F.desc("count"), "source").take(named))
+    if len(largest) == named:
+        largest[OTHER_SOURCES] = docs.count() - sum(largest.values())
+    return {source: size**exponent for source, size in largest.items()}
 
 
 def fit_mix(
     docs: DataFrame,
     classifier: DomainClassifier,
     targets: MixTargets,
+    tokenizer_path: str | None = None,
     seed: int = 42,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Mix:
-    """Fit a sampling rate for each document, which needs a ``source``. Tokens are words.
+    """Fit a sampling rate for each document, which needs a ``source``.
 
+    Tokens are those of a byte-level BPE file if one is given, and else words, which costs far less.
     ``rates`` has ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` (in the classifier's order),
     ``row_key``, ``rate``, and ``copies``: the rate rounded up or down by a seeded hash of the row.
-    Documents without words get rate 0. Fitting ends when no total is further from its target than
+    Documents without tokens get rate 0. Fitting ends when no total is further from its target than
     ``tolerance`` of the whole mix. Targets out of reach get the closest mix, with a warning.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(classifier)
-
-    def score(ids: pa.Array, texts: pa.Array, sources: pa.Array, keys: pa.Array) -> list:
-        words = Words(texts)
-        found = shared.value.posteriors(words)
-        posteriors = lists_of(found.ravel(), np.arange(len(ids) + 1) * found.shape[1])
-        return [ids, sources, words.counts, posteriors, keys]
-
-    scored = store(map_slices(texts_of(docs, _source(), row_key()), score, _SCORED))
-    sources = ()
-    if targets.source_weights:
-        present = scored.where("n_tokens > 0").select("source").distinct()
-        sources = tuple(sorted(r.source for r in collect_at_most(present, MAX_SOURCES, "sources")))
-    kinds = {
-        "corpus": (("",), {"": 1.0}),
-        "domain": (classifier.domains, targets.domain_weights),
-        "source": (sources, targets.source_weights),
-    }
-    names = [(kind, name) for kind, (members, _) in kinds.items() for name in members]
-    shares = np.concatenate([_shares(*kind) for kind in kinds.values()])
+    definition = tokenizer_path and broadcast_vocabulary(spark, tokenizer_path)
+
+    def score(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        tokenizer = definition and ByteBpe(definition.value)
+        for ids, texts, sources, keys in (part.columns for part in slices):
+            words = Words(texts)
+            tokens = np.diff(tokenizer.encode(texts)[1]) if tokenizer else words.counts
+            found = shared.value.posteriors(words)
+            posteriors = lists_of(found.ravel(), np.arange(len(ids) + 1) * found.shape[1])
+            yield [ids, sources, tokens, posteriors, keys]
+
+    scored = store(map_tasks(texts_of(docs, _source(), row_key()), score, _SCORED))
+    sources = tuple(sorted(targets.source_weights.keys() - {OTHER_SOURCES}))
+    kinds = {"corpus": [""], "domain": classifier.domains, "source": [*sources, OTHER_SOURCES]}
+    names = [(kind, name) for kind, members in kinds.items() for name in members]
 
     descent = _Descent(sources, targets.size, targets.max_rate)
     gram = _summed(scored, descent.gram, len(names) ** 2).reshape(len(names), -1)
-    goals = shares * targets.size * gram[0, 0]
+    goals = _shares(names, gram[0], targets) * targets.size * gram[0, 0]
     descent, totals = _descend(scored, descent, gram, goals, tolerance, max_steps)
 
     rated = map_tasks(scored, descent.with_rates, f"{_SCORED}, rate double")
@@ -153,7 +160,7 @@ class _Descent:
         posteriors = part["posteriors"].flatten().to_numpy()
         posteriors = posteriors.reshape(len(part), len(posteriors) // len(part))
         source = pc.index_in(part["source"], pa.array(self.sources, part["source"].type))
-        is_source = source.fill_null(-1).to_numpy()[:, None] == np.arange(len(self.sources))
+        is_source = np.eye(len(self.sources) + 1)[source.fill_null(-1).to_numpy()]
         return np.hstack((np.ones((len(part), 1)), posteriors, is_source))
 
     def _replay(self, memberships: np.ndarray) -> np.ndarray:
@@ -205,9 +212,15 @@ def _task_sums(figures: Callable, size: int, slices: Iterator[pa.RecordBatch]) -
     yield [np.flatnonzero(total), total[total != 0]]
 
 
-def _shares(names: Sequence[str], weights: Mapping[str, float]) -> np.ndarray:
-    wanted = np.array([weights.get(name, 0.0) for name in names], float)
-    return wanted / wanted.sum() if wanted.any() else np.full(len(names), np.nan)
+def _shares(names: Sequence[tuple], available: np.ndarray, targets: MixTargets) -> np.ndarray:
+    """The target share of each membership; NaN for those of a kind that is left free."""
+    shares = np.array([1.0 if kind == "corpus" else np.nan for kind, _ in names])
+    for kind, weights in (("domain", targets.domain_weights), ("source", targets.source_weights)):
+        places = [place for place, (own, _) in enumerate(names) if own == kind]
+        wanted = np.array([weights.get(names[i][1], 0) * (available[i] > 0) for i in places])
+        if wanted.any():
+            shares[places] = wanted / wanted.sum()
+    return shares
 
 
 def _source() -> Column:

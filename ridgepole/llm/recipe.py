@@ -9,18 +9,24 @@ from ridgepole.llm.domains import fit_domains
 from ridgepole.llm.mixing import Mix, MixTargets, fit_mix, tempered_weights
 
 LOW_QUALITY = "low_quality"
-# Shares of the tokens: good prose by language, and a little of everything else.
-DOMAIN_WEIGHTS = {"en": 0.52, "de": 0.17, "fr": 0.17, "es": 0.11, LOW_QUALITY: 0.03}
+# Shares of the tokens: good prose by language, and a little of everything of low quality.
+LANGUAGE_WEIGHTS = {"en": 0.52, "de": 0.17, "fr": 0.17, "es": 0.11}
+DOMAIN_WEIGHTS = LANGUAGE_WEIGHTS | {LOW_QUALITY: 0.03}
 
 
 def domain_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The ``domain`` of each document with a ``quality`` label: its ``lang``, if that is not 0."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
-    labelled = docs.select("doc_id", "lang").join(verdicts, "doc_id")
-    return labelled.selectExpr("doc_id", f"if(quality = 0, '{LOW_QUALITY}', lang) AS domain")
+    domain = F.when(F.col("quality") == 0, LOW_QUALITY)
+    domain = domain.when(~F.col("lang").isin(*LANGUAGE_WEIGHTS), "other").otherwise(F.col("lang"))
+    return docs.select("doc_id", "lang").join(verdicts, "doc_id").withColumn("domain", domain)
 
 
 def standard_mix(docs: DataFrame, labels: DataFrame, size: float, max_rate: float) -> Mix:
-    """Mix to ``DOMAIN_WEIGHTS``, with each source weighted by the root of its documents."""
-    targets = MixTargets(DOMAIN_WEIGHTS, tempered_weights(docs), size, max_rate)
-    return fit_mix(docs, fit_domains(docs, domain_labels(docs, labels)), targets)
+    """Mix to ``DOMAIN_WEIGHTS``, with each source weighted by the root of its documents.
+
+    If no labelled document has one of the weighted languages, only the sources are mixed.
+    """
+    classifier = fit_domains(docs, domain_labels(docs, labels))
+    weights = DOMAIN_WEIGHTS if LANGUAGE_WEIGHTS.keys() & classifier.domains else {}
+    return fit_mix(docs, classifier, MixTargets(weights, tempered_weights(docs), size, max_rate))

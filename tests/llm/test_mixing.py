@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,8 @@ import pyarrow as pa
 import pytest
 
 from ridgepole.llm.domains import fit_domains
-from ridgepole.llm.mixing import MixTargets, fit_mix, tempered_weights
+from ridgepole.llm.mixing import OTHER_SOURCES, MixTargets, fit_mix, tempered_weights
+from ridgepole.llm.packing import cut_pieces
 from ridgepole.llm.words import Words
 from tests.llm.samples import bag, documents, odd_rows, prose
 
@@ -43,7 +45,7 @@ def test_posteriors_are_right_on_unseen_texts_and_the_priors_without_evidence(cl
 
 def test_expected_tokens_meet_domain_and_source_targets_at_once(docs, classifier):
     domains = {"en": 2, "de": 2, "fr": 1, "absent": 9}
-    targets = MixTargets(domains, {"hot": 2, "small": 1, "": 1}, 0.9)
+    targets = MixTargets(domains, {"hot": 2, OTHER_SOURCES: 1, "": 1}, 0.9)
     mix = fit_mix(docs, classifier, targets)
     rates = mix.rates.toPandas()
     budget, expected = 0.9 * rates.n_tokens.sum(), rates.rate * rates.n_tokens
@@ -68,6 +70,13 @@ def test_a_target_out_of_reach_gets_all_there_is_and_a_warning(docs, classifier,
     assert "misses a target" in caplog.text
 
 
+def test_tokens_can_be_those_that_packing_will_see(docs, classifier):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    rates = fit_mix(docs, classifier, MixTargets({}, {}), path).rates
+    pieces = cut_pieces(docs).selectExpr("doc_id", "length - 1 AS n_tokens")
+    assert bag(rates, "doc_id", "n_tokens") == bag(pieces, "doc_id", "n_tokens")
+
+
 def test_odd_rows_and_no_rows(spark, classifier):
     docs = documents(spark, odd_rows())
     unlabelled = fit_domains(docs, docs.selectExpr("doc_id", "lang AS domain"))
@@ -82,5 +91,6 @@ def test_odd_rows_and_no_rows(spark, classifier):
 
 def test_tempering_and_impossible_targets(docs):
     assert tempered_weights(docs) == {"hot": 1800**0.5, "small": 600**0.5, "": 600**0.5}
+    assert tempered_weights(docs, 1, named=1) == {"hot": 1_800, OTHER_SOURCES: 1_200}
     with pytest.raises(ValueError, match="size"):
         MixTargets({}, {}, size=2, max_rate=1)
