@@ -28,6 +28,7 @@ FURNITURE_WORDS = frozenset(
 _MAX_LINK_SHARE = 0.6
 _TEMPLATE_WEIGHT = 0.05
 _CONTENT_BONUS = 4
+_MIN_CONTINUATION = 0.15
 # A text among varying ones is part of the template only if this many pages all have it.
 _MIN_PAGES_AMONG_PROSE = 5
 
@@ -51,12 +52,7 @@ def main_text(page: Term) -> str:
     _prune(page, in_content=False)
     if not page.children:
         return ""
-    path = max(_boxes([page]), key=_score)
-    while len(path) > 1 and path[-1].repeated:
-        path = path[:-1]
-    body = next((term for term in reversed(path) if _tag(term) == "article"), path[-1])
-
-    texts = _texts(body)
+    texts = _texts(*_body(page))
     # Where most is constant, the pages are copies of one article and tell nothing of a template.
     constant = sum(len(text.block.text) for text in texts if text.is_constant)
     are_copies = 2 * constant > sum(len(text.block.text) for text in texts)
@@ -80,7 +76,7 @@ def _words(label: str) -> frozenset[str]:
 
 def _prune(term: Term, in_content: bool) -> None:
     """Remove the furniture below a term, and the elements that this leaves empty."""
-    in_content = in_content or not CONTENT_WORDS.isdisjoint(_words(term.label))
+    in_content = in_content or _is_content(term)
     kept = []
     for child in term.children:
         if not child.slot:
@@ -112,6 +108,23 @@ def _is_prose(term: Term) -> bool:
     return tag in PROSE_TAGS or term.repeated and is_part
 
 
+def _body(page: Term) -> list[Term]:
+    """The best box, widened to its article element or to the like boxes that continue it."""
+    path = max(_boxes([page]), key=_score)
+    while len(path) > 1 and path[-1].repeated:
+        path = path[:-1]
+    articles, best = [term for term in path if _tag(term) == "article"], path[-1]
+    if articles or best is page:
+        return articles[-1:] or [page]
+    alike = (term for term in path[-2].children if term.label == best.label)
+    least = 0 if _is_content(best) else _MIN_CONTINUATION * _prose(best)
+    return [term for term in alike if _prose(term) >= least]
+
+
+def _is_content(term: Term) -> bool:
+    return not CONTENT_WORDS.isdisjoint(_words(term.label))
+
+
 def _boxes(path: list[Term]) -> Iterator[list[Term]]:
     """The way from the root to each element that could be the body."""
     if _tag(path[-1]) not in PROSE_TAGS:
@@ -123,7 +136,7 @@ def _boxes(path: list[Term]) -> Iterator[list[Term]]:
 
 def _score(path: list[Term]) -> float:
     box = path[-1]
-    is_marked = any(not CONTENT_WORDS.isdisjoint(_words(term.label)) for term in path)
+    is_marked = any(map(_is_content, path))
     has_headline = any(_tag(child) == "h1" for child in box.children)
     return _prose(box) / len(box.sources) * _CONTENT_BONUS ** (is_marked + has_headline)
 
@@ -136,10 +149,10 @@ def _prose(term: Term) -> float:
     return sum(_prose(child) for child in term.children if _is_prose(child))
 
 
-def _texts(term: Term) -> list[_Text]:
-    """The blocks below a term in page order, with what their slots say about them."""
+def _texts(*terms: Term) -> list[_Text]:
+    """The blocks below some terms in page order, with what their slots say about them."""
     texts = []
-    for parent in term.walk():
+    for parent in (below for term in terms for below in term.walk()):
         for child in parent.children:
             if slot := child.slot:
                 tag, is_menu = _tag(parent), slot.link_chars > _MAX_LINK_SHARE * slot.chars

@@ -34,6 +34,8 @@ LAYOUTS = {
         <div class="xv">{first}</div><div class="pw">Get our letter every week.</div>
         <div class="xv">{rest}</div></div><div class="mm">{comments}</div>
         <div class="zz">{legal}</div>""",
+    "split": """<div class="b7"><h1>{title}</h1><div class="part1">{most}</div>
+        <div class="promo">{noise}</div><div class="part2">{last}</div></div><div>{noise}</div>""",
     "table": """<table><tr><td colspan=2>Welcome to the site<tr><td>{menu}<td><h2>{title}</h2>
         {first}{rest}<tr><td colspan=2>{legal}</table>""",
 }
@@ -47,6 +49,8 @@ def page_of(layout: str, number: int) -> tuple[str, str]:
         title=blocks[0],
         first=f"<p>{blocks[1]}</p>",
         rest="".join(f"<p>{block}</p>" for block in blocks[2:]),
+        most="".join(f"<p>{block}</p>" for block in blocks[1:-1]),
+        last=f"<p>{blocks[-1]}</p>",
         menu="".join(f'<li><a href="/{i}">{prose(i, 2)}</a>' for i in range(4 + number % 2)),
         comments="".join(f"<div class=c><h4>reader{number}</h4><p>{r}</div>" for r in remarks),
         noise=prose(("noise", number), 12),
