@@ -76,14 +76,15 @@ def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without the setting gets a temporary folder; a cluster has to name one.
+    A local session without the setting gets a folder that lasts until it ends; a cluster has to
+    name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="ridgepole-")
+        folder = files.new_temporary_folder(spark, Path(tempfile.gettempdir()).resolve().as_uri())
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
