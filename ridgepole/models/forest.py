@@ -109,11 +109,12 @@ def cross_validate_forests(rows: VectorRows, candidates: Sequence[ForestSettings
         tree_count, depth = map(max, zip(*((s.tree_count, s.depth) for s in family)))
         largest = _regressor(replace(family[0], tree_count=tree_count, max_depth=depth))
         nodes = _nodes(largest.fit(rows.vectors.where(f"fold != {fold}")), rows)
-        predict = partial(predict_each, [_cut(nodes, settings) for settings in family])
-        held = rows.vectors.where(f"fold = {fold}")
-        held = held.withColumn("outputs", model_column(spark, rows.layout, predict))
-        errors = {f"e{i}": f"sqrt(avg(pow(outputs[{i}] - label, 2)))" for i in range(len(family))}
-        return dict(zip(family, aggregate(held, **errors).first()))
+        return {settings: held_error(_cut(nodes, settings), fold) for settings in family}
+
+    def held_error(trees: Trees, fold: int) -> float:
+        outputs = model_column(spark, rows.layout, partial(predict_each, [trees]))
+        held = rows.vectors.where(f"fold = {fold}").withColumn("output", outputs[0])
+        return aggregate(held, rmse="sqrt(avg(pow(output - label, 2)))").first().rmse
 
     fits = [partial(held_errors, family, k) for family in families.values() for k in rows.folds]
     found = concurrently(spark, fits, _CONCURRENT_FITS)
