@@ -36,8 +36,8 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens in its best unigram segmentation."""
-    return count_tokens(load_corpus_table(spark, data_dir, "documents"))
+    """Each document's tokens in its best unigram segmentation, and by the model's own rules."""
+    return count_tokens(load_corpus_table(spark, data_dir, "documents"), check=True)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

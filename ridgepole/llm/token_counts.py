@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping
-from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -25,33 +25,69 @@ from ridgepole.llm.documents import texts_of
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
+_SCORE_STEPS = 1024
+# Merged pieces rank after the 256 bytes that they are made of.
+_FIRST_MERGE_RANK = 257
+# Protobuf fields that, appended to a model, stop its normaliser from adding or removing spaces.
+_KEEP_SPACES = b"\x1a\x04\x18\x00\x20\x00"
 
-def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and ``n_bytes``; null or empty text has none.
+
+def count_tokens(docs: DataFrame, model_path: str | None = None, check: bool = False) -> DataFrame:
+    """Each document's ``doc_id`` and ``n_tokens``; null or empty text has none.
 
     The SentencePiece file supplies the normalisation, pieces and scores. The count is that of the
     best-scoring segmentation, as a unigram tokenizer with this vocabulary gives it, without start
-    or end tokens. A file trained for BPE is also read as a unigram vocabulary, so there the count
-    can differ from what merging would give.
+    or end tokens. A file trained for BPE is read as a unigram vocabulary too, which gives close
+    to, but not exactly, what merging gives. ``check`` adds the file's own ``n_model_tokens``.
     """
     path = model_path or vocabulary_path("piece_bpe_32k.model")
     model = broadcast_vocabulary(docs.sparkSession, path)
+    names = ["n_tokens", "n_model_tokens"][: 1 + check]
 
     def count(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        processor = SentencePieceProcessor(model_proto=model.value)
-        count_each = partial(map, UnigramCounter.of(processor).count)
-        cache = ChunkCache(_before_spaces, pa.int64())
+        whole = SentencePieceProcessor(model_proto=model.value)
+        by_word = SentencePieceProcessor(model_proto=model.value + _KEEP_SPACES)
+        counter = UnigramCounter.of(whole)
+        cache = ChunkCache(_before_spaces, pa.list_(pa.int64(), len(names)))
+
+        def count_words(words: list[str]) -> Iterator[tuple]:
+            own = [map(len, by_word.encode(words, num_threads=1))] if check and words else []
+            return zip(map(counter.count, words), *own)
+
         for part in slices:
-            texts = part["text"].to_pylist()
-            normal = [processor.normalize(text).replace(SPACE_MARK, " ") for text in texts]
-            counts, bounds = cache.lookup(pa.array(normal, pa.large_string()), count_each)
-            n_bytes = [len(text.encode()) for text in texts]
-            yield [part["doc_id"], run_sums(counts.to_numpy(), bounds), n_bytes]
+            normal = [whole.normalize(t).replace(SPACE_MARK, " ") for t in part["text"].to_pylist()]
+            counts, bounds = cache.lookup(pa.array(normal, pa.large_string()), count_words)
+            columns = counts.flatten().to_numpy().reshape(-1, len(names)).T
+            yield [part["doc_id"], *(run_sums(column, bounds) for column in columns)]
 
-    schema = "doc_id long, n_tokens long, n_bytes long"
+    schema = ", ".join(f"{name} long" for name in ["doc_id", *names])
     return map_tasks(texts_of(docs), count, schema, CHUNK_SLICE_BYTES)
 
 
+def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
+    """A model's ordinary pieces, with plain spaces for its space marks, and their scores."""
+    special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
+    return {
+        model.id_to_piece(i).replace(SPACE_MARK, " "): model.get_score(i)
+        for i in range(model.get_piece_size())
+        if not any(test(i) for test in special)
+    }
+
+
+def log_probabilities(scores: Mapping[str, float]) -> Mapping[str, float]:
+    """Unigram scores as they are, or for the whole-number ranks of BPE, those of Zipf's law.
+
+    The latter are rounded to a binary fraction, so that sums are exact and ties stay ties.
+    """
+    if not all(score.is_integer() for score in scores.values()):
+        return scores
+    ranked, total = sorted(scores, key=scores.get, reverse=True), math.log(len(scores)) + 1
+    return {
+        piece: -round(math.log(rank * total) * _SCORE_STEPS) / _SCORE_STEPS
+        for rank, piece in enumerate(ranked, _FIRST_MERGE_RANK)
+    }
+
+
 class UnigramCounter:
     """Counts the pieces of a text's best segmentation, by the rules of unigram tokenizers.
 
@@ -71,17 +107,11 @@ class UnigramCounter:
 
     @classmethod
     def of(cls, model: SentencePieceProcessor) -> UnigramCounter:
-        """The counter for a model's ordinary pieces, with plain spaces for its space marks."""
-        ids = range(model.get_piece_size())
-        special = (model.is_unknown, model.is_control, model.is_unused, model.is_byte)
-        scores = {
-            model.id_to_piece(i).replace(SPACE_MARK, " "): model.get_score(i)
-            for i in ids
-            if not any(test(i) for test in special)
-        }
+        """The counter for a model's vocabulary."""
+        scores = log_probabilities(piece_scores(model))
         if any(re.search("[^ ] ", piece) for piece in scores):
             raise ValueError("Expected a vocabulary whose pieces do not reach into the next word")
-        return cls(scores, any(map(model.is_byte, ids)))
+        return cls(scores, any(map(model.is_byte, range(model.get_piece_size()))))
 
     def count(self, text: str) -> int:
         """The number of tokens in a normalised text."""

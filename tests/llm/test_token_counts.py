@@ -6,12 +6,13 @@ import os
 from collections import Counter
 from pathlib import Path
 
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from ridgepole.llm.token_counts import UnigramCounter, count_tokens
+from ridgepole.llm.token_counts import UnigramCounter, count_tokens, log_probabilities, piece_scores
 from tests.llm.samples import SYLLABLES, bag, documents, odd_rows, prose
 
 BYTE_PIECES = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
@@ -38,28 +39,36 @@ def test_of_equal_scores_the_longer_last_piece_wins():
 
 def test_documents_count_as_when_they_are_tokenized_whole(spark):
     model = SentencePieceProcessor(model_proto=model_bytes())
-    pieces = [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
-    tokenizer = Unigram(pieces, 0, byte_fallback=True)
+    scores = log_probabilities(piece_scores(model))
+    pieces = [(piece.replace(" ", "▁"), score) for piece, score in scores.items()]
+    tokenizer = Unigram([("<unk>", 0.0), *BYTE_PIECES, *pieces], 0, byte_fallback=True)
     rows = odd_rows() + [(1, prose(1, 200, lang) + "  two\n ▁ x") for lang in SYLLABLES]
     expected = Counter(
-        (doc_id, len(tokenizer.tokenize(model.normalize(text or ""))), len((text or "").encode()))
-        for doc_id, text in rows
+        (doc_id, len(tokenizer.tokenize(model.normalize(text))), len(model.encode(text)))
+        for doc_id, text in ((doc_id, text or "") for doc_id, text in rows)
     )
-    assert bag(count_tokens(documents(spark, rows)), "doc_id", "n_tokens", "n_bytes") == expected
+    found = count_tokens(documents(spark, rows), check=True)
+    assert bag(found, "doc_id", "n_tokens", "n_model_tokens") == expected
+
+
+def test_ranks_read_as_probabilities_come_close_to_merging(medium_dir):
+    model = SentencePieceProcessor(model_proto=model_bytes())
+    text = " ".join(pd.read_parquet(f"{medium_dir}/documents.parquet").text[:100])
+    assert 0.97 < UnigramCounter.of(model).count(f" {text}") / len(model.encode(text)) <= 1
 
 
 def test_words_count_as_in_sentencepiece_when_it_reads_the_vocabulary_as_unigram():
     # The model type is field 3 of the trainer's settings, just before the vocabulary size.
     as_unigram = model_bytes().replace(b"\x18\x02\x20\x80\xfa\x01", b"\x18\x01\x20\x80\xfa\x01")
     model = SentencePieceProcessor(model_proto=as_unigram)
-    counter = UnigramCounter.of(model)
+    counter = UnigramCounter(piece_scores(model), byte_fallback=True)
     words = prose("words", 2_000).split()
     assert [counter.count(f" {word}") for word in words] == list(map(len, model.encode(words)))
 
 
 def test_bytes_that_are_not_utf8_count_as_a_replacement_character(spark):
-    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
-    assert count_tokens(docs).first().n_bytes == len("a\ufffd".encode())
+    docs = spark.sql("SELECT 1 AS doc_id, explode(array(string(X'61FF'), 'a\ufffd')) AS text")
+    assert count_tokens(docs).distinct().count() == 1
 
 
 def test_no_documents(spark):
