@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
-from ridgepole.llm.html_tokens import HEADINGS, Block
+from ridgepole.llm.html_tokens import HEADINGS, Block, Element
 from ridgepole.llm.wrappers import PROSE_TAGS, TEXT, Slot, Term
 
 # Tags, and words in classes, ids and roles, by which sites mark content and what surrounds it.
@@ -24,8 +24,15 @@ FURNITURE_WORDS = frozenset(
     "form fieldset search newsletter subscribe signup login "
     "comment comments commentlist reply replies respond responses discussion".split()
 )
+# How a box of furniture announces itself in its first text.
+FURNITURE_TITLE = re.compile(
+    r"[\W\d]*((reader |user )?comments?|replies|responses|leave a (comment|reply)"
+    r"|related( articles| posts| stories)?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 _MAX_LINK_SHARE = 0.6
+_LABEL_CHARS = 40
 _TEMPLATE_WEIGHT = 0.05
 _CONTENT_BONUS = 4
 _MIN_CONTINUATION = 0.15
@@ -40,7 +47,8 @@ class _Text(NamedTuple):
     is_menu: bool
 
     def is_noise(self, pages_are_copies: bool) -> bool:
-        return self.is_menu or self.is_constant and not pages_are_copies
+        in_menu = self.is_menu and (self.block.link_chars or len(self.block.text) < _LABEL_CHARS)
+        return bool(in_menu) or self.is_constant and not pages_are_copies
 
 
 def main_text(page: Term) -> str:
@@ -93,7 +101,8 @@ def _is_furniture(term: Term, in_content: bool) -> bool:
     if tag in FURNITURE_TAGS or "hidden" in term.sources[0].names:
         return True
     is_header = not HEADER_WORDS.isdisjoint(words)
-    if tag in HEADINGS or not is_header and FURNITURE_WORDS.isdisjoint(words):
+    is_named = is_header or not FURNITURE_WORDS.isdisjoint(words)
+    if tag in HEADINGS or not (is_named or _is_announced(term)):
         return False
     # A name can mislead, so it never condemns the headline or the main element.
     tags = set(map(_tag, term.walk()))
@@ -102,22 +111,31 @@ def _is_furniture(term: Term, in_content: bool) -> bool:
     return tags.isdisjoint({"main", *(HEADINGS if "header" in words else ["h1"])})
 
 
-def _is_prose(term: Term) -> bool:
-    tag = _tag(term)
-    is_part = tag == "section" or all(child.slot for child in term.children)
-    return tag in PROSE_TAGS or term.repeated and is_part
+def _is_announced(term: Term) -> bool:
+    """Whether every box that the term stands for starts with a title of furniture."""
+    if _tag(term) not in ("div", "section") or _is_content(term):
+        return False
+    firsts = (box.children[0] for box in term.sources)
+    titles = (f.children[0] if isinstance(f, Element) and f.tag in HEADINGS else f for f in firsts)
+    return all(isinstance(t, Block) and FURNITURE_TITLE.fullmatch(t.text) for t in titles)
+
+
+def _is_prose(term: Term, parent: Term) -> bool:
+    is_part = _tag(term) == "section" or all(child.slot for child in term.children)
+    return _tag(term) in PROSE_TAGS or is_part and len(term.sources) > len(parent.sources)
 
 
 def _body(page: Term) -> list[Term]:
     """The best box, widened to its article element or to the like boxes that continue it."""
     path = max(_boxes([page]), key=_score)
-    while len(path) > 1 and path[-1].repeated:
+    while len(path[-1].sources) > 1:
         path = path[:-1]
     articles, best = [term for term in path if _tag(term) == "article"], path[-1]
     if articles or best is page:
         return articles[-1:] or [page]
     alike = (term for term in path[-2].children if term.label == best.label)
-    least = 0 if _is_content(best) else _MIN_CONTINUATION * _prose(best)
+    is_part = _is_content(best) or best.repeated or path[-2].label.endswith(":h1")
+    least = 0 if is_part else _MIN_CONTINUATION * _prose(best)
     return [term for term in alike if _prose(term) >= least]
 
 
@@ -146,7 +164,7 @@ def _prose(term: Term) -> float:
     if slot := term.slot:
         weight = _TEMPLATE_WEIGHT if slot.pages > 1 and not slot.varies else 1
         return weight * (slot.chars - slot.link_chars) / slot.pages
-    return sum(_prose(child) for child in term.children if _is_prose(child))
+    return sum(_prose(child) for child in term.children if _is_prose(child, term))
 
 
 def _texts(*terms: Term) -> list[_Text]:

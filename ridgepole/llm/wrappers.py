@@ -98,6 +98,7 @@ class Term:
 def page_expression(root: Element) -> Term:
     """The wrapper of one page. Prose and runs of like records are repeated groups already."""
     expression = _expression(root)
+    expression.label = root.tag
     for term in expression.walk():
         if term.slot:
             term.slot.pages = 1
@@ -147,8 +148,10 @@ def _expression(node: Element | Block) -> Term:
         return Term(TEXT, [], slot, sources=[node])
     terms = list(map(_expression, node.children))
     label = ".".join((node.tag, *node.names))
-    if label in ("div", "td"):
-        # A nameless box is known by what it starts with.
+    # A box around the headline is unlike its namesakes, and a nameless one is known by its start.
+    if any(term.label.startswith("h1") or term.label.endswith(":h1") for term in terms):
+        label += ":h1"
+    elif label in ("div", "td"):
         label += ":" + getattr(node.children[0], "tag", "text")
     if len(terms) < 2:
         return Term(label, terms, sources=[node])

@@ -36,6 +36,8 @@ LAYOUTS = {
         <div class="zz">{legal}</div>""",
     "split": """<div class="b7"><h1>{title}</h1><div class="part1">{most}</div>
         <div class="promo">{noise}</div><div class="part2">{last}</div></div><div>{noise}</div>""",
+    "grid": """<div class=row><p>{noise}</div><div class=row><article><h1>{title}</h1>{first}{rest}
+        <div><h3>3 Comments</h3>{comments}</div></article></div><div class=row><p>{noise}</div>""",
     "table": """<table><tr><td colspan=2>Welcome to the site<tr><td>{menu}<td><h2>{title}</h2>
         {first}{rest}<tr><td colspan=2>{legal}</table>""",
 }
