@@ -7,15 +7,15 @@ on its texts. No link is missed, yet a large group of near copies never yields a
 1. Every member is compared with its bucket's first, which connects most groups.
 2. Members of crowded buckets that have too many shingles of their own to link are set aside.
    Such buckets come from a line or passage that many unrelated documents share.
-3. Only members that are still in different groups are compared, in tiles of bounded size.
+3. Only members that are still in different groups are compared, in tiles of bounded size. Each
+   first tries just its nearest partner, and the others only if they are still apart after that.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +29,7 @@ from ridgepole.llm.documents import repeat_rows, row_key, texts_of
 from ridgepole.llm.parity_sketches import Similarity, bit_sketch, folded, hamming
 
 _SETS = "doc_id long, row_key binary, size long, digest binary, sketch binary, keys array<long>"
-_CLOSE_PAIRS = "a long, b long, has_more boolean"
+_CLOSE_PAIRS = "a long, b long, open_key long"
 _PARTNER_GROWTH = 16
 _BLOCK_WORDS = 2**19
 
@@ -55,17 +55,17 @@ def find_near_copies(
         roots = connected_components(_verified(stars, candidates, similarity).select("a", "b"))
 
         members = store(_linkable(others.where("members > 2"), candidates, similarity, tile_rows))
-        partners, unfinished = _PARTNER_GROWTH, True
-        while unfinished:
+        for turn in count():
             tiles = _tiles(members, roots, candidates, tile_rows)
-            search = partial(_search_tiles, similarity, partners)
+            search = partial(_search_tiles, similarity, _PARTNER_GROWTH**turn)
             pairs = store(map_records(tiles, search, _CLOSE_PAIRS))
             links = store(_verified(pairs.select("a", "b").distinct(), candidates, similarity))
             if not links.isEmpty():
                 roots = connected_components(roots.union(links.select("a", "b")))
-            unfinished = not pairs.where("has_more").isEmpty()
-            partners *= _PARTNER_GROWTH
-        return keep(_verdicts(sets, roots))
+            open_keys = pairs.selectExpr("open_key AS key").dropna()
+            if open_keys.isEmpty():
+                return keep(_verdicts(sets, roots))
+            members = store(members.join(store(open_keys.distinct()), "key"))
 
 
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
@@ -90,7 +90,7 @@ def find_links(
         members = store(_linkable(buckets, candidates, similarity, tile_rows))
         ungrouped = sets.selectExpr("node", "node AS root").limit(0)
         tiles = _tiles(members, ungrouped, candidates, tile_rows)
-        pairs = map_records(tiles, partial(_search_tiles, similarity, math.inf), _CLOSE_PAIRS)
+        pairs = map_records(tiles, partial(_search_tiles, similarity, None), _CLOSE_PAIRS)
         links = _verified(pairs.select("a", "b").distinct(), candidates, similarity)
         classes = store(_classes(sets).withColumn("set_id", F.col("first.doc_id")))
         links = store(_beside(links, classes, "set_id", "rows"))
@@ -235,13 +235,13 @@ def _tiles(
     return tiles.repartition(*tile).sortWithinPartitions(*tile, "node")
 
 
-def _search_tiles(similarity: Similarity, partners: int, records: Iterator[tuple]) -> Iterator:
-    """Pairs from different groups that pass the Hamming bound, up to ``partners`` for a member.
+def _search_tiles(similarity: Similarity, partners: int | None, records: Iterator) -> Iterator:
+    """Each member's nearest ``partners`` from other groups that pass the Hamming bound.
 
-    A member with more is flagged. The next turn then allows more, but skips all pairs that this
-    turn's links have connected.
+    If it has more, its bucket's key comes along. That bucket gets another turn, which allows more
+    partners but skips all pairs that this turn's links have connected.
     """
-    for (_, low, high), rows in groupby(records, lambda record: record[:3]):
+    for (key, low, high), rows in groupby(records, lambda record: record[:3]):
         *columns, sketches = list(zip(*rows))[3:]
         (chunks, nodes, roots, sizes), bits = map(np.array, columns), folded(sketches)
         lefts, right = np.flatnonzero(chunks == low), np.flatnonzero(chunks == high)
@@ -249,12 +249,14 @@ def _search_tiles(similarity: Similarity, partners: int, records: Iterator[tuple
         for start in range(0, len(lefts), step):
             left = lefts[start : start + step, None]
             limit = similarity.max_difference(sizes[left], sizes[right])
-            close = (roots[left] != roots[right]) & (abs(sizes[left] - sizes[right]) <= limit)
-            close &= (hamming(bits[left], bits[right]) <= limit) & ((left > right) | (low < high))
-            found = close.cumsum(axis=1)
-            for i, j in zip(*np.nonzero(close & (found <= partners))):
-                a, b = sorted((int(nodes[left[i, 0]]), int(nodes[right[j]])))
-                yield a, b, bool(found[i, -1] > partners)
+            bound = np.maximum(hamming(bits[left], bits[right]), abs(sizes[left] - sizes[right]))
+            is_new = (roots[left] != roots[right]) & ((left > right) | (low < high))
+            close = is_new & (bound <= limit)
+            for i in np.flatnonzero(close.any(axis=1)):
+                found = right[close[i]][np.argsort((bound[i] - limit[i])[close[i]], kind="stable")]
+                open_key = key if len(found[:partners]) < len(found) else None
+                for other in nodes[found[:partners]].tolist():
+                    yield *sorted((int(nodes[left[i, 0]]), other)), open_key
 
 
 def _classes(sets: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -96,6 +97,15 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, width, percent, til
     assert bag(result, *COLUMNS) == brute_force(rows, width, percent)
 
 
+def test_a_tile_of_near_copies_first_proposes_one_partner_for_each():
+    similarity = Similarity.of(5, 0.8)
+    sets = similarity.shingle_sets(pa.array([edited(prose("hot", 200), 1, i) for i in range(100)]))
+    tile = [(7, 0, 0, 0, node, node, len(s), bit_sketch(s)) for node, s in enumerate(sets)]
+    pairs = list(jaccard_join._search_tiles(similarity, 1, iter(tile)))
+    assert len(pairs) == 99 and {open_key for *_, open_key in pairs} == {7, None}
+    assert len(groups_of(range(100), [pair[:2] for pair in pairs])) == 1
+
+
 def test_the_full_join_has_every_link_between_different_sets(spark):
     rows = list(enumerate([*related_texts(), None, ""]))
     sets, pairs = sets_and_links(rows, 5, 80)
