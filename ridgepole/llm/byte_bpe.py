@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -61,6 +62,12 @@ class ByteBpe:
         return [content[start:end] for start, end in pairwise(edges.tolist())]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: bytes) -> ByteBpe:
+    """The tokenizer of this Python worker, which keeps its words from one task to the next."""
+    return ByteBpe(definition)
+
+
 def _sure_splits(data: np.ndarray) -> np.ndarray:
     """Where the tokenizer always splits.
 

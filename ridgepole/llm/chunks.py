@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word of a task once instead of every time that it occurs."""
+"""Tokenizing each distinct word once instead of every time that it occurs."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.llm.batches import lists_of, map_tasks, store
-from ridgepole.llm.byte_bpe import ByteBpe
+from ridgepole.llm.byte_bpe import worker_tokenizer
 from ridgepole.llm.chunks import broadcast_vocabulary
 from ridgepole.llm.documents import repeat_rows, row_key, texts_of, uniform
 from ridgepole.llm.domains import DomainClassifier
@@ -107,7 +107,7 @@ def fit_mix(
     definition = tokenizer_path and broadcast_vocabulary(spark, tokenizer_path)
 
     def score(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tokenizer = definition and ByteBpe(definition.value)
+        tokenizer = definition and worker_tokenizer(definition.value)
         for ids, texts, sources, keys in (part.columns for part in slices):
             words = Words(texts)
             tokens = np.diff(tokenizer.encode(texts)[1]) if tokenizer else words.counts

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ridgepole.functions.sql import literal
 from ridgepole.llm.batches import bounds_of, map_tasks, store
-from ridgepole.llm.byte_bpe import ByteBpe
+from ridgepole.llm.byte_bpe import worker_tokenizer
 from ridgepole.llm.chunks import CHUNK_SLICE_BYTES, broadcast_vocabulary, vocabulary_path
 from ridgepole.llm.documents import texts_of
 from ridgepole.runtime import collect_at_most, small_table
@@ -46,7 +46,7 @@ def cut_pieces(
     definition = broadcast_vocabulary(docs.sparkSession, path)
 
     def cut(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tokenizer = ByteBpe(definition.value)
+        tokenizer = worker_tokenizer(definition.value)
         for part in slices:
             ids, bounds = tokenizer.encode(part["text"])
             ids, sizes = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
