@@ -1,11 +1,11 @@
-"""Exact Shapley values of a tree ensemble, for a batch of rows at a time.
+"""Exact Shapley values and interactions of a tree ensemble, for a batch of rows at a time.
 
 The game is the path-dependent one of Lundberg, Erion and Lee (2018): a feature outside the
 coalition sends a row down both branches in proportion to their cover. A leaf is then reached
 with a product of one factor per feature on its path: ``inside`` (1 if the row takes that
 feature's turns, else 0) when the feature is known, and ``share`` when it is not. The Shapley
 value of such a product is the integral of a polynomial (Owen, 1972), which Gauss-Legendre
-quadrature gives exactly.
+quadrature gives exactly. So is the interaction of two features (Grabisch and Roubens, 1999).
 
 What a subtree contributes depends only on how a row answers its splits. So it is worked out per
 pattern of answers, and each row just looks its pattern up.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from functools import cache
-from itertools import islice
+from itertools import chain, combinations, islice
 
 import numpy as np
 
@@ -23,46 +23,43 @@ from ridgepole.models.trees import Trees, split_tests
 
 # A subtree is handled as one part if its splits and those above it fit the bits of a byte.
 _PATTERN_BITS = 8
-# Parts that keep their table of all patterns, which takes at most 16 KB each.
+# Parts that keep their table of all patterns, which takes at most 16 KB each, or 56 KB for pairs.
 _TABULATED_PARTS = 4_096
 
 # The way to a node: each split on it, and the child that was taken.
 _Path = tuple[tuple[int, int], ...]
+# The positions of some features, in rising order.
+_Team = tuple[int, ...]
 
 
-class TreeExplainer:
-    """Splits an ensemble's output into ``base_value`` and one part per used feature."""
+class _Game:
+    """What each team of ``size`` features on one path adds beyond its smaller teams."""
 
-    def __init__(self, trees: Trees):
-        is_leaf = trees.feature < 0
-        root_cover = np.repeat(trees.cover[trees.roots], np.diff([*trees.roots, len(is_leaf)]))
-        self.base_value = float((trees.value * trees.cover / root_cover)[is_leaf].sum())
-        self.used_features = np.unique(trees.feature[~is_leaf])
-        self._trees = trees
+    def __init__(self, trees: Trees, size: int):
+        self._trees, self._size = trees, size
         self._tables = {
             paths[0]: self._by_pattern(splits, paths, np.arange(2 ** len(splits)))
-            for splits, paths in islice(self._parts(), _TABULATED_PARTS)
+            for splits, paths in islice(self._parts(), _TABULATED_PARTS // size**2)
             if len(splits) <= _PATTERN_BITS
         }
 
-    def attribute(self, features: np.ndarray, positions: Sequence[int]) -> np.ndarray:
-        """The Shapley values of each row, for the features at the given positions."""
+    def _gains(self, features: np.ndarray, teams: Sequence[_Team]) -> np.ndarray:
         goes_left = split_tests(self._trees, features)
-        totals = np.zeros((len(positions), len(features)))
-        wanted = dict(zip(positions, totals))
+        totals = np.zeros((len(teams), len(features)))
+        wanted, members = dict(zip(teams, totals)), set(chain.from_iterable(teams))
         for splits, paths in self._parts():
-            if wanted.keys().isdisjoint(self._trees.feature[splits].tolist()):
+            if members.isdisjoint(self._trees.feature[splits].tolist()):
                 continue
             table = self._tables.get(paths[0])
-            pattern = np.zeros(len(features), np.uint8 if table else np.uint64)
+            pattern = np.zeros(len(features), np.uint64 if table is None else np.uint8)
             for node in reversed(splits):
                 pattern += pattern + goes_left(node)
-            if not table:
+            if table is None:
                 seen, pattern = np.unique(pattern, return_inverse=True)
                 table = self._by_pattern(splits, paths, seen)
             pattern = pattern.astype(np.intp)
-            for feature in wanted.keys() & table:
-                wanted[feature] += table[feature][pattern]
+            for team in wanted.keys() & table:
+                wanted[team] += table[team][pattern]
         return totals.T
 
     def _parts(self) -> Iterator[tuple[list[int], list[_Path]]]:
@@ -87,8 +84,8 @@ class TreeExplainer:
 
     def _by_pattern(
         self, splits: list[int], paths: list[_Path], patterns: np.ndarray
-    ) -> dict[int, np.ndarray]:
-        """Each feature's attribution per pattern, in which bit k says that split k went left."""
+    ) -> dict[_Team, np.ndarray]:
+        """Each team's gain per pattern, in which bit k says that split k went left."""
         trees, table = self._trees, {}
         went_left = {node: (patterns >> bit) & 1 == 1 for bit, node in enumerate(splits)}
         for path in paths:
@@ -99,19 +96,56 @@ class TreeExplainer:
                     inside & (went_left[node] == (child == trees.left[node])),
                     share * trees.cover[child] / trees.cover[node],
                 )
-            inside, shares = (np.array(column, float) for column in zip(*players.values()))
-            others = 0.0
-            for point, weight in _quadrature(len(players)):
+            if len(players) < self._size:
+                continue
+            ordered = sorted(players)
+            inside, shares = (np.array(column, float) for column in zip(*map(players.get, ordered)))
+            teams, others = np.array([*combinations(range(len(players)), self._size)]), 0.0
+            for point, weight in _quadrature(len(players) - self._size):
                 factors = shares[:, None] * (1 - point) + inside * point
-                others += weight * factors.prod(axis=0) / factors
-            gains = trees.value[path[-1][1]] * (inside - shares[:, None]) * others
-            for feature, gain in zip(players, gains):
-                table[feature] = table.get(feature, 0.0) + gain
+                others += weight * factors.prod(axis=0) / factors[teams].prod(axis=1)
+            own = (inside - shares[:, None])[teams].prod(axis=1)
+            gains = trees.value[path[-1][1]] * own * others
+            for team, gain in zip(combinations(ordered, self._size), gains):
+                table[team] = table.get(team, 0.0) + gain
         return table
 
 
+class TreeExplainer(_Game):
+    """Splits an ensemble's output into ``base_value`` and one part per used feature."""
+
+    def __init__(self, trees: Trees):
+        super().__init__(trees, size=1)
+        is_leaf = trees.feature < 0
+        root_cover = np.repeat(trees.cover[trees.roots], np.diff([*trees.roots, len(is_leaf)]))
+        self.base_value = float((trees.value * trees.cover / root_cover)[is_leaf].sum())
+        self.used_features = np.unique(trees.feature[~is_leaf])
+
+    def attribute(self, features: np.ndarray, positions: Sequence[int]) -> np.ndarray:
+        """The Shapley values of each row, for the features at the given positions."""
+        return self._gains(features, list(zip(positions)))
+
+
+class PairExplainer(_Game):
+    """Measures the interaction of the ``pairs`` of features that share a path; no others have any.
+
+    It is one feature's Shapley value when the other is always known, minus that when the other
+    never is. It is the same both ways, and is not halved.
+    """
+
+    def __init__(self, trees: Trees):
+        super().__init__(trees, size=2)
+        paths = (path for _, part in self._parts() for path in part)
+        on_paths = (sorted({int(trees.feature[node]) for node, _ in path}) for path in paths)
+        self.pairs = sorted({pair for players in on_paths for pair in combinations(players, 2)})
+
+    def interactions(self, features: np.ndarray) -> np.ndarray:
+        """Each row's interaction for each of ``pairs``."""
+        return self._gains(features, self.pairs)
+
+
 @cache
-def _quadrature(features: int) -> list[tuple[float, float]]:
-    """Points and weights that integrate polynomials of degree ``features - 1`` over [0, 1]."""
-    points, weights = np.polynomial.legendre.leggauss((features + 1) // 2)
+def _quadrature(degree: int) -> list[tuple[float, float]]:
+    """Points and weights that integrate polynomials up to a degree over [0, 1]."""
+    points, weights = np.polynomial.legendre.leggauss(degree // 2 + 1)
     return list(zip((points + 1) / 2, weights / 2))

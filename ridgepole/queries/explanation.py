@@ -81,6 +81,12 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.selectExpr(feature, value, f"feature = {literal(top)} AS is_top", *figures)
 
 
+def feature_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of features that the model prices jointly, by exact interaction over all sales."""
+    sales, report = table_path(data_dir, "house_sales"), scratch_path(spark, "interactions")
+    return explanation.run_interactions(spark, sales, data_dir, report, "booster")
+
+
 def importance_vs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model relies on, beside what merely correlates with the price."""
     bundle, encoded = _encoded_sales(spark, data_dir)

@@ -1,14 +1,21 @@
-"""Sampled importance, and explaining other kinds of bundle."""
+"""Sampled importance, interactions, and explaining other kinds of bundle."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
+import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from ridgepole.operators import attribution
+from ridgepole.models.linear import LinearModel
+from ridgepole.models.shapley import PairExplainer
+from ridgepole.models.trees import Trees
+from ridgepole.operators import attribution, interactions
 from ridgepole.operators.scoring import estimate
 from ridgepole.plans.explanation import run_explanation
-from ridgepole.queries.explanation import approx_attribution_importance
+from ridgepole.queries.common import load_sales
+from ridgepole.queries.explanation import approx_attribution_importance, feature_interactions
 from ridgepole.queries.explanation_sql import EXPLAIN_MODEL
 from ridgepole.sources.bundles import load_bundle
 from tests.comparing import run_sql
@@ -43,3 +50,47 @@ def test_explaining_needs_its_input_and_its_bundle(spark, small_dir, tmp_path):
         run_explanation(spark, f"{tmp_path}/none", small_dir, str(tmp_path), "booster")
     with pytest.raises(FileNotFoundError, match="No model bundle"):
         run_explanation(spark, f"{small_dir}/house_sales.parquet", str(tmp_path), str(tmp_path))
+
+
+def test_a_bonus_for_large_and_good_houses_is_one_interaction(spark, small_dir):
+    bundle = load_bundle(spark, small_dir, "compact")
+    area, quality = map(list(bundle.encoder.features).index, ("gr_liv_area", "overall_qual"))
+    bonus = Trees.from_nodes(
+        tree_no=[0] * 5,
+        node_no=range(5),
+        left_no=[1, -1, 3, -1, -1],
+        right_no=[2, -1, 4, -1, -1],
+        feature=[area, -1, quality, -1, -1],
+        threshold=[2_000, 0, 7, 0, 0],
+        nulls_left=[True] * 5,
+        cover=[8, 4, 4, 3, 1],
+        value=[0, 0, 0, 0, 8.0],
+    )
+    large = {"gr_liv_area": 3_000}
+    encoded = bundle.encoder.encode(houses(spark, {}, large, large, large | {"overall_qual": 9}))
+
+    def ranked(model, rows=encoded) -> list:
+        with_model = replace(bundle, submodels={"point": model})
+        return interactions.rank_interactions(rows, with_model).collect()
+
+    # 8 * (is large - 1/2) * (is good - 1/4) is 1, -1, -1 and 3.
+    assert ranked(bonus) == [("overall_qual", "gr_liv_area", 1, 1.5, 0.5, 4)]
+    assert ranked(bonus, encoded.limit(0)) == []
+    assert ranked(LinearModel(*np.ones((2, len(bundle.encoder.features))), 0.0)) == []
+
+
+def test_interactions_add_up_over_tasks_and_slices(spark, awkward_dir, monkeypatch):
+    bundle = load_bundle(spark, awkward_dir, "booster")
+    explainer, names = PairExplainer(bundle.mean_model), bundle.encoder.features
+    inputs = bundle.encoder.encode(load_sales(spark, awkward_dir)).toArrow()["inputs"]
+    exact = explainer.interactions(bundle.encoder.layout.expand(inputs.combine_chunks()))
+    order = np.argsort(-np.abs(exact).mean(axis=0).round(9), kind="stable")
+
+    monkeypatch.setattr(interactions, "_CELLS_PER_SLICE", 50 * len(order))
+    found = feature_interactions(spark, awkward_dir).toPandas().sort_values("interaction_rank")
+    expected = [(names[a], names[b]) for a, b in np.array(explainer.pairs)[order]]
+    assert list(zip(found.feature_a, found.feature_b)) == expected
+    assert list(found.interaction_rank) == list(range(1, len(order) + 1))
+    assert set(found.houses) == {len(exact)}
+    assert_allclose(found.mean_abs_interaction, np.abs(exact).mean(axis=0)[order], atol=1e-12)
+    assert_allclose(found.mean_interaction, exact.mean(axis=0)[order], atol=1e-12)

@@ -69,6 +69,17 @@ def shapley_value(trees: Trees, row: np.ndarray, feature: int) -> float:
     )
 
 
+def interaction(trees: Trees, row: np.ndarray, a: int, b: int) -> float:
+    def gain(*known: int) -> float:
+        return worth(trees, row, {a, *known}) - worth(trees, row, set(known))
+
+    return sum(
+        (gain(b, *known) - gain(*known)) / ((WIDTH - 1) * comb(WIDTH - 2, size))
+        for size in range(WIDTH - 1)
+        for known in combinations(set(range(WIDTH)) - {a, b}, size)
+    )
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_prediction_equals_walking_each_tree(seed):
     trees, rows = random_trees(seed, [0, 1, 4, 8, 9, 14, 25]), random_rows(seed, 400)
@@ -109,6 +120,21 @@ def test_attributions_equal_the_sum_over_all_coalitions(monkeypatch, seed, tabul
     assert (explainer.attribute(rows, [2, 0]) == found[:, [2, 0]]).all()
 
 
+@pytest.mark.parametrize("tabulated_parts", [0, 4_096])
+@pytest.mark.parametrize("seed", range(3))
+def test_interactions_equal_the_sum_over_all_coalitions(monkeypatch, seed, tabulated_parts):
+    monkeypatch.setattr(shapley, "_TABULATED_PARTS", tabulated_parts)
+    trees, rows = random_trees(seed, [0, 1, 3, 5, 11]), random_rows(seed, 8)
+    explainer = shapley.PairExplainer(trees)
+    assert explainer.pairs == list(combinations(range(WIDTH - 1), 2))
+    expected = [[interaction(trees, row, b, a) for a, b in explainer.pairs] for row in rows]
+    assert_allclose(explainer.interactions(rows), expected, atol=1e-12)
+
+
+def test_stumps_have_no_pairs():
+    assert shapley.PairExplainer(random_trees(0, [0, 1, 1, 1])).pairs == []
+
+
 def test_quantiles_pool_leaves_of_different_sizes():
     trees, rows = random_trees(0, [0, 2, 3]), random_rows(0, 300)
     draw = np.random.default_rng(0)
