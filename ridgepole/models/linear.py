@@ -135,6 +135,18 @@ class Regression:
         return LinearModel(weights, self.mean[:-1], float(self.mean[-1]))
 
 
+def group_levels(groups: Sequence[Regression]) -> np.ndarray:
+    """Each group's intercept in the least-squares fit whose weights all groups share.
+
+    The weights follow from the variation within groups alone (Frisch and Waugh, 1933). Among
+    equally good fits they are the smallest, so a feature that is constant in every group gets none.
+    """
+    sizes, means = [group.rows for group in groups], np.array([group.mean for group in groups])
+    within = sum(group.rows * group.covariance for group in groups) / sum(sizes)
+    weights = Regression(sum(sizes), np.zeros(len(within)), within).least_squares().weights
+    return means[:, -1] - means[:, :-1] @ weights
+
+
 PenalizedFit = Callable[[Regression, Sequence[float]], list[LinearModel]]
 
 

@@ -10,6 +10,7 @@ from ridgepole.operators.correlation import Correlations
 from ridgepole.operators.distributions import QUARTILES
 from ridgepole.operators.ranking import approximate_quantiles
 from ridgepole.plans import exploration
+from ridgepole.plans.market import run_price_index
 from ridgepole.queries.common import load_sales
 from ridgepole.runtime import materialize, scratch_path
 from ridgepole.sources.tables import table_path, write_table
@@ -81,6 +82,12 @@ def neighborhood_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.neighborhood_ranking(load_sales(spark, data_dir))
 
 
+def price_index_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What like houses cost in each sale year, with the earliest as 100, beside the median."""
+    sales, catalog = (table_path(data_dir, name) for name in ("house_sales", "column_catalog"))
+    return run_price_index(spark, sales, scratch_path(spark, "price-index"), catalog)
+
+
 def approx_neighborhood_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price quartiles per neighborhood from sketches, within half a percent of rank."""
     sales = load_sales(spark, data_dir).where("neighborhood IS NOT NULL")
