@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridgepole.functions.sql import joined_text, project, quote
 from ridgepole.housing.columns import HOUSE_COLUMNS
 from ridgepole.housing.examples import Examples
+from ridgepole.housing.rules import CLEANING_RULES
 from ridgepole.plans.preparation import run_cleaning, run_features
 from ridgepole.runtime import scratch_path
 from ridgepole.sources.tables import load_catalog, load_table, table_path
@@ -49,8 +50,22 @@ def narrowed(rows: DataFrame, shown: Sequence[str], hidden: Iterable[str] = ())
     """The ``shown`` columns, and the remaining house columns as one text, ``other_values``."""
     types, left_out = dict(rows.dtypes), {*shown, *hidden}
     others = (
-        f"cast({quote(column)} AS decimal(38, 1))" if types[column] == "double" else quote(column)
+        _one_decimal(quote(column)) if types[column] == "double" else quote(column)
         for column in HOUSE_COLUMNS
         if column in types and column not in left_out
     )
     return project(rows, *shown, other_values=joined_text(others))
+
+
+def narrowed_to_rules(cleaned: DataFrame) -> DataFrame:
+    """Cleaned houses ``narrowed`` to the columns that a cleaning rule names."""
+    rules = CLEANING_RULES
+    ruled = {*rules.protected, *rules.absent, *rules.modes, *rules.codes}
+    ruled |= {*rules.group_medians, *rules.group_medians.values()}
+    return narrowed(cleaned, [column for column in HOUSE_COLUMNS if column in ruled])
+
+
+def _one_decimal(value: str) -> str:
+    """A cast keeps only a double's leading digits. From 2 ** 53 on, its half is a whole number."""
+    exact = f"cast(bigint({value} / 2) AS decimal(20, 1)) * 2"
+    return f"if(abs({value}) < {2**53}, cast({value} AS decimal(20, 1)), {exact})"

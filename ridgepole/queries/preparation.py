@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgepole.functions.sql import literal, project
-from ridgepole.housing.columns import HOUSE_COLUMNS, IDS, KEY, LABEL, STANDARD_CATALOG
+from ridgepole.housing.columns import IDS, KEY, LABEL, STANDARD_CATALOG
 from ridgepole.housing.examples import split_sales
 from ridgepole.housing.rules import CLEANING_RULES, feature_rules
 from ridgepole.operators import validation
@@ -20,7 +20,7 @@ from ridgepole.plans.preparation import (
     run_filling,
     run_scaling,
 )
-from ridgepole.queries.common import load_listings, load_sales, narrowed, store_features
+from ridgepole.queries.common import load_listings, load_sales, narrowed_to_rules, store_features
 from ridgepole.runtime import concurrently, materialize, scratch_path
 from ridgepole.sources.tables import load_catalog, load_table, read_table, table_path, write_table
 
@@ -30,11 +30,7 @@ MEDIAN_RANK_ERROR = 0.005
 def clean_house_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cleaning job; columns without a rule of their own are folded into one text."""
     sales_path = table_path(data_dir, "house_sales")
-    cleaned = run_cleaning(spark, sales_path, scratch_path(spark, "cleaned"))
-    rules = CLEANING_RULES
-    ruled = {*rules.protected, *rules.absent, *rules.modes, *rules.codes}
-    ruled |= {*rules.group_medians, *rules.group_medians.values()}
-    return narrowed(cleaned, [column for column in HOUSE_COLUMNS if column in ruled])
+    return narrowed_to_rules(run_cleaning(spark, sales_path, scratch_path(spark, "cleaned")))
 
 
 def build_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

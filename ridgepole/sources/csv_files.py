@@ -84,18 +84,22 @@ def read_house_csv(
 
 
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of every file in a folder, numbered within their file from 1.
+    """The lines of a file, or of every file under a folder, numbered within their file from 1.
 
-    ``file_id`` is a hash of the file's path. A large file is read in blocks by many tasks, and
-    only the blocks' line counts are brought together to number the lines.
+    ``file_id`` is a hash of the file's path, and ``file_name`` the part of it below the folder. A
+    large file is read in blocks by many tasks, and only the blocks' line counts are brought
+    together to number the lines.
     """
+    found = files.matching(spark, folder)
+    if not found:
+        raise FileNotFoundError(f"No files at {folder}")
     lines = materialize(
         project(
-            spark.read.text(str(folder)),
+            spark.read.text(str(folder), recursiveFileLookup=True),
             file_id="xxhash64(_metadata.file_path)",
             block="_metadata.file_block_start",
             serial="monotonically_increasing_id()",
-            file_name="_metadata.file_name",
+            file_name=_name_below(found[0]),
             received_at="convert_timezone('UTC', _metadata.file_modification_time)",
             line_text="value",
         )
@@ -108,6 +112,15 @@ def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _name_below(root: str) -> str:
+    """A file's name, after the subfolders that lead to it from a fully qualified path."""
+    depth = sum(map(bool, root.split("/")))
+    steps = "array_remove(split(_metadata.file_path, '/'), '')"
+    folders = f"slice({steps}, {depth + 1}, greatest(size({steps}) - {depth + 1}, 0))"
+    decoded = f"transform({folders}, name -> url_decode(replace(name, '+', '%2B')))"
+    return f"concat_ws('/', {decoded}, _metadata.file_name)"
+
+
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"No table at {path}")
