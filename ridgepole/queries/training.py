@@ -27,6 +27,7 @@ from ridgepole.models.search import (
 from ridgepole.operators.accuracy import accuracy
 from ridgepole.plans import training
 from ridgepole.plans.end_to_end import run_all
+from ridgepole.plans.study import run_study
 from ridgepole.queries.common import load_examples, store_features
 from ridgepole.runtime import scratch_path, small_table
 from ridgepole.sources.tables import table_path
@@ -66,6 +67,21 @@ def run_end_to_end(
     )
 
 
+def run_two_model_study(
+    spark: SparkSession, data_dir: str, budget: SearchBudget = QUERY_BUDGET
+) -> DataFrame:
+    """Run the study of two models; return every sale and probe as priced by both."""
+    return run_study(
+        spark,
+        table_path(data_dir, "house_sales"),
+        table_path(data_dir, "probe_bases"),
+        table_path(data_dir, "scenario_overrides"),
+        scratch_path(spark, "study"),
+        catalog_path=table_path(data_dir, "column_catalog"),
+        budget=budget,
+    )
+
+
 def fit_linear_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test sales as priced by least squares on the log price."""
     examples = load_examples(spark, data_dir)
