@@ -15,9 +15,11 @@ from ridgepole.plans import (
     explanation,
     exploration,
     ingest,
+    market,
     preparation,
     probing,
     scoring,
+    study,
     training,
 )
 from ridgepole.runtime import build_session
@@ -26,12 +28,15 @@ from ridgepole.streaming.ingest import stream_uploads
 
 JOBS = {
     "run": end_to_end.run_all,
+    "study": study.run_study,
     "ingest": ingest.run_ingest,
     "merge": ingest.run_merge,
     "export-csv": ingest.run_csv_export,
     "explore": exploration.run_exploration,
     "profile": exploration.run_profile,
+    "price-index": market.run_price_index,
     "clean": preparation.run_cleaning,
+    "clean-csv": preparation.run_csv_cleaning,
     "fill": preparation.run_filling,
     "features": preparation.run_features,
     "scale": preparation.run_scaling,
@@ -45,6 +50,7 @@ JOBS = {
     "compare-accuracy": comparison.run_accuracy_comparison,
     "compare-behaviour": comparison.run_behaviour_comparison,
     "explain": explanation.run_explanation,
+    "interactions": explanation.run_interactions,
     "stream-uploads": stream_uploads,
     "stream-scores": valuation.stream_scores,
     "stream-valuations": valuation.stream_valuations,
