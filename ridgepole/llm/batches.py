@@ -10,7 +10,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -90,15 +90,22 @@ def map_records(
     return map_tasks(rows, run, schema)
 
 
-def filter_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
-    """The rows whose ``text`` passes a test on slices of texts. Other columns stay in the JVM."""
-    ship_package(docs.sparkSession)
+def computed_column(
+    spark: SparkSession, work: Callable[..., np.ndarray], kind: str, *inputs: Column
+) -> Column:
+    """A column that ``work`` computes from slices of the inputs. Other columns stay in the JVM."""
+    ship_package(spark)
+
+    def compute(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch({str(place): column for place, column in enumerate(columns)})
+        return pa.array(np.concatenate([work(*p.columns) for p in _slices([batch], SLICE_BYTES)]))
 
-    def test(texts: pa.Array) -> pa.Array:
-        parts = _slices([pa.record_batch({"text": texts})], SLICE_BYTES)
-        return pa.array(np.concatenate([accepts(part["text"]) for part in parts]))
+    return F.arrow_udf(compute, kind)(*inputs)
 
-    return docs.where(F.arrow_udf(test, "boolean")(readable("text")))
+
+def filter_texts(docs: DataFrame, accepts: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose ``text`` passes a test on slices of texts."""
+    return docs.where(computed_column(docs.sparkSession, accepts, "boolean", readable("text")))
 
 
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

@@ -36,12 +36,11 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2**53
 
 
-def repeat_rows(docs: DataFrame, verdicts: DataFrame, copies: Column) -> DataFrame:
-    """Each document, with all its columns, as many times as ``copies`` of its verdict says.
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``row_key`` has a verdict that is ``kept``.
 
-    Verdicts carry a ``row_key``, and at most one per key may ask for copies. Rows that are equal
-    in ``doc_id`` and ``text`` are one document, which any of them stands for.
+    Rows that are equal in ``doc_id`` and ``text`` are one document, which any of them stands for.
     """
-    wanted = verdicts.select("row_key", copies.cast("int").alias("copies")).where("copies > 0")
+    wanted = verdicts.where("kept").select("row_key").distinct()
     whole = docs.select(row_key(), F.struct("*").alias("document")).dropDuplicates(["row_key"])
-    return whole.join(wanted, "row_key").select(F.inline(F.array_repeat("document", "copies")))
+    return whole.join(wanted, "row_key").select("document.*")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgepole.llm.batches import bounds_of, map_records, map_slices, store, stored_steps
-from ridgepole.llm.documents import repeat_rows, row_key, texts_of
+from ridgepole.llm.documents import kept_rows, row_key, texts_of
 from ridgepole.llm.words import BLANKS
 from ridgepole.runtime import temporary_path
 from ridgepole.sources import files
@@ -100,7 +100,7 @@ def find_exact_copies(
 
 def drop_exact_copies(docs: DataFrame, **settings) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return repeat_rows(docs, find_exact_copies(docs, **settings), F.col("kept"))
+    return kept_rows(docs, find_exact_copies(docs, **settings))
 
 
 @dataclass(frozen=True)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ridgepole.llm.batches import map_records, map_slices, store, stored_steps
 from ridgepole.llm.components import connected_components
-from ridgepole.llm.documents import repeat_rows, row_key, texts_of
+from ridgepole.llm.documents import kept_rows, row_key, texts_of
 from ridgepole.llm.parity_sketches import Similarity, bit_sketch, folded, hamming
 
 _SETS = "doc_id long, row_key binary, size long, digest binary, sketch binary, keys array<long>"
@@ -70,8 +70,7 @@ def find_near_copies(
 
 def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
     """One row of each group that ``find_near_copies`` finds, with all its columns."""
-    kept = find_near_copies(docs, **settings).where("kept").select("row_key").distinct()
-    return repeat_rows(docs, kept, F.lit(1))
+    return kept_rows(docs, find_near_copies(docs, **settings))
 
 
 def find_links(

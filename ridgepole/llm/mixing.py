@@ -6,6 +6,7 @@ by accelerated projected gradient descent (Beck and Teboulle, 2009) from one com
 
 A document's gradient is its memberships times one short vector per step. Tasks replay those
 vectors, so a step is one aggregation over a narrow stored table and no rates are ever shuffled.
+The same replay draws the mix where the documents are read, so no text is shuffled either.
 """
 
 from __future__ import annotations
@@ -21,13 +22,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgepole.llm.batches import lists_of, map_tasks, store
+from ridgepole.llm.batches import computed_column, lists_of, map_slices, map_tasks, store
 from ridgepole.llm.byte_bpe import worker_tokenizer
 from ridgepole.llm.chunks import broadcast_vocabulary
-from ridgepole.llm.documents import repeat_rows, row_key, texts_of, uniform
+from ridgepole.llm.documents import readable, row_key, texts_of, uniform
 from ridgepole.llm.domains import DomainClassifier
 from ridgepole.llm.words import Words
-from ridgepole.runtime import small_table
+from ridgepole.runtime import small_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -62,15 +63,19 @@ class MixTargets:
 
 @dataclass(frozen=True)
 class Mix:
-    """The fitted ``rates`` of all documents, and a ``report`` of tokens per domain and source."""
+    """The fitted ``rates`` of all documents, and a ``report`` of tokens per domain and source.
+
+    ``copies`` tells from a row's ``doc_id``, ``text`` and ``source`` how often it is drawn.
+    """
 
     rates: DataFrame
     report: DataFrame
+    copies: Column
 
     def apply(self, docs: DataFrame) -> DataFrame:
-        """The documents that were mixed, each with all its columns as often as it was drawn."""
-        drawn = self.rates.groupBy("row_key").agg(F.sum("copies").alias("copies"))
-        return repeat_rows(docs, drawn, F.col("copies"))
+        """Each row with all its columns, as often as it is drawn, whether or not the fit saw it."""
+        drawn = spread(docs).select(F.struct("*").alias("document"), self.copies.alias("copies"))
+        return drawn.selectExpr("inline(array_repeat(document, int(copies)))")
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, named: int = 200) -> dict:
@@ -106,16 +111,17 @@ def fit_mix(
     shared = spark.sparkContext.broadcast(classifier)
     definition = tokenizer_path and broadcast_vocabulary(spark, tokenizer_path)
 
-    def score(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        tokenizer = definition and worker_tokenizer(definition.value)
-        for ids, texts, sources, keys in (part.columns for part in slices):
-            words = Words(texts)
-            tokens = np.diff(tokenizer.encode(texts)[1]) if tokenizer else words.counts
-            found = shared.value.posteriors(words)
-            posteriors = lists_of(found.ravel(), np.arange(len(ids) + 1) * found.shape[1])
-            yield [ids, sources, tokens, posteriors, keys]
+    def score(texts: pa.Array, sources: pa.Array) -> dict:
+        words, tokenizer = Words(texts), definition and worker_tokenizer(definition.value)
+        tokens = np.diff(tokenizer.encode(texts)[1]) if tokenizer else words.counts
+        found = shared.value.posteriors(words)
+        posteriors = lists_of(found.ravel(), np.arange(len(texts) + 1) * found.shape[1])
+        return {"source": sources, "n_tokens": tokens, "posteriors": posteriors}
+
+    def score_rows(ids: pa.Array, texts: pa.Array, sources: pa.Array, keys: pa.Array) -> list:
+        return [ids, *score(texts, sources).values(), keys]
 
-    scored = store(map_tasks(texts_of(docs, _source(), row_key()), score, _SCORED))
+    scored = store(map_slices(texts_of(docs, _source(), row_key()), score_rows, _SCORED))
     sources = tuple(sorted(targets.source_weights.keys() - {OTHER_SOURCES}))
     kinds = {"corpus": [""], "domain": classifier.domains, "source": [*sources, OTHER_SOURCES]}
     names = [(kind, name) for kind, members in kinds.items() for name in members]
@@ -125,11 +131,19 @@ def fit_mix(
     goals = _shares(names, gram[0], targets) * targets.size * gram[0, 0]
     descent, totals = _descend(scored, descent, gram, goals, tolerance, max_steps)
 
+    def rate_rows(texts: pa.Array, sources: pa.Array) -> np.ndarray:
+        return descent.rates(pa.record_batch(score(texts, sources)))
+
+    def draw(rate: Column, key: Column) -> Column:
+        return F.floor(rate + uniform(key, F.lit(seed)))
+
     rated = map_tasks(scored, descent.with_rates, f"{_SCORED}, rate double")
-    copies = F.floor(F.col("rate") + uniform("row_key", F.lit(seed)))
     figures = zip(gram[0], np.where(np.isnan(goals), None, goals), totals)
-    report = small_table(spark, (name + row for name, row in zip(names, figures)), _REPORT)
-    return Mix(rated.withColumn("copies", copies), report)
+    return Mix(
+        rated.withColumn("copies", draw(F.col("rate"), F.col("row_key"))),
+        small_table(spark, (name + row for name, row in zip(names, figures)), _REPORT),
+        draw(computed_column(spark, rate_rows, "double", readable("text"), _source()), row_key()),
+    )
 
 
 @dataclass(frozen=True)
@@ -150,10 +164,11 @@ class _Descent:
         memberships = self._memberships(part)
         return self._replay(memberships) * part["n_tokens"].to_numpy() @ memberships
 
+    def rates(self, part: pa.RecordBatch) -> np.ndarray:
+        return self._replay(self._memberships(part))[0] * (part["n_tokens"].to_numpy() > 0)
+
     def with_rates(self, slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for part in slices:
-            rates = self._replay(self._memberships(part))[0]
-            yield [*part.columns, rates * (part["n_tokens"].to_numpy() > 0)]
+        return ([*part.columns, self.rates(part)] for part in slices)
 
     def _memberships(self, part: pa.RecordBatch) -> np.ndarray:
         """Each document's share in the whole corpus, in each domain and in each source."""

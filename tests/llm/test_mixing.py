@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ridgepole import runtime
 from ridgepole.llm.domains import fit_domains
 from ridgepole.llm.mixing import OTHER_SOURCES, MixTargets, fit_mix, tempered_weights
 from ridgepole.llm.packing import cut_pieces
@@ -62,6 +63,19 @@ def test_expected_tokens_meet_domain_and_source_targets_at_once(docs, classifier
     assert bag(mix.apply(docs), "doc_id") == drawn
 
 
+def test_a_mix_draws_unseen_documents_without_a_shuffle(spark, docs, classifier, monkeypatch):
+    mix = fit_mix(docs, classifier, MixTargets({"en": 1, "de": 1}, {}))
+    rows = [(-i, prose(-i, 20, lang), lang, source) for i, _, lang, source in ROWS]
+    unseen = runtime.materialize(documents(spark, rows))
+    monkeypatch.setattr(runtime, "_LARGE_BYTES_PER_CORE", 0)
+    drawn = mix.apply(unseen)
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    counts = bag(drawn, "lang")
+    shares = [counts[lang,] / len(rows) for lang in ("en", "de", "fr")]
+    assert shares == pytest.approx([0.5, 0.5, 0], abs=0.03)
+
+
 def test_a_target_out_of_reach_gets_all_there_is_and_a_warning(docs, classifier, caplog):
     targets = MixTargets({"en": 1, "fr": 1}, {}, size=0.5, max_rate=1.0)
     rates = fit_mix(docs, classifier, targets).rates.join(docs.select("doc_id", "lang"), "doc_id")
