@@ -4,22 +4,24 @@ With rate r, a document of t tokens is expected to add r * t * p to a domain who
 and r * t to its source. The rates minimise the squared distance of these totals from the targets,
 by accelerated projected gradient descent (Beck and Teboulle, 2009) from one common rate.
 
-A document's gradient is its memberships times one short vector per step. Tasks replay those
-vectors, so a step is one aggregation over a narrow stored table and no rates are ever shuffled.
-The same replay draws the mix where the documents are read, so no text is shuffled either.
+A document's gradient is its memberships times one short vector per step, plus one term of its
+source. Those terms lie in a table with a row per source, which is joined to the documents. Tasks
+replay the steps, so a step is one aggregation over a narrow stored table and no rates are ever
+shuffled. The same replay draws the mix where the documents are read, so no text is shuffled either
+as long as the terms of the sources are few enough to broadcast.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ridgepole.llm.batches import computed_column, lists_of, map_slices, map_tasks, store
@@ -28,6 +30,7 @@ from ridgepole.llm.chunks import broadcast_vocabulary
 from ridgepole.llm.documents import readable, row_key, texts_of, uniform
 from ridgepole.llm.domains import DomainClassifier
 from ridgepole.llm.words import Words
+from ridgepole.operators.joins import join_lookup
 from ridgepole.runtime import small_table, spread
 
 log = logging.getLogger(__name__)
@@ -38,6 +41,7 @@ OTHER_SOURCES = None
 _SCORED = "doc_id long, source string, n_tokens long, posteriors array<double>, row_key binary"
 _REPORT = "kind string, name string, available double, target double, expected double"
 _RIDGE = 1e-3
+_SOURCES_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -47,16 +51,18 @@ class MixTargets:
     Weights are relative, and are shared out among the domains, or sources, that the corpus has.
     One that has no weight is aimed at zero. If none of them has a weight, that kind is left free.
     A null source is named "". The mix has ``size`` times the tokens of the corpus, and no
-    document is expected more than ``max_rate`` times.
+    document is expected more than ``max_rate`` times. The source weights can also be a table of
+    ``source`` and ``weight``, of any length.
     """
 
     domain_weights: Mapping[str, float]
-    source_weights: Mapping[str | None, float]
+    source_weights: Mapping[str | None, float] | DataFrame
     size: float = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self) -> None:
-        weights = [*self.domain_weights.values(), *self.source_weights.values()]
+        listed = self.source_weights.values() if isinstance(self.source_weights, Mapping) else ()
+        weights = [*self.domain_weights.values(), *listed]
         if min(weights, default=0) < 0 or not 0 < self.size <= self.max_rate:
             raise ValueError("Weights cannot be negative, and the size must be in (0, max_rate]")
 
@@ -65,29 +71,22 @@ class MixTargets:
 class Mix:
     """The fitted ``rates`` of all documents, and a ``report`` of tokens per domain and source.
 
-    ``copies`` tells from a row's ``doc_id``, ``text`` and ``source`` how often it is drawn.
+    ``with_copies`` adds to rows of ``doc_id``, ``text`` and ``source`` how often each is drawn.
     """
 
     rates: DataFrame
     report: DataFrame
-    copies: Column
+    with_copies: Callable[[DataFrame], DataFrame]
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Each row with all its columns, as often as it is drawn, whether or not the fit saw it."""
-        drawn = spread(docs).select(F.struct("*").alias("document"), self.copies.alias("copies"))
-        return drawn.selectExpr("inline(array_repeat(document, int(copies)))")
+        rows = spread(docs).select(F.struct("*").alias("document"), "doc_id", "text", "source")
+        return self.with_copies(rows).selectExpr("inline(array_repeat(document, int(copies)))")
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, named: int = 200) -> dict:
-    """Each source's number of documents to a power. Below 1, that favours the small sources.
-
-    Sources beyond the ``named`` largest count as one, ``OTHER_SOURCES``.
-    """
-    sizes = docs.groupBy(_source()).count()
-    largest = dict(sizes.orderBy(F.desc("count"), "source").take(named))
-    if len(largest) == named:
-        largest[OTHER_SOURCES] = docs.count() - sum(largest.values())
-    return {source: size**exponent for source, size in largest.items()}
+def tempered_weights(docs: DataFrame, exponent: float = 0.5) -> DataFrame:
+    """Each ``source`` with its documents to a power as ``weight``. Below 1, small sources gain."""
+    return docs.groupBy(_source()).agg(F.pow(F.count("*"), exponent).alias("weight"))
 
 
 def fit_mix(
@@ -104,120 +103,242 @@ def fit_mix(
     Tokens are those of a byte-level BPE file if one is given, and else words, which costs far less.
     ``rates`` has ``doc_id``, ``source``, ``n_tokens``, ``posteriors`` (in the classifier's order),
     ``row_key``, ``rate``, and ``copies``: the rate rounded up or down by a seeded hash of the row.
-    Documents without tokens get rate 0. Fitting ends when no total is further from its target than
-    ``tolerance`` of the whole mix. Targets out of reach get the closest mix, with a warning.
+    Documents without tokens get rate 0. Fitting ends when no domain and no set of sources is
+    further from its target than ``tolerance`` of the whole mix. Targets out of reach get the
+    closest mix, with a warning.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(classifier)
     definition = tokenizer_path and broadcast_vocabulary(spark, tokenizer_path)
 
-    def score(texts: pa.Array, sources: pa.Array) -> dict:
+    def score(texts: pa.Array) -> dict:
         words, tokenizer = Words(texts), definition and worker_tokenizer(definition.value)
         tokens = np.diff(tokenizer.encode(texts)[1]) if tokenizer else words.counts
         found = shared.value.posteriors(words)
         posteriors = lists_of(found.ravel(), np.arange(len(texts) + 1) * found.shape[1])
-        return {"source": sources, "n_tokens": tokens, "posteriors": posteriors}
+        return {"n_tokens": tokens, "posteriors": posteriors}
 
     def score_rows(ids: pa.Array, texts: pa.Array, sources: pa.Array, keys: pa.Array) -> list:
-        return [ids, *score(texts, sources).values(), keys]
+        return [ids, sources, *score(texts).values(), keys]
 
     scored = store(map_slices(texts_of(docs, _source(), row_key()), score_rows, _SCORED))
-    sources = tuple(sorted(targets.source_weights.keys() - {OTHER_SOURCES}))
-    kinds = {"corpus": [""], "domain": classifier.domains, "source": [*sources, OTHER_SOURCES]}
-    names = [(kind, name) for kind, members in kinds.items() for name in members]
-
-    descent = _Descent(sources, targets.size, targets.max_rate)
-    gram = _summed(scored, descent.gram, len(names) ** 2).reshape(len(names), -1)
-    goals = _shares(names, gram[0], targets) * targets.size * gram[0, 0]
-    descent, totals = _descend(scored, descent, gram, goals, tolerance, max_steps)
-
-    def rate_rows(texts: pa.Array, sources: pa.Array) -> np.ndarray:
-        return descent.rates(pa.record_batch(score(texts, sources)))
+    width, group = 1 + len(classifier.domains), _group(targets)
+    narrow = scored.select(group, "n_tokens", "posteriors")
+    gram = _summed(narrow, _gram, width**2).reshape(width, -1)
+    budget = targets.size * gram[0, 0]
+    goals = budget * _shares(classifier.domains, gram[0, 1:], targets.domain_weights)
+    descent = _Descent(targets.size, targets.max_rate)
+    sources = _Sources.at_start(narrow, width, targets, budget)
+    descent, sources, totals = _descend(narrow, descent, sources, gram, goals, tolerance, max_steps)
+
+    def rate_rows(texts: pa.Array, terms: pa.Array) -> np.ndarray:
+        return descent.rates(pa.record_batch(score(texts) | {"terms": terms}))
 
     def draw(rate: Column, key: Column) -> Column:
         return F.floor(rate + uniform(key, F.lit(seed)))
 
-    rated = map_tasks(scored, descent.with_rates, f"{_SCORED}, rate double")
+    def with_copies(rows: DataFrame) -> DataFrame:
+        rate = computed_column(spark, rate_rows, "double", readable("text"), F.col("terms"))
+        joined = sources.joined_to(rows.select("*", group))
+        return joined.select(*rows.columns, draw(rate, row_key()).alias("copies"))
+
+    rated = sources.joined_to(scored.select("*", group)).select(*scored.columns, "terms")
+    rated = map_tasks(rated, descent.with_rates, f"{_SCORED}, rate double")
+    names = [("corpus", ""), *(("domain", name) for name in classifier.domains)]
     figures = zip(gram[0], np.where(np.isnan(goals), None, goals), totals)
+    report = small_table(spark, (name + row for name, row in zip(names, figures)), _REPORT)
     return Mix(
         rated.withColumn("copies", draw(F.col("rate"), F.col("row_key"))),
-        small_table(spark, (name + row for name, row in zip(names, figures)), _REPORT),
-        draw(computed_column(spark, rate_rows, "double", readable("text"), _source()), row_key()),
+        report.union(sources.report()),
+        with_copies,
     )
 
 
 @dataclass(frozen=True)
 class _Descent:
-    """The gradient steps so far, from which a task can work out any document's rate."""
+    """The gradient steps so far. With the ``terms`` of its source they give a document's rate."""
 
-    sources: tuple[str, ...]
     start: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
 
-    def gram(self, part: pa.RecordBatch) -> np.ndarray:
-        memberships = self._memberships(part)
-        return memberships.T * part["n_tokens"].to_numpy() @ memberships
-
-    def totals(self, part: pa.RecordBatch) -> np.ndarray:
+    def tokens(self, part: pa.RecordBatch) -> np.ndarray:
         """Expected tokens at the present rates, and at the point that momentum carries them to."""
-        memberships = self._memberships(part)
-        return self._replay(memberships) * part["n_tokens"].to_numpy() @ memberships
+        memberships = _memberships(part)
+        expected = self._replay(memberships, part["terms"]) * part["n_tokens"].to_numpy()
+        return np.vstack([tokens * memberships.T for tokens in expected])
 
     def rates(self, part: pa.RecordBatch) -> np.ndarray:
-        return self._replay(self._memberships(part))[0] * (part["n_tokens"].to_numpy() > 0)
+        rates, _ = self._replay(_memberships(part), part["terms"])
+        return rates * (part["n_tokens"].to_numpy() > 0)
 
     def with_rates(self, slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        return ([*part.columns, self.rates(part)] for part in slices)
-
-    def _memberships(self, part: pa.RecordBatch) -> np.ndarray:
-        """Each document's share in the whole corpus, in each domain and in each source."""
-        posteriors = part["posteriors"].flatten().to_numpy()
-        posteriors = posteriors.reshape(len(part), len(posteriors) // len(part))
-        source = pc.index_in(part["source"], pa.array(self.sources, part["source"].type))
-        is_source = np.eye(len(self.sources) + 1)[source.fill_null(-1).to_numpy()]
-        return np.hstack((np.ones((len(part), 1)), posteriors, is_source))
+        return ([*part.drop_columns("terms").columns, self.rates(part)] for part in slices)
 
-    def _replay(self, memberships: np.ndarray) -> np.ndarray:
+    def _replay(self, memberships: np.ndarray, terms: pa.Array) -> np.ndarray:
+        own = np.zeros((len(terms), len(self.steps)))
+        known = np.flatnonzero(terms.is_valid())
+        own[known] = terms.flatten().to_numpy().reshape(len(known), len(self.steps))
         rates = ahead = np.full(len(memberships), self.start)
         for number, step in enumerate(self.steps):
-            moved = np.clip(ahead - memberships @ step, 0, self.max_rate)
+            moved = np.clip(ahead - memberships @ step - own[:, number], 0, self.max_rate)
             rates, ahead = moved, moved + number / (number + 3) * (moved - rates)
         return np.stack((rates, ahead))
 
 
+@dataclass(frozen=True)
+class _Sources:
+    """A table with a row for each ``group``, and whether the groups have targets.
+
+    A row has the tokens ``available`` in all and per domain, the ``target``, one of its ``terms``
+    per step, and the tokens ``expected`` now and ``ahead``, where momentum carries the rates.
+    """
+
+    table: DataFrame
+    tasks: int
+    are_aimed: bool
+
+    @classmethod
+    def at_start(cls, rows: DataFrame, width: int, targets: MixTargets, budget: float) -> _Sources:
+        """The groups of some scored rows, with the budget shared out among those with tokens."""
+        sums = _group_sums(rows, _tokens, width).groupBy("group").agg(_sums(width, "available"))
+        weight = F.expr("if(available[0] > 0, coalesce(weight, 0), 0)")
+        table = sums.join(_weights(rows.sparkSession, targets), "group", "left")
+        table = store(table.withColumn("weight", weight))
+        count, total, least = table.selectExpr("count(*)", "sum(weight)", "min(weight)").first()
+        if count and least < 0:
+            raise ValueError("Weights cannot be negative")
+        target = F.col("weight") * float(budget / total) if total else F.lit(None).cast("double")
+        start, terms = F.col("available")[0] * targets.size, F.array().cast("array<double>")
+        columns = {"target": target, "terms": terms, "expected": start, "ahead": start}
+        return cls(table.withColumns(columns), 1 + count // _SOURCES_PER_TASK, bool(total))
+
+    def joined_to(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``terms`` of their ``group``, which are null if it is unknown or free."""
+        if not self.are_aimed:
+            return rows.withColumn("terms", F.lit(None).cast("array<double>"))
+        terms = self.table.select("group", "terms").coalesce(self.tasks)
+        return join_lookup(rows, terms, ["group"], "left")
+
+    def overlap(self, width: int) -> np.ndarray:
+        """The part of the memberships' Gram matrix that the sources with targets account for."""
+
+        def products(part: pa.RecordBatch) -> np.ndarray:
+            available = part["available"].flatten().to_numpy().reshape(-1, width)
+            return available.T / ((1 + _RIDGE) * available[:, 0]) @ available
+
+        aimed = self.table.where("target IS NOT NULL AND available[0] > 0").select("available")
+        return _summed(aimed, products, width**2).reshape(width, -1)
+
+    def figures(self, width: int, *more: Column) -> Row:
+        """The largest ``error`` of any set of sources, and their ``pull`` on each membership."""
+        pull = (F.sum(F.col("available")[i] * _term(F.lit(0.0))) for i in range(width))
+        pull = F.array(*map(F.zeroifnull, pull)).alias("pull")
+        error = _largest_sum(F.col("expected") - F.col("target")).alias("error")
+        return self.table.coalesce(self.tasks).agg(error, pull, *more).first()
+
+    def after(self, rows: DataFrame, descent: _Descent) -> _Sources:
+        """The table after the last step, with the ``sums`` of its tokens and how far each moved."""
+        step = descent.steps[-1]
+        products = F.zip_with("available", F.lit(step.tolist()), lambda a, b: a * b)
+        term = _term(F.aggregate(products, F.lit(0.0), lambda a, b: a + b))
+        table = self.table.withColumn("terms", F.array_append("terms", term))
+        rows = replace(self, table=table).joined_to(rows)
+        sums = _group_sums(rows, descent.tokens, 2 * len(step))
+        kept = ("available", "target", "terms", "expected")
+        both = sums.unionByName(table.select("group", *kept), allowMissingColumns=True)
+        carried = (F.first(name, ignorenulls=True).alias(name) for name in kept)
+        table = both.groupBy("group").agg(_sums(2 * len(step), "sums"), *carried)
+        now, ahead = F.col("sums")[0], F.col("sums")[len(step)]
+        columns = {"moved": now - F.col("expected"), "expected": now, "ahead": ahead}
+        return replace(self, table=store(table.withColumns(columns).coalesce(self.tasks)))
+
+    def report(self) -> DataFrame:
+        name = "if(`group` = '', NULL, substr(`group`, 2))"
+        return self.table.selectExpr("'source'", name, "available[0]", "target", "expected")
+
+
 def _descend(
     scored: DataFrame,
     descent: _Descent,
+    sources: _Sources,
     gram: np.ndarray,
     goals: np.ndarray,
     tolerance: float,
     max_steps: int,
-) -> tuple[_Descent, np.ndarray]:
-    """Step until the totals reach the goals that are not NaN, or stop moving.
+) -> tuple[_Descent, _Sources, np.ndarray]:
+    """Step until the totals reach the sources' targets and the goals not NaN, or stop moving.
 
-    Errors are weighted by the inverse Gram matrix of the memberships. That puts small and large
-    domains on one scale, and makes 1 the longest step that is always safe.
+    Errors are weighted by the inverse Gram matrix of the memberships and sources. That puts small
+    and large ones on one scale, and makes 1 the longest step that is always safe. A document has
+    one source, so the sources' block is diagonal and only its Schur complement is inverted.
     """
-    aimed = np.ix_(*[~np.isnan(goals)] * 2)
+    width, aimed = len(goals), np.ix_(*[~np.isnan(goals)] * 2)
+    complement = gram + _RIDGE * np.diag(np.diag(gram)) - sources.overlap(width)
     metric = np.zeros_like(gram)
-    metric[aimed] = np.linalg.pinv((gram + _RIDGE * np.diag(np.diag(gram)))[aimed])
+    metric[aimed] = np.linalg.pinv(complement[aimed])
     totals = ahead = descent.start * gram[0]
-    allowed, moved = tolerance * goals[0], np.inf
-    while (error := np.nanmax(np.abs(totals - goals))) > allowed:
+    allowed, moved, found = tolerance * goals[0], np.inf, sources.figures(width)
+    sums = F.array(*(F.sum(F.col("sums")[i]) for i in range(2 * width))).alias("sums")
+    while (error := max(np.nanmax(np.abs(totals - goals)), found.error)) > allowed:
         if moved < allowed / 20 or len(descent.steps) == max_steps:
             log.warning("The mix misses a target by %.2f%% of its tokens", 100 * error / goals[0])
             break
-        descent = replace(descent, steps=(*descent.steps, metric @ np.nan_to_num(ahead - goals)))
-        reached, ahead = _summed(scored, descent.totals, 2 * len(goals)).reshape(2, -1)
-        totals, moved = reached, np.abs(reached - totals).max()
-    return descent, totals
+        step = metric @ np.nan_to_num(ahead - goals - found.pull)
+        descent = replace(descent, steps=(*descent.steps, step))
+        sources = sources.after(scored, descent)
+        found = sources.figures(width, sums, _largest_sum(F.col("moved")).alias("moved"))
+        reached, ahead = np.reshape(found.sums, (2, -1))
+        totals, moved = reached, max(np.abs(reached - totals).max(), found.moved)
+    return descent, sources, totals
+
+
+def _term(settled: Column) -> Column:
+    """A source's own step: per token, its error less what the memberships' step has settled."""
+    error = F.col("ahead") - F.col("target") - settled
+    return F.zeroifnull(F.try_divide(error, (1 + _RIDGE) * F.col("available")[0]))
+
+
+def _largest_sum(values: Column) -> Column:
+    """How far from zero the sum over any set of rows gets. Many small errors thus count in full."""
+    return F.zeroifnull((F.sum(F.abs(values)) + F.abs(F.sum(values))) / 2)
 
 
-def _summed(scored: DataFrame, figures: Callable, size: int) -> np.ndarray:
+def _memberships(part: pa.RecordBatch) -> np.ndarray:
+    """Each document's share in the whole corpus and in each domain."""
+    posteriors = part["posteriors"].flatten().to_numpy()
+    posteriors = posteriors.reshape(len(part), len(posteriors) // len(part))
+    return np.hstack((np.ones((len(part), 1)), posteriors))
+
+
+def _tokens(part: pa.RecordBatch) -> np.ndarray:
+    return _memberships(part).T * part["n_tokens"].to_numpy()
+
+
+def _gram(part: pa.RecordBatch) -> np.ndarray:
+    return _tokens(part) @ _memberships(part)
+
+
+def _group_sums(rows: DataFrame, figures: Callable, size: int) -> DataFrame:
+    """For each slice and ``group``, the sums of so many figures of its documents."""
+
+    def add_up(slices: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for part in slices:
+            groups = pc.dictionary_encode(part["group"])
+            places = groups.indices.to_numpy()
+            yield [groups.dictionary, *(np.bincount(places, row) for row in figures(part))]
+
+    columns = ", ".join(f"x{i} double" for i in range(size))
+    return map_tasks(rows, add_up, f"`group` string, {columns}")
+
+
+def _sums(size: int, name: str) -> Column:
+    return F.expr(f"array({', '.join(f'sum(x{i})' for i in range(size))})").alias(name)
+
+
+def _summed(rows: DataFrame, figures: Callable, size: int) -> np.ndarray:
     """The sum over all slices of a fixed number of figures."""
-    needed = scored.drop("doc_id", "row_key")
-    sums = map_tasks(needed, partial(_task_sums, figures, size), "at long, x double")
+    sums = map_tasks(rows, partial(_task_sums, figures, size), "at long, x double")
     sums = sums.groupBy("at").agg(F.sum("x").alias("x")).coalesce(1).toArrow()
     return np.bincount(sums["at"].to_numpy(), sums["x"].to_numpy(), size).astype(float)
 
@@ -227,15 +348,28 @@ def _task_sums(figures: Callable, size: int, slices: Iterator[pa.RecordBatch]) -
     yield [np.flatnonzero(total), total[total != 0]]
 
 
-def _shares(names: Sequence[tuple], available: np.ndarray, targets: MixTargets) -> np.ndarray:
-    """The target share of each membership; NaN for those of a kind that is left free."""
-    shares = np.array([1.0 if kind == "corpus" else np.nan for kind, _ in names])
-    for kind, weights in (("domain", targets.domain_weights), ("source", targets.source_weights)):
-        places = [place for place, (own, _) in enumerate(names) if own == kind]
-        wanted = np.array([weights.get(names[i][1], 0) * (available[i] > 0) for i in places])
-        if wanted.any():
-            shares[places] = wanted / wanted.sum()
-    return shares
+def _shares(domains: tuple, available: np.ndarray, weights: Mapping[str, float]) -> np.ndarray:
+    """The target share of the corpus and of each domain; NaN for domains that are left free."""
+    wanted = np.array([weights.get(domain, 0) for domain in domains]) * (available > 0)
+    return np.append(1.0, wanted / (wanted.sum() or np.nan))
+
+
+def _weights(spark: SparkSession, targets: MixTargets) -> DataFrame:
+    """The ``weight`` of each ``group`` that has one."""
+    weights, group = targets.source_weights, _group(targets)
+    if isinstance(weights, Mapping):
+        weights = small_table(spark, weights.items(), "source string, weight double")
+        group = F.when(F.col("source").isNotNull(), group).otherwise("").alias("group")
+    return weights.groupBy(group).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+
+
+def _group(targets: MixTargets) -> Column:
+    """What a row's source target is kept under: a colon and the name, or "" for the other ones."""
+    group = F.concat(F.lit(":"), _source())
+    if isinstance(targets.source_weights, Mapping):
+        named = sorted(targets.source_weights.keys() - {OTHER_SOURCES})
+        group = F.when(_source().isin(named), group).otherwise("")
+    return group.alias("group")
 
 
 def _source() -> Column:

@@ -14,6 +14,7 @@ from ridgepole.llm.domains import fit_domains
 from ridgepole.llm.mixing import OTHER_SOURCES, MixTargets, fit_mix, tempered_weights
 from ridgepole.llm.packing import cut_pieces
 from ridgepole.llm.words import Words
+from ridgepole.operators import joins
 from tests.llm.samples import bag, documents, odd_rows, prose
 
 LANGUAGES = ["en"] * 7 + ["de"] * 3 + ["fr"]
@@ -63,6 +64,24 @@ def test_expected_tokens_meet_domain_and_source_targets_at_once(docs, classifier
     assert bag(mix.apply(docs), "doc_id") == drawn
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_each_of_many_sources_meets_its_own_target(spark, classifier, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    sizes = {f"s{i}": 4 if i % 2 else 1 for i in range(1_500)}
+    sources = enumerate(Counter(sizes).elements())
+    docs = documents(spark, [(i, prose(i, 10), "en", source) for i, source in sources])
+    mix = fit_mix(docs, classifier, MixTargets({}, tempered_weights(docs)))
+    rates = mix.rates.toPandas()
+    per_root = rates.n_tokens.sum() / sum(size**0.5 for size in sizes.values())
+    wanted = {source: per_root * size**0.5 for source, size in sizes.items()}
+    expected = dict((rates.rate * rates.n_tokens).groupby(rates.source).sum())
+    assert expected == pytest.approx(wanted, rel=0.01)
+    reported = mix.report.where("kind = 'source'").select("name", "target")
+    assert dict(reported.collect()) == pytest.approx(wanted)
+    drawn = Counter({(doc_id,): copies for doc_id, copies in zip(rates.doc_id, rates.copies)})
+    assert bag(mix.apply(docs), "doc_id") == drawn
+
+
 def test_a_mix_draws_unseen_documents_without_a_shuffle(spark, docs, classifier, monkeypatch):
     mix = fit_mix(docs, classifier, MixTargets({"en": 1, "de": 1}, {}))
     rows = [(-i, prose(-i, 20, lang), lang, source) for i, _, lang, source in ROWS]
@@ -104,7 +123,8 @@ def test_odd_rows_and_no_rows(spark, classifier):
 
 
 def test_tempering_and_impossible_targets(docs):
-    assert tempered_weights(docs) == {"hot": 1800**0.5, "small": 600**0.5, "": 600**0.5}
-    assert tempered_weights(docs, 1, named=1) == {"hot": 1_800, OTHER_SOURCES: 1_200}
+    roots = {"hot": 1800**0.5, "small": 600**0.5, "": 600**0.5}
+    assert dict(tempered_weights(docs).collect()) == roots
+    assert dict(tempered_weights(docs, 1).collect()) == {"hot": 1_800, "small": 600, "": 600}
     with pytest.raises(ValueError, match="size"):
         MixTargets({}, {}, size=2, max_rate=1)
