@@ -2,20 +2,22 @@
 
 No page is shuffled for the inference. Tasks sum up the pages of one host and shape, and the
 shapes are aligned in two rounds, first in salted groups and then per host, so that a host with a
-third of all pages costs no task more than its share.
+third of all pages costs no task more than its share. A host whose layouts differ too much for one
+wrapper gets one for each family of layouts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import groupby
+from itertools import count, groupby
 
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgepole.llm.batches import map_records, store
+from ridgepole.llm.batches import map_records, store, stored_steps
 from ridgepole.llm.documents import readable
 from ridgepole.llm.html_tokens import parse_html
 from ridgepole.llm.main_text import main_text
@@ -24,32 +26,44 @@ from ridgepole.llm.wrappers import Term, generalise, match, page_expression
 from ridgepole.operators.joins import join_lookup
 from ridgepole.runtime import spread
 
-# A layout that would take a wrapper past this size is left out of it. Such pages are still
-# extracted whole; what the wrapper does not match of them is judged by the page alone.
+# A layout starts a further wrapper if merging it would take a wrapper past this size and also past
+# twice its smallest page. So matching a page costs in proportion to the page, not to its host.
 MAX_WRAPPER_TERMS = 2_000
 
-_PARTS = "host string, salt long, shape long, wrapper string"
+_PARTS = "host string, salt long, shape long, smallest long, wrapper string"
+_FAMILIES = "host string, family long, shape long, smallest long, wrapper string"
 _SALTS = 32
 _HELD_TERMS = 100_000
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """A stored table of each ``host``, its ``wrapper`` as JSON, and that as a readable ``pattern``.
+    """A stored table of each ``host`` and ``family``, its ``wrapper`` as JSON and as a ``pattern``.
 
+    A family lists the ``shapes`` of its pages, except family 0, which takes all others of the host.
     Shapes are aligned in a fixed order, so the result does not depend on the partitioning. Pages
     without a host or without text teach nothing.
     """
-    known = _with_hosts(pages).where("host != ''").select("host", "html")
-    shapes = map_records(known, _sum_shapes, _PARTS)
-    parts = map_records(_grouped(shapes), _align, _PARTS)
-    parts = parts.selectExpr("host", "0L AS salt", "salt AS shape", "wrapper")
 
     def described(records: Iterator[tuple]) -> Iterator[tuple]:
-        for host, _, _, wrapper in _align(records):
-            yield host, wrapper, Term.loads(wrapper).pattern()
-
-    schema = "host string, wrapper string, pattern string"
-    return store(map_records(_grouped(parts), described, schema))
+        for host, family, wrapper in records:
+            yield host, family, wrapper, Term.loads(wrapper).pattern()
+
+    with stored_steps(pages.sparkSession) as keep:
+        known = _with_hosts(pages).where("host != ''").select("host", "html")
+        shapes = map_records(known, _sum_shapes, _PARTS)
+        salted = store(map_records(_grouped(shapes), _align, _FAMILIES))
+        parts = salted.where("shape IS NULL")
+        parts = parts.selectExpr("host", "0L AS salt", "family AS shape", "smallest", "wrapper")
+        whole = store(map_records(_grouped(parts), _align, _FAMILIES))
+
+        further = whole.where("family > 0").selectExpr("host", "family", "shape AS part")
+        members = salted.where("shape IS NOT NULL").selectExpr("host", "family AS part", "shape")
+        members = members.join(further, ["host", "part"]).groupBy("host", "family")
+        members = members.agg(F.sort_array(F.collect_list("shape")).alias("shapes"))
+        wrappers = whole.where("shape IS NULL").select("host", "family", "wrapper")
+        schema = "host string, family long, wrapper string, pattern string"
+        wrappers = map_records(wrappers, described, schema)
+        return keep(wrappers.join(members, ["host", "family"], "left"))
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -63,7 +77,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     is null, is its own wrapper.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
-    rows = join_lookup(_with_hosts(pages), wrappers.select("host", "wrapper"), ["host"], "left")
+    rows, keys = _with_families(_with_hosts(pages), wrappers), ["host", "family"]
+    rows = join_lookup(rows, wrappers.select(*keys, "wrapper"), keys, "left")
     rows = rows.select("page_id", "url", "html", "wrapper")
     return map_records(rows, _extract, "page_id long, url string, text string")
 
@@ -74,6 +89,30 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return spread(rows).withColumn("host", url_host(F.col("url")))
 
 
+def _with_families(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Pages with their ``family``. Only those of a host with several are parsed to find it."""
+    further = wrappers.where("family > 0")
+    if further.isEmpty():
+        return rows.selectExpr("*", "0L AS family")
+
+    def shaped(records: Iterator[tuple]) -> Iterator[tuple]:
+        for host, page_id, url, html, has_several in records:
+            shape = _shape(page_expression(parse_html(html))) if has_several else -1
+            yield host, page_id, url, html, shape
+
+    hosts = further.selectExpr("host", "true AS has_several").distinct()
+    rows = join_lookup(rows, hosts, ["host"], "left")
+    rows = rows.select("host", "page_id", "url", "html", "has_several")
+    schema = "host string, page_id long, url string, html string, shape long"
+    members = further.selectExpr("host", "explode(shapes) AS shape", "family")
+    rows = join_lookup(map_records(rows, shaped, schema), members, ["host", "shape"], "left")
+    return rows.fillna({"family": 0})
+
+
+def _shape(expression: Term) -> int:
+    return xxhash.xxh3_64_intdigest(expression.shape().encode()) >> 1
+
+
 def _sum_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
     """One expression for the pages of each host and shape, holding a bounded number at a time."""
     held, size = {}, 0
@@ -81,16 +120,16 @@ def _sum_shapes(pages: Iterator[tuple]) -> Iterator[tuple]:
     def release() -> Iterator[tuple]:
         while held:
             (host, shape), expression = held.popitem()
-            yield host, shape % _SALTS, shape, expression.dumps()
+            yield host, shape % _SALTS, shape, len(expression.walk()), expression.dumps()
 
     for host, html in pages:
         expression = page_expression(parse_html(html))
         terms = expression.walk()
-        if not 1 < len(terms) <= MAX_WRAPPER_TERMS:
+        if not expression.children:
             continue
         for term in terms:
             term.sources = []
-        key = host, xxhash.xxh3_64_intdigest(expression.shape().encode()) >> 1
+        key = host, _shape(expression)
         if key in held:
             generalise(held[key], expression)
             continue
@@ -106,23 +145,92 @@ def _grouped(parts: DataFrame) -> DataFrame:
     return parts.repartition("host", "salt").sortWithinPartitions("host", "salt", "shape")
 
 
+@dataclass(slots=True)
+class _Family:
+    """A wrapper with its labels, its number of terms, and that of its smallest page."""
+
+    wrapper: Term
+    labels: set[str]
+    size: int
+    smallest: int
+
+    @classmethod
+    def of(cls, wrapper: Term, smallest: int) -> _Family:
+        terms = wrapper.walk()
+        return cls(wrapper, {term.label for term in terms}, len(terms), smallest)
+
+    def likeness(self, other: _Family) -> tuple[bool, int]:
+        """Whether the two might fit into one wrapper, and how many labels they share."""
+        shared = len(self.labels & other.labels)
+        least = max(self.size + len(other.labels), other.size + len(self.labels)) - shared
+        return least <= self._room(other), shared
+
+    def merged(self, other: _Family) -> _Family | None:
+        """One family in place of both. If that is too large, both stay as they are."""
+        if self.size + other.size <= self._room(other):
+            generalise(wrapper := self.wrapper, other.wrapper)
+        else:
+            generalise(wrapper := _copy(self.wrapper), _copy(other.wrapper))
+        family = _Family.of(wrapper, min(self.smallest, other.smallest))
+        return family if family.size <= self._room(other) else None
+
+    def share_slots(self, other: _Family) -> None:
+        """Let both learn from the other's pages about the slots that they have in common."""
+        generalise(both := _copy(self.wrapper), _copy(other.wrapper))
+        for family in (self, other):
+            match(family.wrapper, both)
+            family.wrapper = _copy(family.wrapper)
+
+    def _room(self, other: _Family) -> int:
+        return max(MAX_WRAPPER_TERMS, 2 * min(self.smallest, other.smallest))
+
+
 def _align(records: Iterator[tuple]) -> Iterator[tuple]:
-    """One wrapper for each host and salt, from a sorted stream of expressions."""
+    """The families of each host and salt, from a sorted stream of expressions.
+
+    Each shape gets a row that names its family, and each family a row without a shape that holds
+    its wrapper. When many are held, the one that has gone longest without a new shape is finished.
+    """
     for (host, salt), group in groupby(records, lambda record: record[:2]):
-        shapes = (_summed(same) for _, same in groupby(group, lambda record: record[2]))
-        wrapper = next(shapes)
-        for shape in shapes:
-            if len(wrapper.walk()) + len(shape.walk()) <= MAX_WRAPPER_TERMS:
-                generalise(wrapper, shape)
-        yield host, salt, 0, wrapper.dumps()
-
-
-def _summed(records: Iterable[tuple]) -> Term:
-    expressions = (Term.loads(record[-1]) for record in records)
-    total = next(expressions)
-    for expression in expressions:
-        generalise(total, expression)
-    return total
+        held: dict[int, _Family] = {}
+        numbers = count(salt, _SALTS)
+        for shape, same in groupby(group, lambda record: record[2]):
+            yield host, _place(held, _summed(same), numbers), shape, None, None
+            while len(held) > 2 and sum(family.size for family in held.values()) > _HELD_TERMS:
+                yield _finish_oldest(host, held)
+        while held:
+            yield _finish_oldest(host, held)
+
+
+def _place(held: dict[int, _Family], new: _Family, numbers: Iterator[int]) -> int:
+    """Merge a layout into the most alike family or the latest, or else start one. Tells which."""
+    if held:
+        nearest = max(reversed(held), key=lambda number: held[number].likeness(new))
+        for number in dict.fromkeys((nearest, next(reversed(held)))):
+            if merged := held[number].merged(new):
+                del held[number]
+                held[number] = merged
+                return number
+        held[nearest].share_slots(new)
+    held[number := next(numbers)] = new
+    return number
+
+
+def _finish_oldest(host: str, held: dict[int, _Family]) -> tuple:
+    family = held.pop(number := next(iter(held)))
+    return host, number, None, family.smallest, family.wrapper.dumps()
+
+
+def _summed(records: Iterator[tuple]) -> _Family:
+    *_, smallest, first = next(records)
+    total = Term.loads(first)
+    for record in records:
+        generalise(total, Term.loads(record[-1]))
+    return _Family.of(total, smallest)
+
+
+def _copy(wrapper: Term) -> Term:
+    return Term.loads(wrapper.dumps())
 
 
 def _extract(pages: Iterator[tuple]) -> Iterator[tuple]:

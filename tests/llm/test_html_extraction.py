@@ -151,3 +151,35 @@ def test_pages_of_many_hosts_and_odd_rows(spark):
     wrappers = [infer_wrappers(rows) for rows in (pages, pages.orderBy("html"))]
     assert bag(wrappers[0], "host", "wrapper") == bag(wrappers[1], "host", "wrapper")
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def boxed_page(number: int, boxes: range) -> tuple[str, str]:
+    """A page with a constant notice and many differently named boxes, and its article."""
+    html, article = page_of("nameless", number)
+    names = (str(box).translate(str.maketrans("0123456789", "bcdfghjklm")) for box in boxes)
+    return f"{html}<aside>{''.join(f'<div class=x{name}>box</div>' for name in names)}", article
+
+
+def test_large_and_varied_pages_all_teach_their_wrappers(spark):
+    sites = {
+        "large": [range(600 + i) for i in range(8)],
+        "larger": [range(1_100 + i) for i in range(8)],
+        "varied": [range(200 * i, 200 * i + 200) for i in range(70)],
+        "uneven": [range(i) for i in range(8)] + [range(3_000)],
+    }
+    made = [
+        (f"http://{name}.test/{i}", *boxed_page(i, boxes))
+        for name, site in sites.items()
+        for i, boxes in enumerate(site)
+    ]
+    rows = ((i, url, html) for i, (url, html, _) in enumerate(made))
+    pages = small_table(spark, rows, "page_id long, url string, html string")
+    wrappers = infer_wrappers(pages)
+    found = dict(extract_main_text(pages, wrappers).select("url", "text").collect())
+    assert sum(found[url] == article for url, _, article in made) == len(made)
+
+    families = bag(wrappers, "host")
+    assert families["large.test",] == families["larger.test",] == 1
+    assert 1 < families["varied.test",] < 35
+    again = infer_wrappers(pages.orderBy("html"))
+    assert bag(again, "host", "family", "wrapper") == bag(wrappers, "host", "family", "wrapper")
