@@ -12,9 +12,6 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
-# Elements nested deeper than this only separate blocks.
-MAX_DEPTH = 60
-
 # Kinds of HTML elements: those that start a block, controls within a line, and for each element
 # the open ones that its start closes.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -101,6 +98,7 @@ def _names(attributes: str) -> tuple[str, ...]:
 class _Builder:
     def __init__(self) -> None:
         self._open = [Element("body")]
+        self._open_tags = dict.fromkeys(BLOCK_TAGS, 0)
         self._pieces: list[str] = []
         self._blocks = self._link_chars = 0
         self._in_link = self._after_break = False
@@ -119,8 +117,8 @@ class _Builder:
             self._end_block()
             while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
                 self._close()
-            if len(self._open) < MAX_DEPTH:
-                self._open.append(Element(tag, _names(attributes)))
+            self._open.append(Element(tag, _names(attributes)))
+            self._open_tags[tag] += 1
         elif tag == "hr" or tag == "br" and self._after_break:
             self._end_block()
         elif tag == "br":
@@ -135,7 +133,7 @@ class _Builder:
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
-            if any(element.tag == tag for element in reversed(self._open)):
+            if self._open_tags[tag]:
                 while self._close() != tag:
                     pass
                 self._in_link = False
@@ -152,6 +150,7 @@ class _Builder:
 
     def _close(self) -> str:
         element = self._open.pop()
+        self._open_tags[element.tag] -= 1
         if element.children:
             self._open[-1].children.append(element)
         return element.tag

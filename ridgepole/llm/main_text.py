@@ -57,7 +57,7 @@ def main_text(page: Term) -> str:
     The body is the box whose slots hold the most varying prose across the site. The article
     reaches from the headline to the body's end, without furniture, link lists and template text.
     """
-    _prune(page, in_content=False)
+    _prune(page)
     if not page.children:
         return ""
     texts = _texts(*_body(page))
@@ -82,18 +82,15 @@ def _words(label: str) -> frozenset[str]:
     return frozenset(re.findall("[a-z]+", names))
 
 
-def _prune(term: Term, in_content: bool) -> None:
-    """Remove the furniture below a term, and the elements that this leaves empty."""
-    in_content = in_content or _is_content(term)
-    kept = []
-    for child in term.children:
-        if not child.slot:
-            if _is_furniture(child, in_content):
-                continue
-            _prune(child, in_content)
-        if child.slot or child.children:
-            kept.append(child)
-    term.children = kept
+def _prune(page: Term) -> None:
+    """Remove the furniture of a page, and the elements that this leaves empty."""
+    reached = [(page, False)]
+    for term, in_content in reached:
+        in_content = in_content or _is_content(term)
+        term.children = [c for c in term.children if c.slot or not _is_furniture(c, in_content)]
+        reached += [(child, in_content) for child in term.children if not child.slot]
+    for term, _ in reversed(reached):
+        term.children = [child for child in term.children if child.slot or child.children]
 
 
 def _is_furniture(term: Term, in_content: bool) -> bool:
@@ -127,7 +124,12 @@ def _is_prose(term: Term, parent: Term) -> bool:
 
 def _body(page: Term) -> list[Term]:
     """The best box, widened to its article element or to the like boxes that continue it."""
-    path = max(_boxes([page]), key=_score)
+    terms = page.walk()
+    prose, parents = _prose(terms), {id(child): term for term in terms for child in term.children}
+    path = [max(_boxes(page), key=lambda box: _score(*box, prose))[0]]
+    while path[-1] is not page:
+        path.append(parents[id(path[-1])])
+    path.reverse()
     while len(path[-1].sources) > 1:
         path = path[:-1]
     articles, best = [term for term in path if _tag(term) == "article"], path[-1]
@@ -135,36 +137,40 @@ def _body(page: Term) -> list[Term]:
         return articles[-1:] or [page]
     alike = (term for term in path[-2].children if term.label == best.label)
     is_part = _is_content(best) or best.repeated or path[-2].label.endswith(":h1")
-    least = 0 if is_part else _MIN_CONTINUATION * _prose(best)
-    return [term for term in alike if _prose(term) >= least]
+    least = 0 if is_part else _MIN_CONTINUATION * prose[id(best)]
+    return [term for term in alike if prose[id(term)] >= least]
 
 
 def _is_content(term: Term) -> bool:
     return not CONTENT_WORDS.isdisjoint(_words(term.label))
 
 
-def _boxes(path: list[Term]) -> Iterator[list[Term]]:
-    """The way from the root to each element that could be the body."""
-    if _tag(path[-1]) not in PROSE_TAGS:
-        yield path
-    for child in path[-1].children:
-        if child.children:
-            yield from _boxes([*path, child])
+def _boxes(page: Term) -> Iterator[tuple[Term, bool]]:
+    """Each element that could be the body, and whether it or one around it is marked as content."""
+    waiting = [(page, False)]
+    while waiting:
+        term, is_marked = waiting.pop()
+        is_marked = is_marked or _is_content(term)
+        if _tag(term) not in PROSE_TAGS:
+            yield term, is_marked
+        waiting += [(child, is_marked) for child in reversed(term.children) if child.children]
 
 
-def _score(path: list[Term]) -> float:
-    box = path[-1]
-    is_marked = any(map(_is_content, path))
+def _score(box: Term, is_marked: bool, prose: dict[int, float]) -> float:
     has_headline = any(_tag(child) == "h1" for child in box.children)
-    return _prose(box) / len(box.sources) * _CONTENT_BONUS ** (is_marked + has_headline)
-
-
-def _prose(term: Term) -> float:
-    """The characters outside links that a term's own prose has on a usual page of the site."""
-    if slot := term.slot:
-        weight = _TEMPLATE_WEIGHT if slot.pages > 1 and not slot.varies else 1
-        return weight * (slot.chars - slot.link_chars) / slot.pages
-    return sum(_prose(child) for child in term.children if _is_prose(child, term))
+    return prose[id(box)] / len(box.sources) * _CONTENT_BONUS ** (is_marked + has_headline)
+
+
+def _prose(terms: list[Term]) -> dict[int, float]:
+    """By ``id``, the characters outside links that each term's own prose has on a usual page."""
+    prose = {}
+    for term in reversed(terms):
+        if slot := term.slot:
+            weight = _TEMPLATE_WEIGHT if slot.pages > 1 and not slot.varies else 1
+            prose[id(term)] = weight * (slot.chars - slot.link_chars) / slot.pages
+        else:
+            prose[id(term)] = sum(prose[id(c)] for c in term.children if _is_prose(c, term))
+    return prose
 
 
 def _texts(*terms: Term) -> list[_Text]:

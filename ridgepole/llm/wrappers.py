@@ -3,6 +3,8 @@
 As in Crescenzi, Mecca and Merialdo (2001), the first page is the first wrapper and each further
 page is aligned with it. A tag mismatch becomes a repeated group if the extra element repeats an
 earlier one, and else an optional. Where the texts differ, the wrapper has a text slot.
+
+Pages can be nested to any depth, so no walk over an expression is recursive.
 """
 
 from __future__ import annotations
@@ -77,27 +79,43 @@ class Term:
 
     def pattern(self) -> str:
         """The expression written out, with #slot for varying text and #text for constant text."""
-        if self.slot:
-            return "#slot" if self.slot.varies else TEXT
-        groups: list[list[Term]] = []
-        for child in self.children:
-            groups += [] if child.joined else [[]]
-            groups[-1].append(child)
-        return f"<{self.label}>{''.join(map(_group_pattern, groups))}</>"
+        written: dict[int, str] = {}
+        for term in reversed(self.walk()):
+            if term.slot:
+                written[id(term)] = "#slot" if term.slot.varies else TEXT
+                continue
+            groups: list[list[Term]] = []
+            for child in term.children:
+                groups += [] if child.joined else [[]]
+                groups[-1].append(child)
+            content = "".join(_group_pattern(group, written) for group in groups)
+            written[id(term)] = f"<{term.label}>{content}</>"
+        return written[id(self)]
 
     def dumps(self) -> str:
         """The expression as JSON, without ``sources``."""
-        return json.dumps(_fields(self), separators=(",", ":"))
+        return json.dumps(list(map(_fields, self.walk())), separators=(",", ":"))
 
     @staticmethod
     def loads(text: str) -> Term:
         """The expression that ``dumps`` wrote."""
-        return _term(*json.loads(text))
+        rows = json.loads(text)
+        terms, start = [_term(*fields) for _, *fields in rows], 1
+        for term, row in zip(terms, rows):
+            term.children = terms[start : start + row[0]]
+            start += row[0]
+        return terms[0]
 
 
 def page_expression(root: Element) -> Term:
     """The wrapper of one page. Prose and runs of like records are repeated groups already."""
-    expression = _expression(root)
+    nodes: list[Element | Block] = [root]
+    for node in nodes:
+        nodes += getattr(node, "children", ())
+    made: dict[int, Term] = {}
+    for node in reversed(nodes):
+        made[id(node)] = _expression(node, made)
+    expression = made[id(root)]
     expression.label = root.tag
     for term in expression.walk():
         if term.slot:
@@ -107,6 +125,13 @@ def page_expression(root: Element) -> Term:
 
 def generalise(wrapper: Term, other: Term) -> None:
     """Widen a wrapper so that it also matches what another does. The other is used up."""
+    pairs = [(wrapper, other)]
+    for pair in pairs:
+        _merge(*pair, pairs)
+
+
+def _merge(wrapper: Term, other: Term, pairs: list[tuple[Term, Term]]) -> None:
+    """Merge two terms, and add the children that are to be merged in turn to ``pairs``."""
     wrapper.sources += other.sources
     wrapper.optional |= other.optional
     if wrapper.slot:
@@ -120,9 +145,9 @@ def generalise(wrapper: Term, other: Term) -> None:
         group_starts = [reached[side] for side in sides if pair[side].joined]
         term.repeated, term.joined = repeated, False
         if len(sides) == 2:
-            generalise(*pair)
+            pairs.append(pair)
             merged.append(term)
-        elif not _absorb(merged, term):
+        elif not _absorb(merged, term, pairs):
             term.optional = True
             merged.append(term)
         if group_starts:
@@ -134,19 +159,22 @@ def generalise(wrapper: Term, other: Term) -> None:
 
 def match(page: Term, wrapper: Term) -> None:
     """Give a page's terms the slots and repetition of the wrapper's terms that they match."""
-    page.repeated |= wrapper.repeated
-    page.slot = wrapper.slot
-    repeatable = {term.label: term for term in wrapper.children if term.repeated}
-    for known, term in _aligned(wrapper.children, page.children):
-        if term and (known := known or repeatable.get(term.label)):
-            match(term, known)
-
-
-def _expression(node: Element | Block) -> Term:
+    pairs = [(page, wrapper)]
+    for own, learned in pairs:
+        own.repeated |= learned.repeated
+        own.slot = learned.slot
+        repeatable = {term.label: term for term in learned.children if term.repeated}
+        for known, term in _aligned(learned.children, own.children):
+            if term and (known := known or repeatable.get(term.label)):
+                pairs.append((term, known))
+
+
+def _expression(node: Element | Block, made: dict[int, Term]) -> Term:
+    """The term of a node. Those of its children are taken out of ``made``."""
     if isinstance(node, Block):
         slot = Slot(0, 1, len(node.text), node.link_chars, {zlib.crc32(node.text.encode())})
         return Term(TEXT, [], slot, sources=[node])
-    terms = list(map(_expression, node.children))
+    terms = [made.pop(id(child)) for child in node.children]
     label = ".".join((node.tag, *node.names))
     # A box around the headline is unlike its namesakes, and a nameless one is known by its start.
     if any(term.label.startswith("h1") or term.label.endswith(":h1") for term in terms):
@@ -155,11 +183,13 @@ def _expression(node: Element | Block) -> Term:
         label += ":" + getattr(node.children[0], "tag", "text")
     if len(terms) < 2:
         return Term(label, terms, sources=[node])
-    counts, children = Counter(term.label for term in terms), []
+    counts, children, pairs = Counter(term.label for term in terms), [], []
     for child, term in zip(node.children, terms):
         may_repeat = getattr(child, "tag", TEXT) in PROSE_TAGS or counts[term.label] >= _MIN_RECORDS
-        if not (may_repeat and _absorb(children, term)):
+        if not (may_repeat and _absorb(children, term, pairs)):
             children.append(term)
+    for pair in pairs:
+        _merge(*pair, pairs)
     return Term(label, children, sources=[node])
 
 
@@ -184,11 +214,11 @@ def _unpaired(left: list[Term], right: list[Term]) -> list[tuple[Term | None, Te
     return [(term, None) for term in left] + [(None, term) for term in right]
 
 
-def _absorb(terms: list[Term], term: Term) -> bool:
+def _absorb(terms: list[Term], term: Term, pairs: list[tuple[Term, Term]]) -> bool:
     """Read a term as the return to a recent one of its label, if there is one."""
     for place in reversed(range(max(len(terms) - _MAX_GROUP_TERMS, 0), len(terms))):
         if terms[place].label == term.label:
-            generalise(terms[place], term)
+            pairs.append((terms[place], term))
             _repeat_from(terms, place)
             return True
     return False
@@ -200,22 +230,22 @@ def _repeat_from(terms: list[Term], start: int) -> None:
         term.repeated = term.joined = True
 
 
-def _group_pattern(group: list[Term]) -> str:
+def _group_pattern(group: list[Term], written: dict[int, str]) -> str:
+    patterns = [written.pop(id(term)) for term in group]
     if len(group) > 1:
-        return "(" + "".join(f"({term.pattern()})?" for term in group) + ")+"
-    (term,) = group
+        return "(" + "".join(f"({pattern})?" for pattern in patterns) + ")+"
+    (term,), (pattern,) = group, patterns
     mark = ("", "?", "+", "*")[term.optional + 2 * term.repeated]
-    return f"({term.pattern()}){mark}" if mark else term.pattern()
+    return f"({pattern}){mark}" if mark else pattern
 
 
 def _fields(term: Term) -> list:
     slot = term.slot
     held = slot and [slot.pages, slot.blocks, slot.chars, slot.link_chars, int(slot.varies)]
     flags = map(int, (term.optional, term.repeated, term.joined))
-    children = list(map(_fields, term.children))
-    return [term.label, children, held and held + sorted(slot.constants), *flags]
+    return [len(term.children), term.label, held and held + sorted(slot.constants), *flags]
 
 
-def _term(label: str, children: list, held: list | None, *flags: int) -> Term:
+def _term(label: str, held: list | None, *flags: int) -> Term:
     slot = held and Slot(*held[:4], constants=set(held[5:]), varies=bool(held[4]))
-    return Term(label, [_term(*child) for child in children], slot, *map(bool, flags))
+    return Term(label, [], slot, *map(bool, flags))

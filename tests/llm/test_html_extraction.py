@@ -138,6 +138,16 @@ def test_broken_and_unusual_markup(html, text):
     assert text_of(html) == text
 
 
+@pytest.mark.parametrize("depth", [70, 3_000])
+def test_furniture_and_end_tags_count_at_any_depth(depth):
+    first, second, last = (prose(i, 40) for i in range(3))
+    furniture = "<nav>Menu</nav><aside>Aside</aside><div class=comments>Remark</div>"
+    deep = f"{'<div>' * depth}<p>{second}</p>{furniture}{'</div>' * depth}"
+    html = f"<div class=content><h1>Title</h1><p>{first}</p>{deep}<p>{last}</p></div>"
+    assert text_of(html) == text_of(html, html, html) == f"Title\n\n{first}\n\n{second}\n\n{last}"
+    assert wrapper_of(html, html).pattern().count("<div") == depth + 2
+
+
 def test_pages_of_many_hosts_and_odd_rows(spark):
     made = [(f"http://{name}.test/{i}", *page_of(name, i)) for name in LAYOUTS for i in range(12)]
     made += [(None, *page_of("semantic", 1)), ("http://table.test/x", None, ""), ("x", "", "")]
