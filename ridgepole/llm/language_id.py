@@ -23,8 +23,8 @@ _CALIBRATION_EVERY = 5
 _TEMPERATURES = np.geomspace(1, 64, 25)
 # Below about this many characters, chance moves a text's cross-entropy more than its content does.
 _STEADY_CHARS = 40
-# However alike the calibration texts are, this much more than their usual bits is accepted.
-_MIN_EXCESS_BITS = 2.0
+# The share of the calibration texts, from the worst fit down, that shows how their tail falls off.
+_TAIL_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ def fit_languages(
     At most ``rows_per_language`` distinct texts are drawn for each language, by their hash, and
     the ``max_grams`` most frequent n-grams are kept, which bounds the models. Every fifth text
     drawn calibrates the scores instead, and sets the limit that rejects about
-    ``false_rejection_rate`` of such texts. If no language has five, there is no limit.
+    ``false_rejection_rate`` of such texts. If they show no spread, there is no limit.
     """
     with stored_steps(labelled.sparkSession):
         sample = spread(store(_sample(labelled, rows_per_language)))
@@ -144,12 +144,29 @@ def _calibrated(fitted: LanguageModels, aside: DataFrame, rate: float) -> Langua
     for language in np.unique(truth):
         usual[language] = np.median(bits[own][truth == language])
     excess = _excess(bits.min(axis=1), usual[bits.argmin(axis=1)], lengths)
-    limit = max(np.quantile(excess, 1 - rate, method="higher"), _MIN_EXCESS_BITS)
+    limit = _limit(excess, rate)
     fits = [np.log(_posteriors(bits, lengths, t)[own] + 1e-9).sum() for t in _TEMPERATURES]
     temperature = _TEMPERATURES[np.argmax(fits)]
     return replace(fitted, usual_bits=usual, max_excess=limit, temperature=temperature)
 
 
+def _limit(excess: np.ndarray, rate: float) -> float:
+    """The excess that about ``rate`` of texts like the calibration texts pass.
+
+    A new text passes the highest of n once in n + 1 times. A lower rate lies beyond what was seen,
+    and is reached by continuing the highest values as an exponential tail.
+    """
+    ordered = np.sort(excess)
+    if rate == 0 or ordered[0] == ordered[-1]:
+        return np.inf
+    if rate * (len(ordered) + 1) >= 1:
+        return np.quantile(ordered, 1 - rate, method="higher")
+    size = int(np.ceil(_TAIL_SHARE * len(ordered)))
+    start, odds = ordered[-size - 1], (size + 1) / (len(ordered) + 1) / rate
+    # The prediction bound for a tail whose scale is itself estimated from so few values.
+    return max(ordered[-1], start + (ordered[-size:] - start).sum() * (odds ** (1 / size) - 1))
+
+
 def _excess(bits: np.ndarray, usual: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return (bits - usual) * np.sqrt(lengths / (lengths + _STEADY_CHARS))
 

@@ -70,6 +70,14 @@ def test_unseen_texts_are_identified_and_foreign_ones_rejected(spark, models):
     assert [row.rejected for row in found] == [False] * len(known) + [True, True]
 
 
+@pytest.mark.parametrize("rate", [0.05, 0.2])
+def test_the_share_of_clean_texts_rejected_is_the_one_asked_for(spark, rate):
+    rows = [(i, prose(i, 30, lang), lang) for i in range(1_000) for lang in SYLLABLES]
+    models = fit_languages(documents(spark, rows), false_rejection_rate=rate)
+    unseen = pa.array([prose(-i, 30, lang) for i in range(1, 1_000) for lang in SYLLABLES])
+    assert models.judge(unseen)[-1].mean() == pytest.approx(rate, rel=0.5)
+
+
 def test_odd_rows(spark, models):
     docs = documents(spark, odd_rows())
     found = identify_languages(docs, models)
