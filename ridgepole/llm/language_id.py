@@ -106,12 +106,14 @@ def drop_rejected_languages(docs: DataFrame, models: LanguageModels) -> DataFram
 def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """Up to so many distinct texts of each language, numbered by ``place``."""
     rows = labelled.where("lang IS NOT NULL").select(readable("lang"), readable("text"))
-    sizes = collect_at_most(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages")
+    rows = rows.where(F.col("text").rlike(r"\p{L}"))
+    sizes = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = collect_at_most(sizes, MAX_LANGUAGES, "languages")
     sizes = small_table(labelled.sparkSession, sizes, "lang string, size long")
-    # Thinning first leaves each language a bounded number of rows to rank.
+    # Thinning first leaves each language a bounded number of texts to rank.
     drawn = rows.join(F.broadcast(sizes), "lang")
     drawn = drawn.where(uniform("text") * F.col("size") < 1.5 * rows_per_language)
-    drawn = drawn.select("lang", "text").distinct().where(F.col("text").rlike(r"\p{L}"))
+    drawn = drawn.select("lang", "text").distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(uniform("text")))
     return drawn.withColumn("place", place).where(F.col("place") <= rows_per_language)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ridgepole.llm import kneser_ney
+from ridgepole.llm import kneser_ney, language_id
 from ridgepole.llm.kneser_ney import CharacterGrams, CharacterModel
 from ridgepole.llm.language_id import drop_rejected_languages, fit_languages, identify_languages
 from ridgepole.llm.queries import document_languages
@@ -78,6 +78,13 @@ def test_the_share_of_clean_texts_rejected_is_the_one_asked_for(spark, rate):
     assert models.judge(unseen)[-1].mean() == pytest.approx(rate, rel=0.5)
 
 
+def test_copies_and_texts_without_letters_do_not_thin_the_sample(spark):
+    texts = [prose(i, 10) for i in range(300)]
+    texts += [texts[0]] * 5_000 + list(map(str, range(5_000)))
+    docs = documents(spark, [(i, text, "en") for i, text in enumerate(texts)])
+    assert len(bag(language_id._sample(docs, 100), "text")) == 100
+
+
 def test_odd_rows(spark, models):
     docs = documents(spark, odd_rows())
     found = identify_languages(docs, models)
