@@ -109,6 +109,18 @@ def test_a_booster_does_not_depend_on_partitions_caches_or_merge_order(spark, mo
             assert_array_equal(vars(found)[name], column)
 
 
+def test_few_rows_in_one_partition_are_still_summed_by_several_tasks(spark, monkeypatch):
+    grow, passes = boosting._grow, []
+
+    def watched(state, *arguments):
+        passes.append(state.map(lambda part: len(part[0].target)).glom().map(sum).collect())
+        return grow(state, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow", watched)
+    fit(spark.createDataFrame(ROWS).coalesce(1), BoosterSettings(2, 0.1, 1))
+    assert passes and all(sum(sizes) == len(ROWS) > max(sizes) for sizes in passes)
+
+
 def test_cross_validation_equals_fitting_each_fold_alone(spark):
     rows, folds = spark.createDataFrame(ROWS), ROWS["fold"].to_numpy()
     with binned_rows(rows, TOY_LAYOUT, "target") as binned:
