@@ -30,3 +30,9 @@ def batches_kept(model) -> int:
 
 def test_pricing_keeps_no_batch():
     assert batches_kept(random_trees(0, [0, 4, 4]).predict) == 0
+
+
+def test_quantiles_keep_no_batch():
+    trees = random_trees(1, [9, 9])
+    trees = replace(trees, samples=np.ones((len(trees.feature), 4)))
+    assert batches_kept(partial(trees.quantiles, levels=[0.05, 0.95])) == 0
