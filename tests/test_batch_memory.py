@@ -36,3 +36,8 @@ def test_quantiles_keep_no_batch():
     trees = random_trees(1, [9, 9])
     trees = replace(trees, samples=np.ones((len(trees.feature), 4)))
     assert batches_kept(partial(trees.quantiles, levels=[0.05, 0.95])) == 0
+
+
+def test_explaining_a_prediction_keeps_no_batch():
+    explainer = TreeExplainer(trees := random_trees(2, [0, 4, 4]))
+    assert batches_kept(lambda x: (trees.predict(x), explainer.attribute(x, range(WIDTH)))) == 0
