@@ -41,3 +41,7 @@ def test_quantiles_keep_no_batch():
 def test_explaining_a_prediction_keeps_no_batch():
     explainer = TreeExplainer(trees := random_trees(2, [0, 4, 4]))
     assert batches_kept(lambda x: (trees.predict(x), explainer.attribute(x, range(WIDTH)))) == 0
+
+
+def test_several_models_keep_no_batch():
+    assert batches_kept(partial(predict_each, [random_trees(n, [3, 4]) for n in range(3)])) == 0
