@@ -45,3 +45,7 @@ def test_explaining_a_prediction_keeps_no_batch():
 
 def test_several_models_keep_no_batch():
     assert batches_kept(partial(predict_each, [random_trees(n, [3, 4]) for n in range(3)])) == 0
+
+
+def test_deep_trees_keep_no_batch():
+    assert batches_kept(random_trees(3, [8, 14]).predict) == 0
