@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from numpy.testing import assert_array_equal
 
 from ridgepole.models import boosting, growth
@@ -29,3 +30,37 @@ def test_uneven_partitions_make_even_shards(spark, monkeypatch):
         state, shards = boosting._deal(binned, 1)
         sizes = state.map(lambda part: len(part[0].target)).glom().map(sum).collect()
     assert len(sizes) == shards > 1 and sum(sizes) == 2_000 and max(sizes) - min(sizes) <= 2
+
+
+def random_block(sizes: tuple[int, ...], rows: int) -> growth.Block:
+    draw = np.random.default_rng(0)
+    bins = np.array([draw.integers(size, size=rows) for size in sizes], np.uint16)
+    lots = draw.integers(2**64, size=rows, dtype=np.uint64)
+    return growth.Block(bins, lots, draw.integers(3, size=rows), draw.random(rows) - 0.5)
+
+
+@pytest.mark.parametrize(("depth", "updates"), [(1, 1), (2, 1), (4, 2), (5, 3), (9, 7)])
+@pytest.mark.parametrize("sizes", [(3, 64, 4), (300, 2), (2,)])
+def test_two_trees_share_an_update_and_keep_their_histograms(monkeypatch, sizes, depth, updates):
+    bins, groups = random_block(sizes, 900).bins, growth.SlotGroups(sizes)
+    draw, levels, expected = np.random.default_rng(1), [], []
+    for width in (2**level for level in reversed(range(depth))):
+        nodes, used = draw.integers(width, size=900), draw.random(900) < 0.6
+        units = draw.integers(-(2**20), 2**20, 900)
+        levels.append(growth._Level(width, nodes, (growth._ONE_ROW + units) * used))
+        by_node = (nodes == np.arange(width)[:, None]) * used
+        by_entry = np.hstack([np.eye(size)[slot] for slot, size in zip(bins, sizes)])
+        expected.append([by_node @ by_entry, (by_node * units) @ by_entry])
+    calls, sums = [], growth._sums_by_code
+    monkeypatch.setattr(growth, "_sums_by_code", lambda *a: calls.append(a) or sums(*a))
+    found = growth._histograms(groups, groups.codes(bins), levels)
+    for histogram, plain in zip(found, expected, strict=True):
+        assert_array_equal(histogram, plain)
+    assert len(calls) == updates
+
+
+@pytest.mark.parametrize("fold", [None, 0, 1, 2, 3])
+def test_a_held_fold_is_cut_out_before_any_tree_is_walked(fold):
+    (block,) = boosting._refilled([random_block((5, 9), 40), random_block((5, 9), 70)])
+    kept = boosting._without_fold(block, fold, block.bins)
+    assert_array_equal(kept, block.bins[:, block.folds != fold])
