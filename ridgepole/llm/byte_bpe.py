@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 from itertools import batched, chain, pairwise
 
 import numpy as np
@@ -11,7 +10,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from ridgepole.llm.batches import bounds_of
+from ridgepole.llm.batches import bounds_of, kept_for_step
 from ridgepole.llm.chunks import ChunkCache
 from ridgepole.llm.words import flat_bytes
 
@@ -62,10 +61,9 @@ class ByteBpe:
         return [content[start:end] for start, end in pairwise(edges.tolist())]
 
 
-@lru_cache(maxsize=1)
 def worker_tokenizer(definition: bytes) -> ByteBpe:
-    """The tokenizer of this Python worker, which keeps its words from one task to the next."""
-    return ByteBpe(definition)
+    """The tokenizer of this Python worker, which keeps its words for all tasks of a step."""
+    return kept_for_step(ByteBpe, definition)
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:

@@ -51,7 +51,8 @@ def find_near_copies(
     with stored_steps(docs.sparkSession) as keep:
         sets, buckets, candidates = _bucketed(docs, similarity)
         others = buckets.where("node != pivot")
-        stars = _within_bound(others.select("pivot", "node"), candidates, similarity)
+        # Unless stored, both tests of a pair can end up in one task, which then needs two workers.
+        stars = store(_within_bound(others.select("pivot", "node"), candidates, similarity))
         roots = connected_components(_verified(stars, candidates, similarity).select("a", "b"))
 
         members = store(_linkable(others.where("members > 2"), candidates, similarity, tile_rows))
